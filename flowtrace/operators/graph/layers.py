@@ -1,0 +1,51 @@
+"""Longest time-ordered chains in many graphs at once."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowtrace.operators.graph import in_task
+from flowtrace.operators.joins import lookup
+from flowtrace.operators.materialise import measured, stored
+
+MAX_EDGES_IN_TASK = 1_000_000
+EDGE = ["graph", "src", "dst", "time"]
+
+
+def chain_layers(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+    """Per distinct edge (``graph``, ``src``, ``dst``, ``time``): ``layer``, the longest chain that ends with it.
+
+    A chain's edges belong to one graph; each leaves the previous one's target strictly later.
+    Graphs of up to ``max_edges_in_task`` edges take a single sweep in time order inside a task.
+    Larger ones are spread over the cluster and take one step per layer.
+    """
+    edges = stored(edges.select(*EDGE).distinct())
+    large, large_count = measured(
+        edges.groupBy("graph").count().where(F.col("count") > max_edges_in_task), F.count("*"), stored
+    )
+    swept = (
+        edges.join(large, "graph", "left_anti")
+        .repartition("graph")
+        .sortWithinPartitions("graph", "time")
+        .mapInPandas(in_task.number_layers, f"{edges.schema.toDDL()}, layer bigint")
+    )
+    return swept.unionByName(_peel(edges.join(large, "graph", "left_semi"))) if large_count else swept
+
+
+def _peel(edges: DataFrame) -> DataFrame:
+    """An edge lies deeper than layer k if an edge of layer k or deeper reached its source before it left."""
+    edges = edges.withColumn("layer", F.lit(1).cast("bigint"))
+    for layer in count(1):
+        open_edge = F.col("layer") == layer
+        arrivals = edges.where(open_edge).groupBy("graph", F.col("dst").alias("src")).agg(F.min("time").alias("first"))
+        deeper = open_edge & (F.col("time") > F.col("first"))
+        stepped = lookup(edges, arrivals, ["graph", "src"]).select(
+            *EDGE, F.when(deeper, layer + 1).otherwise(F.col("layer")).alias("layer")
+        )
+        edges, deepest = measured(stepped, F.max("layer"), stored)
+        if deepest == layer:
+            break
+    return edges
