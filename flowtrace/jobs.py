@@ -18,6 +18,7 @@ from flowtrace.plans.incremental.ledger import account_totals_update, monthly_ba
 from flowtrace.plans.incremental.master import account_master_upsert
 from flowtrace.plans.ingestion.landing import land_raw_files
 from flowtrace.plans.ingestion.records import read_account_files, read_ledger_files, rejected_file_lines
+from flowtrace.plans.learning.discovery import discover_new_typologies
 from flowtrace.plans.learning.orphans import orphan_typology_clusters
 from flowtrace.plans.learning.payments import laundering_classifier
 from flowtrace.plans.learning.typologies import typology_classifier
@@ -121,6 +122,7 @@ __all__ = [
     "approx_amount_quantiles",
     "heavy_hitter_accounts",
     "approx_account_reach",
+    "discover_new_typologies",
     "orphan_typology_clusters",
     "laundering_classifier",
     "typology_classifier",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.model.pattern_log import HEADER, load_entries
-from flowtrace.model.payments import load_payments
+from flowtrace.model.payments import load_flagged_payments, load_payments
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import stored
 
@@ -60,4 +60,4 @@ def load_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orphans_of(load_payments(spark, data_dir), load_entries(spark, data_dir))
+    return orphans_of(load_flagged_payments(spark, data_dir), load_entries(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowtrace.functions.keys import account_key, bank, transaction_id
 from flowtrace.functions.text import parse_time, trimmed
 from flowtrace.functions.times import to_minute
+from flowtrace.operators.joins import keep_listed
 from flowtrace.schemas import COPY_ORDER, RAW_KEY
 from flowtrace.sources.inputs import read_ledger
 
@@ -44,6 +45,18 @@ def payments_of(ledger: DataFrame, strict: bool = False) -> DataFrame:
     return normalise(drop_copies(ledger), strict)
 
 
+def flagged_payments_of(ledger: DataFrame) -> DataFrame:
+    """The flagged payments, found by settling only the few sets of copies that have a flagged row."""
+    hashed = ledger.withColumn("_copy_set", F.xxhash64(*RAW_KEY))
+    suspects = keep_listed(hashed, hashed.where("is_laundering = 1").select("_copy_set"))
+    return payments_of(suspects).where("flagged")
+
+
+def rows_with_ids(ledger: DataFrame, ids: DataFrame) -> DataFrame:
+    """The raw rows whose ``transaction_id`` is listed. Copies share their id, so they stay together."""
+    return keep_listed(normalise(ledger), ids.select("transaction_id")).select("raw.*", *COPY_ORDER)
+
+
 def between_accounts(payments: DataFrame) -> DataFrame:
     """The rows that run between two different accounts."""
     return payments.where("sender != receiver")
@@ -60,10 +73,6 @@ def links_of(payments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return pairs.groupBy(*within, "src", "dst").agg(F.count("*").alias("payments"))
 
 
-def flagged_links_of(payments: DataFrame) -> DataFrame:
-    return links_of(payments.where("flagged")).select("src", "dst")
-
-
 def timed_links_of(transfers: DataFrame, period: Column) -> DataFrame:
     """Per ``period`` and link (``src``, ``dst``): the distinct ``minutes`` of its transfers, ascending.
 
@@ -103,6 +112,14 @@ def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments_of(read_ledger(spark, data_dir))
 
 
+def load_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flagged_payments_of(read_ledger(spark, data_dir))
+
+
+def load_flagged_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links_of(load_flagged_payments(spark, data_dir)).select("src", "dst")
+
+
 def load_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers_of(load_payments(spark, data_dir))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtrace.operators.materialise import stored
 from flowtrace.session import shuffle_partitions
 
 TILE_ROWS = 2000
@@ -24,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def keep_listed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in all its columns; for picking few rows out of many.
+
+    The list is stored first, so Spark plans with its measured size. A short one is broadcast and
+    ``rows`` are never shuffled; a long one is joined by a shuffle in which hot keys can be split.
+    """
+    return rows.join(stored(wanted.distinct()), wanted.columns, "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.functions.money import exact_total, total
 from flowtrace.model.labels import load_report_rows
-from flowtrace.model.payments import between_accounts, load_payments
+from flowtrace.model.payments import between_accounts, load_flagged_payments
 from flowtrace.operators.ranking import top_rows
 from flowtrace.schemas import ENDS
 
@@ -71,4 +71,4 @@ def largest_flagged_flows(payments: DataFrame, per_currency: int) -> DataFrame:
 
 def top_flagged_flows(spark: SparkSession, data_dir: str, per_currency: int = 100) -> DataFrame:
     """Pick the largest flagged account-to-account flows of each currency for the network chart."""
-    return largest_flagged_flows(load_payments(spark, data_dir), per_currency)
+    return largest_flagged_flows(load_flagged_payments(spark, data_dir), per_currency)

@@ -13,12 +13,13 @@ from flowtrace.functions.keys import account_columns
 from flowtrace.functions.money import exact_total
 from flowtrace.functions.times import to_minute
 from flowtrace.model.accounts import load_masters, owned_accounts
-from flowtrace.model.labels import MATCH_KEY, load_labels, load_orphans, load_report_rows
+from flowtrace.model.labels import MATCH_KEY, load_labels, load_orphans, load_report_rows, report_rows
 from flowtrace.model.pattern_log import ATTACK, HEADER
-from flowtrace.model.payments import by_end, legs_of, load_payments
+from flowtrace.model.payments import by_end, legs_of, load_flagged_payments, payments_of, rows_with_ids
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed
 from flowtrace.schemas import ENDS, PAYMENT_VALUES
+from flowtrace.sources.inputs import read_ledger
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def alerts_with_owners(report: DataFrame, masters: DataFrame) -> DataFrame:
 
 def high_risk_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every High Alert row with its typology and the owners of both accounts."""
-    return alerts_with_owners(load_report_rows(spark, data_dir), load_masters(spark, data_dir))
+    alerts = report_rows(load_flagged_payments(spark, data_dir), load_labels(spark, data_dir))
+    return alerts_with_owners(alerts, load_masters(spark, data_dir))
 
 
 def account_statements(report: DataFrame) -> DataFrame:
@@ -116,4 +118,5 @@ def attack_courses(payments: DataFrame, labels: DataFrame) -> DataFrame:
 
 def attack_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill from a transaction to its attack: every labelled payment with its typology and its place in the attack."""
-    return attack_courses(load_payments(spark, data_dir), load_labels(spark, data_dir))
+    labels = load_labels(spark, data_dir)
+    return attack_courses(payments_of(rows_with_ids(read_ledger(spark, data_dir), labels)), labels)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns, bank_of
 from flowtrace.model.accounts import load_masters, owned_accounts
-from flowtrace.model.payments import flagged_links_of, links_of, load_payments
+from flowtrace.model.payments import links_of, load_flagged_links, load_payments
 from flowtrace.operators.graph.communities import modularity_communities
 from flowtrace.operators.graph.components import connected_components, strong_components
 from flowtrace.operators.graph.edges import degrees
@@ -35,7 +35,7 @@ def find_rings(links: DataFrame) -> DataFrame:
 
 def laundering_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts into rings: sets joined by flagged payments, directly or through any number of others."""
-    return find_rings(flagged_links_of(load_payments(spark, data_dir)))
+    return find_rings(load_flagged_links(spark, data_dir))
 
 
 def _account_sets(members: DataFrame, kind: str) -> DataFrame:
@@ -48,7 +48,7 @@ def _account_sets(members: DataFrame, kind: str) -> DataFrame:
 
 def circular_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of accounts among which flagged money can circle, whatever the length of the loops."""
-    return _account_sets(strong_components(flagged_links_of(load_payments(spark, data_dir))), "circle")
+    return _account_sets(strong_components(load_flagged_links(spark, data_dir)), "circle")
 
 
 def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from flowtrace.functions.keys import account_columns
 from flowtrace.functions.times import to_minute
 from flowtrace.model.labels import MATCH_KEY, orphans_of
 from flowtrace.model.pattern_log import ATTACK, attack_members, load_entries
-from flowtrace.model.payments import flagged_links_of, links_of, load_payments, transfers_of
+from flowtrace.model.payments import links_of, load_flagged_payments, load_payments, transfers_of
 from flowtrace.operators.graph.adjacency import Adjacency
 from flowtrace.operators.graph.diffusion import dilute
 from flowtrace.operators.graph.layers import EDGE, chain_layers
@@ -25,7 +25,7 @@ def nearest_attacks(payments: DataFrame, entries: DataFrame) -> DataFrame:
 
     origin = F.struct(F.lit(0).cast("bigint").alias("hops"), *ATTACK, "pattern_name")
     start = attack_members(entries).select(F.col("holder").alias("node"), origin.alias("value"))
-    with Adjacency(flagged_links_of(flagged)) as graph:
+    with Adjacency(links_of(flagged).select("src", "dst")) as graph:
         nearest = least_values(graph, start, F.col("value").withField("hops", F.col("value.hops") + 1))
 
     return lookup(orphans_of(flagged, entries), nearest.toDF("sender", "nearest"), ["sender"]).selectExpr(
@@ -43,7 +43,7 @@ def orphan_distance_to_attack(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ties go to the least group, then the least number. The attack's columns are null if none reaches the sender.
     """
-    return nearest_attacks(load_payments(spark, data_dir), load_entries(spark, data_dir))
+    return nearest_attacks(load_flagged_payments(spark, data_dir), load_entries(spark, data_dir))
 
 
 def layer_entries(entries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
 from flowtrace.model.accounts import load_leads
-from flowtrace.model.payments import flagged_links_of, load_payments, load_transfers
+from flowtrace.model.payments import load_flagged_links, load_flagged_payments, transfers_of
 from flowtrace.operators.graph.adjacency import Adjacency
 from flowtrace.operators.graph.paths import least_values
 
@@ -24,7 +24,7 @@ def trace_funds(spark: SparkSession, data_dir: str, max_hops: int | None = 3) ->
 
     Leads are at hop 0. Times play no role.
     """
-    return fewest_hops(load_leads(spark, data_dir), flagged_links_of(load_payments(spark, data_dir)), max_hops)
+    return fewest_hops(load_leads(spark, data_dir), load_flagged_links(spark, data_dir), max_hops)
 
 
 def earliest_arrivals(leads: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -45,4 +45,4 @@ def trace_funds_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A lead itself appears only if money comes back to it or reaches it from another lead.
     """
-    return earliest_arrivals(load_leads(spark, data_dir), load_transfers(spark, data_dir).where("flagged"))
+    return earliest_arrivals(load_leads(spark, data_dir), transfers_of(load_flagged_payments(spark, data_dir)))
