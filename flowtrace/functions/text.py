@@ -19,24 +19,33 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _padded(pattern: str) -> str:
-    """A regex for a whole value that is blank or holds ``pattern`` (group 1) amid white space."""
-    return rf"(?U)^\s*+({pattern})?\s*+\z"
+def _amid_white_space(pattern: str) -> str:
+    return rf"(?U)^\s*+(?:{pattern})\s*+\z"
+
+
+def _has_visible_ends(text: Column) -> Column:
+    """True if the text starts and ends with visible ASCII. Nearly all values do, and then need no regex."""
+    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
 
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text from its first to its last visible character."""
-    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
+    text = as_column(text)
+    return F.when(_has_visible_ends(text), text).otherwise(F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0))
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null and for text without a visible character."""
-    return ~as_column(text).rlike(r"(?U)\S").eqNullSafe(True)
+    text = as_column(text)
+    return ~(text.between("!", "~") | text.rlike(r"(?U)\S")).eqNullSafe(True)
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """A 64-bit integer with an optional sign; null for any other text."""
-    return F.regexp_extract(text, _padded(_INTEGER), 1).try_cast("bigint")
+    text = as_column(text)
+    # The cast knows the same grammar, but has its own idea of what may surround a number.
+    unpadded = F.regexp_extract(text, _amid_white_space(f"({_INTEGER})"), 1)
+    return F.when(_has_visible_ends(text), text).when(unpadded != "", unpadded).try_cast("bigint")
 
 
 def is_bad_integer(text: ColumnOrName) -> Column:
@@ -46,15 +55,15 @@ def is_bad_integer(text: ColumnOrName) -> Column:
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """A number with optional sign, fraction and exponent, as a double; null for any other text."""
-    return F.regexp_extract(text, _padded(_DECIMAL), 1).try_cast("double")
+    return F.when(as_column(text).rlike(_amid_white_space(_DECIMAL)), trimmed(text).cast("double"))
 
 
 def is_bad_decimal(text: ColumnOrName) -> Column:
     """True for text that is neither blank nor a decimal number."""
-    return as_column(text).rlike(_padded(_DECIMAL)).eqNullSafe(False)
+    return as_column(text).rlike(_amid_white_space(f"{_DECIMAL}|")).eqNullSafe(False)
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """A time written like ``2025/01/05 03:07`` or ``2025/1/5 3:07``; null for any other text."""
-    written = F.regexp_extract(text, _padded(_MINUTE), 1)
-    return F.replace(written, F.lit("/"), F.lit("-")).try_cast("timestamp")
+    with_dashes = F.replace(trimmed(text), F.lit("/"), F.lit("-"))
+    return F.when(as_column(text).rlike(_amid_white_space(_MINUTE)), with_dashes.try_cast("timestamp"))

@@ -154,7 +154,8 @@ messages AS (
 feed_events AS (
     SELECT * EXCLUDE (attack_n, pattern_name) FROM messages
     QUALIFY row_number() OVER (
-        PARTITION BY raw, risk_type, amount_received, receiving_currency, payment_currency, payment_format, is_laundering
+        PARTITION BY raw,
+            risk_type, amount_received, receiving_currency, payment_currency, payment_format, is_laundering
         ORDER BY on_time DESC, message_id
     ) = 1
 ),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.model.pattern_log import HEADER, load_entries
-from flowtrace.model.payments import load_flagged_payments, load_payments
+from flowtrace.model.payments import load_flagged_payments, load_payments, normalise, payments_of, rows_with_ids
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import stored
 
@@ -51,6 +51,16 @@ def orphans_of(payments: DataFrame, labels: DataFrame) -> DataFrame:
     return payments.where("flagged").join(labels.select(*MATCH_KEY), MATCH_KEY, "left_anti")
 
 
+def implicated_payments(ledger: DataFrame, labels: DataFrame) -> DataFrame:
+    """The payments that are flagged or that an entry matches, with the columns of ``with_entry_count``.
+
+    They are few, so the raw ledger is narrowed to their ids before copies are settled.
+    """
+    flagged_ids = normalise(ledger.where("is_laundering = 1")).select("transaction_id")
+    suspects = payments_of(rows_with_ids(ledger, flagged_ids.unionAll(labels.select("transaction_id"))))
+    return with_entry_count(suspects, labels).where("flagged OR entry_count > 0")
+
+
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels_of(load_entries(spark, data_dir))
 

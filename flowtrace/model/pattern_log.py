@@ -21,6 +21,7 @@ from flowtrace.functions.keys import attack_id
 from flowtrace.functions.records import fields_by_position, has_bad_number, typed_numbers
 from flowtrace.functions.text import is_blank, trimmed
 from flowtrace.model.payments import normalise
+from flowtrace.operators.materialise import computed_once
 from flowtrace.operators.running import running
 from flowtrace.schemas import DEFAULT_SIZE, FLAT_LOG, LEDGER
 from flowtrace.sources.inputs import read_log_lines
@@ -64,16 +65,17 @@ def scan_lines(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Data
             "marker": F.when(is_begin | is_end, F.struct("line_no", "is_begin")),
         },
     )
+    placed = scanned.withColumns(
+        {
+            "pattern_name": F.col("opening.pattern_name"),
+            "attack_details": F.col("opening.attack_details"),
+            "in_block": F.col("marker.is_begin").eqNullSafe(True) & ~is_begin,
+            "after_marker": F.isnotnull("marker"),
+            "fields": F.split(text, ","),
+        }
+    )
     return (
-        scanned.withColumns(
-            {
-                "pattern_name": F.col("opening.pattern_name"),
-                "attack_details": F.col("opening.attack_details"),
-                "in_block": F.col("marker.is_begin").eqNullSafe(True) & ~is_begin,
-                "after_marker": F.isnotnull("marker"),
-                "fields": F.split(text, ","),
-            }
-        )
+        computed_once(placed, "fields")
         .withColumns(_text_fields())
         .withColumn("well_formed", _well_formed())
         .drop("opening", "marker", "fields")

@@ -5,25 +5,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_key, bank, transaction_id
 from flowtrace.functions.text import parse_time, trimmed
 from flowtrace.functions.times import to_minute
 from flowtrace.operators.joins import keep_listed
-from flowtrace.schemas import COPY_ORDER, RAW_KEY
+from flowtrace.operators.materialise import computed_once
+from flowtrace.schemas import COPY_ORDER, ENDS, RAW_KEY
 from flowtrace.sources.inputs import read_ledger
 
 
-def drop_copies(rows: DataFrame, *aggregates: Column, within: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per set of copies, still in its raw spelling, with ``aggregates`` of the set.
+def drop_copies(rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
+    """Keep the first row of each set of copies, still in its raw spelling. ``prefer`` goes before the usual order.
 
-    Picking the first copy is itself an aggregate, so a row repeated a billion times shrinks to
-    one per task before the shuffle.
+    Spark applies the limit on the row number before the shuffle too, so a row repeated a billion
+    times shrinks to one per task. The leading hash lets the sorts decide on one number.
     """
-    kept = rows.groupBy(*within, *RAW_KEY).agg(_first_copy(), *aggregates)
-    return kept.select("*", *(f"_first.{name}" for name in COPY_ORDER)).drop("_first")
+    copies = Window.partitionBy("_copy_set", *RAW_KEY).orderBy(*prefer, *map(F.asc_nulls_last, COPY_ORDER))
+    numbered = _with_copy_set(rows).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").drop("_copy_set", "_copy")
+
+
+def summarise_copies(rows: DataFrame, *aggregates: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Per set of copies, the raw values of the row that ``drop_copies`` keeps, and ``aggregates`` of the whole set."""
+    kept = _with_copy_set(rows).groupBy("_copy_set", *within, *RAW_KEY).agg(_first_copy(), *aggregates)
+    return kept.select("*", *(f"_first.{name}" for name in COPY_ORDER)).drop("_copy_set", "_first")
+
+
+def copies_of(ledger: DataFrame, condition: Column | str) -> DataFrame:
+    """The raw rows that meet a rare condition, with all their copies and, by chance, a few other whole sets."""
+    hashed = _with_copy_set(ledger)
+    return keep_listed(hashed, hashed.where(condition).select("_copy_set")).drop("_copy_set")
+
+
+def repeated_rows(ledger: DataFrame) -> DataFrame:
+    """The raw rows that have a copy, and by chance a few others. They are found by a shuffle of hashes alone."""
+    hashed = _with_copy_set(ledger)
+    return keep_listed(hashed, hashed.groupBy("_copy_set").count().where("count > 1").drop("count")).drop("_copy_set")
+
+
+def _with_copy_set(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_copy_set", F.xxhash64(*RAW_KEY))
 
 
 def normalise(rows: DataFrame, strict: bool = False) -> DataFrame:
@@ -32,7 +56,8 @@ def normalise(rows: DataFrame, strict: bool = False) -> DataFrame:
     Also adds ``transaction_id``, the columns of ``with_parties``, and ``raw``, a struct of the six
     raw values that tell payments apart. With ``strict``, a bad bank id fails the job.
     """
-    return with_parties(rows.withColumns(_normal_forms(strict))).withColumn("transaction_id", transaction_id())
+    plain = computed_once(rows.withColumns(_normal_forms(strict)), *ENDS)
+    return with_parties(plain).withColumn("transaction_id", transaction_id())
 
 
 def with_parties(rows: DataFrame) -> DataFrame:
@@ -47,9 +72,7 @@ def payments_of(ledger: DataFrame, strict: bool = False) -> DataFrame:
 
 def flagged_payments_of(ledger: DataFrame) -> DataFrame:
     """The flagged payments, found by settling only the few sets of copies that have a flagged row."""
-    hashed = ledger.withColumn("_copy_set", F.xxhash64(*RAW_KEY))
-    suspects = keep_listed(hashed, hashed.where("is_laundering = 1").select("_copy_set"))
-    return payments_of(suspects).where("flagged")
+    return payments_of(copies_of(ledger, "is_laundering = 1")).where("flagged")
 
 
 def rows_with_ids(ledger: DataFrame, ids: DataFrame) -> DataFrame:
@@ -62,9 +85,14 @@ def between_accounts(payments: DataFrame) -> DataFrame:
     return payments.where("sender != receiver")
 
 
+def with_a_time(payments: DataFrame) -> DataFrame:
+    """The rows whose time could be read."""
+    return computed_once(payments, "txn_time").where("txn_time IS NOT NULL")
+
+
 def transfers_of(payments: DataFrame) -> DataFrame:
     """The payments between two different accounts that have a time."""
-    return between_accounts(payments).where("txn_time IS NOT NULL")
+    return with_a_time(between_accounts(payments))
 
 
 def links_of(payments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -108,6 +136,11 @@ def by_end(if_outgoing: str, if_incoming: str) -> Column:
     return F.when(F.col("outgoing"), F.col(if_outgoing)).otherwise(F.col(if_incoming))
 
 
+def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised ledger rows, copies included. Jobs that copies cannot affect start here and save a shuffle."""
+    return normalise(read_ledger(spark, data_dir))
+
+
 def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments_of(read_ledger(spark, data_dir))
 

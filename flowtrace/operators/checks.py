@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,11 @@ def failing_rows(frame: DataFrame, declared: Sequence[DeclaredColumn]) -> DataFr
     return frame.select(F.inline(broken), "*")
 
 
+def breaks_any(declared: Sequence[DeclaredColumn]) -> Column:
+    """True for a row that breaks at least one row check."""
+    return reduce(or_, (breaks for _, breaks in _row_checks(declared)), F.lit(False))
+
+
 def _label(column_name: str, check: str) -> list[Column]:
     return [F.lit(column_name).alias("column_name"), F.lit(check).alias("check_name")]
 

@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtrace.operators.materialise import measured
+from flowtrace.operators.materialise import counted
 from flowtrace.session import shuffle_partitions
 
 MIN_EDGES_PER_SLICE = 20_000
@@ -24,15 +24,15 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, min_edges_per_slice: int = MIN_EDGES_PER_SLICE) -> None:
-        edges, edge_count = measured(edges.withColumnRenamed("src", "node"), F.count("*"))
-        edge_count = edge_count or 0
+        edges, edge_count = counted(edges.withColumnRenamed("src", "node"))
+        self.edge_count = edge_count
         partitions = min(shuffle_partitions(edges.sparkSession), edge_count // min_edges_per_slice + 1)
         per_slice = max(min_edges_per_slice, math.ceil(edge_count / partitions / 4))
 
         self._hubs, self._key = None, ["node"]
         if edge_count > per_slice:
             slices = edges.groupBy("node").agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
-            hubs, hub_count = measured(slices.where("_slices > 1"), F.count("*"))
+            hubs, hub_count = counted(slices.where("_slices > 1"))
             if hub_count:
                 # A hub fills over a quarter of a partition, so there are fewer than four per partition.
                 self._hubs, self._key = F.broadcast(hubs), ["node", "_slice"]

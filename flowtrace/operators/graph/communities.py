@@ -14,7 +14,7 @@ from flowtrace.operators.graph.edges import (
     with_end_values,
 )
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import measured, stored
+from flowtrace.operators.materialise import counted, measured, stored
 
 
 def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -25,7 +25,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFram
     when all merges still open would add less than ``min_gain`` to the modularity. Communities only
     merge along edges, so each is connected.
     """
-    edges, edge_count = measured(undirected(edges).withColumn("weight", F.lit(1)), F.count("*"), stored)
+    edges, edge_count = counted(undirected(edges).withColumn("weight", F.lit(1)), stored)
     edge_ends = 2 * (edge_count or 1)
     volumes = degrees(edges).selectExpr("node", "double(fan_in + fan_out) AS volume")
     merges = []

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtrace.operators.graph import in_task
-from flowtrace.operators.graph.adjacency import Adjacency
 from flowtrace.operators.graph.edges import (
     both_directions,
     final_labels,
@@ -16,15 +15,21 @@ from flowtrace.operators.graph.edges import (
     undirected,
     with_end_values,
 )
-from flowtrace.operators.graph.paths import least_values
-from flowtrace.operators.materialise import measured, stored
+from flowtrace.operators.graph.paths import least_values, routes
+from flowtrace.operators.joins import split_hot
+from flowtrace.operators.materialise import counted, stored
 from flowtrace.session import shuffle_partitions
 
 MAX_EDGES_IN_TASK = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Per ``node`` of the edges, direction ignored: its component's ``least`` node and ``size``.
+    """Per ``node`` of the edges, direction ignored: its component's ``least`` node and ``size``."""
+    return name_by_least_node(component_labels(stored(edges.select("src", "dst"))))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Per ``node`` of stored edges, direction ignored: a ``label``, which is some node of its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each step merges every node
     into the node of least random priority that a task finds it connected to, which is at least the
@@ -32,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps is logarithmic however long its chains are.
     """
     node_type = edges.schema["src"].dataType.simpleString()
-    edges, merges = stored(edges.select("src", "dst")), []
+    edges, merges = edges.select("src", "dst"), []
     while True:
         # Rebalancing groups edges by source, but splits any partition that a hub makes too large.
         found = (
@@ -45,9 +50,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(stored(found.groupBy("node").agg(F.min_by("label", "priority").alias("label"))))
         contracted = with_end_values(edges, merges[-1]).selectExpr("src_value AS src", "dst_value AS dst")
-        edges, edges_left = measured(undirected(contracted), F.count("*"), stored)
+        edges, edges_left = counted(undirected(contracted), stored)
         if not edges_left:
-            return name_by_least_node(final_labels(merges))
+            return final_labels(merges)
 
 
 def strong_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
@@ -58,25 +63,22 @@ def strong_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TA
     the fragments are treated in the same way.
     """
     node_type = edges.schema["src"].dataType.simpleString()
-    edges, edges_left = measured(edges.where("src != dst").select("src", "dst"), F.count("*"), stored)
+    edges, edges_left = counted(edges.where("src != dst").select("src", "dst"), stored)
     solved = []
     while True:
-        placed = stored(edges.join(connected_components(edges).selectExpr("node AS src", "least AS piece"), "src"))
-        large, large_count = measured(
-            placed.groupBy("piece").count().where(F.col("count") > max_edges_in_task), F.count("*"), stored
-        )
-        bundles = max(shuffle_partitions(edges.sparkSession), (edges_left or 0) // MAX_EDGES_IN_TASK)
+        placed = stored(edges.join(component_labels(edges).toDF("src", "piece"), "src"))
+        small, large = split_hot(placed, ["piece"], max_edges_in_task)
+        bundles = max(shuffle_partitions(edges.sparkSession), edges_left // MAX_EDGES_IN_TASK)
         solved.append(
-            placed.join(large, "piece", "left_anti")
-            .select("src", "dst", F.pmod(F.xxhash64("piece"), bundles).alias("bundle"))
+            small.select("src", "dst", F.pmod(F.xxhash64("piece"), bundles).alias("bundle"))
             .groupBy("bundle")
             .applyInPandas(in_task.label_strongly_connected, f"node {node_type}, label {node_type}")
         )
-        if not large_count:
+        if large is None:
             return name_by_least_node(reduce(DataFrame.unionByName, solved)).where("size > 1")
-        members, fragments = _cut_apart(placed.join(large, "piece", "left_semi").drop("piece"), seed=len(solved))
+        members, fragments = _cut_apart(large.drop("piece"), seed=len(solved))
         solved.append(members)
-        edges, edges_left = measured(fragments, F.count("*"), stored)
+        edges, edges_left = counted(fragments, stored)
 
 
 def _cut_apart(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +90,9 @@ def _cut_apart(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """
     nodes = both_directions(edges).selectExpr("src AS node")
     start = nodes.withColumn("value", F.struct(F.xxhash64("node", F.lit(seed)).alias("priority"), "node"))
-    with Adjacency(edges) as forward:
+    with routes(edges) as forward:
         upstream = least_values(forward, start, F.col("value")).toDF("node", "upstream")
-    with Adjacency(edges.selectExpr("dst AS src", "src AS dst")) as backward:
+    with routes(edges.selectExpr("dst AS src", "src AS dst")) as backward:
         downstream = least_values(backward, start, F.col("value")).toDF("node", "downstream")
     marks = stored(upstream.join(downstream, "node"))
 

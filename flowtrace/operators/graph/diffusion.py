@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtrace.operators.graph.adjacency import Adjacency
 from flowtrace.operators.graph.edges import degrees
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import checkpointed, measured
+from flowtrace.operators.materialise import checkpointed, counted, measured
 
 
 def _with_portions(edges: DataFrame, end: str) -> DataFrame:
@@ -24,7 +24,7 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     number is measured while a step is checkpointed; nodes without edges out need no pass of their own.
     """
     edges = checkpointed(edges)
-    inflows, node_count = measured(degrees(edges).selectExpr("node", "0D AS inflow"), F.count("*"))
+    inflows, node_count = counted(degrees(edges).selectExpr("node", "0D AS inflow"))
     arrived = 0.0
 
     def scores() -> DataFrame:

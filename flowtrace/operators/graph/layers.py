@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtrace.operators.graph import in_task
-from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import measured, stored
+from flowtrace.operators.joins import lookup, split_hot
+from flowtrace.operators.materialise import stored
+from flowtrace.session import scratch_folder
 
 MAX_EDGES_IN_TASK = 1_000_000
 EDGE = ["graph", "src", "dst", "time"]
@@ -23,29 +24,26 @@ def chain_layers(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -
     Larger ones are spread over the cluster and take one step per layer.
     """
     edges = stored(edges.select(*EDGE).distinct())
-    large, large_count = measured(
-        edges.groupBy("graph").count().where(F.col("count") > max_edges_in_task), F.count("*"), stored
-    )
+    small, large = split_hot(edges, ["graph"], max_edges_in_task)
     swept = (
-        edges.join(large, "graph", "left_anti")
-        .repartition("graph")
+        small.repartition("graph")
         .sortWithinPartitions("graph", "time")
         .mapInPandas(in_task.number_layers, f"{edges.schema.toDDL()}, layer bigint")
     )
-    return swept.unionByName(_peel(edges.join(large, "graph", "left_semi"))) if large_count else swept
+    return swept if large is None else swept.unionByName(_peel(large))
 
 
 def _peel(edges: DataFrame) -> DataFrame:
-    """An edge lies deeper than layer k if an edge of layer k or deeper reached its source before it left."""
-    edges = edges.withColumn("layer", F.lit(1).cast("bigint"))
+    """An edge lies deeper than layer k if an edge of layer k or deeper reached its source before it left.
+
+    Each step writes the edges that are still open, and carries only the deeper ones into the next.
+    """
+    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession)
     for layer in count(1):
-        open_edge = F.col("layer") == layer
-        arrivals = edges.where(open_edge).groupBy("graph", F.col("dst").alias("src")).agg(F.min("time").alias("first"))
-        deeper = open_edge & (F.col("time") > F.col("first"))
-        stepped = lookup(edges, arrivals, ["graph", "src"]).select(
-            *EDGE, F.when(deeper, layer + 1).otherwise(F.col("layer")).alias("layer")
-        )
-        edges, deepest = measured(stepped, F.max("layer"), stored)
-        if deepest == layer:
+        arrivals = edges.groupBy("graph", F.col("dst").alias("src")).agg(F.min("time").alias("first"))
+        judged = lookup(edges, arrivals, ["graph", "src"]).selectExpr(*EDGE, "(time > first) IS TRUE AS deeper")
+        judged.write.parquet(f"{folder}/layer={layer}")
+        edges = spark.read.schema(judged.schema).parquet(f"{folder}/layer={layer}").where("deeper").drop("deeper")
+        if edges.isEmpty():
             break
-    return edges
+    return spark.read.parquet(folder).where("NOT deeper").selectExpr(*EDGE, "bigint(layer) AS layer")

@@ -2,35 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import chain, count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtrace.operators.graph.adjacency import Adjacency
-from flowtrace.operators.materialise import checkpointed, measured
+from flowtrace.operators.materialise import checkpointed, counted, measured, stored
+from flowtrace.operators.ranking import top_rows
+
+# Most searches end within this many steps, and so never pay for shortcuts.
+STEPS_BEFORE_SHORTCUTS = 16
+_SHORTCUTS_PER_NODE = 3
+
+
+def routes(edges: DataFrame, time: str | None = None) -> Adjacency:
+    """Edges laid out for ``least_values``, as routes with ``hops`` (1), ``departs`` and ``arrives`` (the ``time``)."""
+    moment = F.col(time) if time else F.lit(0)
+    return Adjacency(
+        edges.select("src", "dst", F.expr("1L AS hops"), moment.alias("departs"), moment.alias("arrives"))
+    )
 
 
 def least_values(
-    graph: Adjacency, start: DataFrame, extend: Column, within: Sequence[str] = (), max_steps: int | None = None
+    graph: Adjacency,
+    start: DataFrame,
+    extend: Column,
+    within: Sequence[str] = (),
+    max_hops: int | None = None,
+    steps_before_shortcuts: int = STEPS_BEFORE_SHORTCUTS,
 ) -> DataFrame:
-    """The least ``value`` with which each ``node`` can be reached from the nodes and values in ``start``.
+    """The least ``value`` with which each ``node`` of ``routes`` can be reached from the nodes and values in ``start``.
 
-    ``extend`` gives the value after an edge, from the value before it and the edge's columns, or
-    null if the edge cannot be taken. It must not lower a value, nor reverse the order of two.
+    ``extend`` gives the value after a route, from the value before it and the route's columns, or
+    null if the route cannot be taken. It must not lower a value, nor reverse the order of two.
     The columns in ``within`` keep independent searches apart.
 
-    Only values that have just improved are passed on. Without ``max_steps``, the search runs until
-    none does.
+    Every value that improves is passed on along all edges, until none does. That alone takes one
+    step per hop, so a search that goes deep also follows shortcuts that double in length at each
+    step, and crosses a chain of any length in a logarithmic number of steps.
     """
     place = [*within, "node"]
     least = F.min("value").alias("value")
     improved = ~F.min("value").eqNullSafe(F.min("known"))
+    if max_hops is None:
+        shortcuts_by_step = chain(repeat(None, steps_before_shortcuts), _doubling_shortcuts(graph))
+    else:
+        shortcuts_by_step = repeat(None, max_hops)
 
     state = checkpointed(start.groupBy(*place).agg(least, F.lit(True).alias("improved")))
-    for _ in count() if max_steps is None else range(max_steps):
-        offers = graph.follow(state.where("improved")).select(*place, extend.alias("value")).where("value IS NOT NULL")
+    for shortcuts in shortcuts_by_step:
+        moved = graph.follow(state.where("improved"))
+        if shortcuts is not None:
+            jumped = state.withColumnRenamed("node", "src").join(shortcuts, "src")
+            moved = moved.unionByName(jumped.drop("src").withColumnRenamed("dst", "node"))
+        offers = moved.select(*place, extend.alias("value")).where("value IS NOT NULL")
         candidates = state.selectExpr(*place, "value", "value AS known").unionByName(offers, allowMissingColumns=True)
         state, improvements = measured(
             candidates.groupBy(*place).agg(least, improved.alias("improved")), F.count_if("improved")
@@ -38,3 +65,28 @@ def least_values(
         if not improvements:
             break
     return state.drop("improved")
+
+
+def _doubling_shortcuts(graph: Adjacency) -> Iterator[DataFrame]:
+    """Routes of 2, 4, 8 and more hops for as long as there are any, and then another choice of them.
+
+    Only a few routes into each node are kept, so they never outgrow the graph. All are real paths
+    and the search also follows every edge, so the choice affects its speed but not its result.
+    """
+
+    def a_few(paths: DataFrame, seed: int) -> DataFrame:
+        at_random = F.xxhash64("src", "dst", "departs", "arrives", F.lit(seed))
+        return top_rows(paths, ["dst"], [at_random], _SHORTCUTS_PER_NODE).drop("place")
+
+    for seed in count():
+        shortcuts = stored(a_few(graph.edges, seed))
+        for _ in range(graph.edge_count.bit_length() + 1):
+            doubled = (
+                shortcuts.alias("a")
+                .join(shortcuts.alias("b"), F.expr("a.dst = b.src AND a.src != b.dst AND a.arrives <= b.departs"))
+                .selectExpr("a.src", "b.dst", "a.hops + b.hops AS hops", "a.departs", "b.arrives")
+            )
+            shortcuts, found = counted(a_few(doubled.distinct(), seed), stored)
+            yield shortcuts
+            if not found:
+                break

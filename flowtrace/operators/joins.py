@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtrace.operators.materialise import stored
+from flowtrace.operators.materialise import counted, stored
 from flowtrace.session import shuffle_partitions
 
 TILE_ROWS = 2000
@@ -34,6 +34,17 @@ def keep_listed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(stored(wanted.distinct()), wanted.columns, "left_semi")
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Materialised rows in two parts: those of keys with up to ``max_rows`` rows, and the others if there are any.
+
+    A key of the first part fits one task. Keys must not be null.
+    """
+    hot_keys, found = counted(rows.groupBy(*keys).count().where(F.col("count") > max_rows), stored)
+    if not found:
+        return rows, None
+    return rows.join(hot_keys, list(keys), "left_anti"), rows.join(hot_keys, list(keys), "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 

@@ -1,6 +1,6 @@
-"""Computing a result once and cutting its lineage.
+"""Computing a result once.
 
-Everything is kept in the cluster's shared folder, so losing an executor loses nothing.
+Whatever is kept lies in the cluster's shared folder, so losing an executor loses nothing.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from flowtrace.session import scratch_folder, shared_folder
 
@@ -38,3 +39,19 @@ def measured(
     observation = Observation()
     kept = keep(frame.observe(observation, metric.alias("value")))
     return kept, observation.get.get("value")
+
+
+def counted(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed) -> tuple[DataFrame, int]:
+    """Materialise the frame with ``keep`` and count its rows in the same pass."""
+    kept, rows = measured(frame, F.count("*"), keep)
+    return kept, rows or 0
+
+
+def computed_once(frame: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns moved last and evaluated once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, once
+    per mention, however costly they are. It does not look into a generator, even one of a single row.
+    """
+    others = [name for name in frame.columns if name not in names]
+    return frame.select(*others, F.inline(F.array(F.struct(*names))))

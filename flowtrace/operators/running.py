@@ -7,6 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtrace.operators.joins import lookup, split_hot
+from flowtrace.operators.materialise import checkpointed
+
+MAX_ROWS_IN_WINDOW = 100_000
+
 
 def running(
     rows: DataFrame,
@@ -46,3 +51,51 @@ def running(
         )
         .drop("_chunk", *(f"_carried_{name}" for name in folds))
     )
+
+
+def number_in_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    sums: Mapping[str, Column] | None = None,
+    sums_by: Sequence[str] = (),
+    max_rows_in_window: int = MAX_ROWS_IN_WINDOW,
+) -> DataFrame:
+    """Add ``step``, 1 plus the number of the key's strictly earlier rows, to materialised rows.
+
+    Also adds the ``sums`` up to and including each row's time, kept apart by the columns in
+    ``sums_by``. Rows without a time count nowhere and get nulls. Keys and summands must not be null.
+
+    Ordinary keys take one shuffle and a window. A hot key is collapsed to one row per time, which
+    is scanned day by day in parallel, and its rows then look their figures up.
+    """
+    sums = dict(sums or {})
+    ordinary, hot = split_hot(rows, keys, max_rows_in_window)
+    in_order = Window.orderBy(F.asc_nulls_last(time))
+    figures = {"step": F.rank().over(in_order.partitionBy(*keys)).cast("bigint")} | {
+        name: F.sum(summand).over(in_order.partitionBy(*keys, *sums_by)) for name, summand in sums.items()
+    }
+    numbered = ordinary.withColumns({name: F.when(F.isnotnull(time), figure) for name, figure in figures.items()})
+    if hot is None:
+        return numbered
+    timeline = _timeline(hot.where(F.isnotnull(time)), keys, time, sums, sums_by)
+    return numbered.unionByName(lookup(hot, timeline, [*keys, *sums_by, time]))
+
+
+def _timeline(
+    rows: DataFrame, keys: Sequence[str], time: str, sums: Mapping[str, Column], sums_by: Sequence[str]
+) -> DataFrame:
+    """The figures of ``number_in_time``, once per key, ``sums_by`` and time."""
+    day, tied = F.to_date(time), F.col("_tied")
+    changes = (F.sum(summand).alias(name) for name, summand in sums.items())
+    instants = checkpointed(rows.groupBy(*keys, *sums_by, time).agg(F.count("*").alias("_tied"), *changes))
+
+    ties = instants.groupBy(*keys, time).agg(F.sum(tied).alias("_tied"))
+    step = (F.col("_upto") - tied + 1).alias("step")
+    steps = running(ties, keys, time, day, {"_upto": tied}).select(*keys, time, step)
+    if not sums:
+        return steps
+    # Inside a struct, null is a value like any other.
+    series = instants.withColumn("_series", F.struct(*keys, *sums_by))
+    totals = running(series, ["_series"], time, day, {name: F.col(name) for name in sums})
+    return totals.drop("_series", "_tied").join(steps, [*keys, time])

@@ -1,23 +1,20 @@
-"""Row-level views: orphans, the high-risk ledger, account histories and attack drill-downs.
-
-Times are whole minutes. Before anything is ordered per account or attack, its rows are collapsed to
-one per minute, so the longest sequence in a task is set by the calendar and not by how busy a hub is.
-"""
+"""Row-level views: orphans, the high-risk ledger, account histories and attack drill-downs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
-from flowtrace.functions.money import exact_total
+from flowtrace.functions.money import exact
 from flowtrace.functions.times import to_minute
 from flowtrace.model.accounts import load_masters, owned_accounts
 from flowtrace.model.labels import MATCH_KEY, load_labels, load_orphans, load_report_rows, report_rows
 from flowtrace.model.pattern_log import ATTACK, HEADER
 from flowtrace.model.payments import by_end, legs_of, load_flagged_payments, payments_of, rows_with_ids
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import checkpointed
+from flowtrace.operators.materialise import stored
+from flowtrace.operators.running import number_in_time
 from flowtrace.schemas import ENDS, PAYMENT_VALUES
 from flowtrace.sources.inputs import read_ledger
 
@@ -58,33 +55,20 @@ def high_risk_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_statements(report: DataFrame) -> DataFrame:
     """Both legs of each report row, with the account's step and its balance in the leg's currency."""
-    legs = checkpointed(
-        legs_of(report).select(
-            "holder",
-            "txn_time",
-            F.when(F.col("outgoing"), "out").otherwise("in").alias("direction"),
-            by_end("to_bank", "from_bank").alias("other_bank"),
-            by_end("account_4", "account").alias("other_account"),
-            F.when(F.col("outgoing"), 0 - F.col("amount")).otherwise(F.col("amount")).alias("amount"),
-            "currency",
-            "pattern_name",
-        )
+    legs = legs_of(report).select(
+        "holder",
+        "txn_time",
+        F.when(F.col("outgoing"), "out").otherwise("in").alias("direction"),
+        by_end("to_bank", "from_bank").alias("other_bank"),
+        by_end("account_4", "account").alias("other_account"),
+        F.when(F.col("outgoing"), 0 - F.col("amount")).otherwise(F.col("amount")).alias("amount"),
+        "currency",
+        "pattern_name",
     )
-    minute = ["holder", "currency", "txn_time"]
-    in_account = Window.partitionBy("holder").orderBy("txn_time")
-    same_time = in_account.rangeBetween(Window.currentRow, Window.currentRow)
-    in_currency = Window.partitionBy("holder", "currency").orderBy("txn_time")
-    timeline = (
-        legs.where("txn_time IS NOT NULL")
-        .groupBy(*minute)
-        .agg(F.count("*").alias("legs"), exact_total("amount").alias("change"))
-        .select(
-            *minute,
-            (F.sum("legs").over(in_account) - F.sum("legs").over(same_time) + 1).alias("step"),
-            F.sum("change").over(in_currency).cast("double").alias("running_balance"),
-        )
+    balance = {"running_balance": F.coalesce(exact("amount"), F.lit(0))}
+    return number_in_time(stored(legs), ["holder"], "txn_time", balance, sums_by=["currency"]).select(
+        *account_columns("holder"), *legs.columns[1:], "step", F.col("running_balance").cast("double")
     )
-    return lookup(legs, timeline, minute).select(*account_columns("holder"), "*").drop("holder")
 
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,22 +82,11 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def attack_courses(payments: DataFrame, labels: DataFrame) -> DataFrame:
     """Each pair of a payment and a matching entry, with its place among the attack's pairs."""
     shown = (*ATTACK, *HEADER, "txn_time", *ENDS, "amount_paid", "payment_currency")
-    rows = checkpointed(payments.join(labels, MATCH_KEY).select(*shown))
-
-    attack = Window.partitionBy(*ATTACK)
-    timed, minute = F.when(F.isnotnull("txn_time"), F.col("count")), to_minute("txn_time")
-    timeline = (
-        rows.groupBy(*ATTACK, "txn_time")
-        .count()
-        .select(
-            *ATTACK,
-            "txn_time",
-            F.sum("count").over(attack).alias("attack_rows"),
-            (F.sum(timed).over(attack.orderBy("txn_time")) - timed + 1).alias("step"),
-            (minute - F.min(minute).over(attack)).alias("minutes_since_start"),
-        )
+    rows = stored(payments.join(labels, MATCH_KEY).select(*shown))
+    attacks = rows.groupBy(*ATTACK).agg(F.count("*").alias("attack_rows"), F.min("txn_time").alias("start"))
+    return lookup(number_in_time(rows, ATTACK, "txn_time"), attacks, ATTACK).select(
+        *shown, "attack_rows", "step", (to_minute("txn_time") - to_minute("start")).alias("minutes_since_start")
     )
-    return lookup(rows, timeline, [*ATTACK, "txn_time"])
 
 
 def attack_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from flowtrace.functions.money import exact_total, total
 from flowtrace.functions.times import month_of
-from flowtrace.model.labels import load_report_rows
+from flowtrace.model.labels import implicated_payments, load_labels, load_report_rows, report_rows
 from flowtrace.model.payments import both_ends, by_end
 from flowtrace.plans.warehouse.published import Warehouse
 from flowtrace.plans.warehouse.report import publish_report, read_report
+from flowtrace.sources.inputs import read_ledger
 
 
 def roll_up_typologies(report: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def roll_up_typologies(report: DataFrame) -> DataFrame:
 
 def typology_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the flagged and logged rows up by typology and currency; orphans have a null typology."""
-    return roll_up_typologies(load_report_rows(spark, data_dir))
+    labels = load_labels(spark, data_dir)
+    return roll_up_typologies(report_rows(implicated_payments(read_ledger(spark, data_dir), labels), labels))
 
 
 def headline_figures(report: DataFrame) -> DataFrame:

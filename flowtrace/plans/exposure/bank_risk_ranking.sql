@@ -6,4 +6,5 @@ WITH rates AS (
 )
 SELECT r.*, rank() OVER (PARTITION BY r.txn_month ORDER BY r.flagged_rate DESC) AS risk_rank,
     earlier.flagged_rate AS previous_rate
-FROM rates r LEFT JOIN rates earlier ON earlier.bank_id = r.bank_id AND earlier.txn_month + INTERVAL 1 MONTH = r.txn_month
+FROM rates r
+LEFT JOIN rates earlier ON earlier.bank_id = r.bank_id AND earlier.txn_month + INTERVAL 1 MONTH = r.txn_month

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtrace.functions.keys import raw_account_key
 from flowtrace.functions.text import parse_time
 from flowtrace.model.accounts import load_leads
-from flowtrace.model.payments import drop_copies, normalise
+from flowtrace.model.payments import normalise, summarise_copies
 from flowtrace.operators.joins import lookup
 from flowtrace.schemas import ENDS
 from flowtrace.sources.inputs import read_ledger
@@ -21,7 +21,7 @@ def pull_statements(ledger: DataFrame, leads: DataFrame) -> DataFrame:
         F.isnull("follow_from") | (parse_time("timestamp_text") >= F.col("follow_from"))
     )
     direction = F.when(F.max("end") == 0, "out").when(F.min("end") == 1, "in").otherwise("internal")
-    return normalise(drop_copies(covered, direction.alias("direction"), within=["case_id"])).select(
+    return normalise(summarise_copies(covered, direction.alias("direction"), within=["case_id"])).select(
         "case_id", "direction", "risk_type", "txn_time", *ENDS, "amount_paid", "payment_currency", "is_laundering"
     )
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from flowtrace.functions.keys import account_columns
 from flowtrace.functions.money import exact_total
 from flowtrace.functions.times import month_of, week_of
-from flowtrace.model.payments import legs_of, load_payments
+from flowtrace.model.payments import legs_of, load_payments, with_a_time
 from flowtrace.operators.materialise import checkpointed, stored
 from flowtrace.operators.ranking import exact_quantile
 
 
 def month_end_balances(payments: DataFrame) -> DataFrame:
     months = (
-        legs_of(payments.where("txn_time IS NOT NULL").withColumn("txn_month", month_of("txn_time")))
+        legs_of(with_a_time(payments).withColumn("txn_month", month_of("txn_time")))
         .groupBy("holder", "currency", "txn_month")
         .agg(
             exact_total("amount", "outgoing").alias("debited"),
@@ -44,8 +44,8 @@ def monthly_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_rates(payments: DataFrame, tolerance: float) -> DataFrame:
     market = ["week_start", "payment_currency", "receiving_currency"]
     exchanges = checkpointed(
-        payments.where("txn_time IS NOT NULL AND payment_currency != receiving_currency")
-        .where("amount_paid > 0 AND amount_received > 0")
+        with_a_time(payments)
+        .where("payment_currency != receiving_currency AND amount_paid > 0 AND amount_received > 0")
         .withColumns({"week_start": week_of("txn_time"), "rate": F.col("amount_received") / F.col("amount_paid")})
         .select(*market, "rate", "flagged")
     )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
 from flowtrace.model.accounts import load_masters, owned_accounts
-from flowtrace.model.labels import MATCH_KEY, load_labels, with_entry_count
+from flowtrace.model.labels import MATCH_KEY, implicated_payments, load_labels
 from flowtrace.model.payments import load_payments
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed
+from flowtrace.sources.inputs import read_ledger
 
 
 def _per_party(rows: DataFrame) -> DataFrame:
@@ -19,13 +20,10 @@ def _per_party(rows: DataFrame) -> DataFrame:
     return rows.withColumn("holder", F.explode(parties)).where("holder IS NOT NULL")
 
 
-def expose_accounts(payments: DataFrame, labels: DataFrame) -> DataFrame:
-    implicated = checkpointed(
-        with_entry_count(payments, labels)
-        .where("flagged OR entry_count > 0")
-        .select(*MATCH_KEY, "sender", "receiver", "flagged", "is_orphan")
-    )
-    parties = _per_party(implicated)
+def expose_accounts(ledger: DataFrame, labels: DataFrame) -> DataFrame:
+    """Payments and attacks are counted apart, so that a payment with several entries still counts once."""
+    implicated = implicated_payments(ledger, labels).select(*MATCH_KEY, "sender", "receiver", "flagged", "is_orphan")
+    parties = _per_party(checkpointed(implicated))
     counts = parties.groupBy("holder").agg(
         F.count_if("flagged").alias("flagged_payments"), F.count_if("is_orphan").alias("orphan_payments")
     )
@@ -59,7 +57,7 @@ def account_attack_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``relay_attacks`` are those in which the account both receives and sends.
     """
-    return expose_accounts(load_payments(spark, data_dir), load_labels(spark, data_dir))
+    return expose_accounts(read_ledger(spark, data_dir), load_labels(spark, data_dir))
 
 
 def expose_entities(masters: DataFrame, payments: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.functions.times import month_of
 from flowtrace.model.labels import load_labels, with_entry_count
-from flowtrace.model.payments import load_payments
+from flowtrace.model.payments import load_payments, with_a_time
 from flowtrace.operators.materialise import checkpointed
 from flowtrace.operators.ranking import rank_by_share
 
@@ -32,7 +32,7 @@ def orphan_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_banks(payments: DataFrame) -> DataFrame:
-    involved = payments.select(
+    involved = with_a_time(payments).select(
         month_of("txn_time").alias("txn_month"),
         F.explode(F.array_distinct(F.array("from_bank", "to_bank"))).alias("bank_id"),
         "flagged",

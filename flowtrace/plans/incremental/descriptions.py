@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.operators.materialise import stored
-from flowtrace.plans.warehouse.published import ATTACKS, REPORT, TRANS, TYPOLOGIES, TableSpec, Warehouse, log_checks
+from flowtrace.plans.warehouse.published import ATTACKS, REPORT, TRANS, TYPOLOGIES, TableSpec, Warehouse, report_checks
 from flowtrace.plans.warehouse.report import build_report
 from flowtrace.plans.warehouse.staging import load_patterns, stage_attacks, stage_ledger, stage_typologies
 from flowtrace.schemas import DEFAULT_SIZE, TYPOLOGY_NOTES
@@ -34,7 +34,7 @@ def apply_edits(warehouse: Warehouse, edits: DataFrame) -> None:
     typologies = warehouse.table(TYPOLOGIES)
     typologies.upsert(winners.read().select("pattern_name", "pattern_description"))
     typologies.declare(TYPOLOGIES.name(warehouse.size))
-    log_checks(warehouse.check([TYPOLOGIES]))
+    report_checks(warehouse.check([TYPOLOGIES]))
 
     warehouse.publish(REPORT, build_report(warehouse.read(TRANS), warehouse.read(ATTACKS), typologies.read()))
 

@@ -1,21 +1,26 @@
-"""The stored ledger and the account totals that follow from it."""
+"""The stored ledger and the account totals that follow from it.
+
+However many files are pending, a stored table is compared with them once. The outcome is then
+committed file by file.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
 from flowtrace.functions.money import exact_total
 from flowtrace.functions.times import month_of
 from flowtrace.model.labels import load_labels, report_rows
-from flowtrace.model.payments import legs_of, payments_of, with_parties
+from flowtrace.model.payments import drop_copies, legs_of, normalise, with_parties
+from flowtrace.operators.materialise import checkpointed, stored
 from flowtrace.plans.ingestion.records import quarantine_table, read_sound_records
 from flowtrace.schemas import PAYMENT_VALUES
 from flowtrace.session import output_folder
-from flowtrace.sources.deliveries import Delivery, landed_files, lines_of, read_deliveries, read_delivery_lines
+from flowtrace.sources.deliveries import Delivery, lines_of, load_files, read_delivery_lines, turn_among
 from flowtrace.sources.inputs import LEDGERS, read_ledger
 from flowtrace.sources.tables import Table
 
@@ -23,62 +28,64 @@ _TOTALS = ("sent_count", "received_count", "total_debited", "total_credited", "n
 
 
 class LedgerStore:
-    """One row per payment, partitioned by month, that grows file by file. Stored rows never change.
-
-    With ``keep_totals``, per-account totals are updated from the payments that each file adds.
-    """
+    """One row per payment, partitioned by month, that grows file by file. Stored rows never change."""
 
-    def __init__(self, spark: SparkSession, folder: str, keep_totals: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.payments = Table(spark, f"{folder}/payments", key=("transaction_id", "raw"), partition_by="txn_month")
         self.totals = Table(spark, f"{folder}/account_totals", key=("holder",))
         self.quarantine = quarantine_table(spark, folder)
-        self._keep_totals = keep_totals
 
     def start_from(self, ledger: DataFrame) -> None:
         """Fill an empty store with the payments of the raw ledgers."""
         if not self.payments.exists:
-            self.payments.replace(_storable(ledger, delivery_id=None))
-        self._update_totals()
+            self.payments.replace(_storable(drop_copies(ledger).withColumn("delivery_id", F.lit(None).cast("bigint"))))
 
     def merge(self, files: Sequence[Delivery], lines: DataFrame) -> None:
-        """Apply the files that have not been merged yet, in the given order.
+        """Add the new payments of the files that have not been merged yet; the earliest file brings a payment.
 
-        Copies share their time text and hence their month, so a file is only compared with the
-        months that it touches.
+        Copies share their time text and hence their month, so only the months that the files touch are read.
         """
         pending = [file for file in files if not self.payments.has_applied(file.batch)]
         if not pending:
             return
         records = read_sound_records(lines, pending, LEDGERS, self.quarantine)
+        new_payments = stored(self.payments.missing(_storable(drop_copies(records, prefer=[turn_among(pending)]))))
         for file in pending:
-            self.payments.append_missing(_storable(lines_of(records, [file]), file.delivery_id), file.batch)
-            self._update_totals()
-
-    def _update_totals(self) -> None:
-        """Add the payments that were stored since the totals were last committed."""
-        counted, latest = self.totals.commit.applied.get("payments", 0), self.payments.commit.version
-        if self._keep_totals and counted < latest:
-            changes = _totals_of(self.payments.read_added_since(counted))
-            self.totals.merge(changes, _add_totals, ("payments", latest))
-
-
-def _storable(rows: DataFrame, delivery_id: int | None) -> DataFrame:
-    return payments_of(rows).select(
-        "transaction_id",
-        "raw",
-        "risk_type",
-        "txn_time",
-        *PAYMENT_VALUES,
-        F.lit(delivery_id).cast("bigint").alias("delivery_id"),
-        month_of("txn_time").alias("txn_month"),
+            self.payments.append(lines_of(new_payments, [file]), file.batch)
+
+    def update_totals(self, files: Sequence[Delivery]) -> None:
+        """Add to the totals the payments of those merged files that they do not include yet.
+
+        Parquet statistics on ``delivery_id`` let the scan skip all other stored payments.
+        """
+        payments = self.payments.read()
+        if not self.totals.exists:
+            self.totals.replace(_totals_per_file(payments.where("delivery_id IS NULL")).drop("delivery_id"))
+        merged = (file for file in files if self.payments.has_applied(file.batch))
+        pending = [file for file in merged if not self.totals.has_applied(file.batch)]
+        if not pending:
+            return
+        changes = checkpointed(_totals_per_file(lines_of(payments, pending)))
+        history = self.totals.matching(changes).unionByName(changes, allowMissingColumns=True)
+        # An account has its stored row, which comes first, and at most one row per file.
+        so_far = Window.partitionBy("holder").orderBy(turn_among(pending))
+        after_each_file = stored(history.withColumns({name: F.sum(name).over(so_far) for name in _TOTALS}))
+        for file in pending:
+            self.totals.upsert(lines_of(after_each_file, [file]).drop("delivery_id"), file.batch)
+
+
+def _storable(raw_payments: DataFrame) -> DataFrame:
+    month = month_of("txn_time").alias("txn_month")
+    return normalise(raw_payments).select(
+        "transaction_id", "raw", "risk_type", "txn_time", *PAYMENT_VALUES, "delivery_id", month
     )
 
 
-def _totals_of(payments: DataFrame) -> DataFrame:
+def _totals_per_file(payments: DataFrame) -> DataFrame:
     outgoing = F.col("outgoing")
     return (
         legs_of(with_parties(payments))
-        .groupBy("holder")
+        .groupBy("holder", "delivery_id")
         .agg(
             F.count_if(outgoing).alias("sent_count"),
             F.count_if(~outgoing).alias("received_count"),
@@ -89,14 +96,10 @@ def _totals_of(payments: DataFrame) -> DataFrame:
     )
 
 
-def _add_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("holder").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-
-
-def _merged_store(spark: SparkSession, data_dir: str, out_dir: str | None, keep_totals: bool) -> LedgerStore:
-    store = LedgerStore(spark, output_folder(spark, out_dir), keep_totals)
+def _merged_store(spark: SparkSession, data_dir: str, out_dir: str | None, files: Sequence[Delivery]) -> LedgerStore:
+    store = LedgerStore(spark, output_folder(spark, out_dir))
     store.start_from(read_ledger(spark, data_dir))
-    store.merge(landed_files(read_deliveries(spark, data_dir), LEDGERS), read_delivery_lines(spark, data_dir))
+    store.merge(files, read_delivery_lines(spark, data_dir))
     return store
 
 
@@ -106,8 +109,8 @@ def monthly_batch_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns the store's report rows; ``delivery_id`` is null for the payments it started with.
     Attacks are attached on reading, so a log that grows later also labels payments stored earlier.
     """
-    payments = _merged_store(spark, data_dir, out_dir, keep_totals=False).payments.read()
-    labelled = report_rows(payments, load_labels(spark, data_dir))
+    store = _merged_store(spark, data_dir, out_dir, load_files(spark, data_dir, LEDGERS))
+    labelled = report_rows(store.payments.read(), load_labels(spark, data_dir))
     return labelled.select("risk_type", "txn_time", *PAYMENT_VALUES, "attack_n", "delivery_id")
 
 
@@ -116,9 +119,11 @@ def account_totals_update(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     ``new_legs`` says how many of an account's sent and received payments came from files.
     """
-    totals = _merged_store(spark, data_dir, out_dir, keep_totals=True).totals.read()
+    files = load_files(spark, data_dir, LEDGERS)
+    store = _merged_store(spark, data_dir, out_dir, files)
+    store.update_totals(files)
     debited, credited = F.col("total_debited"), F.col("total_credited")
-    return totals.select(
+    return store.totals.read().select(
         *account_columns("holder"),
         "sent_count",
         "received_count",

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.model.accounts import normalise_accounts
+from flowtrace.operators.materialise import checkpointed, stored
 from flowtrace.plans.ingestion.records import quarantine_table, read_sound_records
 from flowtrace.session import output_folder
-from flowtrace.sources.deliveries import Delivery, landed_files, lines_of, read_deliveries, read_delivery_lines
+from flowtrace.sources.deliveries import Delivery, lines_of, load_files, read_delivery_lines
 from flowtrace.sources.inputs import MASTERS, read_masters
 from flowtrace.sources.tables import Table
 
@@ -31,40 +31,29 @@ class MasterStore:
     def start_from(self, masters: DataFrame) -> None:
         """Fill an empty store with the raw masters, repeats and rows without an account included."""
         if not self.accounts.exists:
-            self.accounts.replace(_with_origin(normalise_accounts(masters), KEPT, None))
+            origin = {"change_kind": F.lit(KEPT), "delivery_id": F.lit(None).cast("bigint")}
+            self.accounts.replace(normalise_accounts(masters).select(*_KEY, *_DETAILS).withColumns(origin))
 
     def upsert(self, files: Sequence[Delivery], lines: DataFrame) -> None:
-        """Apply the files that have not been applied yet, in the given order."""
+        """Apply the files that have not been applied yet, in the given order, reading the master once for all.
+
+        A record is an update if the masters had its account, however often that has changed since.
+        """
         pending = [file for file in files if not self.accounts.has_applied(file.batch)]
         if not pending:
             return
-        records = normalise_accounts(read_sound_records(lines, pending, MASTERS, self.quarantine))
+        latest_per_file = checkpointed(
+            normalise_accounts(read_sound_records(lines, pending, MASTERS, self.quarantine))
+            .where("holder IS NOT NULL")
+            .groupBy(*_KEY, "delivery_id")
+            .agg(F.max_by(F.struct(*_DETAILS), "line_no").alias("latest"))
+            .select(*_KEY, "latest.*", "delivery_id")
+        )
+        from_masters = self.accounts.matching(latest_per_file).where(F.col("change_kind") != INSERTED)
+        updates = from_masters.select(*_KEY, F.lit(UPDATED).alias("change_kind")).distinct()
+        changes = stored(latest_per_file.join(updates, list(_KEY), "left").fillna({"change_kind": INSERTED}))
         for file in pending:
-            latest = (
-                lines_of(records, [file])
-                .where("holder IS NOT NULL")
-                .groupBy(*_KEY)
-                .agg(F.max_by(F.struct(*_DETAILS), "line_no").alias("latest"))
-                .select(*_KEY, "latest.*")
-            )
-            changes = _with_origin(latest, INSERTED, file.delivery_id)
-            self.accounts.merge(changes, partial(_let_file_win, file), file.batch)
-
-
-def _with_origin(accounts: DataFrame, change_kind: str, delivery_id: int | None) -> DataFrame:
-    origin = {"change_kind": F.lit(change_kind), "delivery_id": F.lit(delivery_id).cast("bigint")}
-    return accounts.select(*_KEY, *_DETAILS).withColumns(origin)
-
-
-def _let_file_win(file: Delivery, rows: DataFrame) -> DataFrame:
-    """The file's row of each account: an update if the masters had the account, however often it changed since."""
-    from_file = F.col("delivery_id").eqNullSafe(file.delivery_id)
-    in_masters = F.bool_or(F.col("change_kind") != INSERTED)
-    settled = rows.groupBy(*_KEY).agg(
-        F.max_by(F.struct(*_DETAILS, "delivery_id"), from_file).alias("winner"),
-        F.when(in_masters, UPDATED).otherwise(INSERTED).alias("change_kind"),
-    )
-    return settled.select(*_KEY, "winner.*", "change_kind")
+            self.accounts.upsert(lines_of(changes, [file]), file.batch)
 
 
 def account_master_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,5 +63,5 @@ def account_master_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     store = MasterStore(spark, output_folder(spark, out_dir))
     store.start_from(read_masters(spark, data_dir))
-    store.upsert(landed_files(read_deliveries(spark, data_dir), MASTERS), read_delivery_lines(spark, data_dir))
+    store.upsert(load_files(spark, data_dir, MASTERS), read_delivery_lines(spark, data_dir))
     return store.accounts.read()

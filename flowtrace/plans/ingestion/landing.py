@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.session import output_folder
@@ -36,10 +37,15 @@ logger = logging.getLogger(__name__)
 
 FAILED = "failed"
 _RECEIPT = "_receipt.json"
+_RECEIPT_FIELDS = pa.schema(
+    {"file_name": pa.string(), "delivery_id": pa.int64(), "line_count": pa.int64(), "char_count": pa.int64()}
+)
 _FILES_AT_ONCE = 8
 
 
 class RawZone:
+    """The landed files in one folder."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
         self._files = Files(spark)
@@ -61,35 +67,29 @@ class RawZone:
         fails is logged and left for the next run.
         """
         missing = [file for file in files if not self.holds(file.file_name)]
-        sizes = (
-            lines_of(lines, missing)
-            .groupBy("delivery_id")
-            .agg(F.count("*").alias("line_count"), F.sum(F.length("line_text")).alias("char_count"))
-        )
-        size_of = {row.delivery_id: row.asDict() for row in sizes.collect()}
-
-        def land_one(file: Delivery) -> bool:
-            receipt = vars(file) | size_of.get(file.delivery_id, {"line_count": 0, "char_count": 0})
-            draft = f"{self.folder}/_drafts/{uuid.uuid4().hex}"
-            try:
-                lines_of(lines, [file]).orderBy("line_no").select("line_text").write.text(draft)
-                self._files.create_json(f"{draft}/{_RECEIPT}", receipt)
-                self._files.move(draft, self.path(file.file_name))
-            except (OSError, Py4JJavaError, PySparkException):
-                logger.exception("could not land %s (delivery %d)", file.file_name, file.delivery_id)
-                return False
-            return True
-
         with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-            return [file for file, landed in zip(missing, pool.map(land_one, missing), strict=True) if landed]
+            outcomes = pool.map(lambda file: self._try_to_land(file, lines), missing)
+            return [file for file, landed in zip(missing, outcomes, strict=True) if landed]
 
     def receipts(self, files: Sequence[Delivery]) -> DataFrame:
         """What the zone holds under the files' names: ``delivery_id``, ``line_count`` and ``char_count``."""
         held = (self.path(file.file_name) for file in files if self.holds(file.file_name))
-        return self.spark.createDataFrame(
-            [self._files.read_json(f"{path}/{_RECEIPT}") for path in held],
-            "file_name string, delivery_id bigint, line_count bigint, char_count bigint",
-        )
+        receipts = [self._files.read_json(f"{path}/{_RECEIPT}") for path in held]
+        return self.spark.createDataFrame(pa.Table.from_pylist(receipts, _RECEIPT_FIELDS))
+
+    def _try_to_land(self, file: Delivery, lines: DataFrame) -> bool:
+        draft, written = f"{self.folder}/_drafts/{uuid.uuid4().hex}", Observation()
+        figures = F.count("*").alias("line_count"), F.sum(F.length("line_text")).alias("char_count")
+        try:
+            text = lines_of(lines, [file]).orderBy("line_no").select("line_text")
+            text.observe(written, *figures).write.text(draft)
+            sizes = {name: written.get.get(name) or 0 for name in ("line_count", "char_count")}
+            self._files.create_json(f"{draft}/{_RECEIPT}", vars(file) | sizes)
+            self._files.move(draft, self.path(file.file_name))
+        except (OSError, Py4JJavaError, PySparkException):
+            logger.exception("could not land %s (delivery %d)", file.file_name, file.delivery_id)
+            return False
+        return True
 
 
 def land_raw_files(
@@ -101,7 +101,7 @@ def land_raw_files(
     adds only what is missing and never overwrites a landed file.
     """
     deliveries = read_deliveries(spark, data_dir)
-    chosen = landed_files(deliveries, keyword=keyword)
+    chosen = landed_files(deliveries, keyword)
     zone = RawZone(spark, output_folder(spark, out_dir))
     zone.land(chosen, read_delivery_lines(spark, data_dir))
 

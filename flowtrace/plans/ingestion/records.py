@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtrace.operators.materialise import stored
 from flowtrace.session import output_folder
-from flowtrace.sources.deliveries import Delivery, landed_files, parse_records, read_deliveries, read_delivery_lines
+from flowtrace.sources.deliveries import (
+    DEFAULT_KEYWORD,
+    Delivery,
+    files_of_kind,
+    landed_files,
+    load_files,
+    parse_records,
+    read_deliveries,
+    read_delivery_lines,
+)
 from flowtrace.sources.inputs import LEDGERS, MASTERS, RawInput
 from flowtrace.sources.tables import Table
 
@@ -29,35 +38,41 @@ def read_sound_records(lines: DataFrame, files: Sequence[Delivery], kind: RawInp
     return records.where("reason IS NULL").select("delivery_id", "line_no", "risk_type", *kind.schema.names)
 
 
-def _load_files(spark: SparkSession, data_dir: str, out_dir: str | None, kind: RawInput) -> DataFrame:
+def _read_files(spark: SparkSession, data_dir: str, out_dir: str | None, kind: RawInput, keyword: str) -> DataFrame:
     folder = output_folder(spark, out_dir)
-    files = landed_files(read_deliveries(spark, data_dir), kind)
+    lines, files = read_delivery_lines(spark, data_dir), load_files(spark, data_dir, kind, keyword)
     table = Table(spark, f"{folder}/delivered_{kind.table_suffix}")
-    table.replace(read_sound_records(read_delivery_lines(spark, data_dir), files, kind, quarantine_table(spark, folder)))
+    table.replace(read_sound_records(lines, files, kind, quarantine_table(spark, folder)))
     return table.read()
 
 
-def read_ledger_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_ledger_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keyword: str = DEFAULT_KEYWORD
+) -> DataFrame:
     """Read the landed ledger files into a table of typed rows, setting unsound records aside.
 
     Amounts and the label become numbers; all other text stays as it was written.
     """
-    return _load_files(spark, data_dir, out_dir, LEDGERS)
+    return _read_files(spark, data_dir, out_dir, LEDGERS, keyword)
 
 
-def read_account_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_account_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keyword: str = DEFAULT_KEYWORD
+) -> DataFrame:
     """Read the landed account files into a table, quoted names included, setting unsound records aside."""
-    return _load_files(spark, data_dir, out_dir, MASTERS)
+    return _read_files(spark, data_dir, out_dir, MASTERS, keyword)
 
 
-def rejected_file_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rejected_file_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keyword: str = DEFAULT_KEYWORD
+) -> DataFrame:
     """Validate every landed ledger and account file, and quarantine each unsound record with its reason.
 
     The reason is the first of 'quoting', 'field_count', 'number' and 'bank_id' that applies.
     """
-    deliveries, lines = read_deliveries(spark, data_dir), read_delivery_lines(spark, data_dir)
+    lines, files = read_delivery_lines(spark, data_dir), landed_files(read_deliveries(spark, data_dir), keyword)
     ledger_faults, master_faults = (
-        unsound_records(parse_records(lines, landed_files(deliveries, kind), kind)) for kind in (LEDGERS, MASTERS)
+        unsound_records(parse_records(lines, files_of_kind(files, kind, keyword), kind)) for kind in (LEDGERS, MASTERS)
     )
     quarantine = quarantine_table(spark, output_folder(spark, out_dir))
     quarantine.upsert(ledger_faults.unionByName(master_faults))

@@ -1,8 +1,9 @@
 """Proposing new typologies from the shapes that recur among the orphans.
 
-An account's *role* in a group of links is whether it has no, one or several payers, and likewise
-payees. A group's *shape* is the set of its kinds of link, from role to role. That ignores size, so
-a fan to three accounts has the shape of a fan to thirty, and it tells the eight typologies apart.
+An account's *role* in a graph is whether it has no, one or several payers, and likewise payees. A
+*junction* is an account with several of either, and its *shape* is the set of its kinds of link,
+from role to role. That ignores size, so a fan to three accounts has the shape of a fan to thirty.
+Shapes are local, so they are still found where many schemes have grown together into one network.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from flowtrace.functions.keys import account_columns
 from flowtrace.model.labels import MATCH_KEY, orphans_of
 from flowtrace.model.pattern_log import TYPOLOGIES, load_entries
 from flowtrace.model.payments import links_of, load_flagged_payments
-from flowtrace.operators.graph.components import connected_components
 from flowtrace.operators.graph.edges import degrees
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed
@@ -31,94 +31,98 @@ ROLES = {
     (2, 2): ("hub", "passes from several accounts to several"),
 }
 
-# The textbook shapes of the known typologies, which count as known even if no log has an example.
-KNOWN_SHAPES = {
-    "distributor>endpoint": "FAN-OUT",
-    "origin>collector": "FAN-IN",
-    "relay>relay": "CYCLE",
-    "distributor>collector": "BIPARTITE",
-    "distributor>collector distributor>endpoint": "BIPARTITE",
-    "distributor>collector origin>collector": "BIPARTITE",
-    "distributor>collector distributor>endpoint origin>collector": "BIPARTITE",
-    "distributor>relay relay>collector": "SCATTER-GATHER",
-    "hub>endpoint origin>hub": "GATHER-SCATTER",
-    "origin>relay relay>endpoint": "RANDOM",
-    "origin>relay relay>endpoint relay>relay": "RANDOM",
-    "origin>endpoint": "SINGLE",
+# The kinds of link in each typology's textbook form. A shape is known if one typology has all of its kinds.
+TEXTBOOK_LINKS = {
+    "FAN-OUT": ["distributor>endpoint"],
+    "FAN-IN": ["origin>collector"],
+    "CYCLE": ["relay>relay"],
+    "BIPARTITE": ["distributor>collector", "distributor>endpoint", "origin>collector"],
+    "SCATTER-GATHER": ["distributor>relay", "relay>collector"],
+    "GATHER-SCATTER": ["origin>hub", "hub>endpoint"],
+    "RANDOM": ["origin>relay", "relay>relay", "relay>endpoint"],
+    "SINGLE": ["origin>endpoint"],
 }
 
 
-def shapes_of(links: DataFrame) -> DataFrame:
-    """Per ``group`` of materialised links: its ``shape``, and its numbers of ``links`` and ``payments``."""
+def junctions_of(links: DataFrame) -> DataFrame:
+    """Per ``graph`` of materialised links and junction (``node``): ``role``, ``shape``, ``links`` and ``payments``."""
     names = [ROLES.get(divmod(index, 3), ("",))[0] for index in range(9)]
     role = F.get(F.lit(names), F.expr("int(3 * least(fan_in, 2) + least(fan_out, 2))"))
-    roles = degrees(links, ["group"]).select("group", "node", role)
+    roles = degrees(links, ["graph"]).select("graph", "node", role)
     for end in ("src", "dst"):
-        links = lookup(links, roles.toDF("group", end, f"{end}_role"), ["group", end])
-    return links.groupBy("group").agg(
-        F.array_join(F.sort_array(F.collect_set(F.concat_ws(">", "src_role", "dst_role"))), " ").alias("shape"),
-        F.count("*").alias("links"),
-        F.sum("payments").alias("payments"),
+        links = lookup(links, roles.toDF("graph", end, f"{end}_role"), ["graph", end])
+    return (
+        links.selectExpr("*", "stack(2, src, src_role, dst, dst_role) AS (node, role)")
+        .where(~F.col("role").isin("origin", "relay", "endpoint"))
+        .groupBy("graph", "node", "role")
+        .agg(
+            F.sort_array(F.collect_set(F.concat_ws(">", "src_role", "dst_role"))).alias("shape"),
+            F.count("*").alias("links"),
+            F.sum("payments").alias("payments"),
+        )
     )
 
 
-def propose_typologies(payments: DataFrame, entries: DataFrame, min_rings: int) -> DataFrame:
+def propose_typologies(payments: DataFrame, entries: DataFrame, min_junctions: int) -> DataFrame:
+    """Each logged attack is a graph of its own, and all orphans together are one more, whose ``graph`` is null."""
     entries = checkpointed(entries.select(*MATCH_KEY, "attack_id", "pattern_name", "sender", "receiver"))
-    logged = entries.where(F.col("pattern_name").isin(*TYPOLOGIES)).withColumnRenamed("attack_id", "group")
-    logged_shapes = shapes_of(checkpointed(links_of(logged, within=["group"]))).select("shape").distinct()
-
-    links = checkpointed(links_of(orphans_of(payments, entries)))
-    rings = connected_components(links).select("node", "least").toDF("src", "group")
-    recurring = (
-        shapes_of(checkpointed(links.join(rings, "src")))
-        .where(~F.col("shape").isin(*KNOWN_SHAPES))
-        .groupBy("shape")
+    logged = entries.where(F.col("pattern_name").isin(*TYPOLOGIES)).withColumnRenamed("attack_id", "graph")
+    links = links_of(logged, ["graph"]).unionByName(links_of(orphans_of(payments, entries)), allowMissingColumns=True)
+
+    def among_orphans(value: Column) -> Column:
+        return F.when(F.isnull("graph"), value)
+
+    shapes = (
+        junctions_of(checkpointed(links))
+        .groupBy("role", "shape")
         .agg(
-            F.count("*").alias("rings"),
-            F.sum("payments").alias("orphan_payments"),
-            F.min("links").alias("min_links"),
-            F.max("links").alias("max_links"),
-            F.min(F.struct("links", "group"))["group"].alias("example"),
+            F.count_if(F.isnull("graph")).alias("junctions"),
+            F.count("graph").alias("logged_junctions"),
+            F.sum(among_orphans(F.col("payments"))).alias("orphan_payments"),
+            F.max(among_orphans(F.struct("links", "node"))).alias("largest"),
         )
-        .where(F.col("rings") >= min_rings)
+        .withColumn("closest", _closest_typology(F.col("shape")))
     )
-    return recurring.join(logged_shapes, "shape", "left_anti").select(
-        F.concat(F.lit("NEW-"), F.upper(F.substring(F.sha1("shape"), 1, 10))).alias("pattern_name"),
-        _description(F.col("shape")).alias("pattern_description"),
-        "shape",
-        _closest_typology(F.col("shape")).alias("closest_typology"),
-        "rings",
+    is_new = (F.col("closest.covered") < 1) & (F.col("junctions") > F.col("logged_junctions"))
+    shape = F.array_join("shape", " ")
+    return shapes.where(is_new & (F.col("junctions") >= min_junctions)).select(
+        F.upper(F.concat_ws("-", "role", F.substring(F.sha1(shape), 1, 8))).alias("pattern_name"),
+        _description(shape).alias("pattern_description"),
+        shape.alias("shape"),
+        F.when(F.col("closest.covered") > 0, F.col("closest.name")).alias("closest_typology"),
+        "junctions",
+        "logged_junctions",
         "orphan_payments",
-        "min_links",
-        "max_links",
-        *account_columns("example", "example_bank", "example_account"),
+        F.col("largest.links").alias("max_links"),
+        *account_columns("largest.node", "example_bank", "example_account"),
     )
 
 
 def _description(shape: Column) -> Column:
     route = F.replace(F.replace(shape, F.lit(" "), F.lit(", from ")), F.lit(">"), F.lit(" to "))
     meanings = (F.when(shape.contains(name), f"Each {name} {meaning}.") for name, meaning in ROLES.values())
-    return F.concat_ws(" ", F.format_string("Money goes from %s.", route), *meanings)
+    return F.concat_ws(" ", F.format_string("Around one %s, money goes from %s.", "role", route), *meanings)
 
 
 def _closest_typology(shape: Column) -> Column:
-    """The known typology that has the largest share of its kinds of link in common with the shape, if any has."""
-    kinds = F.split(shape, " ")
-
-    def likeness(known: Column) -> Column:
-        return (F.size(F.array_intersect(kinds, known)) / F.size(F.array_union(kinds, known))).alias("likeness")
-
-    best = F.greatest(
-        *(F.struct(likeness(F.lit(known.split())), F.lit(name).alias("name")) for known, name in KNOWN_SHAPES.items())
+    """The ``name`` of the simplest typology that has most of the shape's kinds of link, and the share ``covered``."""
+    return F.greatest(
+        *(
+            F.struct(
+                (F.size(F.array_intersect(shape, F.lit(kinds))) / F.size(shape)).alias("covered"),
+                F.lit(-len(kinds)).alias("simplicity"),
+                F.lit(name).alias("name"),
+            )
+            for name, kinds in TEXTBOOK_LINKS.items()
+        )
     )
-    return F.when(best["likeness"] > 0, best["name"])
 
 
-def discover_new_typologies(spark: SparkSession, data_dir: str, min_rings: int = 2) -> DataFrame:
+def discover_new_typologies(spark: SparkSession, data_dir: str, min_junctions: int = 2) -> DataFrame:
     """Mine the orphans for recurring shapes that the eight typologies lack, and propose each as a new typology.
 
-    A shape is proposed if at least ``min_rings`` separate rings of orphans have it, and neither a
-    textbook typology nor any attack logged under one does. Each comes with a stable name, a
-    description, the known typology nearest to it, and the least account of its smallest ring.
+    A shape is proposed if no textbook typology has it, and at least ``min_junctions`` accounts have it
+    among the orphans, which must be more than have it in the logged attacks. Each comes with a stable
+    name, a description, the nearest known typology, and its busiest account as an example.
     """
-    return propose_typologies(load_flagged_payments(spark, data_dir), load_entries(spark, data_dir), min_rings)
+    return propose_typologies(load_flagged_payments(spark, data_dir), load_entries(spark, data_dir), min_junctions)

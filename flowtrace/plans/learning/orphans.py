@@ -11,7 +11,7 @@ from flowtrace.functions.keys import account_columns
 from flowtrace.model.labels import load_orphans
 from flowtrace.model.payments import links_of
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import checkpointed, measured
+from flowtrace.operators.materialise import checkpointed, counted
 from flowtrace.plans.networks.groups import ring_members
 from flowtrace.session import output_folder
 from flowtrace.sources.tables import Table
@@ -32,7 +32,7 @@ def categorise_rings(rings: DataFrame, categories: int) -> DataFrame:
     Most rings are small and alike, so each distinct point is clustered once, weighted by its rings.
     The best of a few random starts is kept.
     """
-    points, point_count = measured(rings.groupBy(*_COUNTS).count(), F.count("*"))
+    points, point_count = counted(rings.groupBy(*_COUNTS).count())
     if not point_count:
         return rings.withColumn("category", F.lit(0).cast("bigint"))
     points = points.withColumn("features", array_to_vector(F.array(*map(F.ln, _COUNTS))))

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtrace.model.payments import links_of, load_payments
+from flowtrace.model.payments import links_of, load_payments, with_a_time
 from flowtrace.operators.graph.edges import degrees
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed, stored
@@ -51,9 +51,8 @@ def train_payment_model(features: DataFrame, path: str) -> PipelineModel | None:
     examples = features.where("is_laundering IN (0, 1)").withColumn("label", F.col("is_laundering").cast("double"))
     # Hashing needs no vocabulary, so formats never seen in training are no problem.
     hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=32)
-    return train_forest(
-        examples, [*_NUMBERS, "categories"], 2, path, [hasher], numTrees=20, maxDepth=7, featureSubsetStrategy="onethird"
-    )
+    settings = {"numTrees": 20, "maxDepth": 7, "featureSubsetStrategy": "onethird"}
+    return train_forest(examples, [*_NUMBERS, "categories"], 2, path, [hasher], **settings)
 
 
 def score_payments(model: PipelineModel | None, features: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def laundering_classifier(
 
     The model is saved as ``payment_model``; ``PipelineModel.load`` gives it back for ``score_payments``.
     """
-    features = stored(payment_features(load_payments(spark, data_dir).where("txn_time IS NOT NULL")))
+    features = stored(payment_features(with_a_time(load_payments(spark, data_dir))))
     later = F.col("txn_time") >= F.to_timestamp(F.lit(score_from))
     model = train_payment_model(features.where(~later), f"{output_folder(spark, out_dir)}/payment_model")
     return score_payments(model, features.where(later))

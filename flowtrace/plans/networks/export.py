@@ -34,11 +34,12 @@ def graph_edges(payments: DataFrame, masters: DataFrame) -> DataFrame:
             F.count("*").alias("payments"), F.count_if("flagged").alias("flagged_payments")
         )
     )
-    accounts = masters.select("holder").unionAll(pairs.select(F.explode(F.array("sender", "receiver"))))
+    ends = pairs.select(F.explode(F.array("sender", "receiver")))
+    accounts = masters.select("holder").unionAll(ends).dropna().distinct()
     holdings = owned_accounts(masters).select("entity_id", "holder").distinct()
 
     pays = pairs.dropna().select(*_edge("pays", _account("sender"), _account("receiver")), *pairs.columns[2:])
-    held_at = accounts.dropna().distinct().select(_edge("held_at", _account("holder"), _node("bank", bank_of("holder"))))
+    held_at = accounts.select(_edge("held_at", _account("holder"), _node("bank", bank_of("holder"))))
     owns = holdings.select(_edge("owns", _node("entity", "entity_id"), _account("holder")))
     return pays.unionByName(held_at.unionByName(owns), allowMissingColumns=True)
 

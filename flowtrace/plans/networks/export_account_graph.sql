@@ -6,4 +6,5 @@ UNION
 SELECT 'held_at', node, 'bank:' || bank_id, NULL, NULL FROM named
 WHERE holder IN (SELECT holder FROM masters UNION SELECT sender FROM payments UNION SELECT receiver FROM payments)
 UNION
-SELECT 'owns', 'entity:' || entity_id, node, NULL, NULL FROM masters JOIN named USING (holder) WHERE entity_id IS NOT NULL
+SELECT 'owns', 'entity:' || entity_id, node, NULL, NULL
+FROM masters JOIN named USING (holder) WHERE entity_id IS NOT NULL

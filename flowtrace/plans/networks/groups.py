@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns, bank_of
 from flowtrace.model.accounts import load_masters, owned_accounts
-from flowtrace.model.payments import links_of, load_flagged_links, load_payments
+from flowtrace.model.payments import load_flagged_links, load_rows
 from flowtrace.operators.graph.communities import modularity_communities
 from flowtrace.operators.graph.components import connected_components, strong_components
 from flowtrace.operators.graph.edges import degrees
@@ -53,7 +53,8 @@ def circular_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the whole payment network into communities of accounts that deal mostly with each other."""
-    return _account_sets(modularity_communities(links_of(load_payments(spark, data_dir))), "community")
+    dealings = load_rows(spark, data_dir).selectExpr("sender AS src", "receiver AS dst")
+    return _account_sets(modularity_communities(dealings), "community")
 
 
 def cluster_entities(masters: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@ WITH RECURSIVE holdings AS MATERIALIZED (
 ), joined AS (
     SELECT entity_id, entity_id AS other FROM holdings
     UNION
-    SELECT joined.entity_id, b.entity_id FROM joined JOIN holdings a ON a.entity_id = other JOIN holdings b USING (holder)
+    SELECT joined.entity_id, b.entity_id
+    FROM joined JOIN holdings a ON a.entity_id = other JOIN holdings b USING (holder)
 )
 SELECT joined.entity_id, min(other) AS cluster_id, count(DISTINCT other) AS cluster_entities,
     count(DISTINCT holder) AS cluster_accounts

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtrace.operators.checks import failing_rows
+from flowtrace.model.payments import copies_of
+from flowtrace.operators.checks import breaks_any, failing_rows
 from flowtrace.operators.materialise import checkpointed, stored
-from flowtrace.plans.warehouse.published import ACCOUNTS, ATTACKS, PATTERNS, TRANS, TYPOLOGIES, Warehouse, log_checks
+from flowtrace.plans.warehouse.published import ACCOUNTS, ATTACKS, PATTERNS, TRANS, TYPOLOGIES, Warehouse, report_checks
 from flowtrace.plans.warehouse.staging import (
     load_patterns,
     stage_accounts,
@@ -15,14 +16,10 @@ from flowtrace.plans.warehouse.staging import (
     stage_ledger,
     stage_typologies,
 )
-from flowtrace.schemas import DEFAULT_SIZE, ENDS
+from flowtrace.schemas import DEFAULT_SIZE, ENDS, LEDGER
 from flowtrace.sources.inputs import read_ledger, read_masters
 
 
-class ChecksFailed(RuntimeError):
-    """At least one declared check has violations."""
-
-
 def column_checks(
     spark: SparkSession,
     data_dir: str,
@@ -44,8 +41,7 @@ def column_checks(
     warehouse.publish(ACCOUNTS, stage_accounts(read_masters(spark, data_dir, size), staged_ledger))
 
     results = checkpointed(warehouse.check())
-    if not log_checks(results) and must_pass:
-        raise ChecksFailed(f"the staged tables in {warehouse.folder} break declared checks")
+    report_checks(results, must_pass)
     return results
 
 
@@ -55,7 +51,10 @@ def failing_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     A row appears once for each check that it breaks.
     """
     patterns = stored(load_patterns(spark, data_dir, DEFAULT_SIZE, strict=False))
-    staged_ledger = stage_ledger(read_ledger(spark, data_dir), patterns, strict=False)
+    # Staging derives only the id, which is never null, so a payment can only fail if one of its raw copies does.
+    raw_columns = [column for column in TRANS.columns if column.name in LEDGER.names]
+    suspects = copies_of(read_ledger(spark, data_dir), breaks_any(raw_columns))
+    staged_ledger = stage_ledger(suspects, patterns, strict=False)
     shown = ("column_name", "check_name", "risk_type", "txn_time", *ENDS, "amount_received", "amount_paid")
     bad_entries, bad_payments = (
         failing_rows(rows, spec.columns).select(F.lit(spec.short_name).alias("table_name"), *shown)

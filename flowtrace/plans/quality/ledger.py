@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtrace.functions.keys import bank, identity
 from flowtrace.functions.text import is_bad_integer, parse_time, trimmed
 from flowtrace.model.labels import load_labels, with_entry_count
-from flowtrace.model.payments import drop_copies, load_payments, payments_of
+from flowtrace.model.payments import normalise, payments_of, repeated_rows, rows_with_ids, summarise_copies
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed
 from flowtrace.schemas import COPY_ORDER, ENDS, GROUPS, LEDGER, RAW_KEY
@@ -54,13 +54,14 @@ def raw_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_copies(ledger: DataFrame) -> DataFrame:
     """Collapse the rows to their distinct variants first, so that variants are counted by a plain count."""
-    variants = ledger.groupBy(*RAW_KEY, *COPY_ORDER[1:]).agg(
+    by_variant = repeated_rows(ledger).groupBy(*RAW_KEY, *COPY_ORDER[1:])
+    variants = by_variant.agg(
         F.min("risk_type").alias("risk_type"),
         F.count_if(F.col("risk_type") == "HI").alias("hi_rows"),
         F.count_if(F.col("risk_type") == "LI").alias("li_rows"),
     )
     flagged = F.col("is_laundering").eqNullSafe(1)
-    payments = drop_copies(
+    payments = summarise_copies(
         variants,
         F.sum("hi_rows").alias("hi_rows"),
         F.sum("li_rows").alias("li_rows"),
@@ -85,11 +86,11 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_ledger(spark, data_dir))
 
 
-def find_shared_identities(payments: DataFrame) -> DataFrame:
+def find_shared_identities(ledger: DataFrame) -> DataFrame:
     """Narrow the ledger to repeated ids with a shuffle of ids alone, then compare those payments' identity texts."""
-    repeated = payments.groupBy("transaction_id").count().where("count > 1")
+    repeated = normalise(ledger).groupBy("transaction_id").count().where("count > 1")
     suspects = checkpointed(
-        lookup(payments, repeated, ["transaction_id"], "left_semi").select(
+        payments_of(rows_with_ids(ledger, repeated)).select(
             "raw",
             "risk_type",
             identity().alias("identity"),
@@ -111,7 +112,7 @@ def shared_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     ``kind`` is 'respelled' for one payment written in several ways, such as bank 007 and bank 7,
     and 'collision' for different payments whose values only run together to the same text.
     """
-    return find_shared_identities(load_payments(spark, data_dir))
+    return find_shared_identities(read_ledger(spark, data_dir))
 
 
 def reconcile(ledger: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ WITH cells AS (
         {name: 'to_bank', raw: raw.to_bank, normal: to_bank},
         {name: 'account', raw: raw.account, normal: account},
         {name: 'account_4', raw: raw.account_4, normal: account_4},
-        {name: 'amount_received', raw: amount_received::VARCHAR, normal: NULL},
+        {name: 'amount_received', raw: received::VARCHAR, normal: NULL},
         {name: 'receiving_currency', raw: receiving_currency, normal: NULL},
-        {name: 'amount_paid', raw: amount_paid::VARCHAR, normal: NULL},
+        {name: 'amount_paid', raw: paid::VARCHAR, normal: NULL},
         {name: 'payment_currency', raw: payment_currency, normal: NULL},
         {name: 'payment_format', raw: payment_format, normal: NULL},
         {name: 'is_laundering', raw: is_laundering::VARCHAR, normal: NULL}], recursive := true)

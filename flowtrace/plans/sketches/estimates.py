@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
 from flowtrace.functions.times import month_of
-from flowtrace.model.payments import legs_of, links_of, load_payments, normalise
+from flowtrace.model.payments import legs_of, links_of, load_payments, load_rows, normalise, with_a_time
 from flowtrace.operators.graph.diffusion import estimate_reach
 from flowtrace.session import output_folder
 from flowtrace.sources.inputs import read_ledger
@@ -25,7 +25,8 @@ _MERGE_GROUPS = 256
 
 def monthly_receiver_sketches(ledger: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the accounts that each bank pays per month. Copies cannot affect it."""
-    paid = normalise(ledger).select("from_bank", month_of("txn_time").alias("txn_month"), "receiver").dropna()
+    rows = with_a_time(normalise(ledger))
+    paid = rows.select("from_bank", month_of("txn_time").alias("txn_month"), "receiver").dropna()
     return paid.groupBy("from_bank", "txn_month").agg(F.hll_sketch_agg("receiver", _DISTINCT_PRECISION).alias("sketch"))
 
 
@@ -91,8 +92,6 @@ def heavy_hitter_accounts(spark: SparkSession, data_dir: str, share: float = 0.0
 
 def approx_account_reach(spark: SparkSession, data_dir: str, hops: int = 3) -> DataFrame:
     """Estimate for every account how many others its money could reach within a few hops, to about 3%."""
-    # Copies make no new links, so the raw rows need not be settled first.
-    links = links_of(normalise(read_ledger(spark, data_dir)))
-    return estimate_reach(links, hops).select(
+    return estimate_reach(links_of(load_rows(spark, data_dir)), hops).select(
         *account_columns("node"), F.col("fan_out").alias("direct_receivers"), "reach"
     )

@@ -10,10 +10,9 @@ from flowtrace.functions.times import to_minute
 from flowtrace.model.labels import MATCH_KEY, orphans_of
 from flowtrace.model.pattern_log import ATTACK, attack_members, load_entries
 from flowtrace.model.payments import links_of, load_flagged_payments, load_payments, transfers_of
-from flowtrace.operators.graph.adjacency import Adjacency
 from flowtrace.operators.graph.diffusion import dilute
 from flowtrace.operators.graph.layers import EDGE, chain_layers
-from flowtrace.operators.graph.paths import least_values
+from flowtrace.operators.graph.paths import least_values, routes
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed
 
@@ -25,8 +24,8 @@ def nearest_attacks(payments: DataFrame, entries: DataFrame) -> DataFrame:
 
     origin = F.struct(F.lit(0).cast("bigint").alias("hops"), *ATTACK, "pattern_name")
     start = attack_members(entries).select(F.col("holder").alias("node"), origin.alias("value"))
-    with Adjacency(links_of(flagged).select("src", "dst")) as graph:
-        nearest = least_values(graph, start, F.col("value").withField("hops", F.col("value.hops") + 1))
+    with routes(links_of(flagged)) as graph:
+        nearest = least_values(graph, start, F.col("value").withField("hops", F.col("value.hops") + F.col("hops")))
 
     return lookup(orphans_of(flagged, entries), nearest.toDF("sender", "nearest"), ["sender"]).selectExpr(
         "raw.*",

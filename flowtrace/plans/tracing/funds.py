@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from flowtrace.functions.keys import account_columns
 from flowtrace.model.accounts import load_leads
 from flowtrace.model.payments import load_flagged_links, load_flagged_payments, transfers_of
-from flowtrace.operators.graph.adjacency import Adjacency
-from flowtrace.operators.graph.paths import least_values
+from flowtrace.operators.graph.paths import least_values, routes
 
 
 def fewest_hops(leads: DataFrame, links: DataFrame, max_hops: int | None) -> DataFrame:
     start = leads.selectExpr("case_id", "holder AS node", "0L AS value")
-    with Adjacency(links) as graph:
-        reached = least_values(graph, start, F.col("value") + 1, ["case_id"], max_hops)
+    with routes(links) as graph:
+        reached = least_values(graph, start, F.col("value") + F.col("hops"), ["case_id"], max_hops)
     return reached.select("case_id", *account_columns("node"), F.col("value").alias("hop"))
 
 
@@ -29,14 +28,14 @@ def trace_funds(spark: SparkSession, data_dir: str, max_hops: int | None = 3) ->
 
 def earliest_arrivals(leads: DataFrame, transfers: DataFrame) -> DataFrame:
     """Money can leave an account in the minute in which it arrives, or later."""
-    paid_at = F.col("txn_time")
-    with Adjacency(transfers.selectExpr("sender AS src", "receiver AS dst", "txn_time").distinct()) as graph:
+    moves = transfers.selectExpr("sender AS src", "receiver AS dst", "txn_time").distinct()
+    with routes(moves, time="txn_time") as graph:
         first_hops = (
             graph.follow(leads.withColumnRenamed("holder", "node"))
-            .where("follow_from IS NULL OR txn_time >= follow_from")
-            .select("case_id", "node", paid_at.alias("value"))
+            .where("follow_from IS NULL OR departs >= follow_from")
+            .selectExpr("case_id", "node", "arrives AS value")
         )
-        reached = least_values(graph, first_hops, F.when(paid_at >= F.col("value"), paid_at), ["case_id"])
+        reached = least_values(graph, first_hops, F.expr("IF(departs >= value, arrives, NULL)"), ["case_id"])
     return reached.select("case_id", *account_columns("node"), F.col("value").alias("reached_at"))
 
 

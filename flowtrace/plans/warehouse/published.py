@@ -19,8 +19,14 @@ from flowtrace.sources.tables import Batch, Table
 logger = logging.getLogger(__name__)
 
 
+class ChecksFailed(RuntimeError):
+    """At least one declared check has violations."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
+    """A published table. Its name may contain the data set size."""
+
     name_pattern: str
     columns: tuple[DeclaredColumn, ...] = ()
     key: tuple[str, ...] = ()
@@ -113,7 +119,7 @@ class Warehouse:
     def publish_checked(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Publish a table and log the outcome of its checks. Violations remove no rows."""
         published = self.publish(spec, rows)
-        log_checks(self.check([spec]))
+        report_checks(self.check([spec]))
         return published
 
     def check(self, specs: Iterable[TableSpec] = CHECKED_TABLES) -> DataFrame:
@@ -126,16 +132,19 @@ class Warehouse:
         )
         return reduce(DataFrame.unionByName, results)
 
+    def published(self) -> dict[str, Table]:
+        """The tables that have been published so far, by name."""
+        tables = {spec.name(self.size): self.table(spec) for spec in ALL_TABLES}
+        return {name: table for name, table in tables.items() if table.exists}
+
     def declare_all(self) -> None:
         """Make every table published so far known to this session's catalog."""
-        for spec in ALL_TABLES:
-            table = self.table(spec)
-            if table.exists:
-                table.declare(spec.name(self.size))
+        for name, table in self.published().items():
+            table.declare(name)
 
 
-def log_checks(results: DataFrame) -> bool:
-    """Log each row of ``Warehouse.check``, failures as warnings, and return whether all passed."""
+def report_checks(results: DataFrame, must_pass: bool = False) -> None:
+    """Log each row of ``Warehouse.check``. Failures are warnings, and with ``must_pass`` raise ``ChecksFailed``."""
     checks = results.collect()
     for check in checks:
         logger.log(
@@ -143,4 +152,6 @@ def log_checks(results: DataFrame) -> bool:
             "%(table_name)s.%(column_name)s %(check_name)s: %(violations)d violations in %(row_count)d rows",
             check.asDict(),
         )
-    return all(check.passed for check in checks)
+    failed = sum(not check.passed for check in checks)
+    if failed and must_pass:
+        raise ChecksFailed(f"{failed} of {len(checks)} declared checks have violations")

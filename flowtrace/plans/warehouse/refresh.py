@@ -20,7 +20,7 @@ from flowtrace.plans.warehouse.published import (
     TYPOLOGIES,
     TableSpec,
     Warehouse,
-    log_checks,
+    report_checks,
 )
 from flowtrace.plans.warehouse.raw_tables import declare_raw_tables, flatten_pattern_logs, read_raw_tables
 from flowtrace.plans.warehouse.report import build_report
@@ -124,17 +124,18 @@ def summarise_tables(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
 
 
 def daily_full_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = DEFAULT_SIZE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = DEFAULT_SIZE, must_pass: bool = False
 ) -> DataFrame:
     """Take the raw inputs to all six published tables, check them, and summarise what was published.
 
-    Check results are logged and kept as a table beside the others. Running again in the same
-    folder replaces the tables, or finishes a refresh that was stopped there.
+    Check results are logged and kept as a table beside the others; with ``must_pass``, a violation
+    fails the job once everything is published. Running again in the same folder replaces the
+    tables, or finishes a refresh that was stopped there.
     """
     warehouse = Warehouse(spark, out_dir, size)
     refresh(warehouse, data_dir)
     checks = warehouse.publish(CHECK_RESULTS, warehouse.check())
-    log_checks(checks)
+    report_checks(checks, must_pass)
     return summarise_tables(warehouse, checks)
 
 

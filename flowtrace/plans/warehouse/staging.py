@@ -45,8 +45,9 @@ def stage_accounts(masters: DataFrame, staged_ledger: DataFrame) -> DataFrame:
     Both legs of a row go through one aggregation, so the ledger is read and shuffled once.
     An attack in which the account both sends and receives counts twice in ``used_in_attacks``.
     """
+    balance = exact_total("amount", ~F.col("outgoing")) - exact_total("amount", "outgoing")
     figures = {
-        "current_balance": (exact_total("amount", ~F.col("outgoing")) - exact_total("amount", "outgoing")).cast("double"),
+        "current_balance": balance.cast("double"),
         "used_in_attacks": F.count_distinct("attack_id", "outgoing"),
         "total_transactions": F.count("*"),
         "total_laundering_value": total("amount", "flagged"),

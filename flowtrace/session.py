@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -10,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 REQUIRED_SETTINGS = {
     # Ledger times carry no zone and mean UTC.
@@ -36,38 +36,58 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("flowtrace").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    apply_defaults(spark, local_defaults(spark))
+    return configure(spark)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Every reader calls this."""
+    """Apply the settings that the jobs depend on. Every reader calls this."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core on a single machine, where Spark's default of 200 is only overhead."""
+    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if _on_one_machine(spark) else {}
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that the deployment has left open, and return their names."""
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    return left_open
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="flowtrace-")
+    configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not configured and not _on_one_machine(spark):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="flowtrace-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used before."""
+    """A path in the shared folder that nothing has used before.
+
+    All of an application's scratch data lies under ``flowtrace/<application id>`` and is of no use once it has ended.
+    """
     return f"{shared_folder(spark)}/flowtrace/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 

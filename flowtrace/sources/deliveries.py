@@ -17,6 +17,7 @@ from flowtrace.functions.records import (
     typed_numbers,
 )
 from flowtrace.functions.text import is_blank
+from flowtrace.operators.materialise import computed_once
 from flowtrace.schemas import DELIVERIES, DELIVERY_LINES, GROUPS
 from flowtrace.sources.inputs import RawInput, read_table
 from flowtrace.sources.tables import Batch
@@ -27,6 +28,8 @@ LANDED, SKIPPED, NOT_CHOSEN = "landed", "skipped", "not_chosen"
 
 @dataclass(frozen=True)
 class Delivery:
+    """One delivered file."""
+
     delivery_id: int
     file_name: str
 
@@ -51,23 +54,36 @@ def with_outcome(deliveries: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataF
     return deliveries.withColumn("outcome", F.when(~chosen, NOT_CHOSEN).when(turn == 1, LANDED).otherwise(SKIPPED))
 
 
-def landed_files(deliveries: DataFrame, kind: RawInput | None = None, keyword: str = DEFAULT_KEYWORD) -> list[Delivery]:
-    """The deliveries that land, in delivery order; all of them or the ledger or account files only.
+def landed_files(deliveries: DataFrame, keyword: str = DEFAULT_KEYWORD) -> list[Delivery]:
+    """The deliveries that land, in delivery order.
 
     This is a listing of files. Its length does not depend on how much they hold.
     """
-    landed = with_outcome(deliveries, keyword).where(F.col("outcome") == LANDED).orderBy(*_delivery_order())
-    files = [Delivery(*row) for row in landed.select("delivery_id", "file_name").collect()]
-    if kind is None:
-        return files
+    landed = with_outcome(deliveries, keyword).where(F.col("outcome") == LANDED)
+    in_order = landed.coalesce(1).sortWithinPartitions(*_delivery_order())
+    return [Delivery(*row) for row in in_order.select("delivery_id", "file_name").collect()]
+
+
+def files_of_kind(files: Sequence[Delivery], kind: RawInput, keyword: str = DEFAULT_KEYWORD) -> list[Delivery]:
+    """The ledger files or the account files, as their names tell."""
     prefixes = tuple(f"{group}-{keyword}_{kind.file_suffix.removesuffix('.csv')}" for group in GROUPS)
     return [file for file in files if file.file_name.startswith(prefixes)]
 
 
+def load_files(spark: SparkSession, data_dir: str, kind: RawInput, keyword: str = DEFAULT_KEYWORD) -> list[Delivery]:
+    return files_of_kind(landed_files(read_deliveries(spark, data_dir), keyword), kind, keyword)
+
+
 def lines_of(lines: DataFrame, files: Sequence[Delivery]) -> DataFrame:
+    """The rows that came from one of the files."""
     return lines.where(F.col("delivery_id").isin([file.delivery_id for file in files]))
 
 
+def turn_among(files: Sequence[Delivery]) -> Column:
+    """The place of a row's file among the files, from 1; null for a row from no file."""
+    return F.array_position(F.lit([file.delivery_id for file in files]).cast("array<bigint>"), F.col("delivery_id"))
+
+
 def parse_records(lines: DataFrame, files: Sequence[Delivery], kind: RawInput) -> DataFrame:
     """The files' records (lines after the first that aren't blank), read by position.
 
@@ -89,10 +105,13 @@ def parse_records(lines: DataFrame, files: Sequence[Delivery], kind: RawInput) -
         .when(has_bad_bank(layout), "bank_id")
     )
     # There is at most one header per item of `files`, so the lines need no shuffle.
-    return (
+    records = (
         lines.join(F.broadcast(headers), "delivery_id")
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank("line_text"))
         .withColumns({"risk_type": F.substring("file_name", 1, 2), "fields": split_quoted("line_text")})
+    )
+    return (
+        computed_once(records, "fields")
         .withColumns(fields_by_position("fields", layout))
         .withColumn("reason", reason)
         .withColumns(typed_numbers(layout) | {"line_text": F.when(F.isnotnull("reason"), F.col("line_text"))})

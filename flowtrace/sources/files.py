@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -11,7 +12,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches this path and no other."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Files:
+    """The Hadoop file system calls that PySpark has no API for."""
+
     def __init__(self, spark: SparkSession) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
@@ -36,12 +44,16 @@ class Files:
         system, location = self._open(path)
         system.mkdirs(location)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that a glob pattern matches."""
-        system, location = self._open(pattern)
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The greatest path in the folder whose name matches a glob pattern."""
+        system, location = self._open(f"{escape_glob(folder)}/{pattern}")
         matches = system.globStatus(location)
         return matches[-1].getPath().toString() if matches else None
 
+    def names_in(self, folder: str) -> list[str]:
+        system, location = self._open(folder)
+        return sorted(status.getPath().getName() for status in system.listStatus(location))
+
     def size(self, path: str) -> int:
         system, location = self._open(path)
         return system.getContentSummary(location).getLength()

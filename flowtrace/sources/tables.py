@@ -13,6 +13,7 @@ at a time. Files are never changed or deleted.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -30,16 +31,20 @@ from flowtrace.sources.files import Files
 # A source of changes and a position in it, such as ("stream", 17) or a file's name and delivery id.
 Batch = tuple[str, int]
 
-MAX_PENDING_UPSERTS = 24
+# Readers list one folder per write, so appends and upserts are folded together once there are more than this.
+MAX_SMALL_WRITES = 24
 _WRITE_ID, _DELETED = "write_id", "is_deleted"
 
 
 @dataclass(frozen=True)
 class Commit:
+    """One version of a table: the writes that hold its rows, and the position reached in each source."""
+
     version: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     base: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    last_append: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -52,7 +57,7 @@ class Table:
     ) -> None:
         self.spark, self.folder, self.key, self.partition_by = spark, folder, list(key), partition_by
         self._files = Files(spark)
-        latest = self._files.last_match(f"{folder}/commits/*.json")
+        latest = self._files.last_match(f"{folder}/commits", "*.json")
         self.commit = Commit(**self._files.read_json(latest)) if latest else Commit()
 
     @property
@@ -85,28 +90,31 @@ class Table:
             where = F.col(self.partition_by).isin(values) | (F.isnull(self.partition_by) & F.lit(None in values))
         return lookup(self.read(where), rows.select(*self.key), self.key, "left_semi")
 
-    def read_added_since(self, version: int) -> DataFrame:
-        """The rows that were appended after ``version``; all rows for version 0."""
-        newer = [write_id for write_id in self.commit.base if int(write_id.partition("-")[0]) > version]
-        if version and newer == self.commit.base:
-            raise ValueError(f"{self.folder} was rewritten after version {version}")
-        return self._scan(newer).drop(_WRITE_ID, _DELETED)
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows whose key is not stored yet."""
+        if not self.exists:
+            return rows
+        rows = checkpointed(rows)
+        return lookup(rows, self.matching(rows).select(*self.key), self.key, "left_anti")
+
+    def read_last_append(self) -> DataFrame:
+        """The rows of the latest append."""
+        return self._scan(self.commit.last_append).drop(_WRITE_ID, _DELETED)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit([self._write(rows)], [], batch, notes, rows.schema)
+        self._commit(batch, notes, base=[self._write(rows)], upserts=[], schema=rows.schema.jsonValue())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without touching stored files."""
-        write_id = self._write(self._rebalanced(rows))
-        self._commit([*self.commit.base, write_id], self.commit.upserts, batch, None, rows.schema)
+        if len(self.commit.base) > MAX_SMALL_WRITES:
+            self._fold_appends()
+        added = [self._write(self._rebalanced(rows))]
+        self._commit(batch, base=self.commit.base + added, last_append=added, schema=rows.schema.jsonValue())
 
     def append_missing(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add those of the rows whose key is not stored yet."""
-        if self.exists:
-            rows = checkpointed(rows)
-            rows = lookup(rows, self.matching(rows).select(*self.key), self.key, "left_anti")
-        self.append(rows, batch)
+        self.append(self.missing(rows), batch)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Upsert what ``combine`` makes of the rows (one per key) together with the stored rows of their keys."""
@@ -134,8 +142,8 @@ class Table:
         if delete is not None:
             changes = changes.unionByName(delete.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
         write_id = self._write(self._rebalanced(changes))
-        self._commit(self.commit.base, [*self.commit.upserts, write_id], batch, notes)
-        if len(self.commit.upserts) > MAX_PENDING_UPSERTS:
+        self._commit(batch, notes, upserts=[*self.commit.upserts, write_id])
+        if len(self.commit.upserts) > MAX_SMALL_WRITES:
             self._fold_upserts()
 
     def compact(self) -> None:
@@ -149,16 +157,34 @@ class Table:
         path = self._path(self.commit.base[0])
         declare_table(self.spark, name, path, self.read().schema, partition_by=self.partition_by)
 
+    def unused_folders(self) -> list[str]:
+        """The writes of earlier versions and of stopped jobs, for whoever enforces the retention policy."""
+        in_use = set(map(self._path, self.commit.base + self.commit.upserts + self.commit.last_append))
+        written = (f"{self.folder}/data/{name}" for name in self._files.names_in(f"{self.folder}/data"))
+        # A write for the next version may still be under way.
+        under_way = self._path(f"{self.commit.version + 1:08d}")
+        return [path for path in written if path not in in_use and path < under_way]
+
+    def _fold_appends(self) -> None:
+        """Merge the later writes into one.
+
+        A write that outweighs all after it is left alone, so a row is rewritten a logarithmic number of times.
+        """
+        base = self.commit.base
+        sizes = [self._size([write]) for write in base]
+        kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(base) - 2)
+        rows = self._scan(base[kept:]).drop(_WRITE_ID, _DELETED)
+        self._commit(base=[*base[:kept], self._write(self._rebalanced(rows))])
+
     def _fold_upserts(self) -> None:
         """Merge the pending upserts into one, and into the stored rows once they weigh as much."""
-        pending, settled = (
-            sum(self._files.size(self._path(write)) for write in writes)
-            for writes in (self.commit.upserts, self.commit.base)
-        )
-        if pending >= settled:
+        if self._size(self.commit.upserts) >= self._size(self.commit.base):
             self.compact()
         else:
-            self._commit(self.commit.base, [self._write(self._rebalanced(self._latest_changes()))])
+            self._commit(upserts=[self._write(self._rebalanced(self._latest_changes()))])
+
+    def _size(self, writes: Sequence[str]) -> int:
+        return sum(self._files.size(self._path(write)) for write in writes)
 
     def _latest_changes(self, where: Column | None = None) -> DataFrame:
         changes = self._scan(self.commit.upserts, where)
@@ -177,7 +203,7 @@ class Table:
     def _scan(self, writes: Sequence[str], where: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(self.commit.schema).add(_WRITE_ID, "string").add(_DELETED, "boolean")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/data")
-        rows = reader.parquet(*map(self._path, writes)).select(*schema.names)
+        rows = reader.parquet(*(self._path(write) for write in writes)).select(*schema.names)
         return rows if where is None else rows.where(where)
 
     def _write(self, rows: DataFrame) -> str:
@@ -185,21 +211,13 @@ class Table:
         rows.write.parquet(self._path(write_id), partitionBy=self.partition_by)
         return write_id
 
-    def _commit(
-        self,
-        base: list[str],
-        upserts: list[str],
-        batch: Batch | None = None,
-        notes: Mapping[str, Any] | None = None,
-        schema: StructType | None = None,
-    ) -> None:
-        commit = Commit(
+    def _commit(self, batch: Batch | None = None, notes: Mapping[str, Any] | None = None, **changes: Any) -> None:
+        commit = dataclasses.replace(
+            self.commit,
             version=self.commit.version + 1,
-            schema=schema.jsonValue() if schema else self.commit.schema,
-            base=base,
-            upserts=upserts,
             applied=self.commit.applied | dict([batch] if batch else []),
             notes=self.commit.notes | dict(notes or {}),
+            **changes,
         )
         self._files.create_json(f"{self.folder}/commits/{commit.version:08d}.json", asdict(commit))
         self.commit = commit

@@ -3,6 +3,6 @@
 Each takes a session, a data folder, an optional ``out_dir`` and a ``Pace``, and returns its table
 once it has caught up. Started again with the same ``out_dir``, it goes on where it stopped.
 
-Jobs over on-time events keep their state in Spark, where a watermark bounds it. Jobs that must
-recognise a repeat however late it comes keep it in a table partitioned by day instead.
+Windowed counts keep their state in Spark, where a watermark bounds it. Jobs that must recognise a
+repeat however late it comes, or look back over past events, keep those in a table partitioned by day.
 """

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
 from flowtrace.functions.money import passes_on
-from flowtrace.functions.times import period_of
-from flowtrace.model.payments import between_accounts
+from flowtrace.functions.times import period_of, to_minute
+from flowtrace.model.payments import between_accounts, legs_of, with_parties
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed, measured
+from flowtrace.operators.timelines import extremes_in_span
 from flowtrace.schemas import ENDS
 from flowtrace.session import output_folder
 from flowtrace.sources.tables import Batch, Table
-from flowtrace.streaming.feed import drop_retries, on_time_messages, read_feed
+from flowtrace.streaming.feed import (
+    ON_TIME,
+    drop_retries,
+    event_table,
+    first_of_each,
+    on_time_messages,
+    read_feed,
+    remember_new_events,
+    with_punctuality,
+)
 from flowtrace.streaming.runner import CATCH_UP, Pace, Sink, run
 
 
@@ -25,10 +36,9 @@ def keep_fan_out_alerts(feed: DataFrame, folder: str, pace: Pace = CATCH_UP, min
     messages = between_accounts(on_time_messages(feed))
     window = F.window("txn_time", "24 hours", "6 hours")
     events = drop_retries(messages).select(window, "sender", F.lit(False).alias("new_receiver"))
-    sightings = (
-        messages.select(window, "sender", "receiver")
-        .dropDuplicates()
-        .select("window", "sender", F.lit(True).alias("new_receiver"))
+    in_windows = messages.select(window, "sender", "receiver", "message_id")
+    sightings = first_of_each(in_windows, ["window", "sender", "receiver"]).select(
+        "window", "sender", F.lit(True).alias("new_receiver")
     )
     alerts = (
         events.unionByName(sightings)
@@ -49,50 +59,67 @@ def stream_fan_out_alerts(
     return keep_fan_out_alerts(read_feed(spark, data_dir, pace), output_folder(spark, out_dir), pace).read()
 
 
-def keep_pass_through_alerts(
-    feed: DataFrame, folder: str, pace: Pace = CATCH_UP, hours: int = 24, min_percent: int = 90
-) -> Table:
-    """A semi-join of payments with receipts emits each payment once, whichever of the two arrives first.
+def funded_by_any(spending: DataFrame, receipts: DataFrame, hours: int, min_percent: int) -> DataFrame:
+    """The distinct transfers in ``spending`` that pass on nearly all of one that their sender lately received.
 
-    Besides account and currency, the join key has a period and a band of amounts, and each receipt
-    is filed under those that it could fund. That spreads a hub over many keys, and a payment is
-    only compared with receipts of about its time and size.
+    Amounts are cut into bands a little narrower than the range of receipts that can fund a payment.
+    That range therefore reaches an end of each band that it touches, and it is enough to try the
+    least and the greatest recent receipt of those bands. A hub's payments never meet its receipts.
     """
-    messages = between_accounts(on_time_messages(feed))
-    period = period_of("txn_time", hours * 60)
-    # One point wider than needed, so that rounding cannot put a fitting payment two bands away.
-    band_width = math.log(101 / min_percent)
+    band_width = 0.99 * math.log(100 / min_percent)
+    time, paid = to_minute("txn_time").alias("time"), F.col("amount_paid")
 
-    def band(amount: str) -> Column:
+    def band(amount: Column) -> Column:
         return F.floor(F.ln(amount) / band_width)
 
-    spending = drop_retries(messages.where("amount_paid > 0 AND payment_currency IS NOT NULL")).withColumns(
-        {"period": period, "band": band("amount_paid")}
+    facts = receipts.where("amount_received > 0").select(
+        F.col("receiver").alias("sender"),
+        F.col("receiving_currency").alias("payment_currency"),
+        band(F.col("amount_received")).alias("band"),
+        time,
+        F.col("amount_received").alias("fact"),
     )
-    receipts = (
-        messages.where("amount_received > 0")
-        .withColumn("funds_period", F.explode(F.array(period, period + 1)))
-        .withColumn("funds_band", F.explode(F.array(band("amount_received"), band("amount_received") - 1)))
-        .select("receiver", "receiving_currency", "funds_period", "funds_band", "txn_time", "amount_received")
-        .toDF("funded", "funded_currency", "funds_period", "funds_band", "funded_at", "funded_amount")
-    )
-    fits = F.expr(
-        "sender = funded AND payment_currency = funded_currency AND period = funds_period AND band = funds_band "
-        f"AND txn_time > funded_at AND txn_time <= funded_at + INTERVAL {hours} HOURS"
+    bands = F.explode(F.sequence(band(paid), band(paid * (100.001 / min_percent)))).alias("band")
+    asking = spending.where("amount_paid > 0 AND payment_currency IS NOT NULL").select("*", time, bands)
+    return (
+        extremes_in_span(asking, facts, ["sender", "payment_currency", "band"], hours * 60)
+        .where(passes_on(paid, "least_fact", min_percent) | passes_on(paid, "greatest_fact", min_percent))
+        .select(*spending.columns)
+        .distinct()
     )
-    alerts = spending.join(receipts, fits & passes_on("amount_paid", "funded_amount", min_percent), "left_semi")
 
-    table = Table(feed.sparkSession, f"{folder}/pass_through_alerts")
-    shown = alerts.select("risk_type", "txn_time", *ENDS, "amount_paid", "payment_currency")
-    run(pace, Sink(shown, table, table.append))
-    return table
+
+def keep_pass_through_alerts(
+    feed: DataFrame, folder: str, pace: Pace = CATCH_UP, hours: int = 24, min_percent: int = 90
+) -> Table:
+    """Each batch is stored, and its accounts are then judged again over the days around it.
+
+    So a payment is found whether it arrives before or after the receipt that funds it. A join of
+    two streams would do the same, but compares every payment of a hub with each of its receipts.
+    """
+    seen = event_table(feed.sparkSession, f"{folder}/on_time_events")
+    alerts = event_table(feed.sparkSession, f"{folder}/pass_through_alerts")
+    reach = timedelta(days=math.ceil(hours / 24))
+
+    def commit(messages: DataFrame, batch: Batch) -> None:
+        arrived = remember_new_events(seen, messages, batch)
+        first_day, last_day = arrived.agg(F.min("txn_day"), F.max("txn_day")).first()
+        days = F.col("txn_day").between(first_day - reach, last_day + reach) if first_day else F.lit(False)
+        nearby = between_accounts(with_parties(seen.read(days)))
+        touched = checkpointed(legs_of(with_parties(arrived)).select("holder").distinct())
+        spending, receipts = (nearby.join(touched.toDF(end), end, "left_semi") for end in ("sender", "receiver"))
+        alerts.append_missing(funded_by_any(spending, receipts, hours, min_percent).select(*arrived.columns), batch)
+
+    run(pace, Sink(with_punctuality(feed).where(F.col("punctuality") == ON_TIME), alerts, commit))
+    return alerts
 
 
 def stream_pass_through(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Alert on a live payment that passes on 90% to 100% of any receipt from the past day, in the same currency."""
-    return keep_pass_through_alerts(read_feed(spark, data_dir, pace), output_folder(spark, out_dir), pace).read()
+    alerts = keep_pass_through_alerts(read_feed(spark, data_dir, pace), output_folder(spark, out_dir), pace).read()
+    return alerts.select("risk_type", "txn_time", *ENDS, "amount_paid", "payment_currency")
 
 
 def keep_bursts(feed: DataFrame, folder: str, pace: Pace = CATCH_UP, gap_minutes: int = 60) -> Table:
@@ -107,7 +134,11 @@ def keep_bursts(feed: DataFrame, folder: str, pace: Pace = CATCH_UP, gap_minutes
 
     def commit(events: DataFrame, batch: Batch) -> None:
         single = events.selectExpr(
-            "sender", "txn_time AS first_time", "txn_time AS last_time", "1L AS event_count", "bigint(flagged) AS flagged_count"
+            "sender",
+            "txn_time AS first_time",
+            "txn_time AS last_time",
+            "1L AS event_count",
+            "bigint(flagged) AS flagged_count",
         )
         cells = single.groupBy("sender", period_of("first_time", gap_minutes).alias("period")).agg(*_burst_figures())
         pieces, earliest = measured(cells.drop("period"), F.unix_seconds(F.min("first_time")))

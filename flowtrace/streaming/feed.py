@@ -6,18 +6,25 @@ if it arrived 0 to 24 hours after its payment's time, and an event is if one of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtrace.functions.text import parse_time
 from flowtrace.model.payments import normalise
-from flowtrace.schemas import COPY_ORDER, FEED
+from flowtrace.operators.materialise import computed_once
+from flowtrace.schemas import COPY_ORDER, FEED, PAYMENT_VALUES, RAW_KEY
 from flowtrace.sources.inputs import with_finite_amounts
+from flowtrace.sources.tables import Batch, Table
 from flowtrace.streaming.runner import Pace, read_stream
 
 EVENT = ("raw", *COPY_ORDER)
 MAX_DELAY_HOURS = 24
 UNTIMED, EARLY, LATE, ON_TIME = "untimed", "early", "late", "on_time"
 
+_SALTS = 1024
+
 
 def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The raw messages of ``trans_feed`` as a stream."""
@@ -31,16 +38,57 @@ def punctuality() -> Column:
     return F.when(time.isNull(), UNTIMED).when(arrival < time, EARLY).when(arrival > deadline, LATE).otherwise(ON_TIME)
 
 
+def with_punctuality(feed: DataFrame) -> DataFrame:
+    """Raw messages with their ``txn_time`` and ``punctuality``."""
+    timed = computed_once(feed.withColumn("txn_time", parse_time("timestamp_text")), "txn_time")
+    return timed.withColumn("punctuality", punctuality())
+
+
 def on_time_messages(feed: DataFrame) -> DataFrame:
     """The normalised on-time messages, with a watermark on ``txn_time`` that none of them can miss.
 
     The others are dropped first, so that a time in the future cannot push the watermark ahead. The
     extra hour covers a message that is exactly a day late, and files that overlap a little.
     """
-    messages = normalise(feed).where(punctuality() == ON_TIME)
+    messages = computed_once(normalise(feed), "txn_time").where(punctuality() == ON_TIME)
     return messages.withWatermark("txn_time", f"{MAX_DELAY_HOURS + 1} hours")
 
 
+def first_of_each(messages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of the streamed messages per ``key``, which must hold their time or window for the state to be cleared.
+
+    Streaming deduplication combines nothing before its shuffle, so a storm of repeats would meet in
+    one task. A first, salted pass spreads it and leaves at most one row per salt.
+    """
+    salted = messages.withColumn("_salt", F.pmod(F.xxhash64("message_id"), _SALTS))
+    return salted.dropDuplicates([*key, "_salt"]).dropDuplicates(list(key)).drop("_salt")
+
+
 def drop_retries(messages: DataFrame) -> DataFrame:
-    """One row per event of ``on_time_messages``. The time in the key lets the watermark clear the state."""
-    return messages.dropDuplicates(["txn_time", *EVENT])
+    """One row per event of ``on_time_messages``."""
+    return first_of_each(messages, ["txn_time", *EVENT])
+
+
+def storable(rows: DataFrame, *extra: str) -> DataFrame:
+    """Raw rows, normalised. Repeats share ``txn_day``, so a batch is compared only with the days that it touches."""
+    day = F.to_date("txn_time").alias("txn_day")
+    return normalise(rows).select("transaction_id", "raw", "risk_type", "txn_time", *PAYMENT_VALUES, *extra, day)
+
+
+def events_in(messages: DataFrame) -> DataFrame:
+    """The distinct events in one batch of raw messages, as an ``event_table`` stores them."""
+    return storable(messages.select(*RAW_KEY, *COPY_ORDER).distinct())
+
+
+def event_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, folder, key=("transaction_id", *EVENT), partition_by="txn_day")
+
+
+def remember_new_events(seen: Table, messages: DataFrame, batch: Batch) -> DataFrame:
+    """Add the batch's events to the table unless it has them, and return those that were new.
+
+    A batch that is run again after a stop gets the same answer as the first time.
+    """
+    if not seen.has_applied(batch):
+        seen.append_missing(events_in(messages), batch)
+    return seen.read_last_append()

@@ -9,37 +9,24 @@ from flowtrace.functions.keys import account_columns
 from flowtrace.functions.money import exact_total
 from flowtrace.model.labels import MATCH_KEY
 from flowtrace.model.pattern_log import load_entries
-from flowtrace.model.payments import drop_copies, legs_of, normalise, with_parties
+from flowtrace.model.payments import legs_of, summarise_copies, with_parties
 from flowtrace.operators.materialise import stored
 from flowtrace.schemas import COPY_ORDER, ENDS, PAYMENT_VALUES
 from flowtrace.session import output_folder
 from flowtrace.sources.tables import Batch, Table
-from flowtrace.streaming.feed import EVENT, read_feed
+from flowtrace.streaming.feed import event_table, events_in, read_feed, remember_new_events, storable
 from flowtrace.streaming.runner import CATCH_UP, Pace, Sink, run
 
 _ARRIVALS = ("messages", "first_arrived_at")
 
 
-def _storable(rows: DataFrame, *extra: str) -> DataFrame:
-    """Raw rows, normalised. Repeats share ``txn_day``, so a batch is compared only with the days that it touches."""
-    day = F.to_date("txn_time").alias("txn_day")
-    return normalise(rows).select("transaction_id", "raw", "risk_type", "txn_time", *PAYMENT_VALUES, *extra, day)
-
-
-def _events(messages: DataFrame) -> DataFrame:
-    return _storable(messages.drop("message_id", "arrived_at").distinct())
-
-
-def _event_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, folder, key=("transaction_id", *EVENT), partition_by="txn_day")
-
-
 def keep_payments(feed: DataFrame, folder: str, pace: Pace = CATCH_UP) -> Table:
+    """Copies are settled within the batch first, and then with the stored payment if there is one."""
     table = Table(feed.sparkSession, f"{folder}/live_payments", key=("transaction_id", "raw"), partition_by="txn_day")
 
     def settle(copies: DataFrame) -> DataFrame:
         arrivals = F.sum("messages").alias("messages"), F.min("first_arrived_at").alias("first_arrived_at")
-        return _storable(drop_copies(copies, *arrivals), *_ARRIVALS)
+        return storable(summarise_copies(copies, *arrivals), *_ARRIVALS)
 
     def commit(messages: DataFrame, batch: Batch) -> None:
         arrived = settle(messages.selectExpr("*", "1L AS messages", "arrived_at AS first_arrived_at"))
@@ -62,14 +49,11 @@ def stream_stage_payments(
 
 def keep_account_totals(feed: DataFrame, folder: str, pace: Pace = CATCH_UP) -> Table:
     """New events are stored first and counted second, so a stop between the two loses nothing."""
-    seen = _event_table(feed.sparkSession, f"{folder}/live_events")
+    seen = event_table(feed.sparkSession, f"{folder}/live_events")
     totals = Table(feed.sparkSession, f"{folder}/live_account_totals", key=("holder",))
 
     def commit(messages: DataFrame, batch: Batch) -> None:
-        if not seen.has_applied(batch):
-            seen.append_missing(_events(messages), batch)
-        changes = _totals_of(seen.read_added_since(seen.commit.version - 1))
-        totals.merge(changes, _add_totals, batch)
+        totals.merge(_totals_of(remember_new_events(seen, messages, batch)), _add_totals, batch)
 
     run(pace, Sink(feed, totals, commit))
     return totals
@@ -109,12 +93,12 @@ def stream_account_totals(
 
 def keep_high_alerts(feed: DataFrame, entries: DataFrame, folder: str, pace: Pace = CATCH_UP) -> Table:
     """The logs are parsed once per run. The alert table doubles as the memory of which events were seen."""
-    alerts = _event_table(feed.sparkSession, f"{folder}/high_alerts")
+    alerts = event_table(feed.sparkSession, f"{folder}/high_alerts")
     first_attack = F.min(F.struct("attack_n", "pattern_name")).alias("attack")
     attacks = stored(entries.groupBy(*MATCH_KEY).agg(first_attack).select(*MATCH_KEY, "attack.*"))
 
     def commit(messages: DataFrame, batch: Batch) -> None:
-        named = _events(messages).join(attacks, MATCH_KEY, "left")
+        named = events_in(messages).join(attacks, MATCH_KEY, "left")
         alerts.append_missing(named.withColumn("is_orphan", F.isnull("attack_n")), batch)
 
     run(pace, Sink(feed.where("is_laundering = 1"), alerts, commit))
@@ -124,7 +108,7 @@ def keep_high_alerts(feed: DataFrame, entries: DataFrame, folder: str, pace: Pac
 def stream_high_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Raise one alert per flagged live payment as it arrives, naming its first logged attack or calling it an orphan."""
+    """Raise one alert per flagged live payment, naming its first logged attack or calling it an orphan."""
     feed, entries = read_feed(spark, data_dir, pace), load_entries(spark, data_dir)
     alerts = keep_high_alerts(feed, entries, output_folder(spark, out_dir), pace).read()
     return alerts.select(

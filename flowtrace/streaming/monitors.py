@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.functions.money import total
-from flowtrace.functions.text import parse_time
 from flowtrace.session import output_folder
 from flowtrace.sources.tables import Table
 from flowtrace.streaming.feed import (
@@ -16,16 +15,12 @@ from flowtrace.streaming.feed import (
     UNTIMED,
     drop_retries,
     on_time_messages,
-    punctuality,
     read_feed,
+    with_punctuality,
 )
 from flowtrace.streaming.runner import CATCH_UP, Pace, Sink, run
 
 
-def _with_punctuality(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("txn_time", parse_time("timestamp_text")).withColumn("punctuality", punctuality())
-
-
 def keep_hourly_bank_flow(feed: DataFrame, folder: str, pace: Pace = CATCH_UP) -> Table:
     """Hours are upserted whenever they change, so the latest ones show without waiting for the watermark."""
     hourly = (
@@ -38,7 +33,7 @@ def keep_hourly_bank_flow(feed: DataFrame, folder: str, pace: Pace = CATCH_UP) -
         )
         .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
     )
-    off_time = _with_punctuality(feed).where(F.col("punctuality") != ON_TIME)
+    off_time = with_punctuality(feed).where(F.col("punctuality") != ON_TIME)
 
     flows = Table(feed.sparkSession, f"{folder}/hourly_bank_flow", key=("hour_start", "from_bank", "payment_currency"))
     set_aside = Table(feed.sparkSession, f"{folder}/off_time_messages")
@@ -60,7 +55,7 @@ def keep_feed_lateness(feed: DataFrame, folder: str, pace: Pace = CATCH_UP) -> T
     """The state is one row per day and group. It needs no watermark, so no message is ever left out."""
     delay = F.floor((F.unix_micros("arrived_at") - F.unix_micros("txn_time")).cast("decimal(20)") / 1_000_000)
     daily = (
-        _with_punctuality(feed)
+        with_punctuality(feed)
         .groupBy(F.to_date("arrived_at").alias("arrival_date"), "risk_type")
         .agg(
             F.count("*").alias("messages"),

@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from flowtrace.session import configure
+from flowtrace.session import apply_defaults, configure, local_defaults
 from flowtrace.sources.files import Files
 from flowtrace.sources.tables import Batch, Table
 
 _SOURCE = "stream"
+_DEFAULTS = {
+    # State can outgrow the heap, so it is kept on disk and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result here waits for the watermark, so a batch without input has nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -73,7 +82,6 @@ def run(pace: Pace, *sinks: Sink) -> None:
 
 def _start(sink: Sink, pace: Pace) -> StreamingQuery:
     spark = sink.table.spark
-    _apply_defaults(spark)
 
     def commit_once(rows: DataFrame, batch_id: int) -> None:
         batch = (_SOURCE, batch_id)
@@ -89,26 +97,16 @@ def _start(sink: Sink, pace: Pace) -> StreamingQuery:
         finally:
             spark.catalog.dropGlobalTempView(view)
 
-    return (
+    writer = (
         sink.rows.writeStream.foreachBatch(commit_once)
         .outputMode(sink.output_mode)
         .option("checkpointLocation", f"{sink.table.folder}/stream")
         .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
-        .start()
     )
-
-
-def _apply_defaults(spark: SparkSession) -> None:
-    """Choose the streaming settings that the deployment has left open."""
-    defaults = {
-        # State can outgrow the heap, so it is kept on disk and only its changes are checkpointed.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # No result here waits for the watermark, so a batch without input has nothing to write.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    # A query copies the session's settings as it starts, so the caller's session can have its own back.
+    chosen_here = apply_defaults(spark, _DEFAULTS | local_defaults(spark))
+    try:
+        return writer.start()
+    finally:
+        for name in chosen_here:
+            spark.conf.unset(name)
