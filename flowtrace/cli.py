@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtrace import jobs
 from flowtrace.plans.warehouse.published import Warehouse, report_checks
 from flowtrace.schemas import DEFAULT_SIZE
-from flowtrace.session import build_session
+from flowtrace.session import build_session, scratch_scope
 from flowtrace.streaming.runner import Pace
 
 logger = logging.getLogger("flowtrace")
@@ -30,7 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        arguments.run(build_session(arguments.master), arguments)
+        spark = build_session(arguments.master)
+        with scratch_scope(spark):
+            arguments.run(spark, arguments)
     except Exception:
         logger.exception("%s failed", arguments.command)
         return 1

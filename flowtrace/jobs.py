@@ -2,7 +2,12 @@
 
 from flowtrace.plans.dashboard.flows import bank_flow, flow_edges, top_flagged_flows
 from flowtrace.plans.dashboard.ledgers import account_history, attack_drilldown, high_risk_ledger, orphan_transactions
-from flowtrace.plans.dashboard.summaries import dashboard_summary, report_month_scan, typology_rollup
+from flowtrace.plans.dashboard.summaries import (
+    account_leg_totals,
+    dashboard_summary,
+    report_month_scan,
+    typology_rollup,
+)
 from flowtrace.plans.dashboard.views import payment_attacks_view
 from flowtrace.plans.detection.amounts import detect_pass_through, detect_single_large
 from flowtrace.plans.detection.cycles import detect_cycles
@@ -19,7 +24,7 @@ from flowtrace.plans.incremental.master import account_master_upsert
 from flowtrace.plans.ingestion.landing import land_raw_files
 from flowtrace.plans.ingestion.records import read_account_files, read_ledger_files, rejected_file_lines
 from flowtrace.plans.learning.discovery import discover_new_typologies
-from flowtrace.plans.learning.orphans import orphan_typology_clusters
+from flowtrace.plans.learning.orphans import orphan_ring_typologies, orphan_typology_clusters
 from flowtrace.plans.learning.payments import laundering_classifier
 from flowtrace.plans.learning.typologies import typology_classifier
 from flowtrace.plans.networks.centrality import account_flow_rank
@@ -41,7 +46,7 @@ from flowtrace.plans.sketches.estimates import (
     heavy_hitter_accounts,
 )
 from flowtrace.plans.tracing.attacks import attack_layering_depth, illicit_share_spread, orphan_distance_to_attack
-from flowtrace.plans.tracing.funds import trace_funds, trace_funds_in_time
+from flowtrace.plans.tracing.funds import fund_trails, trace_fund_sources, trace_funds, trace_funds_in_time
 from flowtrace.plans.warehouse.raw_tables import flatten_pattern_logs
 from flowtrace.plans.warehouse.refresh import daily_full_refresh, resume_stopped_refresh
 from flowtrace.plans.warehouse.report import all_transactions
@@ -52,87 +57,102 @@ from flowtrace.streaming.monitors import stream_feed_lateness, stream_hourly_ban
 from flowtrace.streaming.pattern_log import stream_pattern_log
 
 __all__ = [
-    "flatten_pattern_logs",
+    # Warehouse
     "daily_full_refresh",
     "resume_stopped_refresh",
-    "all_transactions",
+    "flatten_pattern_logs",
     "stg_patterns",
     "stg_attacks",
     "ref_attack_patterns",
     "stg_trans",
     "stg_accounts",
+    "all_transactions",
+    # Delivered files and hand edits
     "land_raw_files",
     "read_ledger_files",
     "read_account_files",
     "rejected_file_lines",
-    "typology_description_upsert",
     "monthly_batch_merge",
     "account_totals_update",
     "account_master_upsert",
+    "typology_description_upsert",
+    # Data quality
     "column_checks",
     "failing_check_rows",
-    "account_master_coverage",
     "raw_ledger_profile",
     "duplicate_payments",
     "shared_transaction_ids",
     "ledger_reconciliation",
+    "account_master_coverage",
     "pattern_log_blocks",
     "unmatched_log_entries",
+    # Dashboard
+    "dashboard_summary",
+    "report_month_scan",
+    "typology_rollup",
+    "high_risk_ledger",
+    "orphan_transactions",
+    "attack_drilldown",
+    "account_history",
+    "account_leg_totals",
     "flow_edges",
     "bank_flow",
     "top_flagged_flows",
-    "orphan_transactions",
-    "high_risk_ledger",
-    "account_history",
-    "attack_drilldown",
-    "typology_rollup",
-    "dashboard_summary",
-    "report_month_scan",
     "payment_attacks_view",
+    # Exposure
+    "orphan_gap",
+    "bank_risk_ranking",
     "attack_profiles",
     "attack_overlaps",
+    "account_attack_exposure",
+    "entity_exposure",
     "case_statements",
     "monthly_account_balances",
     "implied_exchange_rates",
-    "account_attack_exposure",
-    "entity_exposure",
-    "orphan_gap",
-    "bank_risk_ranking",
+    # Tracing
+    "trace_funds",
+    "trace_fund_sources",
+    "fund_trails",
+    "trace_funds_in_time",
     "orphan_distance_to_attack",
     "attack_layering_depth",
     "illicit_share_spread",
-    "trace_funds",
-    "trace_funds_in_time",
-    "account_flow_rank",
-    "export_account_graph",
+    # Networks
     "laundering_rings",
     "circular_flow_groups",
     "account_communities",
     "linked_entities",
-    "detect_single_large",
-    "detect_pass_through",
-    "detect_cycles",
+    "account_flow_rank",
+    "export_account_graph",
+    # Detection
     "detect_fan_out",
     "detect_fan_in",
     "detect_gather_scatter",
-    "fan_rule_backtest",
-    "detect_bipartite",
     "detect_scatter_gather",
+    "detect_cycles",
+    "detect_bipartite",
+    "detect_single_large",
+    "detect_pass_through",
+    "fan_rule_backtest",
+    # Estimates
     "approx_bank_counterparties",
     "approx_amount_quantiles",
-    "heavy_hitter_accounts",
     "approx_account_reach",
-    "discover_new_typologies",
-    "orphan_typology_clusters",
+    "heavy_hitter_accounts",
+    # Learning
     "laundering_classifier",
     "typology_classifier",
-    "stream_fan_out_alerts",
-    "stream_pass_through",
-    "stream_activity_bursts",
+    "orphan_ring_typologies",
+    "orphan_typology_clusters",
+    "discover_new_typologies",
+    # Streaming
     "stream_stage_payments",
     "stream_account_totals",
     "stream_high_alerts",
     "stream_hourly_bank_flow",
     "stream_feed_lateness",
+    "stream_fan_out_alerts",
+    "stream_pass_through",
+    "stream_activity_bursts",
     "stream_pattern_log",
 ]

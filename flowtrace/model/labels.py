@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.model.pattern_log import HEADER, load_entries
-from flowtrace.model.payments import load_flagged_payments, load_payments, normalise, payments_of, rows_with_ids
-from flowtrace.operators.joins import lookup
+from flowtrace.model.payments import load_flagged_payments, load_payments, normalise, payments_of, prefilter_by_id
+from flowtrace.operators.joins import left_join_many, lookup
 from flowtrace.operators.materialise import stored
 
 MATCH_KEY = ["transaction_id", "risk_type"]
@@ -36,8 +36,8 @@ def labels_of(entries: DataFrame) -> DataFrame:
 
 
 def report_rows(payments: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each payment once per matching entry, or once with null labels."""
-    return payments.join(labels, MATCH_KEY, "left")
+    """Each payment once per matching row of the stored labels, or once with null labels."""
+    return left_join_many(payments, labels, MATCH_KEY)
 
 
 def with_entry_count(payments: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def with_entry_count(payments: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def orphans_of(payments: DataFrame, labels: DataFrame) -> DataFrame:
-    return payments.where("flagged").join(labels.select(*MATCH_KEY), MATCH_KEY, "left_anti")
+    """The flagged payments that no label or entry matches."""
+    return lookup(payments.where("flagged"), labels.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
 
 
 def implicated_payments(ledger: DataFrame, labels: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def implicated_payments(ledger: DataFrame, labels: DataFrame) -> DataFrame:
     They are few, so the raw ledger is narrowed to their ids before copies are settled.
     """
     flagged_ids = normalise(ledger.where("is_laundering = 1")).select("transaction_id")
-    suspects = payments_of(rows_with_ids(ledger, flagged_ids.unionAll(labels.select("transaction_id"))))
+    suspects = payments_of(prefilter_by_id(ledger, flagged_ids.unionAll(labels.select("transaction_id"))))
     return with_entry_count(suspects, labels).where("flagged OR entry_count > 0")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowtrace.functions.keys import account_key, bank, transaction_id
 from flowtrace.functions.text import parse_time, trimmed
 from flowtrace.functions.times import to_minute
-from flowtrace.operators.joins import keep_listed
+from flowtrace.operators.joins import prefilter
 from flowtrace.operators.materialise import computed_once
 from flowtrace.schemas import COPY_ORDER, ENDS, RAW_KEY
 from flowtrace.sources.inputs import read_ledger
@@ -34,18 +34,6 @@ def summarise_copies(rows: DataFrame, *aggregates: Column, within: Sequence[str]
     return kept.select("*", *(f"_first.{name}" for name in COPY_ORDER)).drop("_copy_set", "_first")
 
 
-def copies_of(ledger: DataFrame, condition: Column | str) -> DataFrame:
-    """The raw rows that meet a rare condition, with all their copies and, by chance, a few other whole sets."""
-    hashed = _with_copy_set(ledger)
-    return keep_listed(hashed, hashed.where(condition).select("_copy_set")).drop("_copy_set")
-
-
-def repeated_rows(ledger: DataFrame) -> DataFrame:
-    """The raw rows that have a copy, and by chance a few others. They are found by a shuffle of hashes alone."""
-    hashed = _with_copy_set(ledger)
-    return keep_listed(hashed, hashed.groupBy("_copy_set").count().where("count > 1").drop("count")).drop("_copy_set")
-
-
 def _with_copy_set(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_copy_set", F.xxhash64(*RAW_KEY))
 
@@ -71,13 +59,13 @@ def payments_of(ledger: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def flagged_payments_of(ledger: DataFrame) -> DataFrame:
-    """The flagged payments, found by settling only the few sets of copies that have a flagged row."""
-    return payments_of(copies_of(ledger, "is_laundering = 1")).where("flagged")
+    """The flagged payments. Only the few sets of copies that have a flagged row need to be settled."""
+    return payments_of(prefilter(ledger, ledger.where("is_laundering = 1"), RAW_KEY)).where("flagged")
 
 
-def rows_with_ids(ledger: DataFrame, ids: DataFrame) -> DataFrame:
-    """The raw rows whose ``transaction_id`` is listed. Copies share their id, so they stay together."""
-    return keep_listed(normalise(ledger), ids.select("transaction_id")).select("raw.*", *COPY_ORDER)
+def prefilter_by_id(ledger: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``prefilter`` for raw rows by ``transaction_id``. Copies share their id, so they stay together."""
+    return prefilter(normalise(ledger), wanted, ["transaction_id"]).select("raw.*", *COPY_ORDER)
 
 
 def between_accounts(payments: DataFrame) -> DataFrame:

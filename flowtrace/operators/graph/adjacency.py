@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowtrace.operators.materialise import counted
 from flowtrace.session import shuffle_partitions
 
-MIN_EDGES_PER_SLICE = 20_000
+MIN_EDGES_PER_SLICE = 2000
 
 
 class Adjacency:
@@ -58,7 +58,8 @@ class Adjacency:
         if self._hubs is not None:
             every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
             values = self._with_slice_count(values).withColumn("_slice", every_slice).drop("_slices")
-        return values.join(self._edges, self._key).drop(*self._key).withColumnRenamed("dst", "node")
+        # With the edges broadcast, a few rows at a hub would multiply inside the one task that holds them.
+        return values.join(self._edges.hint("merge"), self._key).drop(*self._key).withColumnRenamed("dst", "node")
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._hubs, "node", "left").fillna({"_slices": 1})

@@ -40,8 +40,8 @@ def least_values(
     The columns in ``within`` keep independent searches apart.
 
     Every value that improves is passed on along all edges, until none does. That alone takes one
-    step per hop, so a search that goes deep also follows shortcuts that double in length at each
-    step, and crosses a chain of any length in a logarithmic number of steps.
+    step per hop, so a search without ``max_hops`` that goes deep also follows shortcuts. They double
+    in length at each step, so a long chain is crossed in a logarithmic number of steps.
     """
     place = [*within, "node"]
     least = F.min("value").alias("value")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from flowtrace.operators.materialise import counted, stored
 from flowtrace.session import shuffle_partitions
 
+# About 50 MB as a hash table.
+MAX_BROADCAST_HASHES = 2_000_000
+SLICE_ROWS = 100_000
 TILE_ROWS = 2000
 
 
@@ -25,13 +28,37 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def keep_listed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with a row of ``wanted`` in all its columns; for picking few rows out of many.
+def left_join_many(rows: DataFrame, table: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Left join with a materialised ``table`` in which keys repeat, perhaps very often.
 
-    The list is stored first, so Spark plans with its measured size. A short one is broadcast and
-    ``rows`` are never shuffled; a long one is joined by a shuffle in which hot keys can be split.
+    Adaptive execution cannot split the right side of a left join. So the table's hot keys are
+    salted into slices of about ``slice_rows``, and a row with such a key is sent to each slice.
     """
-    return rows.join(stored(wanted.distinct()), wanted.columns, "left_semi")
+    keys, slices = list(keys), F.col("_slices")
+    sizes = table.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    hot_keys, found = counted(sizes.where(slices > 1), stored)
+    if not found:
+        return rows.join(table, keys, "left")
+
+    rows, table = (side.join(hot_keys, keys, "left").fillna({"_slices": 1}) for side in (rows, table))
+    copied = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    # Exact repeats differ only in their position, which is the same whenever the table is read again.
+    salted = table.withColumns({"_slice": F.monotonically_increasing_id() % slices, "_found": F.lit(True)})
+    joined = copied.join(salted.drop("_slices").hint("merge"), [*keys, "_slice"], "left")
+    return joined.where((slices == 1) | F.col("_found")).drop("_slices", "_slice", "_found")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, if that takes no shuffle, most of the rows whose ``key`` is not in ``wanted``. All that are in it stay.
+
+    The wanted keys' hashes are counted, and broadcast if they are few enough. Otherwise all rows
+    stay, since a shuffle here would cost as much as it could save. Rows of one key stay or go together.
+    """
+    key_hash = F.xxhash64(*key)
+    hashes, count = counted(wanted.select(key_hash.alias("_wanted")).distinct())
+    if count > MAX_BROADCAST_HASHES:
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:

@@ -11,7 +11,7 @@ from flowtrace.functions.times import to_minute
 from flowtrace.model.accounts import load_masters, owned_accounts
 from flowtrace.model.labels import MATCH_KEY, load_labels, load_orphans, load_report_rows, report_rows
 from flowtrace.model.pattern_log import ATTACK, HEADER
-from flowtrace.model.payments import by_end, legs_of, load_flagged_payments, payments_of, rows_with_ids
+from flowtrace.model.payments import by_end, legs_of, load_flagged_payments, payments_of, prefilter_by_id
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import stored
 from flowtrace.operators.running import number_in_time
@@ -92,4 +92,4 @@ def attack_courses(payments: DataFrame, labels: DataFrame) -> DataFrame:
 def attack_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill from a transaction to its attack: every labelled payment with its typology and its place in the attack."""
     labels = load_labels(spark, data_dir)
-    return attack_courses(payments_of(rows_with_ids(read_ledger(spark, data_dir), labels)), labels)
+    return attack_courses(payments_of(prefilter_by_id(read_ledger(spark, data_dir), labels)), labels)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtrace.functions.keys import account_columns
 from flowtrace.functions.money import exact_total, total
 from flowtrace.functions.times import month_of
 from flowtrace.model.labels import implicated_payments, load_labels, load_report_rows, report_rows
-from flowtrace.model.payments import both_ends, by_end
+from flowtrace.model.payments import both_ends, by_end, legs_of
 from flowtrace.plans.warehouse.published import Warehouse
 from flowtrace.plans.warehouse.report import publish_report, read_report
 from flowtrace.sources.inputs import read_ledger
 
 
 def roll_up_typologies(report: DataFrame) -> DataFrame:
+    """Rows are first reduced to one per account and attack, since each distinct count copies its input."""
     typology = ["risk_type", "pattern_name", "payment_currency"]
     per_account = (
         both_ends(report.where("flagged OR attack_id IS NOT NULL"))
@@ -75,6 +77,29 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline_figures(load_report_rows(spark, data_dir))
 
 
+def total_legs(report: DataFrame) -> DataFrame:
+    """Both legs of a row go through one aggregation, so the report is read once."""
+    figures = (
+        legs_of(report)
+        .groupBy("holder", F.when(F.col("outgoing"), "out").otherwise("in").alias("direction"))
+        .agg(
+            F.count("*").alias("row_count"),
+            total("amount").alias("total_amount"),
+            F.count_distinct("attack_id").alias("attack_count"),
+            total("amount", "flagged").alias("laundering_value"),
+        )
+    )
+    return figures.select(*account_columns("holder"), *figures.columns[1:])
+
+
+def account_leg_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the staged account figures into what each account sent ('out') and what it received ('in').
+
+    Unlike the staged table, this covers accounts that no master lists. Currencies are mixed.
+    """
+    return total_legs(load_report_rows(spark, data_dir))
+
+
 def daily_totals(warehouse: Warehouse, start: str, end: str) -> DataFrame:
     """Figures per day, status and currency, from only those months of the published report that the range touches."""
     return (

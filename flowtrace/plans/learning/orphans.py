@@ -1,4 +1,4 @@
-"""Looking for new typologies among the orphans. A *ring* is a largest set of accounts that orphans join."""
+"""Sorting the orphans by shape. A *ring* is a largest set of accounts that orphans join."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
-from flowtrace.model.labels import load_orphans
-from flowtrace.model.payments import links_of
+from flowtrace.model.labels import load_orphans, orphans_of
+from flowtrace.model.pattern_log import ATTACK, load_entries
+from flowtrace.model.payments import links_of, load_flagged_payments
+from flowtrace.operators.graph.components import connected_components
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed, counted
+from flowtrace.plans.learning.typologies import attack_shapes, predict_typologies, shape_features, train_typology_model
 from flowtrace.plans.networks.groups import ring_members
 from flowtrace.session import output_folder
 from flowtrace.sources.tables import Table
@@ -21,6 +24,7 @@ _STARTS = 3
 
 
 def measure_rings(orphans: DataFrame) -> DataFrame:
+    """Per ``ring``: its accounts, its links, and its widest fans out and in."""
     members = ring_members(checkpointed(links_of(orphans)))
     figures = members.groupBy("ring").agg(F.count("*"), F.sum("fan_out"), F.max("fan_out"), F.max("fan_in"))
     return figures.toDF("ring", *_COUNTS)
@@ -54,3 +58,27 @@ def orphan_typology_clusters(
     summary = rings.groupBy("category").agg(F.count("*").alias("rings"), *means)
     Table(spark, f"{output_folder(spark, out_dir)}/ring_categories").replace(summary)
     return rings.select(*account_columns("ring", "ring_bank", "ring_account"), *_COUNTS, "category")
+
+
+def ring_shapes(orphans: DataFrame) -> DataFrame:
+    """Each ``ring``, named by its least account, with the features that the typology model reads."""
+    links = checkpointed(links_of(orphans))
+    rings = connected_components(links).select("node", "least").toDF("src", "ring")
+    return shape_features(links.join(rings, "src").selectExpr("ring", "src AS sender", "dst AS receiver"), ["ring"])
+
+
+def orphan_ring_typologies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Name the known typology that each ring of orphans most resembles, to find attacks that the logs have missed.
+
+    The model learns from all logged attacks and is saved as ``ring_typology_model``. A low
+    ``confidence`` marks a ring that is like none of them.
+    """
+    entries = checkpointed(
+        load_entries(spark, data_dir).select("transaction_id", *ATTACK, "pattern_name", "sender", "receiver")
+    )
+    model = train_typology_model(attack_shapes(entries), f"{output_folder(spark, out_dir)}/ring_typology_model")
+    rings = predict_typologies(model, ring_shapes(orphans_of(load_flagged_payments(spark, data_dir), entries)))
+    link_count = F.col("links").cast("bigint").alias("link_count")
+    return rings.select(
+        *account_columns("ring", "ring_bank", "ring_account"), link_count, "predicted_name", "confidence"
+    )

@@ -8,27 +8,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtrace.model.payments import links_of, load_payments, with_a_time
+from flowtrace.model.payments import between_accounts, load_payments, with_a_time
 from flowtrace.operators.graph.edges import degrees
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed, stored
 from flowtrace.plans.learning.forest import train_forest
 from flowtrace.session import output_folder
 
+_ENDS = ("sender", "receiver")
 _CATEGORIES = ("risk_type", "payment_format")
-_NUMBERS = {
+_OWN_NUMBERS = {
     "log_amount": "log1p(greatest(amount_paid, 0))",
     "whole_amount": "amount_paid % 10 = 0",
     "hour": "hour(txn_time)",
     "to_itself": "sender = receiver",
     "within_bank": "from_bank = to_bank",
     "exchanged": "payment_currency != receiving_currency",
-    "link_payments": "payments",
-    "sender_fan_out": "sender_fan_out",
-    "sender_fan_in": "sender_fan_in",
-    "receiver_fan_out": "receiver_fan_out",
-    "receiver_fan_in": "receiver_fan_in",
 }
+_NETWORK_NUMBERS = ["link_payments", "sender_fan_out", "sender_fan_in", "receiver_fan_out", "receiver_fan_in"]
 
 
 def payment_features(payments: DataFrame) -> DataFrame:
@@ -36,14 +33,14 @@ def payment_features(payments: DataFrame) -> DataFrame:
 
     No feature draws on a label. To score a new batch, pass it together with the payments before it.
     """
-    payments = stored(payments.drop("transaction_id"))
-    links = checkpointed(links_of(payments))
-    accounts = degrees(links)
-    described = lookup(payments, links.toDF("sender", "receiver", "payments"), ["sender", "receiver"])
-    for end in ("sender", "receiver"):
-        described = lookup(described, accounts.toDF(end, f"{end}_fan_out", f"{end}_fan_in"), [end])
-    numbers = (f"coalesce(double({value}), 0) AS {name}" for name, value in _NUMBERS.items())
-    return described.selectExpr("raw", "txn_time", "is_laundering", *_CATEGORIES, *numbers)
+    numbers = (f"coalesce(double({value}), 0) AS {name}" for name, value in _OWN_NUMBERS.items())
+    own = stored(payments.selectExpr("raw", "txn_time", "is_laundering", *_CATEGORIES, *_ENDS, *numbers))
+    # The network's figures meet on the narrow pairs, so that the payments are shuffled only once.
+    pairs = checkpointed(own.groupBy(*_ENDS).agg(F.count("*").alias("link_payments")))
+    accounts = degrees(between_accounts(pairs).selectExpr("sender AS src", "receiver AS dst"))
+    for end in _ENDS:
+        pairs = lookup(pairs, accounts.toDF(end, f"{end}_fan_out", f"{end}_fan_in"), [end])
+    return lookup(own, pairs, _ENDS).fillna(0, _NETWORK_NUMBERS).drop(*_ENDS)
 
 
 def train_payment_model(features: DataFrame, path: str) -> PipelineModel | None:
@@ -52,7 +49,7 @@ def train_payment_model(features: DataFrame, path: str) -> PipelineModel | None:
     # Hashing needs no vocabulary, so formats never seen in training are no problem.
     hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=32)
     settings = {"numTrees": 20, "maxDepth": 7, "featureSubsetStrategy": "onethird"}
-    return train_forest(examples, [*_NUMBERS, "categories"], 2, path, [hasher], **settings)
+    return train_forest(examples, [*_OWN_NUMBERS, *_NETWORK_NUMBERS, "categories"], 2, path, [hasher], **settings)
 
 
 def score_payments(model: PipelineModel | None, features: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +50,18 @@ def train_typology_model(shapes: DataFrame, path: str) -> PipelineModel | None:
 
 
 def predict_typologies(model: PipelineModel | None, shapes: DataFrame) -> DataFrame:
-    """The groups with their ``predicted_name``. Without a model, every shape counts as 'RANDOM'."""
-    group = [name for name in shapes.columns if name not in _FEATURES]
+    """Add ``predicted_name`` and the model's ``confidence`` in it. Without a model, every shape counts as 'RANDOM'."""
     if model is None:
-        return shapes.select(*group, F.lit("RANDOM").alias("predicted_name"))
-    predicted = F.get(F.lit(list(TYPOLOGIES)), F.col("prediction").cast("int"))
-    return model.transform(shapes).select(*group, predicted.alias("predicted_name"))
+        return shapes.withColumns({"predicted_name": F.lit("RANDOM"), "confidence": F.lit(0.0)})
+    name = F.get(F.lit(list(TYPOLOGIES)), F.col("prediction").cast("int"))
+    confidence = F.array_max(vector_to_array("probability"))
+    return model.transform(shapes).select(*shapes.columns, name.alias("predicted_name"), confidence.alias("confidence"))
+
+
+def attack_shapes(entries: DataFrame) -> DataFrame:
+    """The shapes of the attacks that are logged under a known typology."""
+    known = entries.where(F.col("pattern_name").isin(*TYPOLOGIES))
+    return checkpointed(shape_features(known, [*ATTACK, "pattern_name"]))
 
 
 def typology_classifier(
@@ -65,8 +72,7 @@ def typology_classifier(
     The model is saved as ``typology_model``. With ``shape_features`` and ``predict_typologies`` it
     can name the typology of any group of payments, logged or not.
     """
-    entries = load_entries(spark, data_dir).where(F.col("pattern_name").isin(*TYPOLOGIES))
-    shapes = checkpointed(shape_features(entries, [*ATTACK, "pattern_name"]))
+    shapes = attack_shapes(load_entries(spark, data_dir))
     held_out = F.col("attack_n") % hold_out_every == 0
     model = train_typology_model(shapes.where(~held_out), f"{output_folder(spark, out_dir)}/typology_model")
-    return predict_typologies(model, shapes.where(held_out))
+    return predict_typologies(model, shapes.where(held_out)).select(*ATTACK, "pattern_name", "predicted_name")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtrace.model.payments import copies_of
 from flowtrace.operators.checks import breaks_any, failing_rows
+from flowtrace.operators.joins import prefilter
 from flowtrace.operators.materialise import checkpointed, stored
 from flowtrace.plans.warehouse.published import ACCOUNTS, ATTACKS, PATTERNS, TRANS, TYPOLOGIES, Warehouse, report_checks
 from flowtrace.plans.warehouse.staging import (
@@ -16,7 +16,7 @@ from flowtrace.plans.warehouse.staging import (
     stage_ledger,
     stage_typologies,
 )
-from flowtrace.schemas import DEFAULT_SIZE, ENDS, LEDGER
+from flowtrace.schemas import DEFAULT_SIZE, ENDS, LEDGER, RAW_KEY
 from flowtrace.sources.inputs import read_ledger, read_masters
 
 
@@ -53,7 +53,8 @@ def failing_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = stored(load_patterns(spark, data_dir, DEFAULT_SIZE, strict=False))
     # Staging derives only the id, which is never null, so a payment can only fail if one of its raw copies does.
     raw_columns = [column for column in TRANS.columns if column.name in LEDGER.names]
-    suspects = copies_of(read_ledger(spark, data_dir), breaks_any(raw_columns))
+    ledger = read_ledger(spark, data_dir)
+    suspects = prefilter(ledger, ledger.where(breaks_any(raw_columns)), RAW_KEY)
     staged_ledger = stage_ledger(suspects, patterns, strict=False)
     shown = ("column_name", "check_name", "risk_type", "txn_time", *ENDS, "amount_received", "amount_paid")
     bad_entries, bad_payments = (

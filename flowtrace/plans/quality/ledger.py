@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flowtrace.functions.keys import bank, identity
 from flowtrace.functions.text import is_bad_integer, parse_time, trimmed
 from flowtrace.model.labels import load_labels, with_entry_count
-from flowtrace.model.payments import normalise, payments_of, repeated_rows, rows_with_ids, summarise_copies
-from flowtrace.operators.joins import lookup
+from flowtrace.model.payments import normalise, payments_of, prefilter_by_id, summarise_copies
+from flowtrace.operators.joins import lookup, prefilter
 from flowtrace.operators.materialise import checkpointed
 from flowtrace.schemas import COPY_ORDER, ENDS, GROUPS, LEDGER, RAW_KEY
 from flowtrace.sources.inputs import read_ledger
@@ -53,9 +53,10 @@ def raw_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_copies(ledger: DataFrame) -> DataFrame:
-    """Collapse the rows to their distinct variants first, so that variants are counted by a plain count."""
-    by_variant = repeated_rows(ledger).groupBy(*RAW_KEY, *COPY_ORDER[1:])
-    variants = by_variant.agg(
+    """Find repeats by a shuffle of hashes alone, and collapse them to variants, which a plain count then counts."""
+    hashed = ledger.withColumn("copy_set", F.xxhash64(*RAW_KEY))
+    repeated = prefilter(hashed, hashed.groupBy("copy_set").count().where("count > 1"), ["copy_set"])
+    variants = repeated.groupBy("copy_set", *RAW_KEY, *COPY_ORDER[1:]).agg(
         F.min("risk_type").alias("risk_type"),
         F.count_if(F.col("risk_type") == "HI").alias("hi_rows"),
         F.count_if(F.col("risk_type") == "LI").alias("li_rows"),
@@ -90,7 +91,7 @@ def find_shared_identities(ledger: DataFrame) -> DataFrame:
     """Narrow the ledger to repeated ids with a shuffle of ids alone, then compare those payments' identity texts."""
     repeated = normalise(ledger).groupBy("transaction_id").count().where("count > 1")
     suspects = checkpointed(
-        payments_of(rows_with_ids(ledger, repeated)).select(
+        payments_of(prefilter_by_id(ledger, repeated)).select(
             "raw",
             "risk_type",
             identity().alias("identity"),

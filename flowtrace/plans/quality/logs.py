@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from flowtrace.model.pattern_log import ATTACK, HEADER, load_entries, scan_lines
 from flowtrace.model.payments import normalise
-from flowtrace.operators.joins import lookup
+from flowtrace.operators.joins import lookup, prefilter
 from flowtrace.operators.materialise import checkpointed, stored
+from flowtrace.schemas import GROUPS
 from flowtrace.sources.inputs import read_ledger, read_log_lines
 
 
@@ -48,20 +49,24 @@ def pattern_log_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_unmatched_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Copies share their id, so the ledger is narrowed to logged ids before copies are settled."""
+    """Per id, find the groups whose ledger has it and the groups that keep a payment with it.
+
+    A set of groups is held as bits, in the order in which copies are settled, so its lowest bit keeps the payment.
+    """
     entries = stored(entries.select("transaction_id", "risk_type", "line_no", "attack_n", "pattern_name"))
-    logged_rows = normalise(ledger).join(entries.select("transaction_id"), "transaction_id", "left_semi")
-    payments = logged_rows.groupBy("transaction_id", "raw").agg(F.collect_set("risk_type").alias("ledgers"))
+    own_group = F.coalesce(*(F.when(F.col("risk_type") == group, 1 << place) for place, group in enumerate(GROUPS)))
+    seen_in = F.col("seen_in")
     whereabouts = (
-        payments.select("transaction_id", F.array_min("ledgers").alias("kept"), F.explode("ledgers").alias("seen"))
+        prefilter(normalise(ledger), entries, ["transaction_id"])
+        .groupBy("transaction_id", "raw")
+        .agg(F.bit_or(own_group).alias("seen_in"))
         .groupBy("transaction_id")
-        .agg(F.collect_set("kept").alias("kept_by"), F.collect_set("seen").alias("seen_in"))
+        .agg(F.bit_or(seen_in.bitwiseAND(-seen_in)).alias("kept_by"), F.bit_or(seen_in).alias("seen_in"))
     )
-    own_group = F.col("risk_type")
     reason = (
-        F.when(F.isnull("seen_in"), "not_in_ledger")
-        .when(~F.array_contains("seen_in", own_group), "other_group_only")
-        .when(~F.array_contains("kept_by", own_group), "lost_to_copy")
+        F.when(seen_in.isNull(), "not_in_ledger")
+        .when(seen_in.bitwiseAND(own_group) == 0, "other_group_only")
+        .when(F.col("kept_by").bitwiseAND(own_group) == 0, "lost_to_copy")
     )
     return (
         lookup(entries, whereabouts, ["transaction_id"])

@@ -1,17 +1,18 @@
-"""Where the money of a case's lead accounts can have gone."""
+"""Where the money of a case's lead accounts can have gone, and where it can have come from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtrace.functions.keys import account_columns
+from flowtrace.functions.keys import account_columns, account_label
 from flowtrace.model.accounts import load_leads
 from flowtrace.model.payments import load_flagged_links, load_flagged_payments, transfers_of
 from flowtrace.operators.graph.paths import least_values, routes
 
 
 def fewest_hops(leads: DataFrame, links: DataFrame, max_hops: int | None) -> DataFrame:
+    """One search for all cases, in which an account is followed at most once per case."""
     start = leads.selectExpr("case_id", "holder AS node", "0L AS value")
     with routes(links) as graph:
         reached = least_values(graph, start, F.col("value") + F.col("hops"), ["case_id"], max_hops)
@@ -26,6 +27,33 @@ def trace_funds(spark: SparkSession, data_dir: str, max_hops: int | None = 3) ->
     return fewest_hops(load_leads(spark, data_dir), load_flagged_links(spark, data_dir), max_hops)
 
 
+def trace_fund_sources(spark: SparkSession, data_dir: str, max_hops: int | None = 3) -> DataFrame:
+    """Trace funds back from each case's leads, giving every account whose flagged payments lead to one of them.
+
+    ``hop`` is the fewest links from the account to a lead, 0 for the leads themselves. Times play no role.
+    """
+    upstream = load_flagged_links(spark, data_dir).selectExpr("dst AS src", "src AS dst")
+    return fewest_hops(load_leads(spark, data_dir), upstream, max_hops)
+
+
+def shortest_trails(leads: DataFrame, links: DataFrame, max_hops: int) -> DataFrame:
+    """Each account keeps only its best trail at every step, so trails are never enumerated."""
+    start = leads.selectExpr("case_id", "holder AS node", "struct(0L AS hop, array(holder) AS stops) AS value")
+    one_more = F.expr("struct(value.hop + 1 AS hop, array_append(value.stops, node) AS stops)")
+    with routes(links) as graph:
+        reached = least_values(graph, start, one_more, ["case_id"], max_hops)
+    trail = F.array_join(F.transform("value.stops", account_label), ">")
+    return reached.select("case_id", *account_columns("node"), "value.hop", trail.alias("trail"))
+
+
+def fund_trails(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
+    """Give the evidence for a trace: for every account that a case's funds reach, a shortest trail from a lead to it.
+
+    Accounts are written ``BANK:NUMBER`` and joined by ``>``. Among equally short trails, the least is shown.
+    """
+    return shortest_trails(load_leads(spark, data_dir), load_flagged_links(spark, data_dir), max_hops)
+
+
 def earliest_arrivals(leads: DataFrame, transfers: DataFrame) -> DataFrame:
     """Money can leave an account in the minute in which it arrives, or later."""
     moves = transfers.selectExpr("sender AS src", "receiver AS dst", "txn_time").distinct()

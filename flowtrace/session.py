@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +28,14 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples planning time.
+    # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share most of their generated code, and the default cache of 100 classes forgets it between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for flowtrace. Under spark-submit, leave ``master`` to the launcher."""
@@ -84,11 +90,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used before.
+    """A path in the shared folder that nothing has used before."""
+    path = f"{shared_folder(spark)}/flowtrace/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    made_in_scope = _scratch_in_scope.get()
+    if made_in_scope is not None:
+        made_in_scope.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the scratch folders that this thread made inside it, and nothing else.
 
-    All of an application's scratch data lies under ``flowtrace/<application id>`` and is of no use once it has ended.
+    A job's result may be read from such folders, so use or save it inside the block.
     """
-    return f"{shared_folder(spark)}/flowtrace/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for location in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

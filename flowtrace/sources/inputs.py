@@ -1,12 +1,14 @@
 """The raw inputs in a data folder.
 
 Each group's ledger, master and log may be a Parquet table (``hi_trans.parquet``) or a file as the
-source delivers it (``HI-Small_Trans.csv``). Either may be one file or a folder of parts.
+source delivers it (``HI-Small_Trans.csv``). Either may be one file or a folder of parts. Readers that
+are given no data set size take the one that the folder holds.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -40,21 +42,30 @@ class RawInput:
     def file_name(self, group: str, size: str) -> str:
         return f"{group}-{size.capitalize()}_{self.file_suffix}"
 
-    def find(self, spark: SparkSession, folder: str, size: str) -> dict[str, str]:
+    def size_in(self, spark: SparkSession, folder: str) -> str:
+        """The data set size of the folder's files of this kind if there is just one, else the default."""
+        pattern = re.compile(rf"(?:{'|'.join(GROUPS)})-(\w+)_{re.escape(self.file_suffix)}")
+        sizes = {match[1].lower() for match in map(pattern.fullmatch, Files(spark).names_in(folder)) if match}
+        return sizes.pop() if len(sizes) == 1 else DEFAULT_SIZE
+
+    def find(self, spark: SparkSession, folder: str, size: str | None) -> dict[str, str]:
         """The path of this input for each group that has it."""
         files, found = Files(spark), {}
         for group in GROUPS:
-            names = (self.table_name(group), self.file_name(group, size))
-            path = next(filter(files.exists, (f"{folder}/{name}" for name in names)), None)
-            if path:
+            path = f"{folder}/{self.table_name(group)}"
+            if not files.exists(path):
+                path = f"{folder}/{self.file_name(group, size or self.size_in(spark, folder))}"
+            if files.exists(path):
                 found[group] = path
         return found
 
-    def require(self, spark: SparkSession, folder: str, size: str) -> dict[str, str]:
+    def require(self, spark: SparkSession, folder: str, size: str | None) -> dict[str, str]:
+        """Like ``find``, but every group must have the input."""
         found = self.find(spark, folder, size)
         for group in GROUPS:
             if group not in found:
-                raise FileNotFoundError(f"no {self.table_name(group)} or {self.file_name(group, size)} in {folder}")
+                names = self.table_name(group), self.file_name(group, size or DEFAULT_SIZE)
+                raise FileNotFoundError(f"no {' or '.join(names)} in {folder}")
         return found
 
 
@@ -83,17 +94,17 @@ def with_finite_amounts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in ("amount_received", "amount_paid")})
 
 
-def read_ledger(spark: SparkSession, data_dir: str, size: str = DEFAULT_SIZE) -> DataFrame:
+def read_ledger(spark: SparkSession, data_dir: str, size: str | None = None) -> DataFrame:
     """The raw rows of both ledgers, copies included."""
     return with_finite_amounts(_read_groups(spark, LEDGERS, data_dir, size))
 
 
-def read_masters(spark: SparkSession, data_dir: str, size: str = DEFAULT_SIZE) -> DataFrame:
+def read_masters(spark: SparkSession, data_dir: str, size: str | None = None) -> DataFrame:
     """The raw rows of both account masters."""
     return _read_groups(spark, MASTERS, data_dir, size)
 
 
-def _read_groups(spark: SparkSession, kind: RawInput, data_dir: str, size: str) -> DataFrame:
+def _read_groups(spark: SparkSession, kind: RawInput, data_dir: str, size: str | None) -> DataFrame:
     def read(path: str) -> DataFrame:
         reader = spark.read.schema(kind.schema)
         return reader.parquet(path) if is_parquet(path) else reader.options(**read_options()).csv(path)
@@ -102,7 +113,7 @@ def _read_groups(spark: SparkSession, kind: RawInput, data_dir: str, size: str)
     return unite_groups({group: read(path) for group, path in paths.items()})
 
 
-def read_log_lines(spark: SparkSession, data_dir: str, size: str = DEFAULT_SIZE) -> DataFrame:
+def read_log_lines(spark: SparkSession, data_dir: str, size: str | None = None) -> DataFrame:
     """The numbered lines of both pattern logs. A missing log is skipped with a warning."""
     paths = LOGS.find(configure(spark), data_dir, size)
 

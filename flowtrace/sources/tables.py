@@ -33,6 +33,9 @@ Batch = tuple[str, int]
 
 # Readers list one folder per write, so appends and upserts are folded together once there are more than this.
 MAX_SMALL_WRITES = 24
+MAX_BROADCAST_BYTES = 64 << 20
+# What a row of a hash table takes besides its values.
+_BYTES_PER_ENTRY = 128
 _WRITE_ID, _DELETED = "write_id", "is_deleted"
 
 
@@ -80,15 +83,18 @@ class Table:
         return unchanged.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``, read from the partitions of ``rows`` only.
+        """The stored rows that share a key with the materialised ``rows``, read from their partitions only.
 
+        The keys are measured first. A small batch's are broadcast, so that the stored rows are not shuffled.
         The partition column must follow from the key, and be a day or a month so that its values are few.
         """
-        where = None
-        if self.partition_by:
-            values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-            where = F.col(self.partition_by).isin(values) | (F.isnull(self.partition_by) & F.lit(None in values))
-        return lookup(self.read(where), rows.select(*self.key), self.key, "left_semi")
+        keys, partition = rows.select(*self.key), F.col(self.partition_by) if self.partition_by else F.lit(None)
+        key_bytes = F.octet_length(F.struct(*self.key).cast("string")) + _BYTES_PER_ENTRY
+        sizes = dict(rows.groupBy(partition).agg(F.sum(key_bytes)).collect())
+        if sum(sizes.values()) <= MAX_BROADCAST_BYTES:
+            keys = F.broadcast(keys)
+        touched = partition.isin(list(sizes)) | (partition.isNull() & F.lit(None in sizes))
+        return lookup(self.read(touched), keys, self.key, "left_semi")
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key is not stored yet."""

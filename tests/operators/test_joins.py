@@ -5,7 +5,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtrace.operators.joins import lookup, split_hot, tiled_join
+from flowtrace.operators import joins
+from flowtrace.operators.joins import left_join_many, lookup, prefilter, split_hot, tiled_join
 from tests.support.compare import bag, plan_of, session_settings
 from tests.support.tables import frame
 
@@ -46,6 +47,30 @@ def test_tiled_join_equals_a_plain_join_and_spreads_one_key_over_many_tasks(spar
         assert largest_task_share(tiled) < 0.2
 
 
+def test_a_left_join_spreads_exact_repeats_on_its_right_side(spark):
+    rows = spark.range(40).selectExpr("id % 30 AS key", "id AS a")
+    table = spark.range(30_000).selectExpr("IF(id < 20, id, 5) AS key", "IF(id < 20, id, NULL) AS b")
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = left_join_many(rows, table, ["key"], slice_rows=500)
+        assert bag(joined) == bag(rows.join(table, "key", "left"))
+        assert largest_task_share(joined) < 0.2
+
+
+def test_a_left_join_adds_no_rows_for_slices_that_stay_empty(spark):
+    one_row_per_partition = spark.range(6, numPartitions=6).selectExpr("0L AS key", "'x' AS b")
+    joined = left_join_many(spark.range(2).toDF("key"), one_row_per_partition, ["key"], slice_rows=2)
+    assert bag(joined) == {(0, "x"): 6, (1, None): 1}
+
+
+def test_prefilter_broadcasts_only_as_many_keys_as_it_may(spark, monkeypatch):
+    rows = frame(spark, "key string", [("a",), ("a",), ("b",), (None,)])
+    wanted = frame(spark, "key string", [("a",), ("a",), (None,)])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 2)
+    assert bag(prefilter(rows, wanted, ["key"])) == bag(wanted)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 1)
+    assert prefilter(rows, wanted, ["key"]) is rows
+
+
 def test_split_hot_keeps_every_row_and_every_key_whole(spark):
     rows = frame(spark, "key string", [(key,) for key in "aaabbc"])
     ordinary, hot = split_hot(rows, ["key"], max_rows=2)

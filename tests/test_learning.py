@@ -49,7 +49,8 @@ def test_typologies_of_held_out_attacks_and_of_unlogged_groups(spark, sample_dir
     links = [link for n in range(6) for link in (("out", "hub", f"a{n}"), ("in", f"a{n}", "hub"))]
     shapes = shape_features(frame(spark, "name string, sender string, receiver string", links), ["name"])
     model = PipelineModel.load(str(tmp_path / "typology_model"))
-    assert set(bag(predict_typologies(model, shapes))) == {("out", "FAN-OUT"), ("in", "FAN-IN")}
+    predicted = bag(predict_typologies(model, shapes), "name", "predicted_name")
+    assert set(predicted) == {("out", "FAN-OUT"), ("in", "FAN-IN")}
 
 
 def test_orphan_rings_are_exact_and_their_categories_tight(spark, sample_dir, tmp_path):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from flowtrace import jobs
 from flowtrace.cli import main
 from flowtrace.plans.warehouse.published import ALL_TABLES, ATTACKS, PATTERNS, REPORT, TRANS, Warehouse
 from flowtrace.plans.warehouse.raw_tables import declare_raw_tables
@@ -94,6 +95,11 @@ def test_a_date_filter_reads_only_the_months_that_it_touches(published):
     assert ">= 2024-12-01" in partition_filters and "<= 2025-01-01" in partition_filters
 
 
+def test_jobs_that_take_no_size_read_the_one_that_the_folder_holds(spark, tmp_path):
+    figures = jobs.ledger_reconciliation(spark, write_source_files(tmp_path))
+    assert set(bag(figures, "risk_type", "payments", "matched_payments")) == {("HI", 6, 1), ("LI", 1, 1)}
+
+
 def test_commands_on_a_published_warehouse(published, capsys, caplog):
     place = ["--warehouse", published.folder, "--size", "medium"]
     assert main(["sql", *place, "SELECT pattern_name FROM all_transactions WHERE status = 'High Alert'"]) == 0

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from flowtrace.operators.materialise import stored
-from flowtrace.session import CHECKPOINT_DIR, shared_folder
+from flowtrace.session import CHECKPOINT_DIR, scratch_scope, shared_folder
 
 
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
@@ -14,6 +15,18 @@ def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def parts() -> set[Path]:
+        return set(Path(spark.conf.get(CHECKPOINT_DIR), "flowtrace").glob("*/*"))
+
+    stored(spark.range(3))
+    before = parts()
+    with scratch_scope(spark):
+        stored(spark.range(3))
+        assert parts() > before
+    assert parts() == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
