@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +19,29 @@ def chain_layers(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -
 
     A chain's edges belong to one graph; each leaves the previous one's target strictly later.
     Graphs of up to ``max_edges_in_task`` edges take a single sweep in time order inside a task.
-    Larger ones are spread over the cluster and take one step per layer.
-    """
-    edges = stored(edges.select(*EDGE).distinct())
-    small, large = split_hot(edges, ["graph"], max_edges_in_task)
-    swept = (
-        small.repartition("graph")
-        .sortWithinPartitions("graph", "time")
-        .mapInPandas(in_task.number_layers, f"{edges.schema.toDDL()}, layer bigint")
-    )
-    return swept if large is None else swept.unionByName(_peel(large))
-
-
-def _peel(edges: DataFrame) -> DataFrame:
-    """An edge lies deeper than layer k if an edge of layer k or deeper reached its source before it left.
-
-    Each step writes the edges that are still open, and carries only the deeper ones into the next.
+    A larger one is spread over the cluster and loses its first layer at each step, until the rest fits.
     """
-    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession)
-    for layer in count(1):
-        arrivals = edges.groupBy("graph", F.col("dst").alias("src")).agg(F.min("time").alias("first"))
-        judged = lookup(edges, arrivals, ["graph", "src"]).selectExpr(*EDGE, "(time > first) IS TRUE AS deeper")
-        judged.write.parquet(f"{folder}/layer={layer}")
-        edges = spark.read.schema(judged.schema).parquet(f"{folder}/layer={layer}").where("deeper").drop("deeper")
-        if edges.isEmpty():
-            break
-    return spark.read.parquet(folder).where("NOT deeper").selectExpr(*EDGE, "bigint(layer) AS layer")
+    spark = edges.sparkSession
+    edges, finished = stored(edges.select(*EDGE).distinct()), scratch_folder(spark)
+    peeled = 0
+    while True:
+        small, large = split_hot(edges, ["graph"], max_edges_in_task)
+        swept = _sweep(small).withColumn("layer", F.col("layer") + peeled)
+        if large is None:
+            return swept.unionByName(spark.read.schema(swept.schema).parquet(finished)) if peeled else swept
+        judged = stored(_with_deeper(large))
+        peeled += 1
+        first_layer = judged.where("NOT deeper").select(*EDGE, F.lit(peeled).alias("layer"))
+        swept.unionByName(first_layer).write.parquet(finished, mode="append")
+        edges = judged.where("deeper").select(*EDGE)
+
+
+def _sweep(edges: DataFrame) -> DataFrame:
+    in_order = edges.repartition("graph").sortWithinPartitions("graph", "time")
+    return in_order.mapInPandas(in_task.number_layers, f"{edges.schema.toDDL()}, layer bigint")
+
+
+def _with_deeper(edges: DataFrame) -> DataFrame:
+    """An edge is ``deeper`` than the first layer if another reached its source before it left."""
+    arrivals = edges.groupBy("graph", F.col("dst").alias("src")).agg(F.min("time").alias("first"))
+    return lookup(edges, arrivals, ["graph", "src"]).selectExpr(*EDGE, "(time > first) IS TRUE AS deeper")

@@ -40,12 +40,13 @@ def left_join_many(rows: DataFrame, table: DataFrame, keys: Sequence[str], slice
     if not found:
         return rows.join(table, keys, "left")
 
+    # Exact repeats differ only in their position, which is the same whenever a task reads the table again.
+    table = table.withColumn("_position", F.monotonically_increasing_id())
     rows, table = (side.join(hot_keys, keys, "left").fillna({"_slices": 1}) for side in (rows, table))
     copied = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    # Exact repeats differ only in their position, which is the same whenever the table is read again.
-    salted = table.withColumns({"_slice": F.monotonically_increasing_id() % slices, "_found": F.lit(True)})
-    joined = copied.join(salted.drop("_slices").hint("merge"), [*keys, "_slice"], "left")
-    return joined.where((slices == 1) | F.col("_found")).drop("_slices", "_slice", "_found")
+    salted = table.withColumn("_slice", F.col("_position") % slices).drop("_slices")
+    joined = copied.join(salted.hint("merge"), [*keys, "_slice"], "left")
+    return joined.where((slices == 1) | F.isnotnull("_position")).drop("_slices", "_slice", "_position")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

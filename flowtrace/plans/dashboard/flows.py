@@ -13,6 +13,7 @@ from flowtrace.schemas import ENDS
 
 
 def account_flows(report: DataFrame) -> DataFrame:
+    """One row per sender, receiver and currency; a null end or currency is a value of its own."""
     return report.groupBy(*ENDS, "payment_currency").agg(
         F.count("*").alias("row_count"),
         F.count_if("flagged").alias("alert_rows"),
@@ -29,6 +30,7 @@ def flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_flows(report: DataFrame) -> DataFrame:
+    """One row per ordered pair of banks and currency."""
     flows = (
         report.where("from_bank IS NOT NULL AND to_bank IS NOT NULL")
         .groupBy("from_bank", "to_bank", "payment_currency")
@@ -54,6 +56,7 @@ def bank_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_flagged_flows(payments: DataFrame, per_currency: int) -> DataFrame:
+    """Each task keeps only its own largest flows, so no currency's flows are sorted in one place."""
     flows = (
         between_accounts(payments)
         .where("flagged AND amount_paid IS NOT NULL AND payment_currency IS NOT NULL")

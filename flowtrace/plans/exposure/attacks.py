@@ -15,6 +15,7 @@ from flowtrace.operators.materialise import checkpointed
 
 
 def profile_attacks(entries: DataFrame) -> DataFrame:
+    """Size and duration come from an attack's entries, its shape from the degrees of its accounts."""
     entries = checkpointed(entries.select(*ATTACK, "pattern_name", "sender", "receiver", "txn_time"))
     courses = entries.groupBy(*ATTACK, "pattern_name").agg(
         F.count("*").alias("entry_count"),

@@ -16,6 +16,7 @@ from flowtrace.operators.ranking import exact_quantile
 
 
 def month_end_balances(payments: DataFrame) -> DataFrame:
+    """Legs are summed per month first, so the running balance sorts one row per month even for a hub."""
     months = (
         legs_of(with_a_time(payments).withColumn("txn_month", month_of("txn_time")))
         .groupBy("holder", "currency", "txn_month")
@@ -42,6 +43,7 @@ def monthly_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_rates(payments: DataFrame, tolerance: float) -> DataFrame:
+    """The medians are exact without sorting a currency pair's payments in one task."""
     market = ["week_start", "payment_currency", "receiving_currency"]
     exchanges = checkpointed(
         with_a_time(payments)

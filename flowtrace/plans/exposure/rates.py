@@ -13,6 +13,7 @@ from flowtrace.operators.ranking import rank_by_share
 
 
 def measure_orphan_gap(payments: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each payment counts once, however many entries match it."""
     return (
         with_entry_count(payments, labels)
         .groupBy("risk_type", month_of("txn_time").alias("txn_month"), "payment_format")
@@ -32,6 +33,7 @@ def orphan_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_banks(payments: DataFrame) -> DataFrame:
+    """A payment counts once for each different bank at its ends."""
     involved = with_a_time(payments).select(
         month_of("txn_time").alias("txn_month"),
         F.explode(F.array_distinct(F.array("from_bank", "to_bank"))).alias("bank_id"),

@@ -1,7 +1,7 @@
 """The raw zone: every chosen file, exactly as it was first delivered.
 
 A landed file is a folder of text parts in name order, so that many tasks can write and read it,
-with a receipt that says where it came from and what it holds.
+with a receipt that says where it came from and what it holds. The zone can be a refresh's input folder.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.session import output_folder
+from flowtrace.sources.csv_files import RECEIPT, is_landed
 from flowtrace.sources.deliveries import (
     DEFAULT_KEYWORD,
     LANDED,
@@ -36,7 +37,6 @@ from flowtrace.sources.files import Files
 logger = logging.getLogger(__name__)
 
 FAILED = "failed"
-_RECEIPT = "_receipt.json"
 _RECEIPT_FIELDS = pa.schema(
     {"file_name": pa.string(), "delivery_id": pa.int64(), "line_count": pa.int64(), "char_count": pa.int64()}
 )
@@ -58,7 +58,7 @@ class RawZone:
         return f"{self.folder}/{escaped}"
 
     def holds(self, file_name: str) -> bool:
-        return self._files.exists(f"{self.path(file_name)}/{_RECEIPT}")
+        return is_landed(self.spark, self.path(file_name))
 
     def land(self, files: Sequence[Delivery], lines: DataFrame) -> list[Delivery]:
         """Land those of the files whose name is not here yet, and return the ones that were added.
@@ -74,7 +74,7 @@ class RawZone:
     def receipts(self, files: Sequence[Delivery]) -> DataFrame:
         """What the zone holds under the files' names: ``delivery_id``, ``line_count`` and ``char_count``."""
         held = (self.path(file.file_name) for file in files if self.holds(file.file_name))
-        receipts = [self._files.read_json(f"{path}/{_RECEIPT}") for path in held]
+        receipts = [self._files.read_json(f"{path}/{RECEIPT}") for path in held]
         return self.spark.createDataFrame(pa.Table.from_pylist(receipts, _RECEIPT_FIELDS))
 
     def _try_to_land(self, file: Delivery, lines: DataFrame) -> bool:
@@ -84,7 +84,7 @@ class RawZone:
             text = lines_of(lines, [file]).orderBy("line_no").select("line_text")
             text.observe(written, *figures).write.text(draft)
             sizes = {name: written.get.get(name) or 0 for name in ("line_count", "char_count")}
-            self._files.create_json(f"{draft}/{_RECEIPT}", vars(file) | sizes)
+            self._files.create_json(f"{draft}/{RECEIPT}", vars(file) | sizes)
             self._files.move(draft, self.path(file.file_name))
         except (OSError, Py4JJavaError, PySparkException):
             logger.exception("could not land %s (delivery %d)", file.file_name, file.delivery_id)

@@ -10,6 +10,7 @@ from flowtrace.operators.graph.diffusion import page_rank
 
 
 def rank_accounts(payments: DataFrame, steps: int, damping: float) -> DataFrame:
+    """PageRank over the links, each weighted by its payments."""
     links = links_of(payments).withColumnRenamed("payments", "weight")
     return page_rank(links, steps, damping).select(*account_columns("node"), "score")
 

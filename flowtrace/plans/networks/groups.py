@@ -22,6 +22,7 @@ def ring_members(links: DataFrame) -> DataFrame:
 
 
 def find_rings(links: DataFrame) -> DataFrame:
+    """Each account of the links, with its ring's name and size."""
     members = ring_members(checkpointed(links))
     rings = members.groupBy("ring").agg(
         F.count("*").alias("ring_accounts"),

@@ -117,6 +117,7 @@ def shared_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile(ledger: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per group, also for a group without rows."""
     matched = F.col("entry_count") > 0
     raw = ledger.groupBy("risk_type").agg(F.count("*").alias("raw_rows"))
     staged = (

@@ -46,6 +46,7 @@ def approx_bank_counterparties(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def amount_quantiles(payments: DataFrame) -> DataFrame:
+    """Tasks exchange only quantile summaries. Each estimate is an amount that occurs."""
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return (
         payments.where("amount_paid IS NOT NULL")

@@ -46,6 +46,7 @@ def orphan_distance_to_attack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_entries(entries: DataFrame) -> DataFrame:
+    """Each attack is a graph of its own, whose edges are its timed entries between two accounts."""
     hops = checkpointed(
         transfers_of(entries)
         .withColumn("time", to_minute("txn_time"))
@@ -64,6 +65,7 @@ def attack_layering_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_illicit_share(payments: DataFrame, entries: DataFrame, steps: int) -> DataFrame:
+    """The sources are the accounts at either end of any entry, matched or not."""
     links = links_of(payments).withColumnRenamed("payments", "weight")
     shares = dilute(links, attack_members(entries).withColumnRenamed("holder", "node"), steps)
     return shares.select(*account_columns("node"), "is_source", F.col("share").alias("illicit_share"))

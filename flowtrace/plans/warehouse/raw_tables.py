@@ -15,7 +15,7 @@ from flowtrace.operators.materialise import stored
 from flowtrace.schemas import DEFAULT_SIZE, FLAT_LOG, GROUPS, LEDGER, TEXT
 from flowtrace.session import configure, output_folder
 from flowtrace.sources.catalog import declare_table
-from flowtrace.sources.csv_files import csv_writer, read_options
+from flowtrace.sources.csv_files import csv_writer, is_landed, read_csv, read_options
 from flowtrace.sources.files import Files
 from flowtrace.sources.inputs import (
     FLAT_LOGS,
@@ -66,7 +66,8 @@ def declare_raw_tables(
 
     Nothing is loaded. CSV columns go by position, and a record of the wrong width or type fails
     the query that reads it. Set ``multiline`` if ledgers or masters have line breaks inside
-    quoted fields; such files cannot be split, so they should come in parts.
+    quoted fields; such files cannot be split, so they should come in parts. A file of the raw zone
+    is declared as a view, because a table would skip a header line in each of its parts.
     """
     names = []
     for kind, place in ((LEDGERS, folder), (MASTERS, folder), (FLAT_LOGS, flat_log_folder or folder)):
@@ -74,6 +75,8 @@ def declare_raw_tables(
             name = raw_table_name(kind, group, size)
             if is_parquet(path):
                 declare_table(spark, name, path, kind.schema)
+            elif is_landed(spark, path):
+                read_csv(spark, path, kind.schema).createOrReplaceTempView(name)
             else:
                 declare_table(spark, name, path, kind.schema, "csv", read_options(multiline or kind is FLAT_LOGS))
             names.append(name)

@@ -26,10 +26,12 @@ def stage_patterns(entries: DataFrame, size: str = DEFAULT_SIZE, strict: bool =
 
 
 def stage_attacks(patterns: DataFrame) -> DataFrame:
+    """One row per attack of the staged entries."""
     return patterns.select("attack_id", "risk_type", "attack_n", *HEADER, "dataset_size").distinct()
 
 
 def stage_typologies(attacks: DataFrame) -> DataFrame:
+    """One row per typology that an attack bears, without a description."""
     return attacks.select("pattern_name").distinct().withColumn("pattern_description", F.lit(None).cast("string"))
 
 

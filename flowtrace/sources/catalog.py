@@ -24,6 +24,7 @@ def declare_table(
     settings = {**(options or {}), "path": Files(spark).absolute(path)}
     listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in settings.items())
     partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
+    spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING {file_format} OPTIONS ({listed}) {partitioning}")
     if partition_by:

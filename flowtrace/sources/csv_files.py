@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from flowtrace.sources.files import Files
+
+# Marks a folder as one landed file, cut into parts.
+RECEIPT = "_receipt.json"
 # Keeps each part small enough for one task even where it cannot be split.
 _ROWS_PER_FILE = 2_000_000
 
@@ -24,6 +30,20 @@ def read_options(multiline: bool = False) -> dict[str, str]:
     }
 
 
+def is_landed(spark: SparkSession, path: str) -> bool:
+    return Files(spark).exists(f"{path}/{RECEIPT}")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV file, a folder of such files, or a landed file, of whose parts only the first has the header."""
+    files_with_header = spark.read.schema(schema).options(**read_options()).csv(path)
+    if not is_landed(spark, path):
+        return files_with_header
+    bare_files = spark.read.schema(schema).options(**read_options()).option("header", False).csv(path)
+    first_part = F.col("_metadata.file_name").startswith("part-00000-")
+    return files_with_header.where(first_part).unionAll(bare_files.where(~first_part))
+
+
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer whose files read back unchanged, padding included."""
     return frame.write.format("csv").options(

@@ -71,6 +71,7 @@ def files_of_kind(files: Sequence[Delivery], kind: RawInput, keyword: str = DEFA
 
 
 def load_files(spark: SparkSession, data_dir: str, kind: RawInput, keyword: str = DEFAULT_KEYWORD) -> list[Delivery]:
+    """The landed ledger files or account files of a data folder, in delivery order."""
     return files_of_kind(landed_files(read_deliveries(spark, data_dir), keyword), kind, keyword)
 
 

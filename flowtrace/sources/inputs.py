@@ -22,7 +22,7 @@ from flowtrace.functions.money import finite
 from flowtrace.operators.running import running
 from flowtrace.schemas import DEFAULT_SIZE, GROUPS
 from flowtrace.session import configure
-from flowtrace.sources.csv_files import read_options
+from flowtrace.sources.csv_files import read_csv
 from flowtrace.sources.files import Files
 
 logger = logging.getLogger(__name__)
@@ -106,8 +106,7 @@ def read_masters(spark: SparkSession, data_dir: str, size: str | None = None) ->
 
 def _read_groups(spark: SparkSession, kind: RawInput, data_dir: str, size: str | None) -> DataFrame:
     def read(path: str) -> DataFrame:
-        reader = spark.read.schema(kind.schema)
-        return reader.parquet(path) if is_parquet(path) else reader.options(**read_options()).csv(path)
+        return spark.read.schema(kind.schema).parquet(path) if is_parquet(path) else read_csv(spark, path, kind.schema)
 
     paths = kind.require(configure(spark), data_dir, size)
     return unite_groups({group: read(path) for group, path in paths.items()})

@@ -81,6 +81,7 @@ def events_in(messages: DataFrame) -> DataFrame:
 
 
 def event_table(spark: SparkSession, folder: str) -> Table:
+    """A table with at most one row per event, partitioned by the day of its time."""
     return Table(spark, folder, key=("transaction_id", *EVENT), partition_by="txn_day")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +73,7 @@ def run(pace: Pace, *sinks: Sink) -> None:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            _fail_on_lost_rows(queries)
     finally:
         for query in queries:
             query.stop()
@@ -82,6 +83,13 @@ def run(pace: Pace, *sinks: Sink) -> None:
             sink.commit(sink.table.spark.createDataFrame([], sink.rows.schema), (_SOURCE, -1))
 
 
+def _fail_on_lost_rows(queries: Sequence[StreamingQuery]) -> None:
+    """No row misses the watermark while files come in order. Spark would drop one that does without a word."""
+    states = (state for query in queries for progress in query.recentProgress for state in progress.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        raise RuntimeError("on-time messages were lost because files came out of order; rebuild in a new folder")
+
+
 def _start(sink: Sink, pace: Pace) -> StreamingQuery:
     spark = sink.table.spark
 

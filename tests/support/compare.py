@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import zip_longest
 from typing import Any
 
 import duckdb
@@ -20,9 +22,6 @@ HASHED_IDS = ("transaction_id", "attack_id")
 
 
 def _plain(value: Any) -> Any:
-    if isinstance(value, float):
-        # Sums of doubles may differ in their last bits.
-        return float(f"{value:.12g}")
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
     return tuple(value) if isinstance(value, list) else value
@@ -53,10 +52,24 @@ def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> int:
     expected = run_sql(sql_for(job), data_dir)
     assert [name for name in result.columns if name not in HASHED_IDS] == expected.column_names
     found, wanted = bag(result, *expected.column_names), bag(expected)
-    assert found == wanted, f"unexpected: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
+    unexpected, missing = (sorted(rows.elements(), key=_doubles_last) for rows in (found - wanted, wanted - found))
+    differences = [pair for pair in zip_longest(unexpected, missing) if None in pair or not all(map(_close, *pair))]
+    assert not differences, f"found and expected: {differences[:5]}"
     return expected.num_rows
 
 
+def _doubles_last(row: tuple) -> tuple[str, list[float]]:
+    doubles = [value for value in row if isinstance(value, float)]
+    return repr([value for value in row if not isinstance(value, float)]), doubles
+
+
+def _close(found: Any, expected: Any) -> bool:
+    """Sums of doubles may differ in their last bits."""
+    if isinstance(found, float) and isinstance(expected, float):
+        return math.isclose(found, expected, rel_tol=1e-12)
+    return found == expected
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -9,9 +9,10 @@ from unittest.mock import patch
 import pytest
 
 from flowtrace import jobs
-from flowtrace.plans.warehouse.published import REPORT, Warehouse
+from flowtrace.plans.warehouse.published import ACCOUNTS, REPORT, Warehouse
+from flowtrace.plans.warehouse.refresh import refresh
 from flowtrace.sources.files import Files
-from tests.support.compare import assert_matches_sql, bag
+from tests.support.compare import assert_matches_sql, bag, session_settings
 from tests.support.failures import Stopped, stop_before_commit
 from tests.support.tables import as_line, block, numbered, payment, write_inputs
 
@@ -62,6 +63,25 @@ def test_a_failing_file_is_reported_and_lands_on_the_next_run(spark, tmp_path):
     assert sorted((zone / "Small-2").iterdir()) == second_file
 
 
+def test_a_refresh_reads_every_line_of_files_that_landed_in_several_parts(spark, tmp_path):
+    rows = [payment(f"A{number}") for number in range(30)]
+    contents = {
+        "Trans.csv": ["header", *map(as_line, rows)],
+        "accounts.csv": ["header", *(f"Bank,1,{row['account']},E1,Owner" for row in rows)],
+        "Patterns.txt": block("FAN-IN", *rows[:20]) + block("SINGLE", rows[20]),
+    }
+    files = [(f"{group}-Small_{suffix}", lines) for group in ("HI", "LI") for suffix, lines in contents.items()]
+    zone = tmp_path / "zone"
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        jobs.land_raw_files(spark, offer(tmp_path / "in", *files), str(zone))
+    assert len(list(zone.glob("HI-Small_Trans.csv/part-*"))) > 1
+
+    warehouse = Warehouse(spark)
+    refresh(warehouse, str(zone))
+    assert bag(warehouse.read(REPORT), "pattern_name") == {("FAN-IN",): 20, ("SINGLE",): 1, (None,): 9}
+    assert warehouse.read(ACCOUNTS).count() == 60
+
+
 def test_each_unsound_record_is_quarantined_once_with_its_first_fault(spark, tmp_path):
     faults = {
         '"open,quote': "quoting",
