@@ -68,8 +68,13 @@ def headline_figures(report: DataFrame) -> DataFrame:
         F.count_distinct("bank").alias("bank_count"),
     )
     # A roll-up of no rows has no grand total of its own.
-    grand_total = report.sparkSession.sql("SELECT 'all' AS grain")
-    return grand_total.join(figures, "grain", "full").fillna(0)
+    cell = ["grain", "risk_type", "txn_month"]
+    empty_total = report.sparkSession.sql("SELECT 'all' AS grain")
+    return (
+        figures.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy(*cell)
+        .agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in figures.columns if name not in cell))
+    )
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ class TableSpec:
     columns: tuple[DeclaredColumn, ...] = ()
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    lookup_columns: tuple[str, ...] = ()
 
     def name(self, size: str) -> str:
         return self.name_pattern.format(size=size)
@@ -85,7 +86,7 @@ ACCOUNTS = TableSpec(
         DeclaredColumn("total_transactions", "bigint", (NON_NEGATIVE,), "Staged rows sent plus staged rows received"),
     ),
 )
-REPORT = TableSpec("all_transactions", partition_by="txn_month")
+REPORT = TableSpec("all_transactions", partition_by="txn_month", lookup_columns=("account", "account_4"))
 
 CHECKED_TABLES = (PATTERNS, ATTACKS, TYPOLOGIES, TRANS, ACCOUNTS)
 # Each table comes after those that it reads.
@@ -101,7 +102,8 @@ class Warehouse:
         self.size = size.lower()
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.folder}/{spec.name(self.size)}", spec.key, spec.partition_by)
+        folder = f"{self.folder}/{spec.name(self.size)}"
+        return Table(self.spark, folder, spec.key, spec.partition_by, spec.lookup_columns)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

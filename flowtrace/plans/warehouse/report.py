@@ -60,6 +60,16 @@ def read_report(warehouse: Warehouse, start: str | None = None, end: str | None
     return with_parties(rows)
 
 
+def read_account(warehouse: Warehouse, bank_id: str, account_number: str) -> DataFrame:
+    """The published report rows that one account, given as the report writes it, sent or received.
+
+    An account's rows are scattered over time, so sorting does not help here; the Bloom filters do.
+    """
+    sent = (F.col("from_bank") == bank_id) & (F.col("account") == account_number)
+    received = (F.col("to_bank") == bank_id) & (F.col("account_4") == account_number)
+    return read_report(warehouse).where(sent | received)
+
+
 def publish_report(warehouse: Warehouse, data_dir: str, strict: bool = True) -> DataFrame:
     """Publish the report alone. It takes descriptions from the typology table, which is created if missing."""
     spark, size = warehouse.spark, warehouse.size

@@ -25,7 +25,10 @@ def declare_table(
     listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in settings.items())
     partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
     spark.catalog.dropTempView(name)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, and replacing it would delete its data")
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING {file_format} OPTIONS ({listed}) {partitioning}")
     if partition_by:
         spark.catalog.recoverPartitions(table)

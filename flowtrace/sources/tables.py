@@ -53,12 +53,21 @@ class Commit:
 
 
 class Table:
-    """A table in ``folder``. Upserts need a ``key``, in which null is equal to null."""
+    """A table in ``folder``. Upserts need a ``key``, in which null is equal to null.
+
+    The ``lookup_columns`` get Parquet Bloom filters, with which a search for one value skips most row groups.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        partition_by: str | None = None,
+        lookup_columns: Sequence[str] = (),
     ) -> None:
         self.spark, self.folder, self.key, self.partition_by = spark, folder, list(key), partition_by
+        self._write_options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in lookup_columns}
         self._files = Files(spark)
         latest = self._files.last_match(f"{folder}/commits", "*.json")
         self.commit = Commit(**self._files.read_json(latest)) if latest else Commit()
@@ -214,7 +223,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         write_id = f"{self.commit.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._path(write_id), partitionBy=self.partition_by)
+        rows.write.options(**self._write_options).parquet(self._path(write_id), partitionBy=self.partition_by)
         return write_id
 
     def _commit(self, batch: Batch | None = None, notes: Mapping[str, Any] | None = None, **changes: Any) -> None:

@@ -25,6 +25,8 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No result here waits for the watermark, so a batch without input has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The recent progress reports are read every second.
+    "spark.sql.streaming.numRecentProgressUpdates": "10",
 }
 
 

@@ -13,7 +13,7 @@ from flowtrace.cli import main
 from flowtrace.plans.warehouse.published import ALL_TABLES, ATTACKS, PATTERNS, REPORT, TRANS, Warehouse
 from flowtrace.plans.warehouse.raw_tables import declare_raw_tables
 from flowtrace.plans.warehouse.refresh import refresh
-from flowtrace.plans.warehouse.report import read_report
+from flowtrace.plans.warehouse.report import read_account, read_report
 from tests.support.compare import bag, plan_of
 from tests.support.failures import Stopped, stop_before_commit
 from tests.support.tables import as_line, block, payment
@@ -95,6 +95,13 @@ def test_a_date_filter_reads_only_the_months_that_it_touches(published):
     assert ">= 2024-12-01" in partition_filters and "<= 2025-01-01" in partition_filters
 
 
+def test_an_account_lookup_reaches_the_scan(published):
+    rows = read_account(published, "7", "A")
+    assert bag(rows, "pattern_name") == {("SINGLE",): 1}
+    assert "PushedFilters: [Or(And(EqualTo(from_bank,7),EqualTo(account,A))" in plan_of(rows)
+    assert read_account(published, "1", "B").count() == 7
+
+
 def test_jobs_that_take_no_size_read_the_one_that_the_folder_holds(spark, tmp_path):
     figures = jobs.ledger_reconciliation(spark, write_source_files(tmp_path))
     assert set(bag(figures, "risk_type", "payments", "matched_payments")) == {("HI", 6, 1), ("LI", 1, 1)}

@@ -89,6 +89,14 @@ def test_replaced_writes_are_listed_but_never_deleted(open_table, rows):
     assert not any(unused in file for file in open_table().read().inputFiles())
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, open_table, rows):
+    rows(("theirs", 1)).write.saveAsTable("taken")
+    open_table().replace(rows(("ours", 2)))
+    with pytest.raises(ValueError, match="not an external table"):
+        open_table().declare("taken")
+    assert bag(spark.table("taken")) == {("theirs", 1): 1}
+
+
 def test_a_folder_keeps_its_content_until_the_replacement_is_complete(spark, tmp_path):
     def write(name: str, fail: bool = False):
         def fill(draft: str) -> None:
