@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import chain, count, repeat
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtrace.operators.graph.adjacency import Adjacency
@@ -14,7 +14,7 @@ from flowtrace.operators.ranking import top_rows
 
 # Most searches end within this many steps, and so never pay for shortcuts.
 STEPS_BEFORE_SHORTCUTS = 16
-_SHORTCUTS_PER_NODE = 3
+_SHORTCUT_SOURCES, _SHORTCUT_TIMES = 3, 32
 
 
 def routes(edges: DataFrame, time: str | None = None) -> Adjacency:
@@ -70,23 +70,26 @@ def least_values(
 def _doubling_shortcuts(graph: Adjacency) -> Iterator[DataFrame]:
     """Routes of 2, 4, 8 and more hops for as long as there are any, and then another choice of them.
 
-    Only a few routes into each node are kept, so they never outgrow the graph. All are real paths
-    and the search also follows every edge, so the choice affects its speed but not its result.
+    All are real paths and the search also follows every edge, so the choice affects its speed but not its result.
     """
-
-    def a_few(paths: DataFrame, seed: int) -> DataFrame:
-        at_random = F.xxhash64("src", "dst", "departs", "arrives", F.lit(seed))
-        return top_rows(paths, ["dst"], [at_random], _SHORTCUTS_PER_NODE).drop("place")
-
     for seed in count():
-        shortcuts = stored(a_few(graph.edges, seed))
+        shortcuts = stored(_thinned(graph.edges, seed))
         for _ in range(graph.edge_count.bit_length() + 1):
             doubled = (
                 shortcuts.alias("a")
                 .join(shortcuts.alias("b"), F.expr("a.dst = b.src AND a.src != b.dst AND a.arrives <= b.departs"))
                 .selectExpr("a.src", "b.dst", "a.hops + b.hops AS hops", "a.departs", "b.arrives")
             )
-            shortcuts, found = counted(a_few(doubled.distinct(), seed), stored)
+            shortcuts, found = counted(_thinned(doubled, seed), stored)
             yield shortcuts
             if not found:
                 break
+
+
+def _thinned(paths: DataFrame, seed: int) -> DataFrame:
+    """The routes into each node from a few sources only, at their first arrival times, so that they cannot multiply."""
+    timetables = paths.groupBy("src", "dst", "hops", "arrives").agg(F.max("departs").alias("departs"))
+    earliest = top_rows(timetables, ["src", "dst"], ["arrives"], _SHORTCUT_TIMES)
+    at_random = Window.partitionBy("dst").orderBy(F.xxhash64("src", "dst", F.lit(seed)))
+    ranked = earliest.withColumn("place", F.dense_rank().over(at_random))
+    return ranked.where(F.col("place") <= _SHORTCUT_SOURCES).drop("place")

@@ -40,7 +40,8 @@ def categorise_rings(rings: DataFrame, categories: int) -> DataFrame:
     if not point_count:
         return rings.withColumn("category", F.lit(0).cast("bigint"))
     points = points.withColumn("features", array_to_vector(F.array(*map(F.ln, _COUNTS))))
-    models = (KMeans(k=categories, weightCol="count", seed=seed).fit(points) for seed in range(_STARTS))
+    # The block solver fails when there are fewer distinct points than categories.
+    models = (KMeans(k=categories, weightCol="count", solver="row", seed=seed).fit(points) for seed in range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(points).selectExpr(*_COUNTS, "bigint(prediction) AS category")
     return lookup(rings, checkpointed(assigned), _COUNTS)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import posixpath
-import re
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -12,11 +11,6 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def escape_glob(path: str) -> str:
-    """A glob pattern that matches this path and no other."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-
-
 class Files:
     """The Hadoop file system calls that PySpark has no API for."""
 
@@ -46,13 +40,14 @@ class Files:
 
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The greatest path in the folder whose name matches a glob pattern."""
-        system, location = self._open(f"{escape_glob(folder)}/{pattern}")
+        system, location = self._open(f"{folder}/{pattern}")
         matches = system.globStatus(location)
         return matches[-1].getPath().toString() if matches else None
 
     def names_in(self, folder: str) -> list[str]:
         system, location = self._open(folder)
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+        entries = system.listStatus(location) if system.exists(location) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self, path: str) -> int:
         system, location = self._open(path)

@@ -20,6 +20,7 @@ from tests.support.graphs import both_ways, distances, successors
 from tests.support.tables import frame
 
 EDGES = "src bigint, dst bigint"
+IN_TIME = "IF(departs >= value, arrives, NULL)"
 
 
 def random_edges(seed: int, nodes: int, count: int) -> list[tuple[int, int]]:
@@ -76,12 +77,20 @@ def test_shortcuts_never_run_against_time(spark):
                 arrival[dst] = time
     start = frame(spark, "node bigint, value bigint", [(0, 5)])
     with paths.routes(frame(spark, f"{EDGES}, time bigint", edges), "time") as graph:
-        in_time = F.expr("IF(departs >= value, arrives, NULL)")
-        found = paths.least_values(graph, start, in_time, steps_before_shortcuts=0)
+        found = paths.least_values(graph, start, F.expr(IN_TIME), steps_before_shortcuts=0)
     assert len(arrival) > 10
     assert dict(bag(found).keys()) == arrival
 
 
+def test_a_chain_that_is_paid_along_in_several_waves_is_crossed_in_few_steps(spark, steps_taken):
+    edges = [(n, n + 1, 1000 * wave + n) for n in range(100) for wave in range(8)]
+    start = frame(spark, "node bigint, value bigint", [(0, 4500)])
+    with paths.routes(frame(spark, f"{EDGES}, time bigint", edges), "time") as graph:
+        found = paths.least_values(graph, start, F.expr(IN_TIME), steps_before_shortcuts=0)
+    assert dict(bag(found).keys()) == {0: 4500} | {n + 1: 5000 + n for n in range(100)}
+    assert len(steps_taken) < 12
+
+
 def test_a_hubs_edges_are_spread_over_partitions_and_each_is_followed_once(spark):
     edges = [(0, n) for n in range(1, 300)] + [(1, 2)]
     values = frame(spark, "node bigint, value string", [(0, "hub"), (1, "other")])

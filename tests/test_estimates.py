@@ -5,9 +5,17 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pytest
+
 from flowtrace import jobs
 from tests.support.compare import bag, query
 from tests.support.graphs import both_ways, distances, modularity, successors
+from tests.support.tables import payment, write_inputs
+
+
+@pytest.fixture(params=["faulty_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 def links_in(data_dir: str) -> list[tuple]:
@@ -20,24 +28,24 @@ def share_within(estimates: dict, exact: dict, relative: float, absolute: int) -
     return sum(abs(estimates[key] - n) <= max(relative * n, absolute) for key, n in exact.items()) / len(exact)
 
 
-def test_bank_counterparties(spark, sample_dir):
+def test_bank_counterparties(spark, data_dir):
     statement = """
         SELECT from_bank, txn_month, count(DISTINCT receiver) FROM payments
         WHERE from_bank IS NOT NULL AND txn_month IS NOT NULL AND receiver IS NOT NULL
         GROUP BY from_bank, ROLLUP (txn_month)
     """
-    exact = {row[:2]: row[2] for row in query(statement, sample_dir)}
-    estimates = {row[:2]: row[2] for row in bag(jobs.approx_bank_counterparties(spark, sample_dir))}
+    exact = {row[:2]: row[2] for row in query(statement, data_dir)}
+    estimates = {row[:2]: row[2] for row in bag(jobs.approx_bank_counterparties(spark, data_dir))}
     assert share_within(estimates, exact, 0.05, 2) == 1
 
 
-def test_amount_quantiles_are_amounts_near_their_position(spark, sample_dir):
+def test_amount_quantiles_are_amounts_near_their_position(spark, data_dir):
     statement = """
         SELECT payment_currency, payment_format, flagged, list(amount_paid ORDER BY amount_paid)
         FROM payments WHERE amount_paid IS NOT NULL GROUP BY ALL
     """
-    exact = {row[:3]: row[3] for row in query(statement, sample_dir)}
-    estimates = jobs.approx_amount_quantiles(spark, sample_dir).collect()
+    exact = {row[:3]: row[3] for row in query(statement, data_dir)}
+    estimates = jobs.approx_amount_quantiles(spark, data_dir).collect()
     assert {row[:3]: row.payments for row in estimates} == {key: len(amounts) for key, amounts in exact.items()}
     for row in estimates:
         amounts, slack = exact[row[:3]], 0.005 * row.payments + 1
@@ -47,12 +55,12 @@ def test_amount_quantiles_are_amounts_near_their_position(spark, sample_dir):
             assert first - slack <= fraction * row.payments <= last + slack
 
 
-def test_heavy_hitters_miss_no_busy_account_and_list_no_quiet_one(spark, sample_dir):
+def test_heavy_hitters_miss_no_busy_account_and_list_no_quiet_one(spark, data_dir):
     share = 0.01
-    found = jobs.heavy_hitter_accounts(spark, sample_dir, share).collect()
+    found = jobs.heavy_hitter_accounts(spark, data_dir, share).collect()
     for side in ("sender", "receiver"):
         statement = f"SELECT {side} FROM normal_rows WHERE origin = 'ledger' AND {side} IS NOT NULL"
-        exact = Counter(account for (account,) in query(statement, sample_dir))
+        exact = Counter(account for (account,) in query(statement, data_dir))
         limit = share * exact.total()
         listed = {f"{row.bank_id} {row.account_number}": row for row in found if row.side == side}
         assert listed and {account for account, rows in exact.items() if rows >= limit} <= listed.keys()
@@ -61,9 +69,9 @@ def test_heavy_hitters_miss_no_busy_account_and_list_no_quiet_one(spark, sample_
             assert exact[account] >= limit / 2 >= abs(row.estimated_rows - exact[account])
 
 
-def test_account_reach(spark, sample_dir):
-    graph = successors(links_in(sample_dir))
-    rows = bag(jobs.approx_account_reach(spark, sample_dir))
+def test_account_reach(spark, data_dir):
+    graph = successors(links_in(data_dir))
+    rows = bag(jobs.approx_account_reach(spark, data_dir))
     assert {row[:2]: row[2] for row in rows} == {account: len(paid) for account, paid in graph.items()}
     assert all(reach >= direct and (direct or not reach) for *_, direct, reach in rows)
 
@@ -84,3 +92,9 @@ def test_communities_are_connected_and_much_better_than_chance(spark, sample_dir
     for least, size in {(row[2:4], row[4]) for row in rows}:
         members = distances(inside, least)
         assert (min(members), len(members)) == (least, size)
+
+
+def test_communities_ignore_direction_repeats_and_rows_that_join_no_two_accounts(spark, tmp_path):
+    rows = [payment("A", "B"), payment("B", " A"), payment("C", "D"), payment("E", "E"), payment("F", None)]
+    communities = jobs.account_communities(spark, write_inputs(tmp_path, li_trans=rows))
+    assert dict(bag(communities, "account_number", "community_account").keys()) == dict(zip("ABCD", "AACC"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 
 from flowtrace import jobs
@@ -73,6 +76,32 @@ def test_orphan_rings_are_exact_and_their_categories_tight(spark, sample_dir, tm
     assert dict(bag(summary, "category", "rings").keys()) == rings["category"].value_counts().to_dict()
 
 
+@pytest.mark.parametrize("links", ["ab cd", "ab cd ef eg"])
+def test_fewer_kinds_of_ring_than_categories_get_one_each(spark, tmp_path, links):
+    data_dir = write_inputs(tmp_path, hi_trans=[payment(*link, is_laundering=1) for link in links.split()])
+    kinds = bag(jobs.orphan_typology_clusters(spark, data_dir), "link_count", "category")
+    assert len(kinds) == len({size for size, _ in kinds}) == len({category for _, category in kinds})
+
+
+def test_rings_of_orphans_are_named_after_the_logged_attacks_that_they_resemble(spark, tmp_path):
+    def fan_out(hub: str, size: int) -> list[dict]:
+        return [payment(hub, f"{hub}-{n}", is_laundering=1) for n in range(size)]
+
+    def cycle(start: str, size: int) -> list[dict]:
+        stops = [start, *(f"{start}-{n}" for n in range(1, size)), start]
+        return [payment(*link, is_laundering=1) for link in pairwise(stops)]
+
+    shapes = {"FAN-OUT": fan_out, "CYCLE": cycle}
+    log = [line for name, shape in shapes.items() for size in range(3, 9) for line in block(name, *shape("x", size))]
+    odd_rows = [payment("self", "self", is_laundering=1), payment(None, is_laundering=1)]
+    ledger = fan_out("a", 12) + cycle("b", 5) + odd_rows
+    rings = jobs.orphan_ring_typologies(spark, write_inputs(tmp_path, hi_trans=ledger, li_pattern_log=numbered(log)))
+    assert sorted(bag(rings.where("confidence > 0.8"), "ring_account", "link_count", "predicted_name").elements()) == [
+        ("a", 12, "FAN-OUT"),
+        ("b", 5, "CYCLE"),
+    ]
+
+
 def test_only_recurring_shapes_that_no_typology_has_are_proposed(spark, tmp_path):
     def scheme(name: str, links: str) -> list[dict]:
         return [payment(f"{name}-{src}", f"{name}-{dst}", is_laundering=1) for src, dst in links.split()]
