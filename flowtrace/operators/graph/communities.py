@@ -30,7 +30,8 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFram
     volumes = degrees(edges).selectExpr("node", "double(fan_in + fan_out) AS volume")
     merges = []
     while True:
-        choices, open_gain = measured(_choose_hosts(edges, volumes, edge_ends, len(merges)), F.sum("best"), stored)
+        choices = _choose_hosts(edges, volumes, edge_ends, seed=len(merges))
+        choices, open_gain = measured(choices, F.sum("best"), keep=stored)
         merges.append(choices.select("node", "label"))
         if (open_gain or 0) <= min_gain * edge_ends:
             return name_by_least_node(final_labels(merges))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import chain, count, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtrace.operators.graph.adjacency import Adjacency
+from flowtrace.operators.joins import prefilter
 from flowtrace.operators.materialise import checkpointed, counted, measured, stored
 from flowtrace.operators.ranking import top_rows
 
 # Most searches end within this many steps, and so never pay for shortcuts.
 STEPS_BEFORE_SHORTCUTS = 16
+# A state of up to this many rows is cheaper to carry along than to set aside.
+MAX_IDLE_ROWS = 500_000
 _SHORTCUT_SOURCES, _SHORTCUT_TIMES = 3, 32
 
 
@@ -42,29 +46,47 @@ def least_values(
     Every value that improves is passed on along all edges, until none does. That alone takes one
     step per hop, so a search without ``max_hops`` that goes deep also follows shortcuts. They double
     in length at each step, so a long chain is crossed in a logarithmic number of steps.
+
+    Searches end with many steps that change little. A large state is then set aside, and only
+    those of its rows that get an offer are shuffled again.
     """
     place = [*within, "node"]
     least = F.min("value").alias("value")
-    improved = ~F.min("value").eqNullSafe(F.min("known"))
+    improved = (~F.min("value").eqNullSafe(F.min("known"))).alias("improved")
     if max_hops is None:
         shortcuts_by_step = chain(repeat(None, steps_before_shortcuts), _doubling_shortcuts(graph))
     else:
         shortcuts_by_step = repeat(None, max_hops)
 
     state = checkpointed(start.groupBy(*place).agg(least, F.lit(True).alias("improved")))
+    set_aside: list[DataFrame] = []
     for shortcuts in shortcuts_by_step:
-        moved = graph.follow(state.where("improved"))
-        if shortcuts is not None:
-            jumped = state.withColumnRenamed("node", "src").join(shortcuts, "src")
-            moved = moved.unionByName(jumped.drop("src").withColumnRenamed("dst", "node"))
-        offers = moved.select(*place, extend.alias("value")).where("value IS NOT NULL")
-        candidates = state.selectExpr(*place, "value", "value AS known").unionByName(offers, allowMissingColumns=True)
-        state, improvements = measured(
-            candidates.groupBy(*place).agg(least, improved.alias("improved")), F.count_if("improved")
+        offers = _moved(graph, state, shortcuts).select(*place, extend.alias("value")).where("value IS NOT NULL")
+        known = state.drop("improved")
+        if set_aside:
+            offers = checkpointed(offers)
+            known = known.unionByName(prefilter(reduce(DataFrame.unionByName, set_aside), offers, place))
+        candidates = known.withColumn("known", F.col("value")).unionByName(offers, allowMissingColumns=True)
+        state, size, improvements = measured(
+            candidates.groupBy(*place).agg(least, improved), F.count("*"), F.count_if("improved")
         )
         if not improvements:
             break
-    return state.drop("improved")
+        if max_hops is None and size > max(MAX_IDLE_ROWS, 5 * improvements):
+            set_aside.append(stored(state.where("NOT improved").drop("improved")))
+            state = checkpointed(state.where("improved"))
+
+    found = reduce(DataFrame.unionByName, set_aside, state.drop("improved"))
+    return found.groupBy(*place).agg(least) if set_aside else found
+
+
+def _moved(graph: Adjacency, state: DataFrame, shortcuts: DataFrame | None) -> DataFrame:
+    """The values that have just improved, moved along the edges, and all values moved along new shortcuts."""
+    moved = graph.follow(state.where("improved"))
+    if shortcuts is None:
+        return moved
+    jumped = state.withColumnRenamed("node", "src").join(shortcuts, "src")
+    return moved.unionByName(jumped.drop("src").withColumnRenamed("dst", "node"))
 
 
 def _doubling_shortcuts(graph: Adjacency) -> Iterator[DataFrame]:

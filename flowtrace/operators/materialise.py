@@ -33,17 +33,21 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 def measured(
-    frame: DataFrame, metric: Column, keep: Callable[[DataFrame], DataFrame] = checkpointed
-) -> tuple[DataFrame, Any]:
-    """Materialise the frame with ``keep`` and compute one aggregate of it in the same pass."""
+    frame: DataFrame, *metrics: Column, keep: Callable[[DataFrame], DataFrame] = checkpointed
+) -> tuple[Any, ...]:
+    """The frame materialised with ``keep``, followed by the values of aggregates computed in the same pass.
+
+    The values may be None if Spark finds the frame empty without running it.
+    """
     observation = Observation()
-    kept = keep(frame.observe(observation, metric.alias("value")))
-    return kept, observation.get.get("value")
+    names = [f"metric_{number}" for number in range(len(metrics))]
+    kept = keep(frame.observe(observation, *(metric.alias(name) for metric, name in zip(metrics, names))))
+    return kept, *map(observation.get.get, names)
 
 
 def counted(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed) -> tuple[DataFrame, int]:
     """Materialise the frame with ``keep`` and count its rows in the same pass."""
-    kept, rows = measured(frame, F.count("*"), keep)
+    kept, rows = measured(frame, F.count("*"), keep=keep)
     return kept, rows or 0
 
 

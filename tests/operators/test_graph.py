@@ -67,7 +67,9 @@ def test_a_search_crosses_a_long_chain_with_side_branches_in_few_steps(spark, st
     assert len(steps_taken) < 30
 
 
-def test_shortcuts_never_run_against_time(spark):
+@pytest.mark.parametrize("max_idle_rows", [0, 1000], ids=["state set aside", "state carried"])
+def test_a_search_never_runs_against_time(spark, monkeypatch, max_idle_rows):
+    monkeypatch.setattr(paths, "MAX_IDLE_ROWS", max_idle_rows)
     rng = random.Random(3)
     edges = [(*edge, rng.randrange(30)) for edge in random_edges(3, 40, 160)]
     arrival = {0: 5}
@@ -82,6 +84,17 @@ def test_shortcuts_never_run_against_time(spark):
     assert dict(bag(found).keys()) == arrival
 
 
+def test_a_value_that_was_set_aside_can_still_improve_and_is_not_found_twice(spark, monkeypatch):
+    monkeypatch.setattr(paths, "MAX_IDLE_ROWS", 0)
+    late_fan = [(0, n, 50) for n in range(10, 40)]
+    early_detour = [(0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 1, 1), (3, 10, 2), (10, 99, 3)]
+    start = frame(spark, "node bigint, value bigint", [(0, 0)])
+    with paths.routes(frame(spark, f"{EDGES}, time bigint", late_fan + early_detour), "time") as graph:
+        found = paths.least_values(graph, start, F.expr(IN_TIME))
+    expected = dict.fromkeys(range(11, 40), 50) | {0: 0, 1: 1, 2: 1, 3: 1, 10: 2, 99: 3}
+    assert bag(found) == Counter(expected.items())
+
+
 def test_a_chain_that_is_paid_along_in_several_waves_is_crossed_in_few_steps(spark, steps_taken):
     edges = [(n, n + 1, 1000 * wave + n) for n in range(100) for wave in range(8)]
     start = frame(spark, "node bigint, value bigint", [(0, 4500)])
