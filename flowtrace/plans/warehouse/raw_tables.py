@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,21 +12,12 @@ from pyspark.sql.types import StructField
 from flowtrace.functions.text import trimmed
 from flowtrace.model.pattern_log import HEADER, block_lines
 from flowtrace.operators.materialise import stored
-from flowtrace.schemas import DEFAULT_SIZE, FLAT_LOG, GROUPS, LEDGER, TEXT
+from flowtrace.schemas import DEFAULT_SIZE, FLAT_LOG, LEDGER, TEXT
 from flowtrace.session import configure, output_folder
 from flowtrace.sources.catalog import declare_table
 from flowtrace.sources.csv_files import csv_writer, is_landed, read_csv, read_options
 from flowtrace.sources.files import Files
-from flowtrace.sources.inputs import (
-    FLAT_LOGS,
-    LEDGERS,
-    LOGS,
-    MASTERS,
-    RawInput,
-    is_parquet,
-    read_log_lines,
-    unite_groups,
-)
+from flowtrace.sources.inputs import FLAT_LOGS, LEDGERS, LOGS, MASTERS, RawInput, is_parquet, read_log_lines
 
 
 def flatten_pattern_logs(
@@ -61,45 +52,43 @@ def declare_raw_tables(
     size: str = DEFAULT_SIZE,
     flat_log_folder: str | None = None,
     multiline: bool = False,
-) -> list[str]:
-    """Create or replace the six raw tables over the files in ``folder``, and return their names.
+) -> dict[str, DataFrame]:
+    """Create or replace the six raw tables over the files in ``folder``, and return them by name.
 
     Nothing is loaded. CSV columns go by position, and a record of the wrong width or type fails
     the query that reads it. Set ``multiline`` if ledgers or masters have line breaks inside
     quoted fields; such files cannot be split, so they should come in parts. A file of the raw zone
     is declared as a view, because a table would skip a header line in each of its parts.
     """
-    names = []
+
+    def declare(name: str, kind: RawInput, path: str) -> DataFrame:
+        if is_parquet(path):
+            return declare_table(spark, name, path, kind.schema)
+        if not is_landed(spark, path):
+            return declare_table(spark, name, path, kind.schema, "csv", read_options(multiline or kind is FLAT_LOGS))
+        view = read_csv(spark, path, kind.schema)
+        view.createOrReplaceTempView(name)
+        return view
+
+    tables = {}
     for kind, place in ((LEDGERS, folder), (MASTERS, folder), (FLAT_LOGS, flat_log_folder or folder)):
         for group, path in kind.require(configure(spark), place, size).items():
             name = raw_table_name(kind, group, size)
-            if is_parquet(path):
-                declare_table(spark, name, path, kind.schema)
-            elif is_landed(spark, path):
-                read_csv(spark, path, kind.schema).createOrReplaceTempView(name)
-            else:
-                declare_table(spark, name, path, kind.schema, "csv", read_options(multiline or kind is FLAT_LOGS))
-            names.append(name)
-    return names
-
-
-def read_raw_tables(spark: SparkSession, kind: RawInput, size: str = DEFAULT_SIZE) -> DataFrame:
-    """Both groups' declared tables of one kind, tagged with their ``risk_type``."""
-    return unite_groups({group: spark.table(raw_table_name(kind, group, size)) for group in GROUPS})
+            tables[name] = declare(name, kind, path)
+    return tables
 
 
-def measure_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: the rows, the values that are neither null nor empty, and the characters of all text.
 
     Comparing these figures with the sender's shows, in one scan each, whether the files arrived whole.
     """
 
-    def measure(name: str) -> DataFrame:
-        table = spark.table(name)
+    def measure(name: str, table: DataFrame) -> DataFrame:
         columns = table.agg(F.array(*map(_column_figures, table.schema)).alias("columns"))
         return columns.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
-    return reduce(DataFrame.unionByName, map(measure, names))
+    return reduce(DataFrame.unionByName, (measure(name, table) for name, table in tables.items()))
 
 
 def _column_figures(field: StructField) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from flowtrace.plans.warehouse.published import (
     Warehouse,
     report_checks,
 )
-from flowtrace.plans.warehouse.raw_tables import declare_raw_tables, flatten_pattern_logs, read_raw_tables
+from flowtrace.plans.warehouse.raw_tables import declare_raw_tables, flatten_pattern_logs, raw_table_name
 from flowtrace.plans.warehouse.report import build_report
 from flowtrace.plans.warehouse.staging import (
     stage_accounts,
@@ -33,7 +34,7 @@ from flowtrace.plans.warehouse.staging import (
 )
 from flowtrace.schemas import DEFAULT_SIZE, GROUPS
 from flowtrace.sources.files import Files
-from flowtrace.sources.inputs import FLAT_LOGS, LEDGERS, LOGS, MASTERS, with_finite_amounts
+from flowtrace.sources.inputs import FLAT_LOGS, LEDGERS, LOGS, MASTERS, RawInput, unite_groups, with_finite_amounts
 from flowtrace.sources.tables import Batch
 
 logger = logging.getLogger(__name__)
@@ -51,45 +52,49 @@ def refresh(warehouse: Warehouse, data_dir: str, stop_after: TableSpec | None =
     """
     inputs = _fingerprints(warehouse, data_dir)
     run = _current_run(warehouse, inputs)
-    _prepare_raw_tables(warehouse, data_dir, flatten=not warehouse.table(PATTERNS).has_applied(run))
+    raw_tables = _prepare_raw_tables(warehouse, data_dir, flatten=not warehouse.table(PATTERNS).has_applied(run))
     for spec in ALL_TABLES:
         name, table = spec.name(warehouse.size), warehouse.table(spec)
         if table.has_applied(run):
             logger.info("keeping %s from the stopped refresh", name)
             table.declare(name)
         else:
-            warehouse.publish(spec, _build(warehouse, spec), run, {"inputs": inputs})
+            warehouse.publish(spec, _build(warehouse, spec, raw_tables), run, {"inputs": inputs})
         if spec == stop_after:
             logger.info("stopping after %s", name)
             return
 
 
-def _build(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+def _build(warehouse: Warehouse, spec: TableSpec, raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """A table's rows, from the declared raw tables and the tables published before it."""
-    spark, size, read = warehouse.spark, warehouse.size, warehouse.read
+    size, read = warehouse.size, warehouse.read
+
+    def raw(kind: RawInput) -> DataFrame:
+        return unite_groups({group: raw_tables[raw_table_name(kind, group, size)] for group in GROUPS})
+
     if spec == PATTERNS:
         # CSV reads an empty typology or empty details back as null.
-        entries = read_raw_tables(spark, FLAT_LOGS, size).fillna("", list(HEADER))
+        entries = raw(FLAT_LOGS).fillna("", list(HEADER))
         return stage_patterns(with_finite_amounts(entries), size)
     if spec == ATTACKS:
         return stage_attacks(read(PATTERNS))
     if spec == TYPOLOGIES:
         return stage_typologies(read(ATTACKS))
     if spec == TRANS:
-        return stage_ledger(with_finite_amounts(read_raw_tables(spark, LEDGERS, size)), read(PATTERNS), size)
+        return stage_ledger(with_finite_amounts(raw(LEDGERS)), read(PATTERNS), size)
     if spec == ACCOUNTS:
-        return stage_accounts(read_raw_tables(spark, MASTERS, size), read(TRANS))
+        return stage_accounts(raw(MASTERS), read(TRANS))
     return build_report(read(TRANS), read(ATTACKS), read(TYPOLOGIES))
 
 
-def _prepare_raw_tables(warehouse: Warehouse, data_dir: str, flatten: bool) -> None:
+def _prepare_raw_tables(warehouse: Warehouse, data_dir: str, flatten: bool) -> dict[str, DataFrame]:
     spark, size, flat_folder = warehouse.spark, warehouse.size, f"{warehouse.folder}/flat_logs"
     if flatten:
         flatten_pattern_logs(spark, data_dir, flat_folder, size, strict=True)
     for group in GROUPS:
         # A group that has never had a log gets an empty table.
         Files(spark).make_folder(f"{flat_folder}/{FLAT_LOGS.file_name(group, size)}")
-    declare_raw_tables(spark, data_dir, size, flat_folder)
+    return declare_raw_tables(spark, data_dir, size, flat_folder)
 
 
 def _fingerprints(warehouse: Warehouse, data_dir: str) -> list[str]:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowtrace.sources.files import Files
 
+# The session catalog cannot replace a table in one step, and jobs may run in several threads.
+_REPLACING = threading.Lock()
+
 
 def declare_table(
     spark: SparkSession,
@@ -18,20 +22,22 @@ def declare_table(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     partition_by: str | None = None,
-) -> None:
-    """Create or replace an external table over files, which stay where they are and are not read."""
+) -> DataFrame:
+    """Create or replace an external table over files, which stay where they are and are not read, and return it."""
     table = _identifier(name)
     settings = {**(options or {}), "path": Files(spark).absolute(path)}
     listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in settings.items())
     partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
-    spark.catalog.dropTempView(name)
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, and replacing it would delete its data")
-        spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING {file_format} OPTIONS ({listed}) {partitioning}")
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
+    with _REPLACING:
+        spark.catalog.dropTempView(name)
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not an external table, and replacing it would delete its data")
+            spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING {file_format} OPTIONS ({listed}) {partitioning}")
+        if partition_by:
+            spark.catalog.recoverPartitions(table)
+        return spark.table(table)
 
 
 def _identifier(name: str) -> str:

@@ -47,10 +47,11 @@ def query(statement: str, data_dir: str) -> list[tuple]:
     return list(bag(run_sql(with_definitions(statement), data_dir)).elements())
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, job: Callable, data_dir: str) -> int:
     """Compare a job's result with its SQL statement, and return the number of rows."""
     expected = run_sql(sql_for(job), data_dir)
-    assert [name for name in result.columns if name not in HASHED_IDS] == expected.column_names
+    result = result.toArrow() if isinstance(result, DataFrame) else result
+    assert [name for name in result.column_names if name not in HASHED_IDS] == expected.column_names
     found, wanted = bag(result, *expected.column_names), bag(expected)
     unexpected, missing = (sorted(rows.elements(), key=_doubles_last) for rows in (found - wanted, wanted - found))
     differences = [pair for pair in zip_longest(unexpected, missing) if None in pair or not all(map(_close, *pair))]

@@ -24,6 +24,7 @@ _PADDING = (" ", "\t", " ", "  ", "　")
 _AMOUNTS = (100.0, 90.0, 89.999999, 95.5, 81.0, 111.111111, 0.3, 0.27, 12_345_678.9)
 _ODD_AMOUNTS = (0.0, -0.0, -5.0, 1e-06, 4e9, math.nan, math.inf, -math.inf)
 _UNREADABLE_TIMES = ("n/a", "", "2025/02/30 10:00", "2025/01/25 24:00", "2025/01/25 10:00:30", "2025-01-25 10:00")
+_FAR_TIMES = ("0025/01/15 10:00", "1582/10/10 00:00", "1969/12/31 23:59", "9999/12/31 23:59")
 _BAD_BANKS = ("x7", "7.0", "1 2", "9223372036854775808", "٧", "\x017")
 _ODD_HEADERS = ("", " - CYCLE", " - CYCLE:", " -: only details", " FAN-OUT: x", ' - fan-in : a-b: "c", d', ": no dash")
 _DELAYS = [timedelta(seconds=seconds) for seconds in (0, 1.5, 600, 7200, 86_400, 86_400.001, 300_000, -0.5, -90_000)]
@@ -63,7 +64,7 @@ class _Generator:
             sender,
             receiver,
             self.pick(_ODD_AMOUNTS if self.chance(0.1) else _AMOUNTS),
-            timestamp_text=self.pick(_UNREADABLE_TIMES) if self.chance(0.05) else written,
+            timestamp_text=self.pick(_UNREADABLE_TIMES + _FAR_TIMES) if self.chance(0.1) else written,
             from_bank=from_bank,
             to_bank=to_bank,
             payment_format=self.pick(("Wire", "Card", "wire ")),
@@ -143,6 +144,7 @@ class _Generator:
         names = [f"{kind}_{month}.csv" for month in (1, 2) for kind in kinds]
         names += [names[0], names[1], "HI-Large_Trans.csv", "hi-small_trans.csv", "Small notes", "LI-Small_Trans_0.csv"]
         payments = ledger[:15] + [self.ledger_row(self.moment(days=60)) for _ in range(40)]
+        payments += [payment(timestamp_text=time) for time in _FAR_TIMES]
         deliveries, lines = [], []
         for delivery_id, name in enumerate(names):
             deliveries.append((delivery_id, name, _START + timedelta(days=self.random.randrange(4))))
