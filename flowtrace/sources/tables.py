@@ -97,7 +97,9 @@ class Table:
         The keys are measured first. A small batch's are broadcast, so that the stored rows are not shuffled.
         The partition column must follow from the key, and be a day or a month so that its values are few.
         """
-        keys, partition = rows.select(*self.key), F.col(self.partition_by) if self.partition_by else F.lit(None)
+        keys = rows.select(*self.key)
+        # As text, because not every ancient date survives the trip to Python and back.
+        partition = (F.col(self.partition_by) if self.partition_by else F.lit(None)).cast("string")
         key_bytes = F.octet_length(F.struct(*self.key).cast("string")) + _BYTES_PER_ENTRY
         sizes = dict(rows.groupBy(partition).agg(F.sum(key_bytes)).collect())
         if sum(sizes.values()) <= MAX_BROADCAST_BYTES:

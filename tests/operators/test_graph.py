@@ -105,17 +105,16 @@ def test_a_chain_that_is_paid_along_in_several_waves_is_crossed_in_few_steps(spa
 
 
 def test_a_search_survives_losing_all_cached_blocks_at_every_step(spark, monkeypatch):
-    follow, blocks = Adjacency.follow, spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
-    lost = []
+    follow, lost = Adjacency.follow, []
 
     def follow_after_a_loss(graph, values):
-        lost.extend(blocks.removeRdd(rdd_id) for rdd_id in spark.sparkContext._jsc.getPersistentRDDs())
+        lost.extend(rdd.unpersist(True) for rdd in spark.sparkContext._jsc.getPersistentRDDs().values())
         return follow(graph, values)
 
     monkeypatch.setattr(Adjacency, "follow", follow_after_a_loss)
     with paths.routes(frame(spark, EDGES, pairwise(range(5)))) as graph:
         found = paths.least_values(graph, frame(spark, "node bigint, value bigint", [(0, 0)]), F.expr("value + hops"))
-    assert any(lost)
+    assert lost
     assert bag(found) == Counter((node, node) for node in range(5))
 
 
