@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtrace.operators.materialise import counted, stored
+from flowtrace.operators.materialise import computed_once, counted, stored
 from flowtrace.session import shuffle_partitions
 
-# About 50 MB as a hash table.
-MAX_BROADCAST_HASHES = 2_000_000
+# About 50 MB as a hash table when all are in use.
+FILTER_WORDS = 1 << 20
 SLICE_ROWS = 100_000
 TILE_ROWS = 2000
 
@@ -50,16 +50,21 @@ def left_join_many(rows: DataFrame, table: DataFrame, keys: Sequence[str], slice
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop, if that takes no shuffle, most of the rows whose ``key`` is not in ``wanted``. All that are in it stay.
+    """Drop, without shuffling them, most of the rows whose ``key`` is not in ``wanted``. All that are in it stay.
 
-    The wanted keys' hashes are counted, and broadcast if they are few enough. Otherwise all rows
-    stay, since a shuffle here would cost as much as it could save. Rows of one key stay or go together.
+    This is a Bloom filter: each wanted key sets three bits in one of ``FILTER_WORDS`` words. Only
+    those are broadcast, however many keys there are. Beyond some tens of millions of keys the
+    filter fills up and lets more and more rows through. Rows of one key stay or go together.
     """
-    key_hash = F.xxhash64(*key)
-    hashes, count = counted(wanted.select(key_hash.alias("_wanted")).distinct())
-    if count > MAX_BROADCAST_HASHES:
-        return rows
-    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+    word = F.pmod("_hash", FILTER_WORDS)
+    # A shift uses only the low six bits of its distance.
+    bits = F.expr("shiftleft(1L, int(_hash >> 58)) | shiftleft(1L, int(_hash >> 52)) | shiftleft(1L, int(_hash >> 46))")
+    words = (
+        wanted.select(F.xxhash64(*key).alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    )
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    hashed = computed_once(rows.withColumn("_hash", F.xxhash64(*key)), "_hash")
+    return hashed.join(F.broadcast(words), may_be_wanted, "left_semi").drop("_hash")
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:

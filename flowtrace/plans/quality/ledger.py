@@ -20,7 +20,7 @@ def _all_groups(spark: SparkSession) -> DataFrame:
 
 
 def profile_columns(ledger: DataFrame) -> DataFrame:
-    """Count each column's raw values in one scan, then judge each distinct value once."""
+    """Count each column's raw values in one scan, then examine each distinct value once."""
     as_text = ledger.select("risk_type", *(F.col(name).cast("string") for name in LEDGER.names))
     values = as_text.unpivot("risk_type", None, "column_name", "value").groupBy("risk_type", "column_name", "value")
 

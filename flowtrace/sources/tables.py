@@ -82,14 +82,7 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` may test key and partition columns, and prunes every scan."""
-        if not self.exists:
-            raise FileNotFoundError(f"no complete table in {self.folder}")
-        base = self._scan(self.commit.base, where).drop(_WRITE_ID, _DELETED)
-        if not self.commit.upserts:
-            return base
-        changes = self._latest_changes(where)
-        unchanged = lookup(base, changes.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
+        return self._current(lambda rows: rows if where is None else rows.where(where))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with the materialised ``rows``, read from their partitions only.
@@ -105,7 +98,7 @@ class Table:
         if sum(sizes.values()) <= MAX_BROADCAST_BYTES:
             keys = F.broadcast(keys)
         touched = partition.isin(list(sizes)) | (partition.isNull() & F.lit(None in sizes))
-        return lookup(self.read(touched), keys, self.key, "left_semi")
+        return self._current(lambda stored: lookup(stored.where(touched), keys, self.key, "left_semi"))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key is not stored yet."""
@@ -198,13 +191,23 @@ class Table:
         if self._size(self.commit.upserts) >= self._size(self.commit.base):
             self.compact()
         else:
-            self._commit(upserts=[self._write(self._rebalanced(self._latest_changes()))])
+            self._commit(upserts=[self._write(self._rebalanced(self._latest(self._scan(self.commit.upserts))))])
 
     def _size(self, writes: Sequence[str]) -> int:
         return sum(self._files.size(self._path(write)) for write in writes)
 
-    def _latest_changes(self, where: Column | None = None) -> DataFrame:
-        changes = self._scan(self.commit.upserts, where)
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The stored rows with the pending upserts laid over them, after ``narrow`` has picked keys from both."""
+        if not self.exists:
+            raise FileNotFoundError(f"no complete table in {self.folder}")
+        base = narrow(self._scan(self.commit.base)).drop(_WRITE_ID, _DELETED)
+        if not self.commit.upserts:
+            return base
+        changes = self._latest(narrow(self._scan(self.commit.upserts)))
+        unchanged = lookup(base, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
         if len(self.commit.upserts) == 1:
             return changes.drop(_WRITE_ID)
         values = [name for name in changes.columns if name not in (*self.key, _WRITE_ID)]
@@ -217,11 +220,10 @@ class Table:
     def _path(self, write_id: str) -> str:
         return f"{self.folder}/data/{_WRITE_ID}={write_id}"
 
-    def _scan(self, writes: Sequence[str], where: Column | None = None) -> DataFrame:
+    def _scan(self, writes: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.commit.schema).add(_WRITE_ID, "string").add(_DELETED, "boolean")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/data")
-        rows = reader.parquet(*(self._path(write) for write in writes)).select(*schema.names)
-        return rows if where is None else rows.where(where)
+        return reader.parquet(*map(self._path, writes)).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> str:
         write_id = f"{self.commit.version + 1:08d}-{uuid.uuid4().hex}"

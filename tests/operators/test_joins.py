@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +63,14 @@ def test_a_left_join_adds_no_rows_for_slices_that_stay_empty(spark):
     assert bag(joined) == {(0, "x"): 6, (1, None): 1}
 
 
-def test_prefilter_broadcasts_only_as_many_keys_as_it_may(spark, monkeypatch):
-    rows = frame(spark, "key string", [("a",), ("a",), ("b",), (None,)])
-    wanted = frame(spark, "key string", [("a",), ("a",), (None,)])
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 2)
-    assert bag(prefilter(rows, wanted, ["key"])) == bag(wanted)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 1)
-    assert prefilter(rows, wanted, ["key"]) is rows
+@pytest.mark.parametrize(("words", "most_kept"), [(1 << 20, 1001), (150, 2500), (1, 20_000)])
+def test_prefilter_keeps_every_wanted_row_however_full_it_is(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key < 1000")
+    kept = bag(prefilter(rows, wanted, ["key"]))
+    assert bag(wanted) <= kept <= bag(rows)
+    assert kept.total() <= most_kept
 
 
 def test_split_hot_keeps_every_row_and_every_key_whole(spark):

@@ -1,4 +1,4 @@
-"""The shape of the plans: what is read, what is shuffled, and what happens when nothing may be broadcast."""
+"""The shape of the plans: what is read and shuffled, and what happens when tables are too large to broadcast."""
 
 from __future__ import annotations
 
@@ -43,10 +43,10 @@ def test_a_job_that_needs_only_accounts_reads_no_other_column(spark, messy_dir):
         jobs.account_master_upsert,
     ],
 )
-def test_results_are_the_same_when_everything_is_too_large_to_broadcast(spark, faulty_dir, monkeypatch, job):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+def test_results_are_the_same_when_only_a_full_bloom_filter_may_be_broadcast(spark, faulty_dir, monkeypatch, job):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = job(spark, faulty_dir)
-        assert "Broadcast" not in plan_of(result)
+        assert all("_word" in line for line in plan_of(result).splitlines() if "BroadcastHashJoin" in line)
         assert_matches_sql(result, job, faulty_dir)
