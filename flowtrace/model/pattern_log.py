@@ -74,12 +74,8 @@ def scan_lines(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Data
             "fields": F.split(text, ","),
         }
     )
-    return (
-        computed_once(placed, "fields")
-        .withColumns(_text_fields())
-        .withColumn("well_formed", _well_formed())
-        .drop("opening", "marker", "fields")
-    )
+    split = computed_once(placed, "fields").withColumns(_text_fields()).drop("opening", "marker", "fields")
+    return computed_once(split.withColumn("well_formed", _well_formed()), "well_formed")
 
 
 def block_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -96,7 +92,8 @@ def raw_entries(lines: DataFrame, strict: bool = False) -> DataFrame:
     entries = block_lines(lines, strict)
     if not strict:
         entries = entries.where("well_formed")
-    return entries.select("risk_type", "line_no", *FLAT_LOG.names).withColumns(_numbers())
+    typed = entries.select("risk_type", "line_no", *FLAT_LOG.names).withColumns(_numbers())
+    return computed_once(typed, "amount_paid")
 
 
 def identify_entries(entries: DataFrame, size: str = DEFAULT_SIZE, strict: bool = False) -> DataFrame:

@@ -56,6 +56,7 @@ def computed_once(frame: DataFrame, *names: str) -> DataFrame:
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, once
     per mention, however costly they are. It does not look into a generator, even one of a single row.
+    A generator also starts a new generated method, which keeps long parsing steps small enough for the JIT.
     """
     others = [name for name in frame.columns if name not in names]
     return frame.select(*others, F.inline(F.array(F.struct(*names))))

@@ -111,13 +111,9 @@ def parse_records(lines: DataFrame, files: Sequence[Delivery], kind: RawInput) -
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank("line_text"))
         .withColumns({"risk_type": F.substring("file_name", 1, 2), "fields": split_quoted("line_text")})
     )
-    return (
-        computed_once(records, "fields")
-        .withColumns(fields_by_position("fields", layout))
-        .withColumn("reason", reason)
-        .withColumns(typed_numbers(layout) | {"line_text": F.when(F.isnotnull("reason"), F.col("line_text"))})
-        .drop("header_no", "fields")
-    )
+    split = computed_once(records, "fields").withColumns(fields_by_position("fields", layout))
+    checked = computed_once(split.withColumn("reason", reason).drop("header_no", "fields"), "reason")
+    return checked.withColumns(typed_numbers(layout) | {"line_text": F.when(F.isnotnull("reason"), F.col("line_text"))})
 
 
 def _delivery_order() -> list[Column]:
