@@ -11,7 +11,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from flowtrace.session import scratch_folder, shared_folder
+from flowtrace.session import defaults_in_force, scratch_folder, shared_folder
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -25,10 +27,12 @@ def stored(frame: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, this lets readers skip columns and gives the planner a measured size.
     Loops that join a result with itself need that, or the size estimates grow without bound.
+    The shuffle files that led to the result are freed at once, not at the next garbage collection.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark)
-    frame.write.parquet(path)
+    with defaults_in_force(spark, _FREE_SHUFFLE_FILES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

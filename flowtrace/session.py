@@ -67,6 +67,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return left_open
 
 
+@contextmanager
+def defaults_in_force(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like ``apply_defaults``, for the length of a block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

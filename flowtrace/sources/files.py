@@ -76,12 +76,15 @@ class Files:
             stream.close()
 
     def create_json(self, path: str, content: Any) -> None:
+        self.create(path, json.dumps(content, indent=1).encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
         system, location = self._open(draft)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
