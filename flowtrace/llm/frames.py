@@ -63,6 +63,13 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.withColumns({field: F.col(name)[field] for field in frame.schema[name].dataType.names}).drop(name)
 
 
+def rewritten(docs: DataFrame, struct: Column) -> DataFrame:
+    """Like ``with_fields`` for a struct with a new ``text``, except that null texts stay null."""
+    name = unused_name(docs, "_rewritten")
+    new_text = F.when(F.isnotnull("text"), F.col(name)["text"])
+    return with_fields(docs.withColumn(name, struct), F.col(name).withField("text", new_text)).drop(name)
+
+
 def with_match(frame: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add the struct column ``name``: the row of ``table`` whose first column equals ``key``, or null.
 

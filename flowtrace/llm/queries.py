@@ -2,23 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtrace.llm.cross_entropy import score_documents
 from flowtrace.llm.frames import WHITE_SPACE, whole_text
+from flowtrace.llm.near_duplicates import near_duplicate_classes
 from flowtrace.llm.packing import pack_documents
+from flowtrace.llm.piece_lattice import PieceModel
+from flowtrace.llm.piece_sampling import decoded, sample_pieces
+from flowtrace.llm.pseudonyms import pseudonymise
 from flowtrace.llm.quality import judge_documents
 from flowtrace.llm.repeated_passages import remove_repeated_passages
+from flowtrace.llm.secret_scan import PATTERNS, find_secrets, train_tagger
 from flowtrace.llm.tokenizing import Vocabulary, tokenizer_file
 from flowtrace.session import configure
 
+logger = logging.getLogger(__name__)
+
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+PIECE_MODEL = "piece_bpe_32k.model"
+# Spark hides the values of settings with "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.flowtrace.pseudonyms.secret"
+TRIAL_KEY = "public key for trial runs"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many secrets each pattern and the tagger found, a digest of the former, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    docs = read_documents(spark, data_dir)
+    return find_secrets(docs, train_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(_listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+        (F.size("secrets") - F.size(of_kinds(*PATTERNS))).cast("long").alias("n_tagged"),
+    )
+
+
+def quality_likeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its cross-entropy difference, the target being the documents that ``labels`` calls good."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    return score_documents(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the id and size of its class of near duplicates."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the 4096-token training sequences, with a checksum of its ids."""
     vocabulary = Vocabulary.read(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
@@ -34,8 +80,32 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text with personal data replaced, under the key in ``PSEUDONYM_KEY_SETTING``."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        logger.warning("%s is not set; anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return pseudonymise(read_documents(spark, data_dir), key.encode()).select(
+        "doc_id",
+        "text",
+        F.size("pseudonyms").cast("long").alias("n_replaced"),
+        _listed(F.col("pseudonyms")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality measures, whether it is kept, and how its host was judged."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = ["base_failed", "kept", "rules_failed", "host", "host_failure_rate", "host_rejected"]
     return judge_documents(read_documents(spark, data_dir)).select("doc_id", *measures, *verdicts)
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: a sampled SentencePiece segmentation, and whether decoding it gives the text back."""
+    model = PieceModel.read(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return sample_pieces(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        "piece_ids",
+        (decoded("piece_ids", model) == whole_text()).alias("round_trip"),
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.llm import arrays, count_min
 from flowtrace.llm.arrays import Words
-from flowtrace.llm.frames import prepared, row_key, unused_name, whole_text, with_fields, with_match
+from flowtrace.llm.frames import prepared, rewritten, row_key, unused_name, whole_text, with_match
 from flowtrace.operators.materialise import counted, stored
 
 WINDOW_WORDS = 35
@@ -51,8 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     found = F.col(name)
     judged = with_match(docs, row_key(), verdicts.select(F.struct(*_ROW).alias("row"), "runs", "alone"), name)
     cut_text = F.arrow_udf(cut, "text string, n_words long, n_removed long")
-    judged = judged.withColumn(name, cut_text(whole_text(), found["runs"], found["alone"]))
-    return with_fields(judged, found.withField("text", F.when(F.isnotnull("text"), found["text"]))).drop(name)
+    return rewritten(judged, cut_text(whole_text(), found["runs"], found["alone"])).drop(name)
 
 
 def suspected_windows(texts: DataFrame, window: int) -> DataFrame:
