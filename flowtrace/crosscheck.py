@@ -6,13 +6,14 @@ A job's statement is the ``.sql`` file of its name beside its code. It may use t
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
 
-def _statement_file(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+def _statement_file(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
 
 def has_sql(job: Callable) -> bool:
