@@ -65,6 +65,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo: dict[bytes, bytes] = {}
+        # White space before a special token is encoded like that at the end of a text.
+        special = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = _STARTS_SOLID & ~np.isin(np.arange(256), special)
         self._cuts_words = True
         ids, _ = self.encode(pa.array([_PROBE]))
         self._cuts_words = ids.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -87,7 +90,8 @@ class Encoder:
         data, offsets = arrays.flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         if self._cuts_words and len(data):
-            cuts[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & _STARTS_SOLID[data[1:]]
+            cuts[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & self._starts_word[data[1:]]
+            cuts[offsets - 1] = False
             marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
             cuts[marks[_IS_LETTER[data[marks]]] + 1] = True
         cuts[offsets] = True
