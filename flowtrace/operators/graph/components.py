@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtrace.operators.graph import in_task
 from flowtrace.operators.graph.edges import (
     both_directions,
+    degrees,
     final_labels,
     name_by_least_node,
     undirected,
     with_end_values,
 )
 from flowtrace.operators.graph.paths import least_values, routes
-from flowtrace.operators.joins import split_hot
+from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import counted, stored
-from flowtrace.session import shuffle_partitions
 
-MAX_EDGES_IN_TASK = 200_000
+# Trimming goes on while a pass removes at least this share of the edges.
+_MIN_TRIMMED_SHARE = 0.2
+_STEPS_BEFORE_SHORTCUTS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,14 +41,13 @@ def component_labels(edges: DataFrame) -> DataFrame:
     node_type = edges.schema["src"].dataType.simpleString()
     edges, merges = edges.select("src", "dst"), []
     while True:
+        priorities = {f"{end}_priority": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
         # Rebalancing groups edges by source, but splits any partition that a hub makes too large.
         found = (
             both_directions(edges)
             .hint("rebalance", "src")
-            .mapInPandas(
-                partial(in_task.label_connected, seed=len(merges)),
-                f"node {node_type}, label {node_type}, priority bigint",
-            )
+            .withColumns(priorities)
+            .mapInArrow(in_task.label_connected, f"node {node_type}, label {node_type}, priority bigint")
         )
         merges.append(stored(found.groupBy("node").agg(F.min_by("label", "priority").alias("label"))))
         contracted = with_end_values(edges, merges[-1]).selectExpr("src_value AS src", "dst_value AS dst")
@@ -55,30 +56,40 @@ def component_labels(edges: DataFrame) -> DataFrame:
             return final_labels(merges)
 
 
-def strong_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+def strong_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` on a directed cycle: its strongly connected component's ``least`` node and ``size``.
 
-    No cycle leaves a connected piece of the graph. Pieces of up to ``max_edges_in_task`` edges are
-    solved inside tasks, many at a time. Larger ones are cut apart by distributed searches, and
-    the fragments are treated in the same way.
+    No cycle leaves a connected piece of the graph, and degrees settle two kinds of piece however
+    long they are: a tree has no cycle, and a piece whose every node has as many edges in as out is
+    one component. The other pieces are cut apart by a search, and their fragments treated alike.
     """
-    node_type = edges.schema["src"].dataType.simpleString()
     edges, edges_left = counted(edges.where("src != dst").select("src", "dst"), stored)
-    solved = []
-    while True:
-        placed = stored(edges.join(component_labels(edges).toDF("src", "piece"), "src"))
-        small, large = split_hot(placed, ["piece"], max_edges_in_task)
-        bundles = max(shuffle_partitions(edges.sparkSession), edges_left // MAX_EDGES_IN_TASK)
-        solved.append(
-            small.select("src", "dst", F.pmod(F.xxhash64("piece"), bundles).alias("bundle"))
-            .groupBy("bundle")
-            .applyInPandas(in_task.label_strongly_connected, f"node {node_type}, label {node_type}")
+    solved = [edges.selectExpr("src AS node", "src AS label").limit(0)]
+    while edges_left:
+        edges = _trimmed(edges, edges_left)
+        nodes = stored(degrees(edges).join(component_labels(edges), "node"))
+        pieces = nodes.groupBy("label").agg(
+            F.expr("every(fan_in = fan_out) AS balanced"), F.expr("sum(fan_out) < count(*) AS is_tree")
         )
-        if large is None:
-            return name_by_least_node(reduce(DataFrame.unionByName, solved)).where("size > 1")
-        members, fragments = _cut_apart(large.drop("piece"), seed=len(solved))
-        solved.append(members)
-        edges, edges_left = counted(fragments, stored)
+        nodes = stored(lookup(nodes, pieces.where("NOT is_tree"), ["label"], "inner"))
+        solved.append(nodes.where("balanced").select("node", "label"))
+        unsettled = nodes.where("NOT balanced").selectExpr("node AS src")
+        edges, edges_left = counted(edges.join(unsettled, "src", "left_semi"), stored)
+        if edges_left:
+            members, fragments = _cut_apart(edges, seed=len(solved))
+            solved.append(members)
+            edges, edges_left = counted(fragments, stored)
+    return name_by_least_node(reduce(DataFrame.unionByName, solved)).where("size > 1")
+
+
+def _trimmed(edges: DataFrame, count: int) -> DataFrame:
+    """The edges without those from nodes that nothing enters, and those into nodes that nothing leaves."""
+    while True:
+        entered, left = edges.selectExpr("dst AS src").distinct(), edges.selectExpr("src AS dst").distinct()
+        passable = lookup(lookup(edges, entered, ["src"], "left_semi"), left, ["dst"], "left_semi")
+        (edges, count), before = counted(passable, stored), count
+        if not count or count > (1 - _MIN_TRIMMED_SHARE) * before:
+            return edges
 
 
 def _cut_apart(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -86,15 +97,24 @@ def _cut_apart(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
     Every node learns the node of least random priority among those that reach it, and among those
     that it reaches. If the two are the same, it is in that node's component. Nodes that differ in
-    either cannot share a component.
+    either cannot share a component. Both searches run as one, in a forward and a reversed copy of the graph.
     """
-    nodes = both_directions(edges).selectExpr("src AS node")
-    start = nodes.withColumn("value", F.struct(F.xxhash64("node", F.lit(seed)).alias("priority"), "node"))
-    with routes(edges) as forward:
-        upstream = least_values(forward, start, F.col("value")).toDF("node", "upstream")
-    with routes(edges.selectExpr("dst AS src", "src AS dst")) as backward:
-        downstream = least_values(backward, start, F.col("value")).toDF("node", "downstream")
-    marks = stored(upstream.join(downstream, "node"))
+
+    def in_copy(forward: bool, node: str) -> Column:
+        return F.struct(F.lit(forward).alias("forward"), F.col(node).alias("id"))
+
+    copies = edges.select(in_copy(True, "src").alias("src"), in_copy(True, "dst").alias("dst")).unionAll(
+        edges.select(in_copy(False, "dst"), in_copy(False, "src"))
+    )
+    own_mark = F.struct(F.xxhash64("node.id", F.lit(seed)).alias("priority"), F.col("node.id").alias("node"))
+    start = both_directions(copies).selectExpr("src AS node").withColumn("value", own_mark)
+    with routes(copies) as graph:
+        least = least_values(graph, start, F.col("value"), steps_before_shortcuts=_STEPS_BEFORE_SHORTCUTS)
+    marks = stored(
+        least.groupBy(F.col("node.id").alias("id"))
+        .agg(F.max_by("value", "node.forward").alias("upstream"), F.min_by("value", "node.forward").alias("downstream"))
+        .withColumnRenamed("id", "node")
+    )
 
     members = marks.where("upstream = downstream").selectExpr("node", "upstream.node AS label")
     undecided = marks.where("upstream != downstream").select("node", F.struct("upstream", "downstream"))

@@ -7,31 +7,40 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_EDGES_AT_ONCE = 1_000_000
 
-def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, pd.Index]:
-    codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
-    return codes[: len(edges)], codes[len(edges) :], nodes
 
+def label_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label the nodes of each stretch of a partition's edges with the connected node of least ``priority``."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= MAX_EDGES_AT_ONCE:
+            yield _labels(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _labels(pa.concat_batches(held))
 
-def label_connected(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """Label the nodes of one partition's edges with the connected node of least random ``priority``."""
-    parts = list(batches)
-    if not parts:
-        return
-    src, dst, nodes = _numbered(pd.concat(parts))
-    priority = pd.util.hash_array(pd.util.hash_array(nodes.to_numpy()) + np.uint64(seed)).view(np.int64)
+
+def _labels(edges: pa.RecordBatch) -> pa.RecordBatch:
+    # Arrow compares whole values. Pandas would end a text at its first NUL character.
+    ends = pa.concat_arrays([edges["src"], edges["dst"]]).dictionary_encode()
+    nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+    priority = np.empty(len(nodes), np.int64)
+    priority[numbers] = np.concatenate([edges["src_priority"], edges["dst_priority"]])
     by_priority = np.argsort(priority)
     rank = np.argsort(by_priority)
 
-    root, src, dst = np.arange(len(nodes)), rank[src], rank[dst]
+    root, (src, dst) = np.arange(len(nodes)), np.split(rank[numbers], 2)
     while len(src):
         np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
         while not np.array_equal(above := root[root], root):
@@ -40,48 +49,33 @@ def label_connected(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.D
         src, dst = root[src[apart]], root[dst[apart]]
 
     leader = by_priority[root[rank]]
-    yield pd.DataFrame({"node": nodes, "label": nodes[leader], "priority": priority[leader]})
-
-
-def label_strongly_connected(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label each node with one node of its strongly connected component (Kosaraju's two searches)."""
-    src, dst, nodes = _numbered(edges)
-    forward, backward = defaultdict(list), defaultdict(list)
-    for tail, head in zip(src.tolist(), dst.tolist(), strict=True):
-        forward[tail].append(head)
-        backward[head].append(tail)
-    finished = [node for node, _ in _depth_first(range(len(nodes)), forward)]
-    members, roots = map(list, zip(*_depth_first(reversed(finished), backward), strict=True))
-    return pd.DataFrame({"node": nodes[members], "label": nodes[roots]})
-
-
-def _depth_first(roots: Iterator[int] | range, neighbours: dict[int, list[int]]) -> Iterator[tuple[int, int]]:
-    """Each node as its search finishes, with the root that reached it. Uses up ``neighbours``."""
-    seen = set()
-    for root in roots:
-        path = [] if root in seen else [root]
-        seen.add(root)
-        while path:
-            if not neighbours[path[-1]]:
-                yield path.pop(), root
-            elif (node := neighbours[path[-1]].pop()) not in seen:
-                seen.add(node)
-                path.append(node)
-
-
-def number_layers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add ``layer`` to edges sorted by ``graph`` and ``time``: the longest chain that ends with each."""
-    position, deepest, arriving = (None, None), {}, []
-    for edges in batches:
-        layers = []
-        for graph, time, src, dst in zip(*(edges[name] for name in ("graph", "time", "src", "dst")), strict=True):
-            if graph != position[0]:
-                deepest, arriving = {}, []
-            elif time != position[1]:
-                for node, layer in arriving:
-                    deepest[node] = max(deepest.get(node, 0), layer)
-                arriving = []
-            position = graph, time
-            layers.append(deepest.get(src, 0) + 1)
-            arriving.append((dst, layers[-1]))
-        yield edges.assign(layer=layers)
+    return pa.record_batch({"node": nodes, "label": nodes.take(leader), "priority": priority[leader]})
+
+
+def sweep_slices(batches: Iterator[pa.RecordBatch], move: Callable, fold: Callable) -> Iterator[pa.RecordBatch]:
+    """Fill in what each edge ``gives`` and ``takes``. Rows without a source bring values from earlier slices."""
+    moment, values, arriving = (None, None), defaultdict(int), []
+    for batch in batches:
+        rows = batch.to_pylist()
+        for row in rows:
+            if moment != (row["graph"], row["time"]):
+                for node, value in arriving:
+                    values[node] = fold(values[node], value)
+                if moment[0] != row["graph"]:
+                    values.clear()
+                moment, arriving = (row["graph"], row["time"]), []
+            if row["src"] is not None:
+                row["gives"], row["takes"] = move(row, values[row["src"]])
+                values[row["src"]] -= row["takes"]
+            arriving.append((row["dst"], int(row["gives"])))
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
+def go_one_deeper(edge: dict[str, Any], depth: int) -> tuple[int, int]:
+    return depth + 1, 0
+
+
+def pass_money_on(transfer: dict[str, Any], held: int) -> tuple[int, int]:
+    paid, received = int(transfer["paid"]), int(transfer["received"])
+    taken = min(paid, held)
+    return received if transfer["from_lead"] else received * taken // paid, taken

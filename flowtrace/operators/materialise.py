@@ -22,7 +22,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """The frame written to Parquet and read back.
 
     Unlike a checkpoint, this lets readers skip columns and gives the planner a measured size.
@@ -32,7 +32,7 @@ def stored(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark)
     with defaults_in_force(spark, _FREE_SHUFFLE_FILES):
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

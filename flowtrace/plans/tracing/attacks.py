@@ -11,8 +11,8 @@ from flowtrace.model.labels import MATCH_KEY, orphans_of
 from flowtrace.model.pattern_log import ATTACK, attack_members, load_entries
 from flowtrace.model.payments import links_of, load_flagged_payments, load_payments, transfers_of
 from flowtrace.operators.graph.diffusion import dilute
-from flowtrace.operators.graph.layers import EDGE, chain_layers
 from flowtrace.operators.graph.paths import least_values, routes
+from flowtrace.operators.graph.sweeps import EDGE, chain_layers
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import checkpointed
 
@@ -20,7 +20,7 @@ from flowtrace.operators.materialise import checkpointed
 def nearest_attacks(payments: DataFrame, entries: DataFrame) -> DataFrame:
     """One search from all attacks at once; each account keeps only its nearest, so the state is a row per account."""
     flagged = checkpointed(payments.where("flagged").select(*MATCH_KEY, "raw", "sender", "receiver", "flagged"))
-    entries = checkpointed(entries.select("transaction_id", *ATTACK, "pattern_name", "sender", "receiver"))
+    entries = checkpointed(entries.select(*MATCH_KEY, "attack_n", "pattern_name", "sender", "receiver"))
 
     origin = F.struct(F.lit(0).cast("bigint").alias("hops"), *ATTACK, "pattern_name")
     start = attack_members(entries).select(F.col("holder").alias("node"), origin.alias("value"))
@@ -52,7 +52,7 @@ def layer_entries(entries: DataFrame) -> DataFrame:
         .withColumn("time", to_minute("txn_time"))
         .selectExpr("line_no", *ATTACK, "attack_id AS graph", "sender AS src", "receiver AS dst", "time")
     )
-    layers = checkpointed(chain_layers(hops))
+    layers = chain_layers(hops)
     depths = layers.groupBy("graph").agg(F.max("layer").alias("attack_depth"))
     return lookup(hops.join(layers, EDGE), depths, ["graph"]).select(
         "risk_type", "line_no", "attack_n", "layer", "attack_depth"
