@@ -1,128 +1,152 @@
-"""The command line: one command per job, and a few for a warehouse that is already published.
+"""The command line: one command per job, and others for a warehouse that is already published.
 
-A job's options are the parameters of its function, so the two cannot drift apart.
+A command's options are the parameters of its function, so the two cannot drift apart.
 """
 
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtrace import jobs
+from flowtrace.plans.dashboard import lookups, served
+from flowtrace.plans.warehouse.changes import refresh_and_compare
+from flowtrace.plans.warehouse.opening import open_warehouse
 from flowtrace.plans.warehouse.published import Warehouse, report_checks
-from flowtrace.schemas import DEFAULT_SIZE
 from flowtrace.session import build_session, scratch_scope
-from flowtrace.streaming.runner import Pace
+from flowtrace.sources.tables import Table
 
 logger = logging.getLogger("flowtrace")
 
-Job = Callable[..., DataFrame]
+_FOLDERS = {
+    "data_dir": ("--input", "holds the raw inputs"),
+    "out_dir": ("--output", "holds the job's tables"),
+    "warehouse": ("--warehouse", "a refresh's output folder"),
+}
+_POSITIONAL = {"statement": "a Spark SQL query", "table": "the table's folder"}
+_HELP = {
+    "files_per_batch": "default: all files that have arrived",
+    "interval": "keep running, with a batch this often, such as '1 minute'",
+}
+
+
+class _ErrorWatch(logging.Handler):
+    """Notices errors that a job logs and works on after, such as one file that could not be landed."""
+
+    seen = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.seen = True
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    arguments = build_parser().parse_args(argv)
+    arguments, errors = build_parser().parse_args(argv), _ErrorWatch(logging.ERROR)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    logger.addHandler(errors)
     try:
         spark = build_session(arguments.master)
         with scratch_scope(spark):
-            arguments.run(spark, arguments)
+            _deliver(_call(arguments.function, spark, arguments), arguments)
     except Exception:
         logger.exception("%s failed", arguments.command)
-        return 1
-    return 0
+    finally:
+        logger.removeHandler(errors)
+    return int(errors.seen)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flowtrace", description="Trace laundered money through payment ledgers.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add_command(name: str, run: Callable, description: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(
-            name, help=description.splitlines()[0].replace("%", "%%"), description=description
-        )
-        command.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
-        command.set_defaults(run=run)
-        return command
-
-    for name, run in (("sql", _run_sql), ("check", _check), ("unused", _list_unused)):
-        command = add_command(name, run, inspect.getdoc(run))
-        command.add_argument("--warehouse", required=True, metavar="FOLDER", help="a refresh's output folder")
-        command.add_argument("--size", default=DEFAULT_SIZE, help="default: %(default)s")
-        if run is _run_sql:
-            command.add_argument("statement", help="a Spark SQL query")
-            _add_result_options(command)
-
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
-        command = add_command(name, partial(_run_job, job), inspect.getdoc(job))
-        _add_job_options(command, job)
-        _add_result_options(command)
+    ask = commands.add_parser("ask", help="Answer a question from a published warehouse, without staging anything.")
+    questions = ask.add_subparsers(required=True, metavar="QUESTION")
+    for question in (lookups.account, lookups.transaction, lookups.transaction_attacks, *served.ANSWERS):
+        _add_command(questions, question)
+    for function in (sql, check, unused, compact, refresh_and_compare, *(getattr(jobs, name) for name in jobs.__all__)):
+        _add_command(commands, function)
     return parser
 
 
-def _parameters(job: Job) -> list[inspect.Parameter]:
-    """The job's parameters after the session."""
-    return list(inspect.signature(job).parameters.values())[1:]
-
-
-def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    for parameter in _parameters(job):
-        name, default = parameter.name, parameter.default
-        flag = f"--{name.replace('_', '-')}"
-        if name == "data_dir":
-            command.add_argument("--input", dest=name, required=True, metavar="FOLDER", help="holds the raw inputs")
-        elif name == "out_dir":
-            command.add_argument("--output", dest=name, required=True, metavar="FOLDER", help="holds the job's tables")
-        elif isinstance(default, Pace):
-            command.add_argument("--files-per-batch", type=int, help="default: all files that have arrived")
-            command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
+def _add_command(commands: Any, function: Callable) -> None:
+    description = inspect.getdoc(function)
+    summary = description.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(function.__name__, help=summary, description=description)
+    command.set_defaults(function=function)
+    command.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
+    _add_options(command, function)
+    if inspect.signature(function).return_annotation == "DataFrame":
+        command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print when it is not saved")
+
+
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    for name, parameter in inspect.signature(function).parameters.items():
+        flag, default = f"--{name.replace('_', '-')}", parameter.default
+        kind = {"int": int, "float": float}.get(parameter.annotation.removesuffix(" | None"), str)
+        if name in _FOLDERS:
+            flag, text = _FOLDERS[name]
+            command.add_argument(flag, dest=name, required=True, metavar="FOLDER", help=text)
+            if name == "warehouse":
+                command.add_argument("--size", help="default: that of the last refresh")
+        elif name in _POSITIONAL:
+            command.add_argument(name, help=_POSITIONAL[name])
+        elif dataclasses.is_dataclass(default):
+            _add_options(command, type(default))
         elif isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        else:
-            command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+        elif default is not parameter.empty:
+            command.add_argument(flag, type=kind, default=default, help=_HELP.get(name, "default: %(default)s"))
+        elif name != "spark":
+            command.add_argument(flag, type=kind, required=True)
 
 
-def _add_result_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print when it is not saved")
+def _call(function: Callable, spark: SparkSession, arguments: argparse.Namespace) -> Any:
+    def value_of(parameter: inspect.Parameter) -> object:
+        if parameter.name == "spark":
+            return spark
+        if parameter.name == "warehouse":
+            return Warehouse.existing(spark, arguments.warehouse, arguments.size)
+        if dataclasses.is_dataclass(parameter.default):
+            return _call(type(parameter.default), spark, arguments)
+        return getattr(arguments, parameter.name)
 
+    return function(*map(value_of, inspect.signature(function).parameters.values()))
 
-def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+
+def _deliver(result: DataFrame | None, arguments: argparse.Namespace) -> None:
+    if result is None:
+        return
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(arguments.show, truncate=60)
 
 
-def _run_job(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> None:
-    def value_of(parameter: inspect.Parameter) -> object:
-        if isinstance(parameter.default, Pace):
-            return Pace(arguments.files_per_batch, arguments.interval)
-        return getattr(arguments, parameter.name)
-
-    _deliver(job(spark, **{parameter.name: value_of(parameter) for parameter in _parameters(job)}), arguments)
-
-
-def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Query the published tables by name."""
-    Warehouse(spark, arguments.warehouse, arguments.size).declare_all()
-    _deliver(spark.sql(arguments.statement), arguments)
+def sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Query a warehouse's raw tables, published tables and views by name."""
+    open_warehouse(warehouse.spark, warehouse.folder, warehouse.size)
+    return warehouse.spark.sql(statement)
 
 
-def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def check(warehouse: Warehouse) -> None:
     """Run the declared checks on the published tables, and fail if any has violations."""
-    report_checks(Warehouse(spark, arguments.warehouse, arguments.size).check(), must_pass=True)
+    report_checks(warehouse.check(), must_pass=True)
 
 
-def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def unused(warehouse: Warehouse) -> None:
     """List the folders that the published tables no longer need. Nothing is deleted."""
-    for table in Warehouse(spark, arguments.warehouse, arguments.size).published().values():
+    for table in warehouse.published().values():
         for folder in table.unused_folders():
             print(folder)
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Rewrite a table that has grown by many small batches as few large files. Its writer must be stopped."""
+    Table(spark, table).compact()

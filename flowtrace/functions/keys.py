@@ -11,6 +11,7 @@ from flowtrace.schemas import ENDS
 
 # Sorts below every digit, so account keys order by bank as text and then by number.
 _SEPARATOR = "/"
+IDENTITY_HASHES = ("transaction_id", "identity_check")
 
 
 def bank(bank_id: ColumnOrName, strict: bool = False) -> Column:
@@ -61,9 +62,12 @@ def identity() -> Column:
     return F.concat_ws("", "timestamp_text", *ENDS, amount_text("amount_paid"))
 
 
-def transaction_id() -> Column:
-    """A 64-bit stand-in for ``identity`` that is the same on every run."""
-    return F.xxhash64(identity())
+def identity_hashes() -> dict[str, Column]:
+    """Two 64-bit stand-ins for ``identity`` that are the same on every run.
+
+    The first is published. Matching uses both, since a trillion payments would clash by chance in one.
+    """
+    return dict(zip(IDENTITY_HASHES, (F.xxhash64(identity()), F.xxhash64(F.lit(1), identity())), strict=True))
 
 
 def attack_id(size: str) -> Column:

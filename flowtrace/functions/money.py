@@ -1,18 +1,21 @@
 """Amounts are decimals of six places that travel as doubles.
 
-They are added as decimals, so a total does not depend on how rows are partitioned.
+They are added as decimals, so a total does not depend on how rows are partitioned. An *exact*
+value is a struct of that decimal and a double, which takes amounts too large for the decimal.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from flowtrace.functions.text import ColumnOrName, as_column
 
 MONEY = "decimal(38,6)"
+# A trillion amounts below this still add up within ``MONEY``.
+HUGE = 1e20
 
 
 def finite(amount: ColumnOrName) -> Column:
@@ -21,19 +24,53 @@ def finite(amount: ColumnOrName) -> Column:
     return F.when(F.abs(amount) < math.inf, amount + 0.0)
 
 
-def exact(amount: ColumnOrName) -> Column:
-    return as_column(amount).cast(MONEY)
+def exact_from(huge: ColumnOrName, ordinary: ColumnOrName) -> Column:
+    return F.struct(as_column(huge).alias("huge"), as_column(ordinary).alias("ordinary"))
+
+
+def exact_parts(amount: ColumnOrName) -> dict[str, Column]:
+    """The two parts of an amount's exact value. Both are 0 for null."""
+    amount = as_column(amount)
+    ordinary = F.when(F.abs(amount) < HUGE, amount.try_cast(MONEY)).otherwise(0)
+    return {"huge": F.when(F.abs(amount) >= HUGE, amount).otherwise(0.0), "ordinary": ordinary}
 
 
 def exact_total(amount: ColumnOrName, where: ColumnOrName | None = None) -> Column:
-    """Aggregate: the decimal sum of the amounts that meet ``where``; 0 if there is none."""
-    value = exact(amount) if where is None else F.when(as_column(where), exact(amount))
-    return F.coalesce(F.sum(value), F.lit(0))
+    """Aggregate: the exact sum of the amounts that meet ``where``; 0 if there is none."""
+    parts = exact_parts(amount if where is None else F.when(as_column(where), as_column(amount)))
+    return exact_from(*(F.coalesce(F.sum(part), F.lit(0)) for part in parts.values()))
+
+
+def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the sum of exact values."""
+    sums = (F.sum(as_column(value)[part]) for part in ("huge", "ordinary"))
+    return exact_from(*(part if over is None else part.over(over) for part in sums))
+
+
+def signed(value: ColumnOrName, sign: Column) -> Column:
+    """An exact value times 1, 0 or -1."""
+    return exact_from(*(sign * as_column(value)[part] for part in ("huge", "ordinary")))
+
+
+def difference(value: ColumnOrName, less: ColumnOrName) -> Column:
+    return exact_from(*(as_column(value)[part] - as_column(less)[part] for part in ("huge", "ordinary")))
+
+
+def as_double(value: ColumnOrName) -> Column:
+    return as_column(value)["ordinary"].cast("double") + as_column(value)["huge"]
 
 
 def total(amount: ColumnOrName, where: ColumnOrName | None = None) -> Column:
     """Aggregate: ``exact_total`` as a double, for final results."""
-    return exact_total(amount, where).cast("double")
+    return as_double(exact_total(amount, where))
+
+
+def to_millionths(amount: ColumnOrName) -> Column:
+    return F.replace(amount_text(amount), F.lit(".")).cast("decimal(38,0)")
+
+
+def from_millionths(count: Column) -> Column:
+    return F.concat(count.cast("string"), F.lit("e-6")).cast("double")
 
 
 def amount_text(amount: ColumnOrName) -> Column:
@@ -45,5 +82,10 @@ def amount_text(amount: ColumnOrName) -> Column:
 
 def passes_on(paid: ColumnOrName, received: ColumnOrName, min_percent: int) -> Column:
     """True if ``paid`` is between ``min_percent`` and 100 percent of ``received``, ends included."""
-    paid, received = exact(paid), exact(received)
-    return (paid <= received) & (paid * 100 >= received * min_percent)
+
+    def within(paid: Column, received: Column) -> Column:
+        return (paid <= received) & (paid * 100 >= received * min_percent)
+
+    paid, received = as_column(paid), as_column(received)
+    is_ordinary = F.greatest(F.abs(paid), F.abs(received)) < HUGE
+    return F.when(is_ordinary, within(paid.try_cast(MONEY), received.try_cast(MONEY))).otherwise(within(paid, received))

@@ -2,6 +2,8 @@
 
 from flowtrace.plans.dashboard.flows import bank_flow, flow_edges, top_flagged_flows
 from flowtrace.plans.dashboard.ledgers import account_history, attack_drilldown, high_risk_ledger, orphan_transactions
+from flowtrace.plans.dashboard.lookups import investigate_account, investigate_transaction
+from flowtrace.plans.dashboard.served import serve_dashboard
 from flowtrace.plans.dashboard.summaries import (
     account_leg_totals,
     dashboard_summary,
@@ -13,6 +15,7 @@ from flowtrace.plans.detection.amounts import detect_pass_through, detect_single
 from flowtrace.plans.detection.cycles import detect_cycles
 from flowtrace.plans.detection.fans import detect_fan_in, detect_fan_out, detect_gather_scatter, fan_rule_backtest
 from flowtrace.plans.detection.mixing import detect_bipartite, detect_scatter_gather
+from flowtrace.plans.detection.screening import detector_recall, screen_accounts
 from flowtrace.plans.exposure.attacks import attack_overlaps, attack_profiles
 from flowtrace.plans.exposure.cases import case_statements
 from flowtrace.plans.exposure.currencies import implied_exchange_rates, monthly_account_balances
@@ -45,9 +48,11 @@ from flowtrace.plans.sketches.estimates import (
     approx_bank_counterparties,
     heavy_hitter_accounts,
 )
+from flowtrace.plans.tracing.amounts import trace_funds_by_amount
 from flowtrace.plans.tracing.attacks import attack_layering_depth, illicit_share_spread, orphan_distance_to_attack
 from flowtrace.plans.tracing.funds import fund_trails, trace_fund_sources, trace_funds, trace_funds_in_time
-from flowtrace.plans.warehouse.raw_tables import flatten_pattern_logs
+from flowtrace.plans.warehouse.opening import reopen_warehouse
+from flowtrace.plans.warehouse.raw_tables import declare_raw_inputs, flatten_pattern_logs
 from flowtrace.plans.warehouse.refresh import daily_full_refresh, resume_stopped_refresh
 from flowtrace.plans.warehouse.report import all_transactions
 from flowtrace.plans.warehouse.staging import ref_attack_patterns, stg_accounts, stg_attacks, stg_patterns, stg_trans
@@ -60,7 +65,9 @@ __all__ = [
     # Warehouse
     "daily_full_refresh",
     "resume_stopped_refresh",
+    "reopen_warehouse",
     "flatten_pattern_logs",
+    "declare_raw_inputs",
     "stg_patterns",
     "stg_attacks",
     "ref_attack_patterns",
@@ -99,6 +106,9 @@ __all__ = [
     "bank_flow",
     "top_flagged_flows",
     "payment_attacks_view",
+    "serve_dashboard",
+    "investigate_transaction",
+    "investigate_account",
     # Exposure
     "orphan_gap",
     "bank_risk_ranking",
@@ -114,6 +124,7 @@ __all__ = [
     "trace_fund_sources",
     "fund_trails",
     "trace_funds_in_time",
+    "trace_funds_by_amount",
     "orphan_distance_to_attack",
     "attack_layering_depth",
     "illicit_share_spread",
@@ -134,6 +145,8 @@ __all__ = [
     "detect_single_large",
     "detect_pass_through",
     "fan_rule_backtest",
+    "screen_accounts",
+    "detector_recall",
     # Estimates
     "approx_bank_counterparties",
     "approx_amount_quantiles",

@@ -1,6 +1,6 @@
 """Matching payments with log entries.
 
-An entry matches every payment of its own group that has its transaction id. A *report row* is a
+An entry matches every payment of its own group that has its identity. A *report row* is a
 payment with one matching entry, or a payment that has none. An *orphan* is a flagged payment that
 no entry matches.
 """
@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtrace.functions.keys import IDENTITY_HASHES
 from flowtrace.model.pattern_log import HEADER, load_entries
 from flowtrace.model.payments import load_flagged_payments, load_payments, normalise, payments_of, prefilter_by_id
 from flowtrace.operators.joins import left_join_many, lookup
 from flowtrace.operators.materialise import stored
 
-MATCH_KEY = ["transaction_id", "risk_type"]
+MATCH_KEY = [*IDENTITY_HASHES, "risk_type"]
 
 # The report's two alert statuses.
 HIGH_ALERT = "High Alert"

@@ -21,8 +21,9 @@ from flowtrace.functions.keys import attack_id
 from flowtrace.functions.records import fields_by_position, has_bad_number, typed_numbers
 from flowtrace.functions.text import is_blank, trimmed
 from flowtrace.model.payments import normalise
-from flowtrace.operators.materialise import computed_once
+from flowtrace.operators.materialise import computed_once, measured, stored
 from flowtrace.operators.running import running
+from flowtrace.operators.slicing import key_sketch, slice_bounds, with_slice
 from flowtrace.schemas import DEFAULT_SIZE, FLAT_LOG, LEDGER
 from flowtrace.sources.inputs import read_log_lines
 
@@ -47,24 +48,25 @@ def scan_lines(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Data
     Adds ``attack_n``, ``pattern_name`` and ``attack_details`` of the latest opening line (0 and
     nulls before the first), ``is_begin``, ``is_end``, ``in_block`` (false for markers),
     ``after_marker``, the line's ledger fields as text, ``field_count`` and ``well_formed``.
+
+    The lines are read and marked once. Chunks follow the quantiles of ``line_no``, whatever gaps it has.
     """
     text, is_begin, is_end = F.col("text"), F.col("is_begin"), F.col("is_end")
     marked = (
         lines.where(~is_blank("line_text"))
         .select("risk_type", "line_no", trimmed("line_text").alias("text"))
         .withColumns({"is_begin": text.startswith(BEGIN_MARKER), "is_end": text.startswith(END_MARKER)})
+        .withColumn("opening", F.when(is_begin, F.struct("line_no", *_header())))
     )
+    marked, sketch = measured(marked, key_sketch(lines.sparkSession, F.col("line_no")), keep=stored)
     scanned = running(
-        marked,
+        with_slice(marked, F.col("line_no"), slice_bounds(sketch, lines_per_chunk)),
         ["risk_type"],
         "line_no",
-        F.floor(F.col("line_no") / lines_per_chunk),
+        F.col("slice"),
         sums={"attack_n": is_begin.cast("bigint")},
-        maxima={
-            "opening": F.when(is_begin, F.struct("line_no", *_header())),
-            "marker": F.when(is_begin | is_end, F.struct("line_no", "is_begin")),
-        },
-    )
+        maxima={"opening": F.col("opening"), "marker": F.when(is_begin | is_end, F.struct("line_no", "is_begin"))},
+    ).drop("slice")
     placed = scanned.withColumns(
         {
             "pattern_name": F.col("opening.pattern_name"),

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowtrace.functions.keys import account_key, bank, transaction_id
+from flowtrace.functions.keys import account_key, bank, identity_hashes
 from flowtrace.functions.text import parse_time, trimmed
 from flowtrace.functions.times import to_minute
 from flowtrace.operators.joins import prefilter
@@ -41,11 +41,11 @@ def _with_copy_set(rows: DataFrame) -> DataFrame:
 def normalise(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Read ledger-shaped rows: plain banks, trimmed account numbers and the time as ``txn_time``.
 
-    Also adds ``transaction_id``, the columns of ``with_parties``, and ``raw``, a struct of the six
+    Also adds the columns of ``identity_hashes`` and ``with_parties``, and ``raw``, a struct of the six
     raw values that tell payments apart. With ``strict``, a bad bank id fails the job.
     """
     plain = computed_once(rows.withColumns(_normal_forms(strict)), *ENDS)
-    return with_parties(plain).withColumn("transaction_id", transaction_id())
+    return with_parties(plain).withColumns(identity_hashes())
 
 
 def with_parties(rows: DataFrame) -> DataFrame:
@@ -124,6 +124,11 @@ def by_end(if_outgoing: str, if_incoming: str) -> Column:
     return F.when(F.col("outgoing"), F.col(if_outgoing)).otherwise(F.col(if_incoming))
 
 
+def balance_change() -> Column:
+    """What a row of ``both_ends`` adds to its holder's balance."""
+    return F.when(F.col("outgoing"), 0 - F.col("amount")).otherwise(F.col("amount"))
+
+
 def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised ledger rows, copies included. Jobs that copies cannot affect start here and save a shuffle."""
     return normalise(read_ledger(spark, data_dir))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from flowtrace.operators.materialise import computed_once, counted, stored
 from flowtrace.session import shuffle_partitions
 
-# About 50 MB as a hash table when all are in use.
-FILTER_WORDS = 1 << 20
+# About 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
 SLICE_ROWS = 100_000
 TILE_ROWS = 2000
 
@@ -50,21 +50,16 @@ def left_join_many(rows: DataFrame, table: DataFrame, keys: Sequence[str], slice
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop, without shuffling them, most of the rows whose ``key`` is not in ``wanted``. All that are in it stay.
+    """The rows whose ``key`` is in ``wanted``, and the rare others whose key has the same 64-bit hash.
 
-    This is a Bloom filter: each wanted key sets three bits in one of ``FILTER_WORDS`` words. Only
-    those are broadcast, however many keys there are. Beyond some tens of millions of keys the
-    filter fills up and lets more and more rows through. Rows of one key stay or go together.
+    The hashes are counted first. While they are few they are broadcast, and the rows are not shuffled.
+    Beyond that the rows are shuffled once, by hash. Rows of one key stay or go together.
     """
-    word = F.pmod("_hash", FILTER_WORDS)
-    # A shift uses only the low six bits of its distance.
-    bits = F.expr("shiftleft(1L, int(_hash >> 58)) | shiftleft(1L, int(_hash >> 52)) | shiftleft(1L, int(_hash >> 46))")
-    words = (
-        wanted.select(F.xxhash64(*key).alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    )
-    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    hashes, count = counted(wanted.select(F.xxhash64(*key).alias("_hash")).distinct(), stored)
+    if count <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(hashes)
     hashed = computed_once(rows.withColumn("_hash", F.xxhash64(*key)), "_hash")
-    return hashed.join(F.broadcast(words), may_be_wanted, "left_semi").drop("_hash")
+    return hashed.join(hashes, "_hash", "left_semi").drop("_hash")
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -108,3 +103,28 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
 
     tiles = spread(left, "_row", "_column").join(spread(right, "_column", "_row").hint("merge"), tile)
     return tiles.drop("_row", "_column")
+
+
+def tiled_pairs(rows: DataFrame, keys: Sequence[str], item: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each pair ``a`` < ``b`` of a key's distinct items, formed once, from materialised rows.
+
+    A key's items are dealt into blocks of about ``tile_rows``. Pairs are formed within each block and
+    between every two of them, and those tiles are spread over a fixed number of tasks.
+    """
+    partitions, block = shuffle_partitions(rows.sparkSession), F.col("_block")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where("_size > 1")
+    blocks = (
+        lookup(rows, sizes, keys, "inner")
+        .withColumn("_blocks", F.ceil(F.col("_size") / tile_rows))
+        .groupBy(*keys, "_blocks", F.pmod(F.xxhash64(item), F.col("_blocks")).alias("_block"))
+        .agg(F.collect_list(item).alias("_items"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .withColumn("_tile", F.sort_array(F.array(block, "_other")))
+    )
+    tiles = blocks.repartition(partitions, *keys, "_tile")
+    tiles = tiles.groupBy(*keys, "_tile").agg(F.collect_list("_items").alias("_sides"))
+    sides, place, is_diagonal = F.col("_sides"), F.col("_place"), F.expr("_tile[0] = _tile[1]")
+    firsts = tiles.select("*", F.posexplode(sides[0]).alias("_place", "_a"))
+    partners = F.when(is_diagonal, F.slice(sides[0], place + 2, F.size(sides[0]))).otherwise(F.get(sides, 1))
+    pairs = firsts.select(*keys, "_a", F.explode(partners).alias("_b"))
+    return pairs.select(*keys, F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"))

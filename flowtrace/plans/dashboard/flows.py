@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowtrace.functions.money import exact_total, total
+from flowtrace.functions.money import as_double, exact_sum, exact_total, signed, total
 from flowtrace.model.labels import load_report_rows
 from flowtrace.model.payments import between_accounts, load_flagged_payments
 from flowtrace.operators.ranking import top_rows
@@ -44,10 +44,9 @@ def bank_flows(report: DataFrame) -> DataFrame:
     # A flow and its opposite meet in a window of at most two rows, which saves a self-join.
     lesser, greater = F.least("from_bank", "to_bank"), F.greatest("from_bank", "to_bank")
     both_ways = Window.partitionBy(lesser, greater, "payment_currency")
-    paid = F.col("total_paid")
     sign = F.when(lesser == greater, 0).when(F.col("from_bank") == lesser, 1).otherwise(-1)
-    net = sign * F.sum(sign * paid).over(both_ways)
-    return flows.withColumn("net_paid", net.cast("double")).withColumn("total_paid", paid.cast("double"))
+    net = signed(exact_sum(signed("total_paid", sign), both_ways), sign)
+    return flows.withColumn("net_paid", as_double(net)).withColumn("total_paid", as_double("total_paid"))
 
 
 def bank_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def largest_flagged_flows(payments: DataFrame, per_currency: int) -> DataFrame:
         F.col("place").cast("bigint").alias("flow_rank"),
         *ENDS,
         "payments",
-        F.col("total_paid").cast("double"),
+        as_double("total_paid").alias("total_paid"),
     )
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
-from flowtrace.functions.money import exact
+from flowtrace.functions.money import as_double, exact_from, exact_parts
 from flowtrace.functions.times import to_minute
 from flowtrace.model.accounts import load_masters, owned_accounts
 from flowtrace.model.labels import MATCH_KEY, load_labels, load_orphans, load_report_rows, report_rows
 from flowtrace.model.pattern_log import ATTACK, HEADER
-from flowtrace.model.payments import by_end, legs_of, load_flagged_payments, payments_of, prefilter_by_id
+from flowtrace.model.payments import balance_change, by_end, legs_of, load_flagged_payments, payments_of, prefilter_by_id
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import stored
 from flowtrace.operators.running import number_in_time
@@ -19,13 +19,14 @@ from flowtrace.schemas import ENDS, PAYMENT_VALUES
 from flowtrace.sources.inputs import read_ledger
 
 
+def orphan_listing(orphans: DataFrame) -> DataFrame:
+    time = F.col("txn_time").alias("transaction_timestamp")
+    return orphans.select("risk_type", time, *PAYMENT_VALUES).drop("is_laundering")
+
+
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orphans: payments labelled as laundering that no attack in their group's log explains."""
-    return (
-        load_orphans(spark, data_dir)
-        .select("risk_type", F.col("txn_time").alias("transaction_timestamp"), *PAYMENT_VALUES)
-        .drop("is_laundering")
-    )
+    return orphan_listing(load_orphans(spark, data_dir))
 
 
 def alerts_with_owners(report: DataFrame, masters: DataFrame) -> DataFrame:
@@ -61,13 +62,13 @@ def account_statements(report: DataFrame) -> DataFrame:
         F.when(F.col("outgoing"), "out").otherwise("in").alias("direction"),
         by_end("to_bank", "from_bank").alias("other_bank"),
         by_end("account_4", "account").alias("other_account"),
-        F.when(F.col("outgoing"), 0 - F.col("amount")).otherwise(F.col("amount")).alias("amount"),
+        balance_change().alias("amount"),
         "currency",
         "pattern_name",
     )
-    balance = {"running_balance": F.coalesce(exact("amount"), F.lit(0))}
-    return number_in_time(stored(legs), ["holder"], "txn_time", balance, sums_by=["currency"]).select(
-        *account_columns("holder"), *legs.columns[1:], "step", F.col("running_balance").cast("double")
+    parts = exact_parts("amount")
+    return number_in_time(stored(legs), ["holder"], "txn_time", parts, sums_by=["currency"]).select(
+        *account_columns("holder"), *legs.columns[1:], "step", as_double(exact_from(*parts)).alias("running_balance")
     )
 
 
@@ -79,10 +80,10 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_statements(load_report_rows(spark, data_dir))
 
 
-def attack_courses(payments: DataFrame, labels: DataFrame) -> DataFrame:
+def attack_courses(labelled: DataFrame) -> DataFrame:
     """Each pair of a payment and a matching entry, with its place among the attack's pairs."""
     shown = (*ATTACK, *HEADER, "txn_time", *ENDS, "amount_paid", "payment_currency")
-    rows = stored(payments.join(labels, MATCH_KEY).select(*shown))
+    rows = stored(labelled.select(*shown))
     attacks = rows.groupBy(*ATTACK).agg(F.count("*").alias("attack_rows"), F.min("txn_time").alias("start"))
     return lookup(number_in_time(rows, ATTACK, "txn_time"), attacks, ATTACK).select(
         *shown, "attack_rows", "step", (to_minute("txn_time") - to_minute("start")).alias("minutes_since_start")
@@ -92,4 +93,4 @@ def attack_courses(payments: DataFrame, labels: DataFrame) -> DataFrame:
 def attack_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill from a transaction to its attack: every labelled payment with its typology and its place in the attack."""
     labels = load_labels(spark, data_dir)
-    return attack_courses(payments_of(prefilter_by_id(read_ledger(spark, data_dir), labels)), labels)
+    return attack_courses(payments_of(prefilter_by_id(read_ledger(spark, data_dir), labels)).join(labels, MATCH_KEY))

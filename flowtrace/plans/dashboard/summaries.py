@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
-from flowtrace.functions.money import exact_total, total
+from flowtrace.functions.money import as_double, exact_sum, exact_total, total
 from flowtrace.functions.times import month_of
 from flowtrace.model.labels import implicated_payments, load_labels, load_report_rows, report_rows
 from flowtrace.model.payments import both_ends, by_end, legs_of
@@ -14,6 +14,9 @@ from flowtrace.plans.warehouse.published import Warehouse
 from flowtrace.plans.warehouse.report import publish_report, read_report
 from flowtrace.sources.inputs import read_ledger
 
+# The date range that the dashboard opens with.
+START, END = "2024-12-15", "2025-02-01"
+
 
 def roll_up_typologies(report: DataFrame) -> DataFrame:
     """Rows are first reduced to one per account and attack, since each distinct count copies its input."""
@@ -31,7 +34,7 @@ def roll_up_typologies(report: DataFrame) -> DataFrame:
         F.sum("row_count").alias("row_count"),
         F.count_distinct("attack_id").alias("attack_count"),
         F.count_distinct("holder").alias("account_count"),
-        total("total_paid").alias("total_paid"),
+        as_double(exact_sum("total_paid")).alias("total_paid"),
         F.max("max_paid").alias("max_paid"),
     )
 
@@ -119,7 +122,7 @@ def daily_totals(warehouse: Warehouse, start: str, end: str) -> DataFrame:
 
 
 def report_month_scan(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str = "2024-12-15", end: str = "2025-02-01"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str = START, end: str = END
 ) -> DataFrame:
     """Publish the report, then answer a date filter from it; ``start`` is included and ``end`` is not."""
     warehouse = Warehouse(spark, out_dir)

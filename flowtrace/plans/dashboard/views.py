@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.model.labels import MATCH_KEY
-from flowtrace.model.pattern_log import load_entries
-from flowtrace.model.payments import load_payments
+from flowtrace.model.pattern_log import identify_entries, load_entries
+from flowtrace.model.payments import load_payments, payments_of
 from flowtrace.operators.joins import lookup
+from flowtrace.plans.warehouse.raw_tables import rows_of_kind
+from flowtrace.sources.inputs import FLAT_LOGS, LEDGERS
 
 PAYMENT_ATTACKS_VIEW = "payment_attacks"
 SMOKE_TEST_VIEW = "smoke_test"
@@ -32,12 +36,25 @@ def payments_with_attacks(payments: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def declare_views(payments: DataFrame, entries: DataFrame) -> dict[str, DataFrame]:
+    views = {
+        PAYMENT_ATTACKS_VIEW: payments_with_attacks(payments, entries),
+        SMOKE_TEST_VIEW: payments.sparkSession.sql("SELECT 1 AS test_col"),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return views
+
+
+def declare_views_over(raw_tables: Mapping[str, DataFrame], size: str) -> dict[str, DataFrame]:
+    """Both views over a warehouse's declared raw tables."""
+    entries = identify_entries(rows_of_kind(raw_tables, FLAT_LOGS, size), size)
+    return declare_views(payments_of(rows_of_kind(raw_tables, LEDGERS, size)), entries)
+
+
 def payment_attacks_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the view ``payment_attacks``, in which a payment that is in several attacks still counts once.
 
     Also creates ``smoke_test``, a one-row view with which a client can try its connection.
     """
-    view = payments_with_attacks(load_payments(spark, data_dir), load_entries(spark, data_dir))
-    view.createOrReplaceTempView(PAYMENT_ATTACKS_VIEW)
-    spark.sql("SELECT 1 AS test_col").createOrReplaceTempView(SMOKE_TEST_VIEW)
-    return spark.table(PAYMENT_ATTACKS_VIEW)
+    return declare_views(load_payments(spark, data_dir), load_entries(spark, data_dir))[PAYMENT_ATTACKS_VIEW]

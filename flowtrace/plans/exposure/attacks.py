@@ -10,7 +10,7 @@ from flowtrace.functions.times import to_minute
 from flowtrace.model.pattern_log import ATTACK, attack_members, load_entries
 from flowtrace.model.payments import links_of
 from flowtrace.operators.graph.edges import degrees
-from flowtrace.operators.joins import lookup, tiled_join
+from flowtrace.operators.joins import lookup, tiled_pairs
 from flowtrace.operators.materialise import checkpointed
 
 
@@ -48,16 +48,16 @@ def attack_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_overlaps(entries: DataFrame) -> DataFrame:
     """Attacks meet only through accounts that they share, so every match belongs to a result row.
 
-    An account that many attacks use makes many of them; the tiled join spreads that work.
+    An account that many attacks use makes many of them; tiling spreads that work.
     """
     members = checkpointed(attack_members(entries))
     sizes = members.groupBy(*ATTACK).agg(F.count("*").alias("accounts"))
     sized = checkpointed(
         lookup(members, sizes, ATTACK).select("holder", F.struct(*ATTACK, "pattern_name", "accounts").alias("attack"))
     )
-    pairs = tiled_join(sized.toDF("holder", "a"), sized.toDF("holder", "b"), ["holder"]).where("a < b")
     return (
-        pairs.groupBy("a", "b")
+        tiled_pairs(sized, ["holder"], "attack")
+        .groupBy("a", "b")
         .agg(F.count("*").alias("shared_accounts"))
         .selectExpr(
             "a.risk_type AS risk_type_a",

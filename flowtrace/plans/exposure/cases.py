@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import raw_account_key
-from flowtrace.functions.text import parse_time
 from flowtrace.model.accounts import load_leads
-from flowtrace.model.payments import normalise, summarise_copies
-from flowtrace.operators.joins import lookup
-from flowtrace.schemas import ENDS
+from flowtrace.model.payments import legs_of, payments_of
+from flowtrace.operators.joins import prefilter, tiled_join
+from flowtrace.operators.materialise import stored
+from flowtrace.schemas import ENDS, RAW_KEY
 from flowtrace.sources.inputs import read_ledger
 
+_SHOWN = ("risk_type", "txn_time", *ENDS, "amount_paid", "payment_currency", "is_laundering")
+
 
 def pull_statements(ledger: DataFrame, leads: DataFrame) -> DataFrame:
-    """Copies share their accounts and time, so only the raw rows that a lead covers need to be settled."""
+    """The payments of lead accounts are found by hashes alone, and only they are fetched and settled.
+
+    A busy account that leads many cases multiplies its payments by them, so that join is tiled.
+    """
+    leads, hashed = stored(leads), ledger.withColumn("copy_set", F.xxhash64(*RAW_KEY))
     ends = F.array(raw_account_key("from_bank", "account"), raw_account_key("to_bank", "account_4"))
-    covered = lookup(ledger.select("*", F.posexplode(ends).alias("end", "holder")), leads, ["holder"], "inner").where(
-        F.isnull("follow_from") | (parse_time("timestamp_text") >= F.col("follow_from"))
-    )
-    direction = F.when(F.max("end") == 0, "out").when(F.min("end") == 1, "in").otherwise("internal")
-    return normalise(summarise_copies(covered, direction.alias("direction"), within=["case_id"])).select(
-        "case_id", "direction", "risk_type", "txn_time", *ENDS, "amount_paid", "payment_currency", "is_laundering"
+    touched = prefilter(hashed.select("copy_set", F.explode(ends).alias("holder")), leads, ["holder"])
+    legs = legs_of(payments_of(prefilter(hashed, touched, ["copy_set"]))).select("holder", "outgoing", "raw", *_SHOWN)
+    direction = F.when(F.every("outgoing"), "out").when(F.bool_or("outgoing"), "internal").otherwise("in")
+    return (
+        tiled_join(stored(legs), leads, ["holder"])
+        .where("follow_from IS NULL OR txn_time >= follow_from")
+        .groupBy("case_id", "raw", *_SHOWN)
+        .agg(direction.alias("direction"))
+        .select("case_id", "direction", *_SHOWN)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
-from flowtrace.functions.money import exact_total
+from flowtrace.functions.money import as_double, difference, exact_sum, exact_total
 from flowtrace.functions.times import month_of, week_of
 from flowtrace.model.payments import legs_of, load_payments, with_a_time
 from flowtrace.operators.materialise import checkpointed, stored
@@ -25,15 +25,14 @@ def month_end_balances(payments: DataFrame) -> DataFrame:
             exact_total("amount", ~F.col("outgoing")).alias("credited"),
         )
     )
-    debited, credited = F.col("debited"), F.col("credited")
     so_far = Window.partitionBy("holder", "currency").orderBy("txn_month")
-    return months.withColumn("closing_balance", F.sum(credited - debited).over(so_far).cast("double")).select(
+    return months.select(
         *account_columns("holder"),
         "currency",
         "txn_month",
-        debited.cast("double"),
-        credited.cast("double"),
-        "closing_balance",
+        as_double("debited").alias("debited"),
+        as_double("credited").alias("credited"),
+        as_double(exact_sum(difference("credited", "debited"), so_far)).alias("closing_balance"),
     )
 
 

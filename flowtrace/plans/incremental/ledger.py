@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowtrace.functions.keys import account_columns
-from flowtrace.functions.money import exact_total
+from flowtrace.functions.keys import IDENTITY_HASHES, account_columns
+from flowtrace.functions.money import as_double, difference, exact_sum, exact_total
 from flowtrace.functions.times import month_of
 from flowtrace.model.labels import load_labels, report_rows
 from flowtrace.model.payments import drop_copies, legs_of, normalise, with_parties
@@ -24,7 +24,7 @@ from flowtrace.sources.deliveries import Delivery, lines_of, load_files, read_de
 from flowtrace.sources.inputs import LEDGERS, read_ledger
 from flowtrace.sources.tables import Table
 
-_TOTALS = ("sent_count", "received_count", "total_debited", "total_credited", "new_legs")
+_COUNTS, _AMOUNTS = ("sent_count", "received_count", "new_legs"), ("total_debited", "total_credited")
 
 
 class LedgerStore:
@@ -69,7 +69,8 @@ class LedgerStore:
         history = self.totals.matching(changes).unionByName(changes, allowMissingColumns=True)
         # An account has its stored row, which comes first, and at most one row per file.
         so_far = Window.partitionBy("holder").orderBy(turn_among(pending))
-        after_each_file = stored(history.withColumns({name: F.sum(name).over(so_far) for name in _TOTALS}))
+        counts = {name: F.sum(name).over(so_far) for name in _COUNTS}
+        after_each_file = stored(history.withColumns(counts | {name: exact_sum(name, so_far) for name in _AMOUNTS}))
         for file in pending:
             self.totals.upsert(lines_of(after_each_file, [file]).drop("delivery_id"), file.batch)
 
@@ -77,7 +78,7 @@ class LedgerStore:
 def _storable(raw_payments: DataFrame) -> DataFrame:
     month = month_of("txn_time").alias("txn_month")
     return normalise(raw_payments).select(
-        "transaction_id", "raw", "risk_type", "txn_time", *PAYMENT_VALUES, "delivery_id", month
+        *IDENTITY_HASHES, "raw", "risk_type", "txn_time", *PAYMENT_VALUES, "delivery_id", month
     )
 
 
@@ -122,13 +123,11 @@ def account_totals_update(spark: SparkSession, data_dir: str, out_dir: str | Non
     files = load_files(spark, data_dir, LEDGERS)
     store = _merged_store(spark, data_dir, out_dir, files)
     store.update_totals(files)
-    debited, credited = F.col("total_debited"), F.col("total_credited")
     return store.totals.read().select(
         *account_columns("holder"),
         "sent_count",
         "received_count",
-        debited.cast("double"),
-        credited.cast("double"),
-        (credited - debited).cast("double").alias("current_balance"),
+        *(as_double(name).alias(name) for name in _AMOUNTS),
+        as_double(difference("total_credited", "total_debited")).alias("current_balance"),
         "new_legs",
     )

@@ -17,7 +17,7 @@ from flowtrace.model.pattern_log import TYPOLOGIES, load_entries
 from flowtrace.model.payments import links_of, load_flagged_payments
 from flowtrace.operators.graph.edges import degrees
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import checkpointed
+from flowtrace.operators.materialise import checkpointed, measured
 
 # Each role's name and meaning, by its payers and payees; 2 stands for several.
 ROLES = {
@@ -83,7 +83,9 @@ def propose_typologies(payments: DataFrame, entries: DataFrame, min_junctions: i
         )
         .withColumn("closest", _closest_typology(F.col("shape")))
     )
-    is_new = (F.col("closest.covered") < 1) & (F.col("junctions") > F.col("logged_junctions"))
+    shapes, all_junctions, all_logged = measured(shapes, F.sum("junctions"), F.sum("logged_junctions"))
+    more_common = F.col("junctions") / (all_junctions or 1) > F.col("logged_junctions") / (all_logged or 1)
+    is_new = (F.col("closest.covered") < 1) & more_common
     shape = F.array_join("shape", " ")
     return shapes.where(is_new & (F.col("junctions") >= min_junctions)).select(
         F.upper(F.concat_ws("-", "role", F.substring(F.sha1(shape), 1, 8))).alias("pattern_name"),
@@ -122,7 +124,7 @@ def discover_new_typologies(spark: SparkSession, data_dir: str, min_junctions: i
     """Mine the orphans for recurring shapes that the eight typologies lack, and propose each as a new typology.
 
     A shape is proposed if no textbook typology has it, and at least ``min_junctions`` accounts have it
-    among the orphans, which must be more than have it in the logged attacks. Each comes with a stable
+    among the orphans, which must be a larger share than in the logged attacks. Each comes with a stable
     name, a description, the nearest known typology, and its busiest account as an example.
     """
     return propose_typologies(load_flagged_payments(spark, data_dir), load_entries(spark, data_dir), min_junctions)

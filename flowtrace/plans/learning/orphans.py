@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtrace.functions.keys import account_columns
+from flowtrace.functions.keys import IDENTITY_HASHES, account_columns
 from flowtrace.model.labels import load_orphans, orphans_of
 from flowtrace.model.pattern_log import ATTACK, load_entries
 from flowtrace.model.payments import links_of, load_flagged_payments
@@ -75,7 +75,7 @@ def orphan_ring_typologies(spark: SparkSession, data_dir: str, out_dir: str | No
     ``confidence`` marks a ring that is like none of them.
     """
     entries = checkpointed(
-        load_entries(spark, data_dir).select("transaction_id", *ATTACK, "pattern_name", "sender", "receiver")
+        load_entries(spark, data_dir).select(*IDENTITY_HASHES, *ATTACK, "pattern_name", "sender", "receiver")
     )
     model = train_typology_model(attack_shapes(entries), f"{output_folder(spark, out_dir)}/ring_typology_model")
     rings = predict_typologies(model, ring_shapes(orphans_of(load_flagged_payments(spark, data_dir), entries)))

@@ -11,6 +11,7 @@ from flowtrace.operators.materialise import checkpointed, stored
 from flowtrace.plans.warehouse.published import ACCOUNTS, ATTACKS, PATTERNS, TRANS, TYPOLOGIES, Warehouse, report_checks
 from flowtrace.plans.warehouse.staging import (
     load_patterns,
+    publishable,
     stage_accounts,
     stage_attacks,
     stage_ledger,
@@ -34,7 +35,8 @@ def column_checks(
     """
     warehouse = Warehouse(spark, out_dir, size)
     size = warehouse.size
-    patterns = warehouse.publish(PATTERNS, load_patterns(spark, data_dir, size))
+    patterns = stored(load_patterns(spark, data_dir, size))
+    warehouse.publish(PATTERNS, publishable(patterns))
     attacks = warehouse.publish(ATTACKS, stage_attacks(patterns))
     warehouse.publish(TYPOLOGIES, stage_typologies(attacks))
     staged_ledger = warehouse.publish(TRANS, stage_ledger(read_ledger(spark, data_dir, size), patterns, size))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtrace.functions.keys import IDENTITY_HASHES
 from flowtrace.model.pattern_log import ATTACK, HEADER, load_entries, scan_lines
 from flowtrace.model.payments import normalise
 from flowtrace.operators.joins import lookup, prefilter
@@ -53,14 +54,14 @@ def find_unmatched_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
 
     A set of groups is held as bits, in the order in which copies are settled, so its lowest bit keeps the payment.
     """
-    entries = stored(entries.select("transaction_id", "risk_type", "line_no", "attack_n", "pattern_name"))
+    entries = stored(entries.select(*IDENTITY_HASHES, "risk_type", "line_no", "attack_n", "pattern_name"))
     own_group = F.coalesce(*(F.when(F.col("risk_type") == group, 1 << place) for place, group in enumerate(GROUPS)))
     seen_in = F.col("seen_in")
     whereabouts = (
         prefilter(normalise(ledger), entries, ["transaction_id"])
-        .groupBy("transaction_id", "raw")
+        .groupBy(*IDENTITY_HASHES, "raw")
         .agg(F.bit_or(own_group).alias("seen_in"))
-        .groupBy("transaction_id")
+        .groupBy(*IDENTITY_HASHES)
         .agg(F.bit_or(seen_in.bitwiseAND(-seen_in)).alias("kept_by"), F.bit_or(seen_in).alias("seen_in"))
     )
     reason = (
@@ -69,7 +70,7 @@ def find_unmatched_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.col("kept_by").bitwiseAND(own_group) == 0, "lost_to_copy")
     )
     return (
-        lookup(entries, whereabouts, ["transaction_id"])
+        lookup(entries, whereabouts, IDENTITY_HASHES)
         .select("risk_type", "line_no", "attack_n", "pattern_name", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

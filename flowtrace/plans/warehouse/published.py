@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowtrace.operators.checks import NON_NEGATIVE, NOT_NULL, UNIQUE, DeclaredColumn, conform, run_checks
 from flowtrace.schemas import DEFAULT_SIZE
 from flowtrace.session import configure, output_folder
+from flowtrace.sources.files import Files
 from flowtrace.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
@@ -86,7 +87,9 @@ ACCOUNTS = TableSpec(
         DeclaredColumn("total_transactions", "bigint", (NON_NEGATIVE,), "Staged rows sent plus staged rows received"),
     ),
 )
-REPORT = TableSpec("all_transactions", partition_by="txn_month", lookup_columns=("account", "account_4"))
+REPORT = TableSpec(
+    "all_transactions", partition_by="txn_month", lookup_columns=("account", "account_4", "transaction_id")
+)
 
 CHECKED_TABLES = (PATTERNS, ATTACKS, TYPOLOGIES, TRANS, ACCOUNTS)
 # Each table comes after those that it reads.
@@ -100,6 +103,25 @@ class Warehouse:
         self.spark = configure(spark)
         self.folder = output_folder(spark, folder)
         self.size = size.lower()
+        self.flat_log_folder = f"{self.folder}/flat_logs"
+
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str, size: str | None = None) -> Warehouse:
+        """The warehouse in a folder, by default of the size that it was last refreshed with."""
+        return cls(spark, folder, size or cls(spark, folder).remembered_inputs().get("size", DEFAULT_SIZE))
+
+    def remember_inputs(self, data_dir: str) -> None:
+        """Record where the raw inputs lie, so that a later session can declare the raw tables again."""
+        files, earlier = Files(self.spark), self.remembered_inputs()
+        inputs = {"folder": files.absolute(data_dir), "size": self.size}
+        if not inputs.items() <= earlier.items():
+            version = earlier.get("version", 0) + 1
+            files.create_json(f"{self.folder}/inputs/{version:08d}.json", inputs | {"version": version})
+
+    def remembered_inputs(self) -> dict[str, Any]:
+        files = Files(self.spark)
+        latest = files.last_match(f"{self.folder}/inputs", "*.json")
+        return files.read_json(latest) if latest else {}
 
     def table(self, spec: TableSpec) -> Table:
         folder = f"{self.folder}/{spec.name(self.size)}"

@@ -12,12 +12,23 @@ from pyspark.sql.types import StructField
 from flowtrace.functions.text import trimmed
 from flowtrace.model.pattern_log import HEADER, block_lines
 from flowtrace.operators.materialise import stored
-from flowtrace.schemas import DEFAULT_SIZE, FLAT_LOG, LEDGER, TEXT
+from flowtrace.plans.warehouse.published import Warehouse
+from flowtrace.schemas import DEFAULT_SIZE, FLAT_LOG, GROUPS, LEDGER, TEXT
 from flowtrace.session import configure, output_folder
 from flowtrace.sources.catalog import declare_table
-from flowtrace.sources.csv_files import csv_writer, is_landed, read_csv, read_options
+from flowtrace.sources.csv_files import is_landed, ragged_csv_writer, read_csv, read_options
 from flowtrace.sources.files import Files
-from flowtrace.sources.inputs import FLAT_LOGS, LEDGERS, LOGS, MASTERS, RawInput, is_parquet, read_log_lines
+from flowtrace.sources.inputs import (
+    FLAT_LOGS,
+    LEDGERS,
+    LOGS,
+    MASTERS,
+    RawInput,
+    is_parquet,
+    read_log_lines,
+    unite_groups,
+    with_finite_amounts,
+)
 
 
 def flatten_pattern_logs(
@@ -26,20 +37,23 @@ def flatten_pattern_logs(
     """Turn the logs' blocks into flat CSV rows that carry their block's number, typology and details.
 
     Writes ``HI-Small_Patterns.csv`` and its LI twin in place of earlier ones, and returns the
-    rows. A missing log is skipped with a warning. With ``strict``, a malformed line fails the job
-    before anything is replaced.
+    rows with their first eleven fields. The files get all fields, so a line of the wrong width stays
+    recognisable. A missing log is skipped with a warning. With ``strict``, a malformed line fails the
+    job before anything is replaced.
     """
     lines = block_lines(read_log_lines(spark, data_dir, size), strict)
-    flat = stored(lines.select("risk_type", "line_no", *LEDGER.names, "field_count", "attack_n", *HEADER))
+    odd_fields = F.when(F.col("field_count") != len(LEDGER), F.split("text", ",")).alias("odd_fields")
+    flat = stored(lines.select("risk_type", "line_no", *LEDGER.names, "field_count", "attack_n", *HEADER, odd_fields))
 
     # The logs may pad numbers, which a typed CSV column does not accept.
-    unpadded = {field.name: F.nullif(trimmed(field.name), F.lit("")) for field in LEDGER if field.dataType != TEXT}
+    ledger_fields = F.array(*(field.name if field.dataType == TEXT else trimmed(field.name) for field in LEDGER))
+    fields = F.concat(F.coalesce("odd_fields", ledger_fields), F.array(F.col("attack_n").cast("string"), *HEADER))
     folder, files = output_folder(spark, out_dir), Files(spark)
     for group in LOGS.find(spark, data_dir, size):
-        rows = flat.where(F.col("risk_type") == group).sortWithinPartitions("line_no").withColumns(unpadded)
-        writer = csv_writer(rows.select(*FLAT_LOG.names))
+        rows = flat.where(F.col("risk_type") == group).sortWithinPartitions("line_no")
+        writer = ragged_csv_writer(rows, fields, FLAT_LOG.names)
         files.replace_folder(f"{folder}/{FLAT_LOGS.file_name(group, size)}", writer.save)
-    return flat
+    return flat.drop("odd_fields")
 
 
 def raw_table_name(kind: RawInput, group: str, size: str) -> str:
@@ -78,6 +92,40 @@ def declare_raw_tables(
     return tables
 
 
+def register_inputs(warehouse: Warehouse, data_dir: str, flatten: bool = True) -> dict[str, DataFrame]:
+    """Flatten the logs into the warehouse, declare the six raw tables, and record them for later sessions.
+
+    A group without a log gets an empty table, whatever an earlier run flattened for it.
+    """
+    spark, size, files = warehouse.spark, warehouse.size, Files(warehouse.spark)
+    if flatten:
+        flatten_pattern_logs(spark, data_dir, warehouse.flat_log_folder, size, strict=True)
+        for group in set(GROUPS) - LOGS.find(spark, data_dir, size).keys():
+            files.replace_folder(f"{warehouse.flat_log_folder}/{FLAT_LOGS.file_name(group, size)}", files.make_folder)
+    tables = declare_raw_tables(spark, data_dir, size, warehouse.flat_log_folder)
+    warehouse.remember_inputs(data_dir)
+    return tables
+
+
+def rows_of_kind(tables: Mapping[str, DataFrame], kind: RawInput, size: str) -> DataFrame:
+    """Both groups' rows of one kind of raw table."""
+    rows = unite_groups({group: tables[raw_table_name(kind, group, size)] for group in GROUPS})
+    if kind is FLAT_LOGS:
+        # CSV reads an empty typology or empty details back as null.
+        rows = rows.fillna("", list(HEADER))
+    return rows if kind is MASTERS else with_finite_amounts(rows)
+
+
+def declare_raw_inputs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = DEFAULT_SIZE
+) -> DataFrame:
+    """Declare a warehouse's six raw tables over the inputs where they lie, and measure every column.
+
+    The definitions are kept in ``out_dir``, so the ``sql`` command can query the tables later.
+    """
+    return measure_tables(register_inputs(Warehouse(spark, out_dir, size), data_dir))
+
+
 def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: the rows, the values that are neither null nor empty, and the characters of all text.
 

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtrace.model.labels import HIGH_ALERT
-from flowtrace.model.pattern_log import HEADER
+from flowtrace.model.labels import HIGH_ALERT, labels_of
+from flowtrace.plans.dashboard.views import declare_views_over
 from flowtrace.plans.warehouse.published import (
     ACCOUNTS,
     ALL_TABLES,
@@ -23,23 +23,27 @@ from flowtrace.plans.warehouse.published import (
     Warehouse,
     report_checks,
 )
-from flowtrace.plans.warehouse.raw_tables import declare_raw_tables, flatten_pattern_logs, raw_table_name
+from flowtrace.plans.warehouse.raw_tables import register_inputs, rows_of_kind
 from flowtrace.plans.warehouse.report import build_report
 from flowtrace.plans.warehouse.staging import (
+    publishable,
     stage_accounts,
     stage_attacks,
     stage_ledger,
     stage_patterns,
     stage_typologies,
 )
-from flowtrace.schemas import DEFAULT_SIZE, GROUPS
+from flowtrace.schemas import DEFAULT_SIZE
+from flowtrace.session import scratch_scope
 from flowtrace.sources.files import Files
-from flowtrace.sources.inputs import FLAT_LOGS, LEDGERS, LOGS, MASTERS, RawInput, unite_groups, with_finite_amounts
+from flowtrace.sources.inputs import FLAT_LOGS, LEDGERS, LOGS, MASTERS
 from flowtrace.sources.tables import Batch
 
 logger = logging.getLogger(__name__)
 
 CHECK_RESULTS = TableSpec("column_checks_{size}")
+# The session setting that names the folder of the warehouse whose views the session has declared.
+OPEN_WAREHOUSE = "spark.flowtrace.openWarehouse"
 _RUN = "refresh"
 
 
@@ -52,14 +56,18 @@ def refresh(warehouse: Warehouse, data_dir: str, stop_after: TableSpec | None =
     """
     inputs = _fingerprints(warehouse, data_dir)
     run = _current_run(warehouse, inputs)
-    raw_tables = _prepare_raw_tables(warehouse, data_dir, flatten=not warehouse.table(PATTERNS).has_applied(run))
+    with scratch_scope(warehouse.spark):
+        raw_tables = register_inputs(warehouse, data_dir, flatten=not warehouse.table(PATTERNS).has_applied(run))
+    if warehouse.spark.conf.get(OPEN_WAREHOUSE, None) == warehouse.folder:
+        declare_views_over(raw_tables, warehouse.size)
     for spec in ALL_TABLES:
         name, table = spec.name(warehouse.size), warehouse.table(spec)
         if table.has_applied(run):
             logger.info("keeping %s from the stopped refresh", name)
             table.declare(name)
         else:
-            warehouse.publish(spec, _build(warehouse, spec, raw_tables), run, {"inputs": inputs})
+            with scratch_scope(warehouse.spark):
+                warehouse.publish(spec, _build(warehouse, spec, raw_tables), run, {"inputs": inputs})
         if spec == stop_after:
             logger.info("stopping after %s", name)
             return
@@ -68,35 +76,21 @@ def refresh(warehouse: Warehouse, data_dir: str, stop_after: TableSpec | None =
 def _build(warehouse: Warehouse, spec: TableSpec, raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """A table's rows, from the declared raw tables and the tables published before it."""
     size, read = warehouse.size, warehouse.read
-
-    def raw(kind: RawInput) -> DataFrame:
-        return unite_groups({group: raw_tables[raw_table_name(kind, group, size)] for group in GROUPS})
-
     if spec == PATTERNS:
-        # CSV reads an empty typology or empty details back as null.
-        entries = raw(FLAT_LOGS).fillna("", list(HEADER))
-        return stage_patterns(with_finite_amounts(entries), size)
+        return publishable(stage_patterns(rows_of_kind(raw_tables, FLAT_LOGS, size), size))
     if spec == ATTACKS:
         return stage_attacks(read(PATTERNS))
     if spec == TYPOLOGIES:
         return stage_typologies(read(ATTACKS))
     if spec == TRANS:
-        return stage_ledger(with_finite_amounts(raw(LEDGERS)), read(PATTERNS), size)
+        # The published entries lack the hash that confirms a match.
+        patterns = stage_patterns(rows_of_kind(raw_tables, FLAT_LOGS, size), size)
+        return stage_ledger(rows_of_kind(raw_tables, LEDGERS, size), labels_of(patterns), size)
     if spec == ACCOUNTS:
-        return stage_accounts(raw(MASTERS), read(TRANS))
+        return stage_accounts(rows_of_kind(raw_tables, MASTERS, size), read(TRANS))
     return build_report(read(TRANS), read(ATTACKS), read(TYPOLOGIES))
 
 
-def _prepare_raw_tables(warehouse: Warehouse, data_dir: str, flatten: bool) -> dict[str, DataFrame]:
-    spark, size, flat_folder = warehouse.spark, warehouse.size, f"{warehouse.folder}/flat_logs"
-    if flatten:
-        flatten_pattern_logs(spark, data_dir, flat_folder, size, strict=True)
-    for group in GROUPS:
-        # A group that has never had a log gets an empty table.
-        Files(spark).make_folder(f"{flat_folder}/{FLAT_LOGS.file_name(group, size)}")
-    return declare_raw_tables(spark, data_dir, size, flat_folder)
-
-
 def _fingerprints(warehouse: Warehouse, data_dir: str) -> list[str]:
     found = (kind.find(warehouse.spark, data_dir, warehouse.size) for kind in (LEDGERS, MASTERS, LOGS))
     files = Files(warehouse.spark)

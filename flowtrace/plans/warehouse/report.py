@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtrace.functions.keys import bank
+from flowtrace.functions.text import trimmed
 from flowtrace.functions.times import month_of
 from flowtrace.model.labels import alert_status
 from flowtrace.model.pattern_log import HEADER
 from flowtrace.model.payments import with_parties
 from flowtrace.operators.materialise import stored
-from flowtrace.plans.warehouse.published import REPORT, TYPOLOGIES, Warehouse
+from flowtrace.operators.slicing import key_sketch, slice_bounds, with_slice
+from flowtrace.plans.warehouse.published import ATTACKS, REPORT, TYPOLOGIES, Warehouse
 from flowtrace.plans.warehouse.staging import load_patterns, stage_attacks, stage_ledger, stage_typologies
 from flowtrace.schemas import DEFAULT_SIZE, PAYMENT_VALUES
+from flowtrace.session import scratch_scope
 from flowtrace.sources.inputs import read_ledger
 
 _CLUSTERING = ("txn_month", "transaction_timestamp", "account")
+_MIN_ROWS_PER_SLICE = 20_000
+# In seconds, and earlier than any time that a ledger can name.
+_NO_TIME = -(10**11)
 
 
 def build_report(staged_ledger: DataFrame, attacks: DataFrame, typologies: DataFrame) -> DataFrame:
     """The stored staged ledger with typology and alert status, laid out for a table partitioned by month.
 
-    Nearly all rows have no attack. They go past the joins, so the only shuffle they see is the
-    range partitioning that gives each file a narrow span of time, however busy its month is.
+    The ledger is read in full once. A sketch of its times cuts it into slices of equal size, which
+    gives each file a narrow span of time however busy its month is.
     """
-    described = attacks.select("attack_id", *HEADER).join(typologies, "pattern_name", "left")
-    in_attacks = staged_ledger.where("attack_id IS NOT NULL").join(described, "attack_id", "left")
-    rows = in_attacks.unionByName(staged_ledger.where("attack_id IS NULL"), allowMissingColumns=True)
+    described = stored(attacks.select("attack_id", *HEADER).join(typologies, "pattern_name", "left"))
+    # The id spreads the rows of one time over its minute, so that a slice can end inside a busy one.
+    moment = F.coalesce(F.unix_seconds("txn_time"), F.lit(_NO_TIME)) + F.pmod("transaction_id", 600_000) / 10_000
+    (sketch,) = staged_ledger.agg(key_sketch(staged_ledger.sparkSession, moment)).first()
+    bounds = slice_bounds(sketch, _MIN_ROWS_PER_SLICE)
+    rows = with_slice(_by_attack(staged_ledger, described), moment, bounds).repartitionById(len(bounds) + 1, "slice")
     report = rows.select(
         F.col("txn_time").alias("transaction_timestamp"),
         *PAYMENT_VALUES,
@@ -39,8 +51,19 @@ def build_report(staged_ledger: DataFrame, attacks: DataFrame, typologies: DataF
         alert_status().alias("status"),
         month_of("txn_time").alias("txn_month"),
     )
-    # The id lets a range end inside one account's rows of one time, or without a time.
-    return report.repartitionByRange(*_CLUSTERING, "transaction_id").sortWithinPartitions(*_CLUSTERING)
+    return report.sortWithinPartitions(*_CLUSTERING)
+
+
+def _by_attack(rows: DataFrame, attacks: DataFrame) -> DataFrame:
+    """Left join on ``attack_id``. Nearly all rows have none; if the join shuffles, their own ids spread them."""
+    attacks = attacks.withColumnRenamed("attack_id", "_attack_id")
+    matches = (F.coalesce("attack_id", "transaction_id") == F.col("_attack_id")) & F.isnotnull("attack_id")
+    return rows.join(attacks, matches, "left").drop("_attack_id")
+
+
+def with_attack_numbers(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add to published report rows their attack's ``attack_n``."""
+    return _by_attack(rows, warehouse.read(ATTACKS).select("attack_id", "attack_n"))
 
 
 def read_report(warehouse: Warehouse, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -60,25 +83,33 @@ def read_report(warehouse: Warehouse, start: str | None = None, end: str | None
     return with_parties(rows)
 
 
-def read_account(warehouse: Warehouse, bank_id: str, account_number: str) -> DataFrame:
-    """The published report rows that one account, given as the report writes it, sent or received.
+def read_accounts(warehouse: Warehouse, accounts: Iterable[tuple[str, str]]) -> DataFrame:
+    """The published report rows that any of a few accounts, each a bank id and number in any spelling, sent or received.
 
     An account's rows are scattered over time, so sorting does not help here; the Bloom filters do.
     """
-    sent = (F.col("from_bank") == bank_id) & (F.col("account") == account_number)
-    received = (F.col("to_bank") == bank_id) & (F.col("account_4") == account_number)
-    return read_report(warehouse).where(sent | received)
+    wanted = F.lit(False)
+    for bank_id, number in accounts:
+        bank_name, number = bank(F.lit(bank_id)), trimmed(F.lit(number))
+        wanted |= (F.col("from_bank") == bank_name) & (F.col("account") == number)
+        wanted |= (F.col("to_bank") == bank_name) & (F.col("account_4") == number)
+    return read_report(warehouse).where(wanted)
+
+
+def read_account(warehouse: Warehouse, bank_id: str, account_number: str) -> DataFrame:
+    return read_accounts(warehouse, [(bank_id, account_number)])
 
 
 def publish_report(warehouse: Warehouse, data_dir: str, strict: bool = True) -> DataFrame:
-    """Publish the report alone. It takes descriptions from the typology table, which is created if missing."""
+    """Publish the report and its attacks. Descriptions come from the typology table, which is created if missing."""
     spark, size = warehouse.spark, warehouse.size
-    patterns = stored(load_patterns(spark, data_dir, size, strict))
-    staged_ledger = stored(stage_ledger(read_ledger(spark, data_dir, size), patterns, size, strict))
-    attacks = stage_attacks(patterns)
-    if not warehouse.table(TYPOLOGIES).exists:
-        warehouse.publish(TYPOLOGIES, stage_typologies(attacks))
-    return warehouse.publish(REPORT, build_report(staged_ledger, attacks, warehouse.read(TYPOLOGIES)))
+    with scratch_scope(spark):
+        patterns = stored(load_patterns(spark, data_dir, size, strict))
+        staged_ledger = stored(stage_ledger(read_ledger(spark, data_dir, size), patterns, size, strict))
+        attacks = warehouse.publish(ATTACKS, stage_attacks(patterns))
+        if not warehouse.table(TYPOLOGIES).exists:
+            warehouse.publish(TYPOLOGIES, stage_typologies(attacks))
+        return warehouse.publish(REPORT, build_report(staged_ledger, attacks, warehouse.read(TYPOLOGIES)))
 
 
 def all_transactions(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtrace.functions.money import exact_total, total
+from flowtrace.functions.money import total
 from flowtrace.model.accounts import normalise_accounts
 from flowtrace.model.labels import MATCH_KEY, report_rows
 from flowtrace.model.pattern_log import HEADER, identify_entries, raw_entries
-from flowtrace.model.payments import legs_of, payments_of, with_parties
+from flowtrace.model.payments import balance_change, legs_of, payments_of, with_parties
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import stored
 from flowtrace.plans.warehouse.published import ACCOUNTS, ATTACKS, PATTERNS, TRANS, TYPOLOGIES, Warehouse
@@ -20,9 +20,13 @@ _STAGED_PAYMENT = ("risk_type", "dataset_size", "transaction_id", "txn_time", *P
 
 
 def stage_patterns(entries: DataFrame, size: str = DEFAULT_SIZE, strict: bool = True) -> DataFrame:
-    """One normalised row per raw log entry, with transaction and attack ids."""
+    """One normalised row per raw log entry, with transaction and attack ids and the hash that confirms a match."""
     identified = identify_entries(entries, size, strict).withColumn("dataset_size", F.lit(size))
-    return identified.select(*_STAGED_PAYMENT, *HEADER)
+    return identified.select(*_STAGED_PAYMENT, *HEADER, "identity_check")
+
+
+def publishable(patterns: DataFrame) -> DataFrame:
+    return patterns.drop("identity_check")
 
 
 def stage_attacks(patterns: DataFrame) -> DataFrame:
@@ -47,9 +51,8 @@ def stage_accounts(masters: DataFrame, staged_ledger: DataFrame) -> DataFrame:
     Both legs of a row go through one aggregation, so the ledger is read and shuffled once.
     An attack in which the account both sends and receives counts twice in ``used_in_attacks``.
     """
-    balance = exact_total("amount", ~F.col("outgoing")) - exact_total("amount", "outgoing")
     figures = {
-        "current_balance": balance.cast("double"),
+        "current_balance": total(balance_change()),
         "used_in_attacks": F.count_distinct("attack_id", "outgoing"),
         "total_transactions": F.count("*"),
         "total_laundering_value": total("amount", "flagged"),
@@ -77,7 +80,7 @@ def stg_patterns(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     A malformed line inside a block, or a bad bank id in an entry, fails the job.
     """
     warehouse = Warehouse(spark, out_dir, size)
-    return warehouse.publish_checked(PATTERNS, load_patterns(spark, data_dir, warehouse.size))
+    return warehouse.publish_checked(PATTERNS, publishable(load_patterns(spark, data_dir, warehouse.size)))
 
 
 def stg_attacks(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = DEFAULT_SIZE) -> DataFrame:

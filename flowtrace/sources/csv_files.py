@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,3 +55,19 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_ROWS_PER_FILE,
     )
+
+
+def ragged_csv_writer(frame: DataFrame, fields: Column, header: Sequence[str]) -> DataFrameWriter:
+    """Like ``csv_writer`` for materialised rows whose ``fields`` are an array, which may be of any length."""
+    if frame.isEmpty():
+        return csv_writer(frame.select(*(F.lit("").alias(name) for name in header)))
+
+    def quoted(field: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\r\n]'), enclosed).otherwise(field)
+
+    line = F.array_join(F.transform(fields, quoted), ",", "")
+    # The low 33 bits of the id count a partition's rows.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) % _ROWS_PER_FILE == 0
+    lines = frame.select(F.concat_ws("\n", F.when(opens_file, ",".join(header)), line))
+    return lines.write.format("text").option("maxRecordsPerFile", _ROWS_PER_FILE)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from flowtrace import schemas
 from flowtrace.functions.money import finite
+from flowtrace.operators.materialise import stored
 from flowtrace.operators.running import running
 from flowtrace.schemas import DEFAULT_SIZE, GROUPS
 from flowtrace.session import configure
@@ -137,5 +138,5 @@ def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
     )
-    numbered = running(lines, [], "position", F.col("split"), sums={"line_no": F.lit(1)})
+    numbered = running(stored(lines), [], "position", F.col("split"), sums={"line_no": F.lit(1)})
     return numbered.select("line_no", "line_text")

@@ -8,7 +8,7 @@ small commit file, created last, names the folders that make up the table::
     <table>/commits/00000002.json
 
 What a stopped job leaves behind is named by no commit and is never read. A table has one writer
-at a time. Files are never changed or deleted.
+at a time. Files are never changed or deleted, and stored rows are rewritten only by ``compact``.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ from flowtrace.sources.files import Files
 # A source of changes and a position in it, such as ("stream", 17) or a file's name and delivery id.
 Batch = tuple[str, int]
 
-# Readers list one folder per write, so appends and upserts are folded together once there are more than this.
-MAX_SMALL_WRITES = 24
 MAX_BROADCAST_BYTES = 64 << 20
 # What a row of a hash table takes besides its values.
 _BYTES_PER_ENTRY = 128
@@ -45,6 +43,8 @@ class Commit:
 
     version: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    partition_by: str | None = None
     base: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     last_append: list[str] = field(default_factory=list)
@@ -55,6 +55,7 @@ class Commit:
 class Table:
     """A table in ``folder``. Upserts need a ``key``, in which null is equal to null.
 
+    An existing table remembers its key and partition column.
     The ``lookup_columns`` get Parquet Bloom filters, with which a search for one value skips most row groups.
     """
 
@@ -66,11 +67,12 @@ class Table:
         partition_by: str | None = None,
         lookup_columns: Sequence[str] = (),
     ) -> None:
-        self.spark, self.folder, self.key, self.partition_by = spark, folder, list(key), partition_by
+        self.spark, self.folder = spark, folder
         self._write_options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in lookup_columns}
         self._files = Files(spark)
         latest = self._files.last_match(f"{folder}/commits", "*.json")
         self.commit = Commit(**self._files.read_json(latest)) if latest else Commit()
+        self.key, self.partition_by = list(key or self.commit.key), partition_by or self.commit.partition_by
 
     @property
     def exists(self) -> bool:
@@ -117,8 +119,6 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without touching stored files."""
-        if len(self.commit.base) > MAX_SMALL_WRITES:
-            self._fold_appends()
         added = [self._write(self._rebalanced(rows))]
         self._commit(batch, base=self.commit.base + added, last_append=added, schema=rows.schema.jsonValue())
 
@@ -143,7 +143,7 @@ class Table:
         """Let each row replace all stored rows of its key, and drop the keys in ``delete``.
 
         A key may occur once in the two together. Only the changes are written; readers lay them
-        over the stored rows until enough have piled up to be worth folding in.
+        over the stored rows until the table is compacted.
         """
         if not self.exists:
             self.replace(self._rebalanced(rows), batch, notes)
@@ -153,8 +153,6 @@ class Table:
             changes = changes.unionByName(delete.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
         write_id = self._write(self._rebalanced(changes))
         self._commit(batch, notes, upserts=[*self.commit.upserts, write_id])
-        if len(self.commit.upserts) > MAX_SMALL_WRITES:
-            self._fold_upserts()
 
     def compact(self) -> None:
         """Rewrite the table as one folder of well-sized files."""
@@ -175,27 +173,6 @@ class Table:
         under_way = self._path(f"{self.commit.version + 1:08d}")
         return [path for path in written if path not in in_use and path < under_way]
 
-    def _fold_appends(self) -> None:
-        """Merge the later writes into one.
-
-        A write that outweighs all after it is left alone, so a row is rewritten a logarithmic number of times.
-        """
-        base = self.commit.base
-        sizes = [self._size([write]) for write in base]
-        kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(base) - 2)
-        rows = self._scan(base[kept:]).drop(_WRITE_ID, _DELETED)
-        self._commit(base=[*base[:kept], self._write(self._rebalanced(rows))])
-
-    def _fold_upserts(self) -> None:
-        """Merge the pending upserts into one, and into the stored rows once they weigh as much."""
-        if self._size(self.commit.upserts) >= self._size(self.commit.base):
-            self.compact()
-        else:
-            self._commit(upserts=[self._write(self._rebalanced(self._latest(self._scan(self.commit.upserts))))])
-
-    def _size(self, writes: Sequence[str]) -> int:
-        return sum(self._files.size(self._path(write)) for write in writes)
-
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The stored rows with the pending upserts laid over them, after ``narrow`` has picked keys from both."""
         if not self.exists:
@@ -234,6 +211,8 @@ class Table:
         commit = dataclasses.replace(
             self.commit,
             version=self.commit.version + 1,
+            key=self.key,
+            partition_by=self.partition_by,
             applied=self.commit.applied | dict([batch] if batch else []),
             notes=self.commit.notes | dict(notes or {}),
             **changes,

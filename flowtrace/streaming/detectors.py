@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
 from flowtrace.functions.money import passes_on
-from flowtrace.functions.times import period_of, to_minute
+from flowtrace.functions.times import from_minute, period_of, to_minute
 from flowtrace.model.payments import between_accounts, legs_of, with_parties
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import checkpointed, measured
+from flowtrace.operators.materialise import checkpointed, measured, stored
 from flowtrace.operators.timelines import extremes_in_span
 from flowtrace.schemas import ENDS
 from flowtrace.session import output_folder
@@ -92,23 +91,30 @@ def funded_by_any(spending: DataFrame, receipts: DataFrame, hours: int, min_perc
 def keep_pass_through_alerts(
     feed: DataFrame, folder: str, pace: Pace = CATCH_UP, hours: int = 24, min_percent: int = 90
 ) -> Table:
-    """Each batch is stored, and its accounts are then judged again over the days around it.
+    """Each batch is stored. Its payments are then judged, and so are the stored ones that its receipts could fund.
 
     So a payment is found whether it arrives before or after the receipt that funds it. A join of
     two streams would do the same, but compares every payment of a hub with each of its receipts.
     """
     seen = event_table(feed.sparkSession, f"{folder}/on_time_events")
     alerts = event_table(feed.sparkSession, f"{folder}/pass_through_alerts")
-    reach = timedelta(days=math.ceil(hours / 24))
+    minute, outgoing, purse = to_minute("txn_time"), F.col("outgoing"), ["holder", "currency", "outgoing"]
+
+    def legs(events: DataFrame) -> DataFrame:
+        return legs_of(between_accounts(with_parties(events)))
 
     def commit(messages: DataFrame, batch: Batch) -> None:
         arrived = remember_new_events(seen, messages, batch)
-        first_day, last_day = arrived.agg(F.min("txn_day"), F.max("txn_day")).first()
-        days = F.col("txn_day").between(first_day - reach, last_day + reach) if first_day else F.lit(False)
-        nearby = between_accounts(with_parties(seen.read(days)))
-        touched = checkpointed(legs_of(with_parties(arrived)).select("holder").distinct())
-        spending, receipts = (nearby.join(touched.toDF(end), end, "left_semi") for end in ("sender", "receiver"))
-        alerts.append_missing(funded_by_any(spending, receipts, hours, min_percent).select(*arrived.columns), batch)
+        # A new payment needs the receipts before it, and a new receipt the payments after it.
+        since = minute - F.when(outgoing, hours * 60).otherwise(0)
+        needs = legs(arrived).select("holder", "currency", (~outgoing).alias("outgoing"), since.alias("since"))
+        spans = needs.groupBy(*purse).agg(F.min("since").alias("since"), (F.max("since") + hours * 60).alias("until"))
+        spans, first, last = measured(spans, F.min("since"), F.max("until"), keep=stored)
+        days = F.col("txn_day").between(*(F.to_date(from_minute(F.lit(end).cast("bigint"))) for end in (first, last)))
+        needed = legs(seen.read(days)).join(spans, purse).where(minute.between(F.col("since"), F.col("until")))
+        judged = checkpointed(needed.drop("since", "until").unionByName(legs(arrived)))
+        funded = funded_by_any(judged.where(outgoing), judged.where(~outgoing), hours, min_percent)
+        alerts.append_missing(funded.select(*arrived.columns), batch)
 
     run(pace, Sink(with_punctuality(feed).where(F.col("punctuality") == ON_TIME), alerts, commit))
     return alerts
@@ -126,10 +132,11 @@ def keep_bursts(feed: DataFrame, folder: str, pace: Pace = CATCH_UP, gap_minutes
     """Join each batch's events with the stored bursts next to them.
 
     Spark's session windows show a burst only once it is closed, so bursts are kept in the table.
+    It is partitioned by the day on which they end, so a batch opens only those that can still grow.
     Events within one period as long as the gap always share a burst. They are collapsed first,
     which leaves even a hub with a few rows per day to sort.
     """
-    table = Table(feed.sparkSession, f"{folder}/activity_bursts", key=("sender", "first_time"))
+    table = Table(feed.sparkSession, f"{folder}/activity_bursts", ("sender", "first_time", "last_day"), "last_day")
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def commit(events: DataFrame, batch: Batch) -> None:
@@ -145,9 +152,10 @@ def keep_bursts(feed: DataFrame, folder: str, pace: Pace = CATCH_UP, gap_minutes
         if not table.exists:
             table.upsert(_join_pieces(pieces, gap), batch)
             return
-        recent = table.read().where(F.col("last_time") >= F.timestamp_seconds(F.lit(earliest)) - gap)
+        horizon = F.timestamp_seconds(F.lit(earliest)) - gap
+        recent = table.read(F.col("last_day") >= F.to_date(horizon)).where(F.col("last_time") >= horizon)
         nearby = checkpointed(lookup(recent, pieces.select("sender"), ["sender"], "left_semi"))
-        bursts = checkpointed(_join_pieces(pieces.unionByName(nearby), gap))
+        bursts = checkpointed(_join_pieces(pieces.unionByName(nearby.drop("last_day")), gap))
         table.upsert(bursts, batch, delete=nearby.select(*table.key).join(bursts, table.key, "left_anti"))
 
     run(pace, Sink(drop_retries(on_time_messages(feed).where("sender IS NOT NULL")), table, commit))
@@ -169,6 +177,7 @@ def _join_pieces(pieces: DataFrame, gap: Column) -> DataFrame:
         .groupBy("sender", "burst")
         .agg(*_burst_figures())
         .drop("burst")
+        .withColumn("last_day", F.to_date("last_time"))
     )
 
 
@@ -177,4 +186,4 @@ def stream_activity_bursts(
 ) -> DataFrame:
     """Cut each account's live outgoing payments into bursts, which end after more than an hour without one."""
     bursts = keep_bursts(read_feed(spark, data_dir, pace), output_folder(spark, out_dir), pace).read()
-    return bursts.select(*account_columns("sender"), "*").drop("sender")
+    return bursts.select(*account_columns("sender"), "*").drop("sender", "last_day")

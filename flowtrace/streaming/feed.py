@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtrace.functions.keys import IDENTITY_HASHES
 from flowtrace.functions.text import parse_time
 from flowtrace.model.payments import normalise
 from flowtrace.operators.materialise import computed_once
@@ -55,7 +56,7 @@ def on_time_messages(feed: DataFrame) -> DataFrame:
 
 
 def first_of_each(messages: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One of the streamed messages per ``key``, which must hold their time or window for the state to be cleared.
+    """One of the streamed messages per ``key``. State is cleared only if the key holds a watermarked time.
 
     Streaming deduplication combines nothing before its shuffle, so a storm of repeats would meet in
     one task. A first, salted pass spreads it and leaves at most one row per salt.
@@ -72,7 +73,7 @@ def drop_retries(messages: DataFrame) -> DataFrame:
 def storable(rows: DataFrame, *extra: str) -> DataFrame:
     """Raw rows, normalised. Repeats share ``txn_day``, so a batch is compared only with the days that it touches."""
     day = F.to_date("txn_time").alias("txn_day")
-    return normalise(rows).select("transaction_id", "raw", "risk_type", "txn_time", *PAYMENT_VALUES, *extra, day)
+    return normalise(rows).select(*IDENTITY_HASHES, "raw", "risk_type", "txn_time", *PAYMENT_VALUES, *extra, day)
 
 
 def events_in(messages: DataFrame) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns
-from flowtrace.functions.money import exact_total
+from flowtrace.functions.money import total
 from flowtrace.model.labels import MATCH_KEY
 from flowtrace.model.pattern_log import load_entries
-from flowtrace.model.payments import legs_of, summarise_copies, with_parties
+from flowtrace.model.payments import balance_change, legs_of, normalise, summarise_copies
 from flowtrace.operators.materialise import stored
-from flowtrace.schemas import COPY_ORDER, ENDS, PAYMENT_VALUES
+from flowtrace.schemas import COPY_ORDER, ENDS, PAYMENT_VALUES, RAW_KEY
 from flowtrace.session import output_folder
 from flowtrace.sources.tables import Batch, Table
-from flowtrace.streaming.feed import event_table, events_in, read_feed, remember_new_events, storable
+from flowtrace.streaming.feed import event_table, events_in, first_of_each, read_feed, storable
 from flowtrace.streaming.runner import CATCH_UP, Pace, Sink, run
 
 _ARRIVALS = ("messages", "first_arrived_at")
@@ -48,33 +48,23 @@ def stream_stage_payments(
 
 
 def keep_account_totals(feed: DataFrame, folder: str, pace: Pace = CATCH_UP) -> Table:
-    """New events are stored first and counted second, so a stop between the two loses nothing."""
-    seen = event_table(feed.sparkSession, f"{folder}/live_events")
-    totals = Table(feed.sparkSession, f"{folder}/live_account_totals", key=("holder",))
+    """Seen events and totals are keyed stream state, so a batch reads no table and writes only changed accounts.
 
-    def commit(messages: DataFrame, batch: Batch) -> None:
-        totals.merge(_totals_of(remember_new_events(seen, messages, batch)), _add_totals, batch)
-
-    run(pace, Sink(feed, totals, commit))
-    return totals
-
-
-def _totals_of(events: DataFrame) -> DataFrame:
-    return (
-        legs_of(with_parties(events))
+    A retry may come at any time, so there is no watermark and events are remembered for good.
+    """
+    totals = (
+        legs_of(normalise(first_of_each(feed, [*RAW_KEY, *COPY_ORDER])))
         .groupBy("holder")
         .agg(
             F.count("*").alias("total_transactions"),
-            (exact_total("amount", ~F.col("outgoing")) - exact_total("amount", "outgoing")).alias("current_balance"),
-            exact_total("amount", "flagged").alias("total_laundering_value"),
+            total(balance_change()).alias("current_balance"),
+            total("amount", "flagged").alias("total_laundering_value"),
             F.max("txn_time").alias("last_time"),
         )
     )
-
-
-def _add_totals(totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("total_transactions", "current_balance", "total_laundering_value"))
-    return totals.groupBy("holder").agg(*sums, F.max("last_time").alias("last_time"))
+    table = Table(feed.sparkSession, f"{folder}/live_account_totals", key=("holder",))
+    run(pace, Sink(totals, table, table.upsert, "update"))
+    return table
 
 
 def stream_account_totals(
@@ -82,13 +72,7 @@ def stream_account_totals(
 ) -> DataFrame:
     """Keep each account's balance, activity and laundered value current from the live feed, counting retries once."""
     totals = keep_account_totals(read_feed(spark, data_dir, pace), output_folder(spark, out_dir), pace)
-    return totals.read().select(
-        *account_columns("holder"),
-        "total_transactions",
-        F.col("current_balance").cast("double"),
-        F.col("total_laundering_value").cast("double"),
-        "last_time",
-    )
+    return totals.read().select(*account_columns("holder"), "*").drop("holder")
 
 
 def keep_high_alerts(feed: DataFrame, entries: DataFrame, folder: str, pace: Pace = CATCH_UP) -> Table:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from flowtrace.session import apply_defaults, configure, local_defaults
+from flowtrace.session import configure, defaults_in_force, local_defaults, scratch_scope
 from flowtrace.sources.files import Files
 from flowtrace.sources.tables import Batch, Table
 
 _SOURCE = "stream"
+_STARTING = threading.Lock()
 _DEFAULTS = {
     # State can outgrow the heap, so it is kept on disk and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,8 +27,6 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No result here waits for the watermark, so a batch without input has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # The recent progress reports are read every second.
-    "spark.sql.streaming.numRecentProgressUpdates": "10",
 }
 
 
@@ -75,7 +75,6 @@ def run(pace: Pace, *sinks: Sink) -> None:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
-            _fail_on_lost_rows(queries)
     finally:
         for query in queries:
             query.stop()
@@ -85,40 +84,45 @@ def run(pace: Pace, *sinks: Sink) -> None:
             sink.commit(sink.table.spark.createDataFrame([], sink.rows.schema), (_SOURCE, -1))
 
 
-def _fail_on_lost_rows(queries: Sequence[StreamingQuery]) -> None:
-    """No row misses the watermark while files come in order. Spark would drop one that does without a word."""
-    states = (state for query in queries for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError("on-time messages were lost because files came out of order; rebuild in a new folder")
+def _fail_on_lost_rows(query: StreamingQuery) -> None:
+    """No row misses the watermark while files come in order. Spark would drop one that does without a word.
+
+    Progress reports come only after a batch is committed, so the running plan's counters are read.
+    The batch then stays open, and every restart meets it and fails again.
+    """
+    nodes = [query._jsq.streamingQuery().lastExecution().executedPlan()]
+    for node in nodes:
+        dropped, children = node.metrics().get("numRowsDroppedByWatermark"), node.children()
+        if dropped.isDefined() and dropped.get().value():
+            raise RuntimeError("on-time messages were lost because files came out of order; rebuild in a new folder")
+        nodes.extend(map(children.apply, range(children.size())))
 
 
 def _start(sink: Sink, pace: Pace) -> StreamingQuery:
-    spark = sink.table.spark
+    spark, name = sink.table.spark, f"flowtrace_{uuid.uuid4().hex}"
 
     def commit_once(rows: DataFrame, batch_id: int) -> None:
         batch = (_SOURCE, batch_id)
         if sink.table.has_applied(batch):
             # The last run stopped between the table's commit and Spark's. Only the state needs redoing.
             rows.write.format("noop").mode("overwrite").save()
-            return
-        # A stream's own session has adaptive execution, and with it skew handling, switched off.
-        view = f"batch_{uuid.uuid4().hex}"
-        rows.createGlobalTempView(view)
-        try:
-            sink.commit(spark.table(f"global_temp.{view}"), batch)
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        else:
+            # A stream's own session has adaptive execution, and with it skew handling, switched off.
+            rows.createGlobalTempView(name)
+            try:
+                with scratch_scope(spark):
+                    sink.commit(spark.table(f"global_temp.{name}"), batch)
+            finally:
+                spark.catalog.dropGlobalTempView(name)
+        _fail_on_lost_rows(next(query for query in spark.streams.active if query.name == name))
 
     writer = (
         sink.rows.writeStream.foreachBatch(commit_once)
+        .queryName(name)
         .outputMode(sink.output_mode)
         .option("checkpointLocation", f"{sink.table.folder}/stream")
         .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
     )
     # A query copies the session's settings as it starts, so the caller's session can have its own back.
-    chosen_here = apply_defaults(spark, _DEFAULTS | local_defaults(spark))
-    try:
+    with _STARTING, defaults_in_force(spark, _DEFAULTS | local_defaults(spark)):
         return writer.start()
-    finally:
-        for name in chosen_here:
-            spark.conf.unset(name)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import DataFrame
@@ -63,14 +64,22 @@ def test_a_left_join_adds_no_rows_for_slices_that_stay_empty(spark):
     assert bag(joined) == {(0, "x"): 6, (1, None): 1}
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(1 << 20, 1001), (150, 2500), (1, 20_000)])
-def test_prefilter_keeps_every_wanted_row_however_full_it_is(spark, monkeypatch, words, most_kept):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (999, False)])
+def test_prefilter_keeps_just_the_wanted_rows_and_broadcasts_only_few_keys(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
     wanted = rows.where("key IS NULL OR key < 1000")
-    kept = bag(prefilter(rows, wanted, ["key"]))
-    assert bag(wanted) <= kept <= bag(rows)
-    assert kept.total() <= most_kept
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = prefilter(rows, wanted, ["key"])
+        assert ("BroadcastHashJoin" in plan_of(kept)) == is_broadcast
+        assert bag(kept) == bag(wanted)
+
+
+def test_tiled_pairs_forms_each_pair_once(spark):
+    groups = {"large": range(23), "small": range(3), "single": range(1)}
+    rows = frame(spark, "key string, item bigint", [(key, item) for key, items in groups.items() for item in items])
+    expected = Counter((key, *pair) for key, items in groups.items() for pair in combinations(items, 2))
+    assert bag(joins.tiled_pairs(rows, ["key"], "item", tile_rows=2)) == expected
 
 
 def test_split_hot_keeps_every_row_and_every_key_whole(spark):

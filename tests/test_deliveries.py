@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from flowtrace import jobs
+from flowtrace.cli import main
 from flowtrace.plans.warehouse.published import ACCOUNTS, REPORT, Warehouse
 from flowtrace.plans.warehouse.refresh import refresh
 from flowtrace.sources.files import Files
@@ -55,6 +56,7 @@ def test_a_failing_file_is_reported_and_lands_on_the_next_run(spark, tmp_path):
 
     with patch.object(Files, "move", move_all_but_the_first):
         outcomes = jobs.land_raw_files(spark, data_dir, str(zone))
+        assert main(["land_raw_files", "--input", data_dir, "--output", str(zone)]) == 1
     assert sorted(bag(outcomes, "file_name", "outcome")) == [("Small-1", "failed"), ("Small-2", "landed")]
     assert not (zone / "Small-1").exists()
 

@@ -5,9 +5,14 @@ from __future__ import annotations
 import csv
 from collections import Counter
 
+import pytest
+
 from flowtrace import jobs
+from flowtrace.model import pattern_log
 from flowtrace.model.pattern_log import BEGIN_MARKER, END_MARKER
 from flowtrace.schemas import FLAT_LOG
+from flowtrace.sources import csv_files
+from flowtrace.sources.inputs import read_log_lines
 from tests.support.compare import bag, session_settings
 from tests.support.tables import as_line, block, numbered, payment, write_inputs
 
@@ -15,7 +20,7 @@ ENTRY = as_line(payment())
 
 
 def read_csv_parts(folder) -> list[dict[str, str]]:
-    return [row for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+    return [row for part in sorted(folder.glob("part-*")) for row in csv.DictReader(part.read_text().splitlines())]
 
 
 def test_headers_split_at_the_first_dash_and_the_first_colon_after_it(spark, tmp_path):
@@ -71,3 +76,34 @@ def test_flat_files_replace_earlier_ones_and_a_missing_log_is_skipped(spark, tmp
     assert (row["from_bank"], row["account"], row["attack_details"]) == ("007", " A", '"two", hops')
     assert not (out / "HI-Small_Patterns.csv").exists()
     assert "no pattern log for group HI" in caplog.text
+
+
+@pytest.mark.parametrize("line", [f"{ENTRY},x,y", 'just,"three, fields'])
+def test_a_line_of_the_wrong_width_reaches_the_flat_file_whole_and_fails_the_read(spark, tmp_path, monkeypatch, line):
+    monkeypatch.setattr(csv_files, "_ROWS_PER_FILE", 1)
+    data_dir = write_inputs(tmp_path / "in", hi_pattern_log=numbered([f"{BEGIN_MARKER} - CYCLE: d", ENTRY, line]))
+    jobs.flatten_pattern_logs(spark, data_dir, str(tmp_path))
+
+    def parts(name: str) -> list:
+        return [list(csv.reader(part.read_text().splitlines())) for part in sorted(tmp_path.glob(f"{name}/part-*"))]
+
+    assert parts("HI-Small_Patterns.csv") == [[FLAT_LOG.names, [*text.split(","), "1", "CYCLE", "d"]] for text in (ENTRY, line)]
+    assert parts("LI-Small_Patterns.csv") == [[FLAT_LOG.names]]
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        csv_files.read_csv(spark, str(tmp_path / "HI-Small_Patterns.csv"), FLAT_LOG).collect()
+
+
+def test_a_log_is_read_once_and_cut_evenly_whatever_gaps_its_numbers_have(spark, tmp_path, monkeypatch):
+    running, chunk_sizes = pattern_log.running, []
+
+    def measuring(rows, keys, order, chunk, **folds):
+        chunk_sizes.extend(bag(rows.select(chunk)).values())
+        return running(rows, keys, order, chunk, **folds)
+
+    monkeypatch.setattr(pattern_log, "running", measuring)
+    lines = [line for name in "AB" for line in block(name, *[payment()] * 28)]
+    data_dir = write_inputs(tmp_path, hi_pattern_log=[(2**place, line) for place, line in enumerate(lines)])
+    scanned = pattern_log.scan_lines(read_log_lines(spark, data_dir), lines_per_chunk=10)
+    assert len(chunk_sizes) == 3 and max(chunk_sizes) <= 22
+    assert not any(data_dir in file for file in scanned.inputFiles())
+    assert bag(scanned.where("in_block"), "attack_n", "pattern_name") == {(1, "A"): 28, (2, "B"): 28}

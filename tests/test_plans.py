@@ -41,12 +41,14 @@ def test_a_job_that_needs_only_accounts_reads_no_other_column(spark, messy_dir):
         jobs.failing_check_rows,
         jobs.unmatched_log_entries,
         jobs.account_master_upsert,
+        jobs.case_statements,
+        jobs.report_month_scan,
     ],
 )
-def test_results_are_the_same_when_only_a_full_bloom_filter_may_be_broadcast(spark, faulty_dir, monkeypatch, job):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, faulty_dir, monkeypatch, job):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", -1)
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = job(spark, faulty_dir)
-        assert all("_word" in line for line in plan_of(result).splitlines() if "BroadcastHashJoin" in line)
+        assert "BroadcastHashJoin" not in plan_of(result)
         assert_matches_sql(result, job, faulty_dir)

@@ -7,14 +7,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flowtrace import jobs
 from flowtrace.cli import main
-from flowtrace.plans.warehouse.published import ALL_TABLES, ATTACKS, PATTERNS, REPORT, TRANS, Warehouse
+from flowtrace.operators.materialise import stored
+from flowtrace.plans.warehouse.changes import refresh_and_compare
+from flowtrace.plans.warehouse.opening import open_warehouse
+from flowtrace.plans.warehouse.published import ALL_TABLES, ATTACKS, PATTERNS, REPORT, TRANS, TYPOLOGIES, Warehouse
 from flowtrace.plans.warehouse.raw_tables import declare_raw_tables
 from flowtrace.plans.warehouse.refresh import refresh
-from flowtrace.plans.warehouse.report import read_account, read_report
-from tests.support.compare import bag, plan_of
+from flowtrace.plans.warehouse.report import build_report, read_account, read_report
+from tests.support.compare import bag, plan_of, session_settings
 from tests.support.failures import Stopped, stop_before_commit
 from tests.support.tables import as_line, block, payment
 
@@ -148,3 +152,44 @@ def test_a_record_of_the_wrong_width_or_type_fails_the_read(spark, published, tm
     declare_raw_tables(spark, write_source_files(tmp_path, line), "medium", f"{published.folder}/flat_logs")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         spark.table("ext_hi_medium_trans").collect()
+
+
+def test_a_log_that_disappears_takes_its_attacks_out_of_all_tables_and_views(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out"), "medium")
+    refresh(warehouse, write_source_files(tmp_path / "source"))
+    assert len(open_warehouse(spark, warehouse.folder)) == 14
+    later = write_source_files(tmp_path / "later")
+    Path(later, "LI-Medium_Patterns.txt").unlink()
+
+    changes = bag(refresh_and_compare(warehouse, later), "account", "pattern_name", "rows_before", "rows_after")
+    assert set(changes) == {("L", "SINGLE", 1, 0), ("L", None, 0, 1)}
+    assert bag(spark.sql("SELECT risk_type FROM payment_attacks WHERE attack_count > 0")) == {("HI",): 1}
+    assert bag(warehouse.read(PATTERNS), "risk_type") == bag(warehouse.read(ATTACKS), "risk_type") == {("HI",): 1}
+    first_time = Warehouse(spark, str(tmp_path / "fresh"), "medium")
+    refresh(first_time, later)
+    assert contents(warehouse) == contents(first_time)
+
+
+def test_raw_tables_are_declared_by_a_command_and_found_by_a_later_one(spark, tmp_path, capsys):
+    source, out, saved = write_source_files(tmp_path / "source"), str(tmp_path / "out"), str(tmp_path / "figures")
+    assert main(["declare_raw_inputs", "--input", source, "--output", out, "--size", "medium", "--save", saved]) == 0
+    figures = bag(pq.read_table(saved))
+    assert len(figures) == 60
+    assert {("ext_hi_medium_trans", "account", 6, 6, 7), ("ext_li_medium_patterns", "attack_n", 1, 1, None)} <= set(figures)
+
+    spark.sql("DROP TABLE ext_hi_medium_trans")
+    counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in ("ext_hi_medium_trans", "payment_attacks", "smoke_test"))
+    assert main(["sql", "--warehouse", out, f"SELECT concat_ws('+', {counts}) AS counts"]) == 0
+    assert "6+7+1" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_report_scans_the_ledger_once_and_spreads_one_busy_minute(spark, published, broadcast_limit):
+    copies = published.read(TRANS).where("account = 'Z'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    ledger = stored(copies.withColumn("transaction_id", F.xxhash64("copy")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        rows = build_report(ledger, published.read(ATTACKS), published.read(TYPOLOGIES))
+        plan, sizes = plan_of(rows), bag(rows.select(F.spark_partition_id())).values()
+    assert sum("FileScan" in line and "amount_paid" in line for line in plan.splitlines()) == 1
+    assert "rangepartitioning" not in plan
+    assert sum(sizes) == 60_000 and max(sizes) < 21_000

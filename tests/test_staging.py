@@ -6,8 +6,12 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowtrace import jobs
+from flowtrace.model.labels import labels_of, report_rows
+from flowtrace.model.pattern_log import load_entries
+from flowtrace.model.payments import load_payments
 from tests.support.compare import bag
 from tests.support.tables import block, numbered, payment, write_inputs
 
@@ -85,3 +89,25 @@ def test_account_figures_mix_groups_and_currencies_and_count_both_legs(spark, tm
 def test_faulty_input_fails_the_job(spark, tmp_path, job, inputs, message):
     with pytest.raises(Exception, match=message):
         job(spark, write_inputs(tmp_path, **inputs))
+
+
+def test_an_entry_whose_id_alone_clashes_labels_nothing(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, hi_trans=[payment("A"), payment("Z")], hi_pattern_log=numbered(block("T", payment("A"))))
+    payments, entries = (load(spark, data_dir).withColumn("transaction_id", F.lit(0)) for load in (load_payments, load_entries))
+    assert set(bag(report_rows(payments, labels_of(entries)), "account", "pattern_name")) == {("A", "T"), ("Z", None)}
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (jobs.flow_edges, "total_paid", {1e33, 0.3}),
+        (jobs.bank_flow, "total_paid", {1e33}),
+        (jobs.stg_accounts, "current_balance", {-1e33}),
+        (jobs.account_history, "running_balance", {1e33, -1e33, 0.3, -0.3}),
+        (jobs.monthly_account_balances, "closing_balance", {1e33, -1e33, 0.3, -0.3}),
+    ],
+)
+def test_an_amount_too_large_for_a_decimal_is_added_and_leaves_others_exact(spark, tmp_path, job, column, expected):
+    rows = [payment("A", "B", 1e33), payment("C", "D", 0.1), payment("C", "D", 0.2)]
+    data_dir = write_inputs(tmp_path, hi_trans=rows, hi_accounts=[("Bank", "1", "A", "E", "Owner")])
+    assert {value for (value,) in bag(job(spark, data_dir), column)} == expected

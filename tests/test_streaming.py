@@ -82,13 +82,17 @@ def test_a_time_in_the_future_does_not_cost_messages_that_are_a_full_day_late(sp
     assert bag(Table(spark, f"{out}/off_time_messages").read(), "punctuality") == {("early",): 1, ("late",): 1}
 
 
-def test_files_that_come_out_of_order_fail_the_job_and_lose_nothing_in_one_batch(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "rows"), [(jobs.stream_hourly_bank_flow, 2), (jobs.stream_fan_out_alerts, 0), (jobs.stream_activity_bursts, 2)]
+)
+def test_files_that_come_out_of_order_fail_every_restart_and_lose_nothing_in_one_batch(spark, tmp_path, job, rows):
     week = 7 * 24 * 60
     data_dir = one_batch_each(tmp_path, message(0, 0), message(week, week), message(week, week))
     Path(data_dir, "trans_feed.parquet", "0.parquet").touch()
-    with pytest.raises(RuntimeError, match="out of order"):
-        jobs.stream_hourly_bank_flow(spark, data_dir, pace=FILE_BY_FILE)
-    assert jobs.stream_hourly_bank_flow(spark, data_dir).count() == 2
+    for _ in range(2):
+        with pytest.raises(Exception, match="out of order"):
+            job(spark, data_dir, str(tmp_path / "out"), FILE_BY_FILE)
+    assert job(spark, data_dir).count() == rows
 
 
 def test_a_late_event_joins_the_two_bursts_that_it_falls_between(spark, tmp_path):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from flowtrace.sources import tables
+from flowtrace.cli import main
 from flowtrace.sources.files import Files
 from flowtrace.sources.tables import Table
 from tests.support.compare import bag
@@ -58,26 +58,32 @@ def test_a_writer_that_missed_a_commit_is_refused(open_table, rows):
     assert bag(open_table().read()) == {("a", 1): 1}
 
 
-def test_many_small_appends_are_folded_together(open_table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_SMALL_WRITES", 2)
-    for number in range(6):
+def test_thirty_appends_to_one_month_leave_the_files_of_all_others_alone(spark, tmp_path, rows):
+    def other_files() -> set[str]:
+        return {file for file in table.read().inputFiles() if "key=may" not in file}
+
+    table = Table(spark, str(tmp_path), partition_by="key")
+    table.append(rows(("april", -1), ("october", -2)))
+    before = other_files()
+    for number in range(30):
+        table.append(rows(("may", number)))
+    assert other_files() == before and table.read().count() == 32
+
+
+def test_only_missing_keys_are_appended(open_table, rows):
+    for number in range(3):
         open_table().append_missing(rows(("first", number), (f"k{number}", number)))
-    table = open_table()
-    assert len(table.commit.base) <= 3
-    assert bag(table.read()) == Counter([("first", 0), *((f"k{number}", number) for number in range(6))])
-    assert bag(table.read_last_append()) == {("k5", 5): 1}
+    assert bag(open_table().read()) == Counter([("first", 0), ("k0", 0), ("k1", 1), ("k2", 2)])
+    assert bag(open_table().read_last_append()) == {("k2", 2): 1}
 
 
-@pytest.mark.parametrize("stored_keys", [1, 3000], ids=["small table", "large table"])
-def test_many_small_upserts_are_folded_together(open_table, rows, monkeypatch, stored_keys):
-    monkeypatch.setattr(tables, "MAX_SMALL_WRITES", 2)
-    expected = {f"k{number}": -1 for number in range(stored_keys)}
-    open_table().replace(rows(*expected.items()))
+def test_the_compact_command_needs_only_the_folder(open_table, rows):
     for number in range(5):
-        expected[f"k{number % 3}"] = number
-        open_table().upsert(rows((f"k{number % 3}", number)))
-    assert len(open_table().commit.upserts) <= 2
-    assert bag(open_table().read()) == Counter(expected.items())
+        open_table().upsert(rows((f"k{number % 3}", number)), ("source", number))
+    assert main(["compact", open_table().folder]) == 0
+    table = open_table()
+    assert len(table.read().inputFiles()) == 1 and table.has_applied(("source", 4))
+    assert bag(table.read()) == Counter([("k0", 3), ("k1", 4), ("k2", 2)])
 
 
 def test_replaced_writes_are_listed_but_never_deleted(open_table, rows):
