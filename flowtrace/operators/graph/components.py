@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,40 +20,39 @@ from flowtrace.operators.graph.paths import least_values, routes
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import counted, stored
 
+EDGES_AT_ONCE = 200_000
 # Trimming goes on while a pass removes at least this share of the edges.
 _MIN_TRIMMED_SHARE = 0.2
-_STEPS_BEFORE_SHORTCUTS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` of the edges, direction ignored: its component's ``least`` node and ``size``."""
-    return name_by_least_node(component_labels(stored(edges.select("src", "dst"))))
+    return name_by_least_node(component_labels(*counted(edges.select("src", "dst"), stored)))
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
-    """Per ``node`` of stored edges, direction ignored: a ``label``, which is some node of its component.
+def component_labels(edges: DataFrame, edge_count: int) -> DataFrame:
+    """Per ``node`` of counted, stored edges, direction ignored: a ``label``, which is some node of its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each step merges every node
     into the node of least random priority that a task finds it connected to, which is at least the
     least of its neighbours. The graph shrinks by a constant factor per step, so the number of
-    steps is logarithmic however long its chains are.
+    steps is logarithmic however long its chains are. It ends when a task can see all that is left at once.
     """
     node_type = edges.schema["src"].dataType.simpleString()
     edges, merges = edges.select("src", "dst"), []
-    while True:
+
+    def found_in_tasks(dealt: DataFrame) -> DataFrame:
         priorities = {f"{end}_priority": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
+        schema = f"node {node_type}, label {node_type}, priority bigint"
+        return dealt.withColumns(priorities).mapInArrow(partial(in_task.label_connected, most=EDGES_AT_ONCE), schema)
+
+    while edge_count > EDGES_AT_ONCE:
         # Rebalancing groups edges by source, but splits any partition that a hub makes too large.
-        found = (
-            both_directions(edges)
-            .hint("rebalance", "src")
-            .withColumns(priorities)
-            .mapInArrow(in_task.label_connected, f"node {node_type}, label {node_type}, priority bigint")
-        )
+        found = found_in_tasks(both_directions(edges).hint("rebalance", "src"))
         merges.append(stored(found.groupBy("node").agg(F.min_by("label", "priority").alias("label"))))
         contracted = with_end_values(edges, merges[-1]).selectExpr("src_value AS src", "dst_value AS dst")
-        edges, edges_left = counted(undirected(contracted), stored)
-        if not edges_left:
-            return final_labels(merges)
+        edges, edge_count = counted(undirected(contracted), stored)
+    return final_labels([*merges, stored(found_in_tasks(edges.coalesce(1)).drop("priority"))])
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -66,55 +65,65 @@ def strong_components(edges: DataFrame) -> DataFrame:
     edges, edges_left = counted(edges.where("src != dst").select("src", "dst"), stored)
     solved = [edges.selectExpr("src AS node", "src AS label").limit(0)]
     while edges_left:
-        edges = _trimmed(edges, edges_left)
-        nodes = stored(degrees(edges).join(component_labels(edges), "node"))
+        edges, edges_left = _trimmed(edges, edges_left)
+        nodes = stored(degrees(edges).join(component_labels(edges, edges_left), "node"))
         pieces = nodes.groupBy("label").agg(
             F.expr("every(fan_in = fan_out) AS balanced"), F.expr("sum(fan_out) < count(*) AS is_tree")
         )
         nodes = stored(lookup(nodes, pieces.where("NOT is_tree"), ["label"], "inner"))
         solved.append(nodes.where("balanced").select("node", "label"))
-        unsettled = nodes.where("NOT balanced").selectExpr("node AS src")
-        edges, edges_left = counted(edges.join(unsettled, "src", "left_semi"), stored)
+        unsettled = nodes.where("NOT balanced").selectExpr("node", "fan_in = 1 AND fan_out = 1 AS is_relay")
+        edges, edges_left = counted(edges.join(unsettled.selectExpr("node AS src"), "src", "left_semi"), stored)
         if edges_left:
-            members, fragments = _cut_apart(edges, seed=len(solved))
+            members, fragments = _cut_apart(edges, unsettled, seed=len(solved))
             solved.append(members)
             edges, edges_left = counted(fragments, stored)
     return name_by_least_node(reduce(DataFrame.unionByName, solved)).where("size > 1")
 
 
-def _trimmed(edges: DataFrame, count: int) -> DataFrame:
+def _trimmed(edges: DataFrame, count: int) -> tuple[DataFrame, int]:
     """The edges without those from nodes that nothing enters, and those into nodes that nothing leaves."""
     while True:
         entered, left = edges.selectExpr("dst AS src").distinct(), edges.selectExpr("src AS dst").distinct()
         passable = lookup(lookup(edges, entered, ["src"], "left_semi"), left, ["dst"], "left_semi")
         (edges, count), before = counted(passable, stored), count
         if not count or count > (1 - _MIN_TRIMMED_SHARE) * before:
-            return edges
+            return edges, count
+
+
+def _stand_ins(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per ``node``: its ``stand_in``, which is one node for a whole chain of relays and otherwise itself."""
+    in_chains = with_end_values(edges, nodes).where("src_value AND dst_value").select("src", "dst")
+    chains = component_labels(*counted(in_chains, stored))
+    return stored(nodes.join(chains, "node", "left").selectExpr("node", "coalesce(label, node) AS stand_in"))
 
 
-def _cut_apart(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _cut_apart(edges: DataFrame, nodes: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Some whole components, and the edges that can still lie inside one of the others.
 
-    Every node learns the node of least random priority among those that reach it, and among those
-    that it reaches. If the two are the same, it is in that node's component. Nodes that differ in
-    either cannot share a component. Both searches run as one, in a forward and a reversed copy of the graph.
+    A relay has one edge in and one out; all other nodes are junctions. Every node learns the junction
+    of least random priority among those that reach it, and among those that it reaches. If the two are
+    the same, it is in that junction's component. Nodes that differ in either cannot share a component.
+    Both searches run as one, in a forward and a reversed copy of the graph with its chains shortened.
     """
 
     def in_copy(forward: bool, node: str) -> Column:
         return F.struct(F.lit(forward).alias("forward"), F.col(node).alias("id"))
 
-    copies = edges.select(in_copy(True, "src").alias("src"), in_copy(True, "dst").alias("dst")).unionAll(
-        edges.select(in_copy(False, "dst"), in_copy(False, "src"))
+    stand_ins = _stand_ins(edges, nodes)
+    short = with_end_values(edges, stand_ins).selectExpr("src_value AS src", "dst_value AS dst").where("src != dst")
+    ends = [in_copy(True, "src"), in_copy(True, "dst"), in_copy(False, "dst"), in_copy(False, "src")]
+    start = nodes.where("NOT is_relay").select(
+        F.explode(F.array(in_copy(True, "node"), in_copy(False, "node"))).alias("node"),
+        F.struct(F.xxhash64("node", F.lit(seed)).alias("priority"), "node").alias("value"),
     )
-    own_mark = F.struct(F.xxhash64("node.id", F.lit(seed)).alias("priority"), F.col("node.id").alias("node"))
-    start = both_directions(copies).selectExpr("src AS node").withColumn("value", own_mark)
-    with routes(copies) as graph:
-        least = least_values(graph, start, F.col("value"), steps_before_shortcuts=_STEPS_BEFORE_SHORTCUTS)
+    with routes(short.select(F.stack(F.lit(2), *ends).alias("src", "dst"))) as graph:
+        least = least_values(graph, start, F.col("value"))
     marks = stored(
-        least.groupBy(F.col("node.id").alias("id"))
+        least.groupBy(F.col("node.id").alias("stand_in"))
         .agg(F.max_by("value", "node.forward").alias("upstream"), F.min_by("value", "node.forward").alias("downstream"))
-        .withColumnRenamed("id", "node")
     )
+    marks = stored(stand_ins.join(marks, "stand_in"))
 
     members = marks.where("upstream = downstream").selectExpr("node", "upstream.node AS label")
     undecided = marks.where("upstream != downstream").select("node", F.struct("upstream", "downstream"))

@@ -16,15 +16,13 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_EDGES_AT_ONCE = 1_000_000
 
-
-def label_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the nodes of each stretch of a partition's edges with the connected node of least ``priority``."""
+def label_connected(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Label the nodes of each stretch of about ``most`` edges with the connected node of least ``priority``."""
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= MAX_EDGES_AT_ONCE:
+        if sum(map(len, held)) > most:
             yield _labels(pa.concat_batches(held))
             held = []
     if held:

@@ -1,4 +1,4 @@
-"""The graph algorithms against brute force, on both their in-task and their distributed paths."""
+"""The graph algorithms against brute force."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from flowtrace.operators.graph import paths
+from flowtrace.operators.graph import components, paths
 from flowtrace.operators.graph.adjacency import Adjacency
 from flowtrace.operators.graph.communities import modularity_communities
 from flowtrace.operators.graph.components import connected_components, strong_components
-from flowtrace.operators.graph.layers import chain_layers
+from flowtrace.operators.graph.sweeps import chain_layers
 from tests.support.compare import bag, session_settings
 from tests.support.graphs import both_ways, distances, successors
 from tests.support.tables import frame
@@ -36,7 +36,8 @@ def steps_taken(monkeypatch):
     return steps
 
 
-def test_components_when_no_task_sees_a_whole_chain(spark):
+def test_components_when_no_task_sees_a_whole_chain(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", 20)
     edges = random_edges(1, 200, 120) + list(pairwise(range(1000, 3000)))
     graph = successors(both_ways(edges))
     members = {node: distances(graph, node) if node < 1000 else range(1000, 3000) for node in graph}
@@ -45,13 +46,25 @@ def test_components_when_no_task_sees_a_whole_chain(spark):
     assert found == Counter((node, min(members[node]), len(members[node])) for node in graph)
 
 
-@pytest.mark.parametrize("max_edges_in_task", [30, 1000], ids=["distributed", "in task"])
-def test_strong_components(spark, max_edges_in_task):
-    edges = random_edges(2, 40, 70) + [(50, 51), (51, 50), (51, 0), (60, 60)]
+def test_nodes_that_agree_up_to_a_nul_character_stay_apart(spark):
+    apart = frame(spark, "src string, dst string", [("A\0x", "B"), ("A\0y", "C")])
+    assert set(bag(connected_components(apart), "least", "size")) == {("A\0x", 2), ("A\0y", 2)}
+    assert strong_components(frame(spark, "src string, dst string", [("A\0x", "B"), ("B", "A\0y")])).isEmpty()
+
+
+def test_a_long_loop_with_a_chord_and_a_long_tail_takes_few_steps(spark, steps_taken):
+    edges = [*pairwise(range(600)), (299, 0), (10, 200)]
+    found = strong_components(frame(spark, EDGES, edges))
+    assert bag(found, "node", "least", "size") == Counter((node, 0, 300) for node in range(300))
+    assert len(steps_taken) < 40
+
+
+def test_strong_components(spark):
+    edges = random_edges(2, 40, 70) + [(50, 51), (51, 50), (51, 0), (60, 60), (70, 71), (71, 70)]
     graph = successors(edges)
     reach = {node: distances(graph, node) for node in graph}
     circles = {node: [other for other in reach[node] if node in reach[other]] for node in graph}
-    found = strong_components(frame(spark, EDGES, edges), max_edges_in_task)
+    found = strong_components(frame(spark, EDGES, edges))
     assert bag(found, "node", "least", "size") == Counter(
         (node, min(circle), len(circle)) for node, circle in circles.items() if len(circle) > 1
     )
@@ -126,8 +139,8 @@ def test_a_hubs_edges_are_spread_over_partitions_and_each_is_followed_once(spark
         assert len(bag(graph.edges.where("src = 0").select(F.spark_partition_id()))) > 1
 
 
-@pytest.mark.parametrize("max_edges_in_task", [25, 1000], ids=["distributed", "in task"])
-def test_layers_are_the_longest_chains_in_strict_time_order(spark, max_edges_in_task):
+@pytest.mark.parametrize("slice_edges", [14, 1000])
+def test_layers_are_the_longest_chains_in_strict_time_order(spark, slice_edges):
     rng = random.Random(4)
     edges = [(rng.choice((1, 1, 1, 2)), *edge, rng.randrange(6)) for edge in random_edges(4, 7, 70)]
 
@@ -135,7 +148,7 @@ def test_layers_are_the_longest_chains_in_strict_time_order(spark, max_edges_in_
     def layer(graph, src, _, time):
         return 1 + max((layer(*e) for e in edges if (e[0], e[2]) == (graph, src) and e[3] < time), default=0)
 
-    found = chain_layers(frame(spark, f"graph bigint, {EDGES}, time bigint", edges), max_edges_in_task)
+    found = chain_layers(frame(spark, f"graph bigint, {EDGES}, time bigint", edges), slice_edges)
     assert bag(found, "graph", "src", "dst", "time", "layer") == Counter((*edge, layer(*edge)) for edge in set(edges))
 
 
