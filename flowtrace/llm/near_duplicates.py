@@ -8,7 +8,7 @@ listing the links:
 2. Each text is aligned with the *leaders* of its buckets (texts that share a sketch). That joins a
    group of near copies with one or two alignments per member, however large it is.
 3. Buckets that still hold several classes are searched, in tiles, for candidates between classes.
-   A text proposes a few at a time, and more in each further round until none is left untried.
+   All of those are tried, except that a tile skips the ones whose classes it has already joined.
 """
 
 from __future__ import annotations
@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 
 from flowtrace.llm import arrays
 from flowtrace.llm.frames import prepared, unused_name, whole_text
-from flowtrace.llm.order_minhash import BAG_BITS, OrderMinHash, fewest_edits
+from flowtrace.llm.order_minhash import BAG_BITS, OrderMinHash, fewest_edits, words_of
 from flowtrace.operators.graph.components import component_labels
+from flowtrace.operators.graph.edges import final_labels
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import counted, measured, stored
+from flowtrace.operators.materialise import counted, stored
 from flowtrace.session import shuffle_partitions
 
-TILE_TEXTS = 512
-FIRST_PROPOSALS, PROPOSAL_GROWTH = 16, 32
-_ROWS_COMPARED_AT_ONCE = 64
+# A tile has about this many texts, or words, a side.
+TILE_TEXTS, TILE_WORDS = 512, 500_000
+_STRIPE_ROWS = 64
+_ENTRY = pa.struct({"group": pa.int64(), "node": pa.int64(), "label": pa.int64(), "partners": pa.list_(pa.int64())})
+_LINK = pa.struct({"src": pa.int64(), "dst": pa.int64()})
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -83,11 +86,16 @@ def _members(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         )
     )
     wording = docs.select(_identity(F.col("digest")).alias("identity"), "text")
-    involved = stored(texts.join(_shared_buckets(texts, method), "node"))
+    involved = stored(texts.drop("digest").join(_shared_buckets(texts, method), "node"))
     wording = stored(wording.join(involved, "identity").select("node", "text").dropDuplicates(["node"]))
 
-    labelled = _with_labels(texts.select("node", "digest"), _connect(involved, wording, method))
-    return lookup(docs.select("doc_id", "digest"), labelled.drop("node"), ["digest"])
+    def classes(entries: DataFrame) -> DataFrame:
+        return component_labels(*counted(_links(entries, wording, method), stored))
+
+    around_leaders = classes(_leader_groups(involved, method))
+    joined_up = classes(_tile_groups(_with_labels(involved, around_leaders), method))
+    nodes = _with_labels(texts.select("node", "digest"), around_leaders).selectExpr("digest AS node", "label")
+    return lookup(docs.select("doc_id", "digest"), final_labels([nodes, joined_up]).toDF("digest", "label"), ["digest"])
 
 
 def _shared_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -99,79 +107,55 @@ def _shared_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return shared.groupBy("node").agg(own).where(F.size("buckets") >= method.min_agreeing)
 
 
-def _connect(involved: DataFrame, wording: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The class ``label`` of every ``node`` that has a link."""
-    tried = stored(_aligned(_pairs_with_leaders(involved, method), wording, method))
-    labels, proposals = stored(component_labels(tried.where("linked"))), FIRST_PROPOSALS
-    while True:
-        proposed, found, held_back = measured(
-            _pairs_between_classes(involved, labels, method, proposals),
-            F.count("*"),
-            F.bool_or("has_more"),
-            keep=stored,
-        )
-        if not found:
-            return labels
-        pairs = proposed.select("node", F.explode("partners").alias("partner"))
-        pairs = pairs.selectExpr("greatest(node, partner) AS src", "least(node, partner) AS dst")
-        fresh = _aligned(pairs.join(tried, ["src", "dst"], "left_anti"), wording, method)
-        fresh, any_linked = measured(fresh, F.bool_or("linked"), keep=stored)
-        tried = tried.unionByName(fresh)
-        if any_linked:
-            labels = stored(component_labels(tried.where("linked")))
-        if not held_back:
-            return labels
-        proposals *= PROPOSAL_GROWTH
-
-
 def _with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def _pairs_with_leaders(involved: DataFrame, method: OrderMinHash) -> DataFrame:
-    def is_candidate(leader: Column) -> Column:
-        agreeing = F.size("leaders") - F.size(F.array_remove("leaders", leader))
-        return (leader != F.col("src")) & (agreeing >= method.min_agreeing)
+def _links(entries: DataFrame, wording: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Align the candidates in each ``group`` of entries, and return edges between the classes that they join.
 
-    led = involved.selectExpr("node AS src", "buckets.leader AS leaders")
-    return led.select("src", F.explode(F.filter(F.array_distinct("leaders"), is_candidate)).alias("dst"))
+    An entry is a text (``node``) and its class (``label``). Those with null ``partners`` are held in
+    memory. The others stream past, and are aligned with those of the held ones that they name.
+    """
+    dealt = entries.join(wording, "node").repartition(shuffle_partitions(entries.sparkSession), "group")
+    in_order = dealt.sortWithinPartitions("group", F.isnotnull("partners"), "node")
+    return in_order.mapInArrow(partial(_align_groups, method=method), "src long, dst long")
 
 
-def _aligned(pairs: DataFrame, wording: DataFrame, method: OrderMinHash) -> DataFrame:
-    def are_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return method.are_similar(ones, others)
+def _leader_groups(involved: DataFrame, method: OrderMinHash) -> DataFrame:
+    def is_candidate(leader: Column) -> Column:
+        agreeing = F.size("leaders") - F.size(F.array_remove("leaders", leader))
+        return (leader != F.col("node")) & (agreeing >= method.min_agreeing)
 
-    # Leaders come second, so that a hot one's rows are already heavy enough for Spark to split them.
-    sides = pairs.join(wording.toDF("src", "one"), "src").join(wording.toDF("dst", "other"), "dst")
-    return sides.select("src", "dst", F.arrow_udf(are_similar, "boolean")("one", "other").alias("linked"))
+    led = involved.selectExpr("node", "buckets.leader AS leaders")
+    pairs = led.select("node", F.explode(F.filter(F.array_distinct("leaders"), is_candidate)).alias("leader"))
+    group = F.xxhash64("leader", F.expr(f"node DIV {TILE_TEXTS}")).alias("group")
+    entries = pairs.select(group, F.expr("stack(2, leader, NULL, node, array(leader)) AS (node, partners)"))
+    return entries.distinct().withColumn("label", F.col("node"))
 
 
-def _pairs_between_classes(involved: DataFrame, labels: DataFrame, method: OrderMinHash, proposals: int) -> DataFrame:
-    """Per ``node`` and tile: up to ``proposals`` candidate ``partners`` of other classes, and if it ``has_more``.
+def _tile_groups(involved: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The entries for ``_links`` that cover all candidates of different classes, found from sketches alone.
 
     A text leaves out its ``min_agreeing - 1`` largest buckets, which is where boilerplate puts it.
     That loses nothing: candidates share ``min_agreeing`` buckets, and neither leaves out the smallest.
     Members of a bucket's ``main`` class are never compared with each other.
     """
     searched = F.slice("buckets.sketch", 1, F.size("buckets") - method.min_agreeing + 1)
-    texts = _with_labels(involved.select("node", "n_words", "sketches", "bag", searched.alias("searched")), labels)
-    entries = texts.select("node", "label", "sketches", F.explode("searched").alias("sketch"))
-    entries = entries.select("node", "label", "sketch", F.col("sketches")[F.col("sketch")].alias("bucket"))
-    mixed, found = counted(
+    texts = involved.select("node", "label", "n_words", "sketches", "bag", searched.alias("searched"))
+    entries = texts.select("*", F.explode("searched").alias("sketch"))
+    entries = entries.select("node", "label", "n_words", "sketch", F.col("sketches")[F.col("sketch")].alias("bucket"))
+    mixed = stored(
         entries.groupBy("bucket", "label")
-        .count()
+        .agg(F.sum(F.greatest("n_words", F.lit(TILE_WORDS // TILE_TEXTS))).alias("words"))
         .groupBy("bucket")
         .agg(
-            F.max_by("label", F.struct("count", "label")).alias("main"),
-            F.ceil((F.sum("count") - F.max("count")) / TILE_TEXTS).alias("rows"),
-            F.ceil(F.sum("count") / TILE_TEXTS).alias("columns"),
+            F.max_by("label", F.struct("words", "label")).alias("main"),
+            F.ceil((F.sum("words") - F.max("words")) / TILE_WORDS).alias("rows"),
+            F.ceil(F.sum("words") / TILE_WORDS).alias("columns"),
         )
-        .where("rows > 0"),
-        stored,
+        .where("rows > 0")
     )
-    schema = "node long, partners array<long>, has_more boolean"
-    if not found:
-        return involved.sparkSession.createDataFrame([], schema)
 
     def seats(is_row: bool, own: str, other: str) -> Column:
         def seat(index: Column) -> Column:
@@ -194,8 +178,11 @@ def _pairs_between_classes(involved: DataFrame, labels: DataFrame, method: Order
             F.collect_list(F.when(F.col("is_row"), member)).alias("rows"),
             F.collect_list(F.when(~F.col("is_row"), member)).alias("columns"),
         )
+        .where("size(rows) > 0 AND size(columns) > 0")
+        .withColumn("tile", F.col("tile").withField("group", F.xxhash64("tile")))
     )
-    return tiles.mapInArrow(partial(_search_tiles, method=method, proposals=proposals), schema)
+    schema = "group long, node long, label long, partners array<long>"
+    return tiles.mapInArrow(partial(_search_tiles, method=method), schema)
 
 
 @dataclass(frozen=True)
@@ -227,31 +214,62 @@ class _Texts:
         return _Texts(*(getattr(self, field.name)[part] for field in fields(self)))
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], method: OrderMinHash, proposals: int) -> Iterator[pa.RecordBatch]:
+def _search_tiles(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = (_Texts.per_list(batch[side], method.sketches) for side in ("rows", "columns"))
-        found = [
-            {"node": node, "partners": partners[:proposals].copy(), "has_more": len(partners) > proposals}
-            for tile, rows, columns in zip(batch["tile"].to_pylist(), *sides, strict=True)
-            for first in range(0, len(rows.node), _ROWS_COMPARED_AT_ONCE)
-            for node, partners in _candidates(rows[first : first + _ROWS_COMPARED_AT_ONCE], columns, tile, method)
-        ]
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
-
-
-def _candidates(rows: _Texts, columns: _Texts, tile: dict, method: OrderMinHash) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row's candidates, likeliest first. A pair is left to the first sketch in which it is searched."""
+        sides, entries = (_Texts.per_list(batch[side], method.sketches) for side in ("rows", "columns")), []
+        for tile, rows, columns in zip(batch["tile"].to_pylist(), *sides, strict=True):
+            stripes = (rows[first : first + _STRIPE_ROWS] for first in range(0, len(rows.node), _STRIPE_ROWS))
+            wanted = np.concatenate([_candidates(stripe, columns, tile, method) for stripe in stripes])
+            for row in np.flatnonzero(wanted.any(axis=1)):
+                entries.append((tile["group"], rows.node[row], rows.label[row], None))
+            for column in np.flatnonzero(wanted.any(axis=0)):
+                partners = rows.node[wanted[:, column]]
+                entries.append((tile["group"], columns.node[column], columns.label[column], partners))
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
+
+
+def _candidates(rows: _Texts, columns: _Texts, tile: dict, method: OrderMinHash) -> np.ndarray:
+    """Per row and column: whether they are candidates that could align, and this tile is the one to try them.
+
+    A pair meets in every bucket that both search. It falls to the first of those from a sketch that
+    the pair picks at random, which spreads a crowd of similar texts over all its tiles.
+    """
     agree = rows.sketches[:, None] == columns.sketches
-    once = (columns.label == tile["main"]) | (rows.label[:, None] < columns.label)
-    row, column = np.nonzero(once & (agree.sum(axis=2, dtype=np.int16) >= method.min_agreeing))
-    met_before = (agree[row, column] & rows.searched[row] & columns.searched[column])[:, : tile["sketch"]].any(axis=1)
-    row, column = row[~met_before], column[~met_before]
+    wanted = (columns.label == tile["main"]) | (rows.label[:, None] < columns.label)
+    wanted &= agree.sum(axis=2, dtype=np.int16) >= method.min_agreeing
+    row, column = np.nonzero(wanted)
+
+    turns = (np.arange(method.sketches) - np.arange(method.sketches)[:, None]) % method.sketches
+    start = arrays.mix((rows.node[row] + columns.node[column]).view(np.uint64)) % np.uint64(method.sketches)
+    sooner = (turns < turns[:, [tile["sketch"]]])[start]
+    elsewhere = (agree[row, column] & rows.searched[row] & columns.searched[column] & sooner).any(axis=1)
+    wanted[row, column] = ~elsewhere
+    row, column = row[~elsewhere], column[~elsewhere]
 
     lengths, other_lengths = rows.n_words[row], columns.n_words[column]
     edits = fewest_edits(rows.bag[row], lengths, columns.bag[column], other_lengths)
-    possible = np.flatnonzero(edits <= method.max_edits(np.maximum(lengths, other_lengths)))
-    if len(possible):
-        possible = possible[np.lexsort((edits[possible], row[possible]))]
-        row, firsts = np.unique(row[possible], return_index=True)
-        yield from zip(rows.node[row].tolist(), np.split(columns.node[column[possible]], firsts[1:]), strict=True)
+    wanted[row, column] = edits <= method.max_edits(np.maximum(lengths, other_lengths))
+    return wanted
+
+
+def _align_groups(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
+    current, held, joined = None, {}, {}
+
+    def class_of(label: int) -> int:
+        while label in joined:
+            label = joined[label]
+        return label
+
+    for batch in batches:
+        links, columns = [], (batch[name].to_pylist() for name in ("group", "node", "label", "partners"))
+        for group, node, label, partners, words in zip(*columns, words_of(batch["text"]), strict=True):
+            if group != current:
+                current, held, joined = group, {}, {}
+            if partners is None:
+                held[node] = label, words
+            for other_label, other_words in map(held.get, partners or ()):
+                ours, theirs = class_of(label), class_of(other_label)
+                if ours != theirs and method.are_similar(words, other_words):
+                    joined[max(ours, theirs)] = min(ours, theirs)
+                    links.append((ours, theirs))
+        yield pa.RecordBatch.from_struct_array(pa.array(links, _LINK))

@@ -7,8 +7,10 @@ share those k-mers *and* their order, which makes agreement follow edit similari
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +59,9 @@ class OrderMinHash:
             bag=arrays.binary_array(np.packbits(bags), rows * BAG_BITS // 8),
         )
 
-    def are_similar(self, ones: pa.Array, others: pa.Array) -> pa.Array:
-        """Whether one minus the word edit distance over the longer length reaches ``min_similarity``."""
-
-        def similar(one: bytes, other: bytes) -> bool:
-            ours, theirs = one.split(), other.split()
-            return banded_distance(ours, theirs, int(self.max_edits(max(len(ours), len(theirs))))) is not None
-
-        sides = (pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist() for texts in (ones, others))
-        return pa.array(map(similar, *sides), pa.bool_())
+    def are_similar(self, ours: Sequence[bytes], theirs: Sequence[bytes]) -> bool:
+        """Whether one minus the edit distance of two texts' words over the longer length reaches ``min_similarity``."""
+        return banded_distance(ours, theirs, int(self.max_edits(max(len(ours), len(theirs))))) is not None
 
     def _sketch(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         orders = mix(np.arange(1, self.sketches + 1, dtype=np.uint64)) | np.uint64(1)
@@ -87,6 +83,11 @@ class OrderMinHash:
         return sketches
 
 
+def words_of(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Each text's words as they are sketched: in lower case."""
+    return map(bytes.split, pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist())
+
+
 def _labelled(hashes: np.ndarray, text_of: np.ndarray) -> np.ndarray:
     """Each hash mixed with the number of times that it occurred before in its text."""
     order = np.argsort(hashes, kind="stable")
@@ -108,7 +109,9 @@ def _least_places(kmers: np.ndarray, orders: np.ndarray, count: int) -> np.ndarr
     return places
 
 
-def fewest_edits(bags: np.ndarray, lengths: np.ndarray, other_bags: np.ndarray, other_lengths: np.ndarray) -> np.ndarray:
+def fewest_edits(
+    bags: np.ndarray, lengths: np.ndarray, other_bags: np.ndarray, other_lengths: np.ndarray
+) -> np.ndarray:
     """A lower bound on the edit distance of pairs of texts: a bit in only one bag is a word without a partner."""
     only_ours = np.bitwise_count(bags & ~other_bags).sum(axis=1, dtype=np.int64)
     only_theirs = np.bitwise_count(other_bags & ~bags).sum(axis=1, dtype=np.int64)
@@ -126,6 +129,10 @@ def banded_distance(rows: Sequence[Hashable], columns: Sequence[Hashable], max_e
     surplus = abs(len(rows) - len(columns))
     if surplus > max_edits:
         return None
+    head = _common_length(rows, columns)
+    tail = _common_length(reversed(rows[head:]), reversed(columns[head:]))
+    rows, columns = rows[head : len(rows) - tail], columns[head : len(columns) - tail]
+
     reach = (max_edits + surplus) // 2
     block_size = min(max(2 * reach, 128), 4096)
     top = bottom = at_top = rises = falls = 0
@@ -149,3 +156,7 @@ def banded_distance(rows: Sequence[Hashable], columns: Sequence[Hashable], max_e
             rises, falls = ((rises & level) << 1 | ~(level | grows)) & band, grows & level & band
     distance = at_top + rises.bit_count() - falls.bit_count()
     return distance if distance <= max_edits else None
+
+
+def _common_length(ones: Iterable[Hashable], others: Iterable[Hashable]) -> int:
+    return sum(takewhile(bool, map(eq, ones, others)))

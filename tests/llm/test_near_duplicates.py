@@ -38,7 +38,8 @@ def random_pairs(count, longest):
         other = list(one)
         for _ in range(chance.randrange(6)):
             start = chance.randint(0, len(other))
-            other[start : start + chance.randrange(longest // 8)] = chance.choices(alphabet, k=chance.randrange(longest // 8))
+            inserted = chance.choices(alphabet, k=chance.randrange(longest // 8))
+            other[start : start + chance.randrange(longest // 8)] = inserted
         yield one, other
 
 
@@ -76,7 +77,6 @@ def test_alignment_decides_at_exactly_the_threshold(spark):
 def test_crowded_buckets_against_brute_force(spark, monkeypatch):
     """Texts made of the same blocks share buckets and bags, but align only if the blocks come in one order."""
     monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 8)
-    monkeypatch.setattr(near_duplicates, "FIRST_PROPOSALS", 1)
     chance, blocks = random.Random(0), [words(25, seed) for seed in range(4)]
     texts = [edited(sum(chance.sample(blocks, 4), []), chance.sample(range(100), 2), f"x{n}") for n in range(60)]
     texts += [edited(words(100, 9), range(15 * step), "y") for step in range(7)]
@@ -92,13 +92,13 @@ def test_crowded_buckets_against_brute_force(spark, monkeypatch):
 
 
 def test_a_large_group_takes_few_alignments_and_boilerplate_links_nothing(spark, monkeypatch):
-    aligned, counts = near_duplicates._aligned, []
+    links, counts = near_duplicates._links, []
 
-    def counting(pairs, *rest):
-        counts.append(pairs.count())
-        return aligned(pairs, *rest)
+    def counting(entries, *rest):
+        counts.append(entries.selectExpr("explode(partners)").count())
+        return links(entries, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_aligned", counting)
+    monkeypatch.setattr(near_duplicates, "_links", counting)
     texts = [edited(words(120, 0), [number % 120], f"x{number}") for number in range(900)]
     texts += [words(120, 0)] * 300 + [words(60, 1) + words(60, seed) for seed in range(2, 302)]
     sizes = by_id(near_duplicate_classes(documents(spark, map(" ".join, texts))), "class_size")
