@@ -10,8 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from flowtrace.llm.arrays import sums_between
-
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
 
@@ -31,26 +29,34 @@ class Crf:
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The likeliest tags of every chain, by Viterbi's algorithm."""
         best, tags = self.emissions(features), np.full(features.shape[1], OUTSIDE)
-        open_chains = sums_between(self._may_beat_outside(best), offsets) > 0
-        starts, lengths = offsets[:-1][open_chains], np.diff(offsets)[open_chains]
+        starts, lengths = self._open_stretches(best, offsets)
         steps = _later_steps(starts, lengths)
         best[:, starts] += self.transitions[OUTSIDE, :, None]
         for at in steps:
             best[:, at] += (best[:, None, at - 1] + self.transitions[:, :, None]).max(axis=0)
         lasts = starts + lengths - 1
-        tags[lasts] = best[:, lasts].argmax(axis=0)
+        leaving = self.transitions[:, [OUTSIDE]] * ~np.isin(lasts + 1, offsets)
+        tags[lasts] = (best[:, lasts] + leaving).argmax(axis=0)
         for at in reversed(steps):
             tags[at - 1] = (best[:, at - 1] + self.transitions[:, tags[at]]).argmax(axis=0)
         return tags
 
-    def _may_beat_outside(self, emissions: np.ndarray) -> np.ndarray:
-        """Whether another tag could gain anything at a token, given the best ways into and out of it.
+    def _open_stretches(self, emissions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the stretches between tokens that the best path is sure to leave outside.
 
-        A chain without such a token is outside throughout, and needs no search.
+        What a span gains over staying outside is at most the sum of its tokens' best gains. A token that
+        lies in no range with a positive sum is in no span, so even a very long chain needs few steps.
         """
-        gains = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
-        allowance = gains.max(axis=0) + np.maximum(gains[:, OUTSIDE], 0)
-        return (emissions + allowance[:, None] > emissions[OUTSIDE])[[BEGIN, INSIDE]].any(axis=0)
+        moves = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
+        allowance = moves.max(axis=0) + np.maximum(moves[:, OUTSIDE], 0)
+        gains = np.maximum(*(emissions[tag] + allowance[tag] for tag in (BEGIN, INSIDE))) - emissions[OUTSIDE]
+        sums = np.append(0, np.cumsum(gains))
+        is_open = np.maximum.accumulate(sums[::-1])[::-1][1:] >= np.minimum.accumulate(sums)[:-1]
+        joined = np.zeros(len(sums), bool)
+        joined[1:-1] = is_open[1:] & is_open[:-1]
+        joined[offsets] = False
+        starts = np.flatnonzero(is_open & ~joined[:-1])
+        return starts, np.flatnonzero(is_open & ~joined[1:]) + 1 - starts
 
     def expectations(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each tag's probability at each token and the expected count of each transition, by forward-backward."""

@@ -136,7 +136,8 @@ class Lattice:
             free[targets] = edges = free[targets] - 1
             self._source[edges], self._piece[edges] = sources, pieces
         self._lengths = model.lengths
-        self._chance = self._filter(alpha * model.log_probabilities, arriving, 1 + arrays.offsets_of(np.bincount(place)))
+        first_nodes = 1 + arrays.offsets_of(np.bincount(place))
+        self._chance = self._filter(alpha * model.log_probabilities, arriving, first_nodes)
 
     def _filter(self, weights: np.ndarray, arriving: np.ndarray, first_nodes: np.ndarray) -> np.ndarray:
         """Each edge's share of the paths into its target. A node's last edge takes whatever is left."""

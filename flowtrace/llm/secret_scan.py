@@ -7,8 +7,9 @@ those that no pattern describes, judging by shape, neighbouring words and the ki
 from __future__ import annotations
 
 import re
+import string
 from bisect import bisect_right
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -33,6 +34,8 @@ TAGGED = "tagged"
 MIN_TAGGED_CHARS = 6
 REDACTED = "[SECRET]"
 SAMPLE_DOCUMENTS, EXCERPT_CHARS, TRAINING_EXAMPLES = 1000, 400, 4000
+_KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+_REST_OF_KEY = re.compile(f"[{_KEY_CHARACTERS}]*")
 
 # A kind, a start and an exclusive end, in code points.
 Span = tuple[str, int, int]
@@ -105,6 +108,7 @@ def scan_texts(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
     for index, tagged in tagged_spans(texts, tagger).items():
         starts = [start for _, start, _ in found[index]]
         reached = [0, *accumulate((end for _, _, end in found[index]), max)]
+        tagged = _whole_values(texts[index].as_py(), tagged)
         new = [span for span in tagged if reached[bisect_right(starts, span[1])] < span[2]]
         found[index] = sorted(found[index] + new, key=lambda span: span[1])
     return found
@@ -139,6 +143,16 @@ def tagged_spans(texts: pa.Array, tagger: Crf) -> dict[int, list[Span]]:
     return found
 
 
+def _whole_values(text: str, spans: list[Span]) -> Iterator[Span]:
+    """Widen ordered spans to the ends of the values that they lie in, so that no part of a key is left behind."""
+    reached = 0
+    for kind, start, end in spans:
+        if end > reached:
+            start = reached + len(text[reached:start].rstrip(_KEY_CHARACTERS))
+            reached = _REST_OF_KEY.match(text, end).end()
+            yield kind, start, reached
+
+
 def _text_around(text: str, spans: list[Span]) -> list[str]:
     parts, reached = [], 0
     for _, start, end in spans:

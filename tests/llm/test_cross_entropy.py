@@ -89,6 +89,7 @@ def test_an_empty_target_prefers_nothing(spark):
 
 
 def test_good_documents_score_lower(spark, sample_dir):
-    labelled = quality_likeness_scores(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = quality_likeness_scores(spark, sample_dir).join(labels, "doc_id")
     means = dict(labelled.groupBy("quality").avg("score").collect())
     assert means[1] < 0 < means[0]

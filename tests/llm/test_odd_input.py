@@ -21,7 +21,8 @@ from flowtrace.llm.winnowing import with_fingerprint
 from tests.llm.corpus import SCHEMA, odd_documents, write_documents
 from tests.support.compare import bag
 
-WORKING_NAMES = "_fields _REWRITTEN _repeats _repeats_key _host _identity _rank key row node label digest count a.b".split()
+WORKING_NAMES = "_fields _REWRITTEN _repeats _repeats_key _host _identity _rank".split()
+WORKING_NAMES += "key row node label digest count a.b".split()
 OUTPUT_NAMES = "n_words kept host secrets pseudonyms fingerprint piece_ids n_tokens score class_id length ids".split()
 OPERATORS = {
     "find_secrets": lambda docs, use: find_secrets(docs, use("tagger")),

@@ -27,9 +27,11 @@ def test_draws_follow_the_distribution_over_all_segmentations(piece_model, text,
             heads.append((tuple(piece_model.byte_ids[list(rest[0].encode())]), 1))
         return [head + tail for head, end in heads for tail in segmentations(rest[end:])]
 
-    weights = {way: math.exp(alpha * piece_model.log_probabilities[list(way)].sum()) for way in segmentations(f" {text}")}
+    scores = alpha * piece_model.log_probabilities
+    weights = {way: math.exp(scores[list(way)].sum()) for way in segmentations(f" {text}")}
     draws, total = 40_000, sum(weights.values())
-    drawn = Counter(map(tuple, sample_texts(piece_model, pa.array([text] * draws), np.arange(draws), alpha).to_pylist()))
+    sampled = sample_texts(piece_model, pa.array([text] * draws), np.arange(draws), alpha)
+    drawn = Counter(map(tuple, sampled.to_pylist()))
     assert drawn.keys() <= weights.keys()
     for way, weight in weights.items():
         expected = draws * weight / total

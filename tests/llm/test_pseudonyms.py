@@ -32,6 +32,10 @@ VALUES = [
 ]
 
 
+def shape(text):
+    return re.sub(r"\d", "9", re.sub(r"[^\W\d]", "a", text))
+
+
 def replaced(text, key=KEY, inverse=False):
     return replace_values(text, Feistel(key, inverse), FORMATS)
 
@@ -51,13 +55,14 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(kind, value):
         assert spans == [(kind, 8, len(image) - 5)] and value not in image
         assert replaced(image, key, inverse=True) == (text, [(kind, 8, 8 + len(value))])
         if "March" not in value:
-            assert re.sub(r"\d", "9", re.sub(r"[^\W\d]", "a", image)) == re.sub(r"\d", "9", re.sub(r"[^\W\d]", "a", text))
+            assert shape(image) == shape(text)
         images.add(image)
     assert len(images) == 30
 
 
 @pytest.mark.parametrize(
-    "text", ["2023-02-29", "DE88 3704 0044", "000-12-3456", "256.1.1.1", "1.2.3.4.5", "3.4111111111111111", "1234567890123"]
+    "text",
+    ["2023-02-29", "DE88 3704 0044", "000-12-3456", "256.1.1.1", "1.2.3.4.5", "3.4111111111111111", "1234567890123"],
 )
 def test_invalid_values_stay(text):
     assert replaced(text) == (text, [])
@@ -82,6 +87,7 @@ def test_documents_agree_across_partitions_and_other_text_stays(spark):
 
 
 def test_the_sample_corpus_can_be_restored_with_the_key(spark, sample_dir):
-    hidden, original = pseudonymised_documents(spark, sample_dir), bag(read_documents(spark, sample_dir), "doc_id", "text")
+    hidden = pseudonymised_documents(spark, sample_dir)
+    original = bag(read_documents(spark, sample_dir), "doc_id", "text")
     assert (bag(hidden, "doc_id", "text") - original).total() == hidden.where("n_replaced > 0").count() > 0
     assert bag(restore(hidden, TRIAL_KEY.encode()), "doc_id", "text") == original

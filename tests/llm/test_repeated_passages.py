@@ -44,8 +44,8 @@ def test_only_whole_windows_go_and_the_layout_stays(spark):
 def test_the_sketch_never_underestimates_and_rarely_overestimates(spark):
     number = F.col("id")
     item = F.when(number < 10_000, -1).when(number < 12_000, number % 1000).otherwise(number)
-    rows = stored(spark.range(30_000).select(item.alias("item"), F.xxhash64(item).alias("key"), F.lit(1).alias("weight")))
-    estimates = bag(with_estimates(rows, 30_000), "item", "estimate")
+    rows = spark.range(30_000).select(item.alias("item"), F.xxhash64(item).alias("key"), F.lit(1).alias("weight"))
+    estimates = bag(with_estimates(stored(rows), 30_000), "item", "estimate")
     assert estimates.total() == 30_000
     assert all(estimate >= min(count, SATURATED) for (_, estimate), count in estimates.items())
     assert sum(estimate > count for (_, estimate), count in estimates.items()) < 0.02 * len(estimates)

@@ -8,10 +8,12 @@ from flowtrace.llm.token_totals import TokenTotals, count_tokens, deleted, inser
 from flowtrace.sources.files import Files
 from tests.llm.corpus import documents
 from tests.support.compare import bag
+from tests.support.tables import frame
 
 
 def counts(spark, *rows):
-    return spark.createDataFrame(rows, "source string, lang string, tokenizer_version string, n_tokens int, n_bytes int")
+    layout = "source string, lang string, tokenizer_version string, n_tokens bigint, n_bytes bigint"
+    return frame(spark, layout, rows)
 
 
 def test_counts_carry_the_tokenizer_version(spark, vocabulary):

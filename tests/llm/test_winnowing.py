@@ -38,7 +38,9 @@ def test_marks_against_a_rolled_hash(spark, monkeypatch, gram, window, block):
 
 def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
     size = GRAM_WORDS + WINDOW_GRAMS - 1
-    texts = [words(30 + side, 2 * n + side) + words(size, 1000 + n) + words(9, side) for n in range(100) for side in (0, 1)]
+    texts = [
+        words(30 + side, 2 * n + side) + words(size, 1000 + n) + words(9, side) for n in range(100) for side in (0, 1)
+    ]
     prints = by_id(with_fingerprint(documents(spark, map(" ".join, texts))), "fingerprint")
     for ours, theirs in zip(prints[::2], prints[1::2], strict=True):
         assert any((value, place + 1) in theirs for value, place in ours if 30 <= place < 30 + size)
