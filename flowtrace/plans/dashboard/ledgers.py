@@ -11,7 +11,14 @@ from flowtrace.functions.times import to_minute
 from flowtrace.model.accounts import load_masters, owned_accounts
 from flowtrace.model.labels import MATCH_KEY, load_labels, load_orphans, load_report_rows, report_rows
 from flowtrace.model.pattern_log import ATTACK, HEADER
-from flowtrace.model.payments import balance_change, by_end, legs_of, load_flagged_payments, payments_of, prefilter_by_id
+from flowtrace.model.payments import (
+    balance_change,
+    by_end,
+    legs_of,
+    load_flagged_payments,
+    payments_of,
+    prefilter_by_id,
+)
 from flowtrace.operators.joins import lookup
 from flowtrace.operators.materialise import stored
 from flowtrace.operators.running import number_in_time

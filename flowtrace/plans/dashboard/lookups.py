@@ -17,7 +17,13 @@ from flowtrace.model.payments import legs_of, load_rows
 from flowtrace.operators.materialise import stored
 from flowtrace.plans.dashboard.ledgers import account_statements, attack_courses
 from flowtrace.plans.warehouse.published import Warehouse
-from flowtrace.plans.warehouse.report import publish_report, read_account, read_accounts, read_report, with_attack_numbers
+from flowtrace.plans.warehouse.report import (
+    publish_report,
+    read_account,
+    read_accounts,
+    read_report,
+    with_attack_numbers,
+)
 from flowtrace.schemas import PAYMENT_VALUES
 
 

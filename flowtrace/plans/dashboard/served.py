@@ -100,11 +100,12 @@ def control_figures(name: str, answer: DataFrame) -> DataFrame:
 
     def figures(field: StructField) -> Column:
         is_number = field.dataType in (AMOUNT, INTEGER)
+        abs_total = total(F.abs(F.col(field.name).cast(AMOUNT))) if is_number else F.lit(None).cast(AMOUNT)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count(field.name).alias("filled_count"),
-            (total(F.abs(F.col(field.name).cast(AMOUNT))) if is_number else F.lit(None).cast(AMOUNT)).alias("abs_total"),
+            abs_total.alias("abs_total"),
         )
 
     columns = answer.agg(F.array(*map(figures, answer.schema)).alias("columns"))

@@ -84,7 +84,7 @@ def read_report(warehouse: Warehouse, start: str | None = None, end: str | None
 
 
 def read_accounts(warehouse: Warehouse, accounts: Iterable[tuple[str, str]]) -> DataFrame:
-    """The published report rows that any of a few accounts, each a bank id and number in any spelling, sent or received.
+    """The published report rows of a few accounts, each given as a bank id and number in any spelling.
 
     An account's rows are scattered over time, so sorting does not help here; the Bloom filters do.
     """

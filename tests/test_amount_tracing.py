@@ -26,7 +26,8 @@ def replayed(data_dir: str) -> Counter:
     statement = """
         SELECT txn_time, receiver, (paid * 1000000)::HUGEINT, receiving_currency, (received * 1000000)::HUGEINT,
             sender, payment_currency
-        FROM transfers WHERE flagged AND paid > 0 AND received > 0 AND payment_currency || receiving_currency IS NOT NULL"""
+        FROM transfers
+        WHERE flagged AND paid > 0 AND received > 0 AND payment_currency || receiving_currency IS NOT NULL"""
     transfers, leads, rows = sorted(query(statement, data_dir)), query("FROM leads", data_dir), Counter()
     for case in {lead[0] for lead in leads}:
         held, gained, first = Counter(), Counter(), {}
@@ -38,7 +39,8 @@ def replayed(data_dir: str) -> Counter:
                 from_lead = any(lead[:2] == (case, sender) and (lead[2] or time) <= time for lead in leads)
                 gains[receiver, got_in] += int(received) * (int(paid) if from_lead else removed) // int(paid)
             held, gained, first = held + gains, gained + gains, dict.fromkeys(+gains, time) | first
-        rows.update((case, *key[0].split(" ", 1), key[1], gained[key] / 10**6, held[key] / 10**6, first[key]) for key in first)
+        for purse, time in first.items():
+            rows[case, *purse[0].split(" ", 1), purse[1], gained[purse] / 10**6, held[purse] / 10**6, time] += 1
     return rows
 
 
@@ -64,7 +66,8 @@ def test_slices_that_end_inside_a_minute_against_a_replay(spark, tmp_path):
 
     def transfer() -> dict:
         sides = {name: rng.choice(["Crown", "Crown", "Mark"]) for name in ("payment_currency", "receiving_currency")}
-        return flagged(*rng.sample("ABCDE", 2), rng.randrange(9), rng.randrange(6), amount_received=rng.randrange(9), **sides)
+        ends = rng.sample("ABCDE", 2)
+        return flagged(*ends, rng.randrange(9), rng.randrange(6), amount_received=rng.randrange(9), **sides)
 
     leads = [(1, "1", "A", None), (2, "1", "B", at(2)), (2, "1", "B", at(4)), (2, "1", "C", at(3))]
     data_dir = write_inputs(tmp_path, hi_trans=[transfer() for _ in range(100)], case_leads=leads)

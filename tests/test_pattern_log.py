@@ -87,7 +87,8 @@ def test_a_line_of_the_wrong_width_reaches_the_flat_file_whole_and_fails_the_rea
     def parts(name: str) -> list:
         return [list(csv.reader(part.read_text().splitlines())) for part in sorted(tmp_path.glob(f"{name}/part-*"))]
 
-    assert parts("HI-Small_Patterns.csv") == [[FLAT_LOG.names, [*text.split(","), "1", "CYCLE", "d"]] for text in (ENTRY, line)]
+    records = [[*text.split(","), "1", "CYCLE", "d"] for text in (ENTRY, line)]
+    assert parts("HI-Small_Patterns.csv") == [[FLAT_LOG.names, record] for record in records]
     assert parts("LI-Small_Patterns.csv") == [[FLAT_LOG.names]]
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         csv_files.read_csv(spark, str(tmp_path / "HI-Small_Patterns.csv"), FLAT_LOG).collect()

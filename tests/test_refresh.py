@@ -175,17 +175,19 @@ def test_raw_tables_are_declared_by_a_command_and_found_by_a_later_one(spark, tm
     assert main(["declare_raw_inputs", "--input", source, "--output", out, "--size", "medium", "--save", saved]) == 0
     figures = bag(pq.read_table(saved))
     assert len(figures) == 60
-    assert {("ext_hi_medium_trans", "account", 6, 6, 7), ("ext_li_medium_patterns", "attack_n", 1, 1, None)} <= set(figures)
+    assert ("ext_hi_medium_trans", "account", 6, 6, 7) in figures
+    assert ("ext_li_medium_patterns", "attack_n", 1, 1, None) in figures
 
     spark.sql("DROP TABLE ext_hi_medium_trans")
-    counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in ("ext_hi_medium_trans", "payment_attacks", "smoke_test"))
+    names = "ext_hi_medium_trans", "payment_attacks", "smoke_test"
+    counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in names)
     assert main(["sql", "--warehouse", out, f"SELECT concat_ws('+', {counts}) AS counts"]) == 0
     assert "6+7+1" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_the_report_scans_the_ledger_once_and_spreads_one_busy_minute(spark, published, broadcast_limit):
-    copies = published.read(TRANS).where("account = 'Z'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    copies = published.read(TRANS).where("account = 'Z'").selectExpr("*", "explode(sequence(1, 60000)) AS copy")
     ledger = stored(copies.withColumn("transaction_id", F.xxhash64("copy")))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         rows = build_report(ledger, published.read(ATTACKS), published.read(TYPOLOGIES))

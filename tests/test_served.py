@@ -11,7 +11,7 @@ import pytest
 from flowtrace import jobs
 from flowtrace.cli import main
 from flowtrace.plans.dashboard import lookups, served
-from flowtrace.plans.warehouse.published import ALL_TABLES, REPORT, Warehouse
+from flowtrace.plans.warehouse.published import ALL_TABLES, ATTACKS, REPORT, Warehouse
 from flowtrace.plans.warehouse.refresh import refresh
 from tests.support.compare import assert_matches_sql, bag, plan_of
 from tests.support.tables import frame
@@ -49,10 +49,10 @@ def test_one_account_in_any_spelling(warehouse, tmp_path):
 
 
 def test_one_transactions_attacks(warehouse):
-    rows = warehouse.read(REPORT).join(warehouse.read(ALL_TABLES[1]).select("attack_id", "attack_n"), "attack_id")
+    rows = warehouse.read(REPORT).join(warehouse.read(ATTACKS).select("attack_id", "attack_n"), "attack_id")
     ids = bag(rows, "transaction_id", "risk_type", "attack_n")
-    wanted = min(ids)[0]
-    expected = {row: count for row, count in bag(served.attack_drilldown(warehouse)).items() if (wanted, *row[:2]) in ids}
+    wanted, all_attacks = min(ids)[0], bag(served.attack_drilldown(warehouse))
+    expected = {row: count for row, count in all_attacks.items() if (wanted, *row[:2]) in ids}
     assert bag(lookups.transaction_attacks(warehouse, wanted)) == expected
     assert lookups.transaction(warehouse, 12345).isEmpty()
 

@@ -92,8 +92,10 @@ def test_faulty_input_fails_the_job(spark, tmp_path, job, inputs, message):
 
 
 def test_an_entry_whose_id_alone_clashes_labels_nothing(spark, tmp_path):
-    data_dir = write_inputs(tmp_path, hi_trans=[payment("A"), payment("Z")], hi_pattern_log=numbered(block("T", payment("A"))))
-    payments, entries = (load(spark, data_dir).withColumn("transaction_id", F.lit(0)) for load in (load_payments, load_entries))
+    log = numbered(block("T", payment("A")))
+    data_dir = write_inputs(tmp_path, hi_trans=[payment("A"), payment("Z")], hi_pattern_log=log)
+    payments = load_payments(spark, data_dir).withColumn("transaction_id", F.lit(0))
+    entries = load_entries(spark, data_dir).withColumn("transaction_id", F.lit(0))
     assert set(bag(report_rows(payments, labels_of(entries)), "account", "pattern_name")) == {("A", "T"), ("Z", None)}
 
 

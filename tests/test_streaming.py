@@ -83,7 +83,8 @@ def test_a_time_in_the_future_does_not_cost_messages_that_are_a_full_day_late(sp
 
 
 @pytest.mark.parametrize(
-    ("job", "rows"), [(jobs.stream_hourly_bank_flow, 2), (jobs.stream_fan_out_alerts, 0), (jobs.stream_activity_bursts, 2)]
+    ("job", "rows"),
+    [(jobs.stream_hourly_bank_flow, 2), (jobs.stream_fan_out_alerts, 0), (jobs.stream_activity_bursts, 2)],
 )
 def test_files_that_come_out_of_order_fail_every_restart_and_lose_nothing_in_one_batch(spark, tmp_path, job, rows):
     week = 7 * 24 * 60
