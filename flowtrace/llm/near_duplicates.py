@@ -157,32 +157,36 @@ def _tile_groups(involved: DataFrame, method: OrderMinHash) -> DataFrame:
         .where("rows > 0")
     )
 
-    def seats(is_row: bool, own: str, other: str) -> Column:
-        def seat(index: Column) -> Column:
-            place = {own: F.pmod(F.xxhash64("node"), F.col(own)), other: index}
-            tile = F.struct("bucket", "sketch", "main", place["rows"].alias("row"), place["columns"].alias("column"))
-            return F.struct(tile.alias("tile"), F.lit(is_row).alias("is_row"))
-
-        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), seat)
-
-    as_column, as_row = seats(False, "columns", "rows"), seats(True, "rows", "columns")
-    all_seats = F.when(F.col("label") == F.col("main"), as_column).otherwise(F.concat(as_column, as_row))
-    seated = entries.join(mixed, "bucket").select("node", all_seats.alias("seats"))
-    member = F.col("member")
-    tiles = (
-        seated.join(texts.select("node", F.struct("*").alias("member")), "node")
-        .select("member", F.inline("seats"))
-        .repartition(shuffle_partitions(involved.sparkSession), "tile")
+    places = entries.join(mixed, "bucket").groupBy("node").agg(F.collect_list(F.struct("sketch", *mixed.columns)))
+    members = places.toDF("node", "places").join(texts.select("node", F.struct("*").alias("member")), "node")
+    tiles = _tiles(members.select("member", F.inline("places")))
+    schema = "group long, node long, label long, partners array<long>"
+    return tiles.mapInArrow(partial(_search_tiles, method=method), schema)
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal each bucket's members into a grid of ``rows`` by ``columns`` tiles, and gather both sides of each tile.
+
+    Every member stands in all tiles of one column. One outside the main class also lies in all of one row.
+    """
+    seat, rows, columns, member = F.col("seat"), F.col("rows"), F.col("columns"), F.col("member")
+    own_row, own_column = (F.pmod(F.xxhash64("member.node"), count) for count in (rows, columns))
+    is_outsider = member["label"] != F.col("main")
+    row = F.when(seat < rows, seat).otherwise(own_row)
+    column = (own_column + F.greatest(seat - rows + 1, F.lit(0))) % columns
+    tile = F.struct(F.xxhash64("bucket", row, column).alias("group"), "sketch", "main").alias("tile")
+    last_seat = rows - 1 + F.when(is_outsider, columns - 1).otherwise(0)
+    return (
+        members.withColumn("seat", F.explode(F.sequence(F.lit(0), last_seat)))
+        .select(tile, member, (is_outsider & (row == own_row)).alias("is_row"), (seat < rows).alias("is_column"))
+        .repartition(shuffle_partitions(members.sparkSession), "tile")
         .groupBy("tile")
         .agg(
             F.collect_list(F.when(F.col("is_row"), member)).alias("rows"),
-            F.collect_list(F.when(~F.col("is_row"), member)).alias("columns"),
+            F.collect_list(F.when(F.col("is_column"), member)).alias("columns"),
         )
         .where("size(rows) > 0 AND size(columns) > 0")
-        .withColumn("tile", F.col("tile").withField("group", F.xxhash64("tile")))
     )
-    schema = "group long, node long, label long, partners array<long>"
-    return tiles.mapInArrow(partial(_search_tiles, method=method), schema)
 
 
 @dataclass(frozen=True)

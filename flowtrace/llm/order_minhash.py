@@ -20,6 +20,7 @@ from flowtrace.llm import arrays
 from flowtrace.llm.arrays import GOLDEN, Words, mix
 
 BAG_BITS = 1024
+_FIRST_BAND = 256
 _MAX_RANKS_AT_ONCE = 1 << 20
 
 
@@ -123,8 +124,7 @@ def banded_distance(rows: Sequence[Hashable], columns: Sequence[Hashable], max_e
     """The edit distance of two sequences, or None if it is above ``max_edits``.
 
     An alignment within that budget stays near the diagonal (Ukkonen, 1985), so only a band of the
-    table is filled. A column of the band is held as two bit vectors, the rows at which the distance
-    ``rises`` and ``falls`` (Myers, 1999). The band moves down after each block of columns.
+    table is filled. The band starts narrow and is widened until it holds the distance found.
     """
     surplus = abs(len(rows) - len(columns))
     if surplus > max_edits:
@@ -133,7 +133,20 @@ def banded_distance(rows: Sequence[Hashable], columns: Sequence[Hashable], max_e
     tail = _common_length(reversed(rows[head:]), reversed(columns[head:]))
     rows, columns = rows[head : len(rows) - tail], columns[head : len(columns) - tail]
 
-    reach = (max_edits + surplus) // 2
+    budget = min(surplus + _FIRST_BAND, max_edits)
+    while (distance := _distance_in_band(rows, columns, (budget + surplus) // 2)) > budget:
+        if budget == max_edits:
+            return None
+        budget = min(distance, max_edits)
+    return distance
+
+
+def _distance_in_band(rows: Sequence[Hashable], columns: Sequence[Hashable], reach: int) -> int:
+    """The cost of an alignment that is no worse than any within ``reach`` of the diagonal.
+
+    A column of the band is held as two bit vectors, the rows at which the distance ``rises`` and
+    ``falls`` (Myers, 1999). The band moves down after each block of columns.
+    """
     block_size = min(max(2 * reach, 128), 4096)
     top = bottom = at_top = rises = falls = 0
     for left in range(0, max(len(columns), 1), block_size):
@@ -154,8 +167,7 @@ def banded_distance(rows: Sequence[Hashable], columns: Sequence[Hashable], max_e
             level = ((equal & rises) + rises) ^ rises | equal
             grows = (falls | ~(level | rises)) << 1 | 1
             rises, falls = ((rises & level) << 1 | ~(level | grows)) & band, grows & level & band
-    distance = at_top + rises.bit_count() - falls.bit_count()
-    return distance if distance <= max_edits else None
+    return at_top + rises.bit_count() - falls.bit_count()
 
 
 def _common_length(ones: Iterable[Hashable], others: Iterable[Hashable]) -> int:
