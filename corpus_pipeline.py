@@ -21,8 +21,7 @@ from flowtrace.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_docum
 from flowtrace.llm.repeated_passages import remove_repeated_passages
 from flowtrace.llm.secret_scan import redact_secrets, train_tagger
 from flowtrace.llm.tokenizing import Vocabulary, tokenizer_file
-from flowtrace.operators.materialise import stored
-from flowtrace.session import build_session, scratch_scope
+from flowtrace.session import build_session, scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +64,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each reads its predecessor's result from the shared folder."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
