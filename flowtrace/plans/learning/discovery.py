@@ -120,7 +120,7 @@ def _closest_typology(shape: Column) -> Column:
     )
 
 
-def discover_new_typologies(spark: SparkSession, data_dir: str, min_junctions: int = 2) -> DataFrame:
+def discover_new_typologies(spark: SparkSession, data_dir: str, min_junctions: int = 4) -> DataFrame:
     """Mine the orphans for recurring shapes that the eight typologies lack, and propose each as a new typology.
 
     A shape is proposed if no textbook typology has it, and at least ``min_junctions`` accounts have it

@@ -110,13 +110,14 @@ def test_only_recurring_shapes_that_no_typology_has_are_proposed(spark, tmp_path
     textbook = scheme("fan1", "ab ac") + scheme("fan2", "ab ac ad")
     only_once = scheme("once", "ab bc cd ce")
     logged = [scheme(f"logged{n}", "ac bc cd") for n in range(2)]
-    like_logged = scheme("like1", "ac bc cd") + scheme("like2", "ac bc cd")
+    # More numerous than in the logs, but a smaller share.
+    like_logged = [row for n in range(3) for row in scheme(f"like{n}", "ac bc cd")]
     data_dir = write_inputs(
         tmp_path,
         hi_trans=new + textbook + only_once + like_logged,
         hi_pattern_log=numbered(line for rows in logged for line in block("GATHER-SCATTER", *rows)),
     )
-    (proposal,) = jobs.discover_new_typologies(spark, data_dir).collect()
+    (proposal,) = jobs.discover_new_typologies(spark, data_dir, min_junctions=2).collect()
     assert proposal.shape == "origin>splitter splitter>endpoint"
     assert (proposal.junctions, proposal.orphan_payments, proposal.example_account) == (2, 8, "large-b")
     assert "from origin to splitter, from splitter to endpoint" in proposal.pattern_description
