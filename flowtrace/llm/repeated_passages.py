@@ -50,7 +50,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     name = unused_name(docs, "_repeats")
     found = F.col(name)
     judged = with_match(docs, row_key(), verdicts.select(F.struct(*_ROW).alias("row"), "runs", "alone"), name)
-    cut_text = F.arrow_udf(cut, "text string, n_words long, n_removed long")
+    # The mark keeps Spark from copying the call into a later filter, which would run it twice.
+    cut_text = F.arrow_udf(cut, "text string, n_words long, n_removed long").asNondeterministic()
     return rewritten(judged, cut_text(whole_text(), found["runs"], found["alone"])).drop(name)
 
 

@@ -11,7 +11,7 @@ from flowtrace.llm.queries import repeated_passage_report
 from flowtrace.llm.repeated_passages import remove_repeated_passages
 from flowtrace.operators.materialise import stored
 from tests.llm.corpus import by_id, documents, stated_result, words
-from tests.support.compare import bag
+from tests.support.compare import bag, plan_of
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
@@ -38,7 +38,9 @@ def test_texts_of_few_words_against_brute_force(spark, window):
 def test_only_whole_windows_go_and_the_layout_stays(spark):
     whole, short = words(35, 1), words(34, 2)
     texts = [f" a\n\nb  {' '.join(whole)}\nc\t", "\n".join(whole), f"d {' '.join(short)}", f"{' '.join(short)} e", None]
-    assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == [" a\n\nb  c\t", "", *texts[2:]]
+    cleaned = remove_repeated_passages(documents(spark, texts))
+    assert by_id(cleaned, "text") == [" a\n\nb  c\t", "", *texts[2:]]
+    assert plan_of(cleaned.where("n_removed = 0")).count("ArrowEvalPython") == 1
 
 
 def test_the_sketch_never_underestimates_and_rarely_overestimates(spark):
