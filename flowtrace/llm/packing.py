@@ -85,9 +85,8 @@ def pack_documents(
     shared_vocabulary = prepared(docs).sparkSession.sparkContext.broadcast(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = encoder_for(shared_vocabulary.value), OpenBins(capacity, open_sequences)
-        first_id = TaskContext.get().partitionId() << 32
-        pieces = (_pieces(batch, encoder, end_id, capacity) for batch in batches)
+        bins, first_id = OpenBins(capacity, open_sequences), TaskContext.get().partitionId() << 32
+        pieces = (_pieces(batch, encoder_for(shared_vocabulary.value), end_id, capacity) for batch in batches)
         for arriving in _longest_first(pieces, capacity * open_sequences):
             chosen, offsets = np.array([bins.place(size) for size in arriving["length"].to_pylist()]).T
             yield arriving.append_column("sequence_id", pa.array(first_id + chosen)).append_column(

@@ -5,9 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import islice, pairwise
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from flowtrace.llm import arrays
 # The memo of one Python worker stays under about 150 MB.
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_WORD_BYTES = 32
+IDLE_SECONDS = 10
 _WORDS_PER_CALL = 256
 # First bytes of characters that are certainly not white space.
 _STARTS_SOLID = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -46,10 +47,20 @@ class Vocabulary:
         return cls(f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:12]}", content.decode())
 
 
-@lru_cache(maxsize=1)
+_kept: dict[Vocabulary, tuple[Encoder, Timer]] = {}
+
+
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
-    """The worker's encoder, which keeps its memo from one task to the next."""
-    return Encoder(vocabulary)
+    """The worker's encoder. It keeps its memo from task to task, and gives the memory back once it lies idle."""
+    encoder, expiry = _kept.get(vocabulary, (None, None))
+    _kept.clear()
+    if expiry:
+        expiry.cancel()
+    encoder, expiry = encoder or Encoder(vocabulary), Timer(IDLE_SECONDS, _kept.pop, (vocabulary, None))
+    _kept[vocabulary] = encoder, expiry
+    expiry.daemon = True
+    expiry.start()
+    return encoder
 
 
 class Encoder:

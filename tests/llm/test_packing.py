@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+import time
+import weakref
 import zlib
 from collections import Counter
 
@@ -43,6 +45,14 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     assert_encodes_like_the_library(Vocabulary("prefixed", tokenizer.to_str()))
 
 
+def test_an_encoder_is_kept_only_while_it_is_in_use(vocabulary, monkeypatch):
+    kept = weakref.ref(tokenizing.encoder_for(vocabulary))
+    monkeypatch.setattr(tokenizing, "IDLE_SECONDS", 0.01)
+    assert tokenizing.encoder_for(vocabulary) is kept()
+    time.sleep(1)
+    assert kept() is None
+
+
 def test_the_bitset_chooses_like_a_scan_of_the_open_bins():
     chance, bins, free, opened = random.Random(0), OpenBins(50, 4), {}, 0
     for size in (chance.randint(1, 50) for _ in range(5000)):
