@@ -6,7 +6,7 @@ import io
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 import flowtrace
@@ -78,3 +78,9 @@ def with_match(frame: DataFrame, key: Column, table: DataFrame, name: str) -> Da
     table_key = unused_name(frame, f"{name}_key")
     table = table.select(F.col(table.columns[0]).alias(table_key), F.struct(*table.columns[1:]).alias(name))
     return frame.join(table, key.eqNullSafe(F.col(table_key)), "left").drop(table_key)
+
+
+def sample_by_hash(frame: DataFrame, size: int) -> list[Row]:
+    """Up to ``size`` distinct rows, the same in every run. Only about twice as many leave the tasks that read them."""
+    chance, step = F.xxhash64(*frame.columns), max(frame.count() // (2 * size), 1)
+    return frame.where(F.pmod(chance, step) == 0).distinct().orderBy(chance).limit(size).collect()

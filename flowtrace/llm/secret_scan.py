@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.llm import arrays
 from flowtrace.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
-from flowtrace.llm.frames import prepared, rewritten, whole_text
+from flowtrace.llm.frames import prepared, rewritten, sample_by_hash, whole_text
 from flowtrace.llm.secret_examples import Example, generate_examples
 from flowtrace.llm.secret_features import FEATURE_COUNT, Tokens
 
@@ -50,8 +50,7 @@ def train_tagger(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, exam
     """
     text, chance = whole_text(), F.xxhash64("text")
     excerpt = F.substring(text, 1 + F.pmod(chance, F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))), EXCERPT_CHARS)
-    excerpts = docs.select(F.xxhash64("doc_id", "text").alias("chance"), excerpt.alias("text"))
-    sample = excerpts.orderBy("chance", "text").limit(sample_documents).collect()
+    sample = sample_by_hash(docs.select(excerpt.alias("text")), sample_documents)
     # Words that mix letters and digits may be real secrets, which must not be taught as ordinary.
     prose = [re.sub(r"\S*([A-Za-z][0-9]|[0-9][A-Za-z])\S*", "", row.text) for row in sample]
     return fit_tagger(generate_examples([text for text in prose if not pattern_spans(text)], examples))
