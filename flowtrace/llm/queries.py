@@ -18,6 +18,7 @@ from flowtrace.llm.quality import judge_documents
 from flowtrace.llm.repeated_passages import remove_repeated_passages
 from flowtrace.llm.secret_scan import PATTERNS, find_secrets, train_tagger
 from flowtrace.llm.tokenizing import Vocabulary, tokenizer_file
+from flowtrace.operators.joins import prefilter
 from flowtrace.session import configure
 
 logger = logging.getLogger(__name__)
@@ -34,7 +35,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def quality_likeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its cross-entropy difference, the target being the documents that ``labels`` calls good."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
-    return score_documents(docs, docs.join(good, "doc_id", "left_semi"))
+    return score_documents(docs, prefilter(docs, good.to(docs.select("doc_id").schema), ["doc_id"]))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
