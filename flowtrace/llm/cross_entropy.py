@@ -1,15 +1,16 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 Two word-bigram models are counted over all of a target and a background corpus. They are matched:
-they have one vocabulary (the words that the target has at least twice, and one unknown word), the
-same bigrams and the same smoothing, and the background's counts are scaled to the target's size.
+the background's counts are scaled to the target's size, both list the words and bigrams that either
+then has at least twice, and both are smoothed alike. All other words are one unknown word. ::
 
-The vocabulary has no limit, so each model is factored in two parts:
+    P(word)           = (count(word) + 1) / (tokens + listed words + 1)
+    P(word | context) = (count(context, word) + spare(context) * P(word)) / (count(context) + unigram weight)
 
-* Bigrams over the *common* words, with one class standing for all others. A word or bigram is
-  common if it has a fixed share of either corpus. That bounds their number, so they are broadcast.
-* Each rare word's probability within that class. This table grows with the corpus and is joined.
-  It has no hot key, as those are all common.
+A context's spare weight is what its listed bigrams leave of that denominator. Every token is a word
+once and a context once, so a text's bits are a plain sum: a cost per word, less a saving per listed
+bigram. The table of those has no limit. Its most frequent rows are broadcast and the others are
+joined, which changes no score.
 """
 
 from __future__ import annotations
@@ -26,189 +27,213 @@ from pyspark.sql import functions as F
 from flowtrace.llm import arrays
 from flowtrace.llm.arrays import Words
 from flowtrace.llm.frames import prepared, whole_text
-from flowtrace.operators.materialise import measured, stored
+from flowtrace.operators.joins import MAX_BROADCAST_KEYS, lookup
+from flowtrace.operators.materialise import counted, measured, stored
+from flowtrace.session import shuffle_partitions
 
 CORPORA = ("target", "background")
+_SUMS = (*CORPORA, "n_known")
 # Stands for the end of a text, and is the context of its first word.
-_BOUNDARY = 0
-_RARE = 0
-_KEYS_PER_TALLY = 1 << 22
+_BOUNDARY = arrays.GOLDEN.astype(np.int64)
+# Costs are whole nanobits, which add up to the same sum in any order.
+_NANOBITS = 1e9
+_TOKENS_PER_TALLY, _ROWS_PER_BATCH, _TOKENS_PER_PARTITION = 1 << 22, 1 << 16, 1 << 19
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """At most ``2 / common_share`` words and as many bigrams are common, whatever the size of the corpora.
+    """A word or bigram is listed if its scaled count in either corpus is at least ``min_count``.
 
     A context's bigram counts are mixed with ``unigram_weight`` draws from the unigram model.
     """
 
-    min_target_count: int = 2
-    common_share: float = 2e-6
+    min_count: int = 2
     unigram_weight: float = 100.0
 
+    def __post_init__(self) -> None:
+        if self.min_count < 1 or self.unigram_weight <= 0:
+            raise ValueError("min_count and unigram_weight must be positive")
 
-def score_documents(docs: DataFrame, target: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
+
+def score_documents(
+    docs: DataFrame, target: DataFrame, smoothing: Smoothing = Smoothing(), max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
     """A row per document: its loss in bits per token under both models, and their difference ``score``.
 
     The documents themselves are the background. The lower the score, the more a document is like
     the texts of ``target``. Tokens are a text's words and its end, so a null or empty text has one.
     Long texts are counted and scored whole, and every repeat of a row counts and is returned. With
     an empty target both models know nothing and every score is 0.
+
+    At most ``max_broadcast`` words and bigrams are broadcast. Each of the others has under
+    ``2 / max_broadcast`` of the documents' tokens, so their join has no hot key.
     """
     texts = whole_text().alias("text")
     corpora = dict(zip(CORPORA, (stored(prepared(target).select(texts)), docs.select(texts)), strict=True))
-    words, *sizes = measured(_counts(corpora, lambda batch: _tokens(batch)[0]), *map(F.sum, CORPORA), keep=stored)
-    sizes = np.array([size or 0 for size in sizes], float)
-    is_common = _is_common(sizes, smoothing)
+    costs, unknown_cost = _fit(corpora, smoothing)
+    costs, listed = counted(costs, stored)
+    if listed <= max_broadcast:
+        sums = _add_up(docs, _Costs.of(costs, complete=True))
+    else:
+        is_frequent = F.col("share") >= 2 / max_broadcast
+        sums = _add_up(docs, _Costs.of(costs.where(is_frequent), complete=False))
+        sums = _add_missed(sums, costs.where(~is_frequent))
+
+    n_unknown = F.col("n_tokens") - F.col("n_known")
+    loss = {name: (F.col(name) + n_unknown * unknown_cost[name]) / _NANOBITS / F.col("n_tokens") for name in CORPORA}
+    return sums.select(
+        "doc_id",
+        "n_tokens",
+        n_unknown.alias("n_unknown"),
+        *(loss[name].alias(f"{name}_loss") for name in CORPORA),
+        (loss["target"] - loss["background"]).alias("score"),
+    )
 
-    vocabulary = _Vocabulary.of(words.where(is_common).toArrow(), sizes, smoothing)
-    shared_vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    bigrams = _counts(corpora, lambda batch: shared_vocabulary.value.classify(_tokens(batch)[0])[0])
-    model = _BigramModels.of(vocabulary, stored(bigrams.where(is_common)).toArrow(), smoothing)
 
-    rare_words = words.where(~is_common & (F.col("target") >= smoothing.min_target_count))
-    return _add_rare_words(_score_classes(docs, model), rare_words, vocabulary)
+def _fit(corpora: dict[str, DataFrame], smoothing: Smoothing) -> tuple[DataFrame, dict[str, Column]]:
+    """The table of ``_costs``, and the unknown word's cost in each model."""
+    words = _summed(_tallies(corpora, _tally_words, "word long"))
+    words, *sizes = measured(words, *map(F.sum, CORPORA), keep=stored)
+    tokens, background_tokens = (size or 0 for size in sizes)
+
+    def listed(counts: DataFrame) -> DataFrame:
+        scaled = counts.withColumn("background", F.col("background") * (tokens / max(background_tokens, 1)))
+        return scaled.where(F.greatest(*CORPORA) >= smoothing.min_count)
+
+    # Most bigrams are rare, so they need more partitions than the texts if their sums are not to spill.
+    usual = shuffle_partitions(words.sparkSession)
+    partitions = min(max((tokens + background_tokens) // _TOKENS_PER_PARTITION, usual), 32 * usual)
+    bigrams = _tallies(corpora, _tally_bigrams, "context long, word long").repartition(partitions, "context", "word")
+    vocabulary, *totals = measured(listed(words), F.count("*"), *map(F.sum, CORPORA), keep=stored)
+    size, *known = (total or 0 for total in totals)
+
+    def unigram(count: Column) -> Column:
+        return (count + 1) / (tokens + size + 1)
+
+    costs = _costs(vocabulary, stored(listed(_summed(bigrams))), unigram, smoothing.unigram_weight, max(tokens, 1))
+    return costs, {name: _cost(unigram(F.lit(tokens - count))) for name, count in zip(CORPORA, known, strict=True)}
+
+
+def _costs(
+    vocabulary: DataFrame, bigrams: DataFrame, unigram: Callable[[Column], Column], weight: float, tokens: int
+) -> DataFrame:
+    """Per listed word or bigram: its ``key``, its ``share`` of the background, and what it adds to a text's sums."""
+
+    def estimates(name: str) -> Column:
+        total = F.col(name) + weight
+        spare = total - F.coalesce(F.col(f"taken_{name}"), F.lit(0))
+        return F.struct(unigram(F.col(name)).alias("chance"), spare.alias("spare"), total.alias("total")).alias(name)
+
+    def word_cost(name: str) -> Column:
+        return _cost(F.col(f"{name}.chance") * F.col(f"{name}.spare") / F.col(f"{name}.total"))
+
+    def bigram_cost(name: str) -> Column:
+        return _cost(1 + F.col(name) / (F.col(f"of_context.{name}.spare") * F.col(f"of_word.{name}.chance")))
+
+    share = (F.col("background") / tokens).alias("share")
+    taken = bigrams.groupBy(F.col("context").alias("word")).agg(*(F.sum(n).alias(f"taken_{n}") for n in CORPORA))
+    words = stored(vocabulary.join(taken, "word", "left").select("word", share, *map(estimates, CORPORA)))
+    for end in ("context", "word"):
+        bigrams = lookup(bigrams, words.select(F.col("word").alias(end), F.struct(*CORPORA).alias(f"of_{end}")), [end])
+    key = F.shiftleft("context", 1).bitwiseXOR(F.col("word"))
+    return (
+        words.select("word", "share", *map(word_cost, CORPORA), F.lit(1))
+        .unionAll(bigrams.select(key, share, *map(bigram_cost, CORPORA), F.lit(0)))
+        .toDF("key", "share", *_SUMS)
+    )
+
+
+def _cost(factor: Column) -> Column:
+    return F.rint(-_NANOBITS * F.log2(factor)).cast("long")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's words and a boundary after them, and the texts' offsets among those."""
+    """The hashes of each text's words and a boundary after them, and the texts' offsets among those.
+
+    The last token is a boundary, so rolling them by one gives every token its context, the first too.
+    """
     words = Words(texts)
     hashes = np.insert(words.hashes().view(np.int64), words.offsets[1:], _BOUNDARY)
     return hashes, arrays.offsets_of(words.counts + 1)
 
 
-def _counts(corpora: dict[str, DataFrame], keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often each ``key`` occurs in each corpus. Tasks tally millions of keys before they emit any."""
+def _tallies(corpora: dict[str, DataFrame], tally: Callable, columns: str) -> DataFrame:
+    """Partial counts, in a column per corpus. Tasks tally millions of tokens before they emit a row."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in arrays.regrouped((keys_of(batch["text"]) for batch in batches), _KEYS_PER_TALLY):
-            yield from pa.table(list(np.unique(part, return_counts=True)), ["key", "count"]).to_batches(1 << 17)
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in arrays.regrouped((_tokens(batch["text"])[0] for batch in batches), _TOKENS_PER_TALLY):
+            yield from tally(tokens)
 
-    def tallied(corpus: str) -> DataFrame:
-        columns = (F.col("count").alias(name) if name == corpus else F.lit(0).alias(name) for name in CORPORA)
-        return corpora[corpus].mapInArrow(tally, "key long, count long").select("key", *columns)
+    def of_corpus(corpus: str) -> DataFrame:
+        counts = {name: F.col("count") if name == corpus else F.lit(0) for name in CORPORA}
+        return corpora[corpus].mapInArrow(of_partition, f"{columns}, count long").withColumns(counts).drop("count")
 
-    return DataFrame.unionAll(*map(tallied, CORPORA)).groupBy("key").agg(*(F.sum(name).alias(name) for name in CORPORA))
+    return DataFrame.unionAll(*map(of_corpus, CORPORA))
 
 
-def _is_common(sizes: np.ndarray, smoothing: Smoothing) -> Column:
-    in_target, in_background = np.maximum(sizes * smoothing.common_share, smoothing.min_target_count).tolist()
-    return (F.col("target") >= in_target) | (F.col("background") >= in_background)
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*tallies.drop(*CORPORA).columns).agg(*(F.sum(name).alias(name) for name in CORPORA))
 
 
-def _count_columns(table: pa.Table) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in CORPORA]).astype(float)
+def _tally_words(tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for words, counts in _distinct(tokens):
+        yield pa.record_batch({"word": words, "count": counts})
 
 
-@dataclass(frozen=True)
-class _Vocabulary:
-    """The common ``words`` and their ``classes``: one each, but ``_RARE`` for those that the target lacks.
+def _tally_bigrams(tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+    numbers, words = pd.factorize(tokens)
+    numbers |= np.roll(numbers, 1) << 32
+    for pairs, counts in _distinct(numbers):
+        yield pa.record_batch({"context": words[pairs >> 32], "word": words[pairs & 0xFFFFFFFF], "count": counts})
 
-    ``counts`` has a row per class and a column per corpus, and is already multiplied by ``scale``.
-    """
-
-    words: pd.Index
-    classes: np.ndarray
-    counts: np.ndarray
-    scale: np.ndarray
 
-    @classmethod
-    def of(cls, common: pa.Table, sizes: np.ndarray, smoothing: Smoothing) -> _Vocabulary:
-        common = common.sort_by("key")
-        counts, scale = _count_columns(common), sizes[0] / np.maximum(sizes, 1)
-        known = counts[:, 0] >= smoothing.min_target_count
-        by_class = np.vstack([sizes - counts[known].sum(axis=0), counts[known]])
-        classes = np.append(np.cumsum(known) * known, _RARE)
-        return cls(pd.Index(common["key"].to_numpy()), classes, by_class * scale, scale)
-
-    def classify(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The key of each token's class bigram, and whether its word is rare.
-
-        A batch ends with a boundary, so rolling it gives the first text its context too.
-        """
-        places = self.words.get_indexer(tokens)
-        classes = self.classes[places]
-        return np.roll(classes, 1) << 32 | classes, places < 0
+def _distinct(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    values, counts = np.unique(values, return_counts=True)
+    for first in range(0, len(values), _ROWS_PER_BATCH):
+        yield values[first : first + _ROWS_PER_BATCH], counts[first : first + _ROWS_PER_BATCH]
 
 
 @dataclass(frozen=True)
-class _BigramModels:
-    """``P(class | context) = (count + spare[context] * unigram[class]) / total[context]``, a column per corpus.
-
-    A context's spare weight includes the counts of its bigrams that are not common.
-    """
+class _Costs:
+    """The broadcast rows of the table of costs, followed by a row of zeros. If ``complete``, there are no others."""
 
-    vocabulary: _Vocabulary
-    bigrams: pd.Index
-    counts: np.ndarray
-    unigram: np.ndarray
-    spare: np.ndarray
-    total: np.ndarray
+    keys: pd.Index
+    summands: np.ndarray
+    complete: bool
 
     @classmethod
-    def of(cls, vocabulary: _Vocabulary, common: pa.Table, smoothing: Smoothing) -> _BigramModels:
-        common = common.sort_by("key")
-        keys, counts = common["key"].to_numpy(), _count_columns(common) * vocabulary.scale
-        unigram = (vocabulary.counts + 1) / (vocabulary.counts + 1).sum(axis=0)
-        total = vocabulary.counts + smoothing.unigram_weight
-        spare = total.copy()
-        np.subtract.at(spare, keys >> 32, counts)
-        return cls(vocabulary, pd.Index(keys), np.vstack([counts, [0, 0]]), unigram, spare, total)
-
-    def score(self, texts: pa.Array) -> pa.Array:
+    def of(cls, costs: DataFrame, complete: bool) -> _Costs:
+        keys, *summands = (column.to_numpy() for column in costs.select("key", *_SUMS).toArrow().columns)
+        return cls(pd.Index(keys), np.pad(np.column_stack(summands), ((0, 1), (0, 0))), complete)
+
+    def add_up(self, texts: pa.Array) -> pa.Array:
         tokens, offsets = _tokens(texts)
-        keys, is_rare = self.vocabulary.classify(tokens)
-        contexts, classes = keys >> 32, keys & 0xFFFFFFFF
-        weights = self.counts.take(self.bigrams.get_indexer(keys), axis=0)
-        weights += self.spare.take(contexts, axis=0) * self.unigram.take(classes, axis=0)
-        bits = arrays.sums_between(np.log2(self.total.take(contexts, axis=0) / weights), offsets)
+        keys = np.column_stack([tokens, np.roll(tokens, 1) << 1 ^ tokens]).ravel()
+        places = self.keys.get_indexer(keys)
+        sums = arrays.sums_between(self.summands.take(places, axis=0), 2 * offsets)
+        missed = (places < 0) & (not self.complete)
         return arrays.struct_array(
             n_tokens=np.diff(offsets),
-            **dict(zip(CORPORA, bits.T.copy(), strict=True)),
-            n_in_rare_class=arrays.sums_between(classes == _RARE, offsets),
-            rare_words=arrays.list_array(tokens[is_rare], arrays.offsets_of(arrays.sums_between(is_rare, offsets))),
+            **dict(zip(_SUMS, sums.T.copy(), strict=True)),
+            missed=arrays.list_array(keys[missed], arrays.offsets_of(arrays.sums_between(missed, 2 * offsets))),
         )
 
 
-def _score_classes(docs: DataFrame, model: _BigramModels) -> DataFrame:
-    """Per document, stored under a unique ``row``: the bits of its class bigrams, and its rare words."""
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array) -> pa.Array:
-        return shared_model.value.score(texts)
-
-    schema = "n_tokens long, target double, background double, n_in_rare_class long, rare_words array<long>"
-    scored = docs.select("doc_id", F.arrow_udf(score, schema)(whole_text()).alias("scored"))
-    return stored(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scored.*"))
+def _add_up(docs: DataFrame, costs: _Costs) -> DataFrame:
+    """Per document: the sums over its broadcast words and bigrams, and the keys that those have ``missed``."""
+    shared_costs = docs.sparkSession.sparkContext.broadcast(costs)
 
+    def add_up(texts: pa.Array) -> pa.Array:
+        return shared_costs.value.add_up(texts)
 
-def _add_rare_words(scored: DataFrame, rare_words: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Add the bits that tell which word of the rare class a token is. Those not in the table are unknown."""
-    members, *listed = rare_words.agg(F.count("*"), *(F.coalesce(F.sum(name), F.lit(0)) for name in CORPORA)).first()
-    in_class = dict(zip(CORPORA, vocabulary.counts[_RARE].tolist(), strict=True))
-    scale, listed = dict(zip(CORPORA, vocabulary.scale.tolist(), strict=True)), dict(zip(CORPORA, listed, strict=True))
+    schema = "n_tokens long, target long, background long, n_known long, missed array<long>"
+    return docs.select("doc_id", F.arrow_udf(add_up, schema)(whole_text()).alias("sums")).select("doc_id", "sums.*")
 
-    def bits(corpus: str, count: Column) -> Column:
-        return F.log2((in_class[corpus] + members + 1) / (count + 1))
 
-    # Whole nanobits add up to the same sum in any order.
-    nanobits = ((1e9 * bits(name, F.col(name) * scale[name])).cast("long").alias(name) for name in CORPORA)
-    found = (
-        scored.select("row", F.explode("rare_words").alias("key"))
-        .join(rare_words.select("key", *nanobits), "key")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_found"), *(F.sum(name).alias(f"found_{name}") for name in CORPORA))
-    )
-    n_unknown = F.col("n_in_rare_class") - F.coalesce("n_found", F.lit(0))
-
-    def loss(corpus: str) -> Column:
-        unknown = n_unknown * bits(corpus, F.lit(in_class[corpus] - listed[corpus] * scale[corpus]))
-        return (F.col(corpus) + F.coalesce(f"found_{corpus}", F.lit(0)) / 1e9 + unknown) / F.col("n_tokens")
-
-    return scored.join(found, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        n_unknown.alias("n_unknown"),
-        *(loss(name).alias(f"{name}_loss") for name in CORPORA),
-        (loss("target") - loss("background")).alias("score"),
-    )
+def _add_missed(sums: DataFrame, costs: DataFrame) -> DataFrame:
+    """Complete the sums by a join. Only keys are shuffled, no texts."""
+    sums = stored(sums.withColumn("row", F.monotonically_increasing_id()))
+    found = sums.select("row", F.explode("missed").alias("key")).join(costs, "key")
+    more = found.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in _SUMS))
+    totals = {name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in _SUMS}
+    return sums.join(more, "row", "left").withColumns(totals)

@@ -11,7 +11,9 @@ from flowtrace.llm.cross_entropy import Smoothing, score_documents
 from flowtrace.llm.queries import quality_likeness_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-END, RARE, UNKNOWN = object(), object(), object()
+END, UNKNOWN = object(), object()
+TEXTS = [*ODD_TEXTS, *(prose(60, seed % 30) + " of the end" for seed in range(40))]
+TARGET = [*TEXTS[-20:], *TEXTS[-3:], None, "never never seen"]
 
 
 def plain_losses(texts, target, smoothing):
@@ -21,55 +23,46 @@ def plain_losses(texts, target, smoothing):
         return list(pairwise([END, *(text or "").encode().split(), END]))
 
     corpora = [[pair for text in corpus for pair in bigrams_of(text)] for corpus in (target, texts)]
+    scales = [len(corpora[0]) / len(corpus) for corpus in corpora]
 
-    def common(counts):
-        floors = [max(len(corpus) * smoothing.common_share, 2) for corpus in corpora]
-        return {key for own, floor in zip(counts, floors, strict=True) for key, count in own.items() if count >= floor}
-
-    word_counts = [Counter(word for _, word in corpus) for corpus in corpora]
-    known = {word for word, count in word_counts[0].items() if count >= 2}
-    own_class = known & common(word_counts)
-
-    def class_of(word):
-        return word if word in own_class else RARE
-
-    pair_counts = [Counter(tuple(map(class_of, pair)) for pair in corpus) for corpus in corpora]
-    kept_pairs = common(pair_counts)
-
-    def model(corpus, pairs):
-        scale = len(corpora[0]) / len(corpus)
-        classes = Counter(class_of(word) for _, word in corpus)
-        rare = Counter(word if word in known else UNKNOWN for _, word in corpus if word not in own_class)
-
-        def probability(previous, word):
-            context, own = class_of(previous), class_of(word)
-            total = scale * classes[context] + smoothing.unigram_weight
-            spare = total - scale * sum(pairs[pair] for pair in kept_pairs if pair[0] == context)
-            unigram = (scale * classes[own] + 1) / (scale * len(corpus) + len(own_class) + 1)
-            chance = (scale * pairs[context, own] * ((context, own) in kept_pairs) + spare * unigram) / total
-            if own is not RARE:
-                return chance
-            members = len(known - own_class) + 1
-            return chance * (scale * rare[word if word in known else UNKNOWN] + 1) / (scale * classes[RARE] + members)
-
-        assert sum(probability(END, word) for word in known | {UNKNOWN}) == pytest.approx(1)
+    def listed(key_of):
+        counts = zip((Counter(map(key_of, corpus)) for corpus in corpora), scales, strict=True)
+        return {key for own, scale in counts for key, count in own.items() if count * scale >= smoothing.min_count}
+
+    vocabulary, bigrams = listed(lambda pair: pair[1]), listed(tuple)
+
+    def known(word):
+        return word if word in vocabulary else UNKNOWN
+
+    def model(corpus, scale):
+        words, pairs = Counter(known(word) for _, word in corpus), Counter(pair for pair in corpus if pair in bigrams)
+        taken = Counter(context for context, _ in pairs.elements())
+
+        def probability(context, word):
+            context, word = known(context), known(word)
+            total = scale * words[context] + smoothing.unigram_weight
+            unigram = (scale * words[word] + 1) / (scale * len(corpus) + len(vocabulary) + 1)
+            return (scale * pairs[context, word] + (total - scale * taken[context]) * unigram) / total
+
+        for context in (END, UNKNOWN, b"the"):
+            assert sum(probability(context, word) for word in vocabulary | {UNKNOWN}) == pytest.approx(1)
         return probability
 
-    models = list(map(model, corpora, pair_counts))
+    models = list(map(model, corpora, scales))
     return [
         [-sum(math.log2(probability(*pair)) for pair in pairs) / len(pairs) for probability in models]
         for pairs in map(bigrams_of, texts)
     ]
 
 
-@pytest.mark.parametrize("smoothing", [Smoothing(), Smoothing(common_share=0.004, unigram_weight=5)])
-def test_losses_against_plain_dictionaries(spark, smoothing):
-    texts = [*ODD_TEXTS, *(prose(60, seed) + " of the end" for seed in range(40))]
-    target = texts[-20:] + [None, "never never seen"]
-    scored = score_documents(documents(spark, texts), documents(spark, target), smoothing).orderBy("doc_id").collect()
-    for row, (in_target, in_background) in zip(scored, plain_losses(texts, target, smoothing), strict=True):
+@pytest.mark.parametrize("smoothing", [Smoothing(), Smoothing(min_count=1, unigram_weight=5)])
+def test_losses_against_plain_dictionaries_however_little_is_broadcast(spark, smoothing):
+    docs, target = documents(spark, TEXTS), documents(spark, TARGET)
+    scored = sorted(score_documents(docs, target, smoothing).collect())
+    for row, (in_target, in_background) in zip(scored, plain_losses(TEXTS, TARGET, smoothing), strict=True):
         expected = (in_target, in_background, in_target - in_background)
         assert (row.target_loss, row.background_loss, row.score) == pytest.approx(expected, abs=1e-6)
+    assert sorted(score_documents(docs, target, smoothing, max_broadcast=200).collect()) == scored
 
 
 def test_word_order_alone_tells_held_out_target_texts_apart(spark):
