@@ -18,7 +18,7 @@ from flowtrace.operators.graph.edges import (
 )
 from flowtrace.operators.graph.paths import least_values, routes
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import counted, stored
+from flowtrace.operators.materialise import counted, replacing, stored
 
 EDGES_AT_ONCE = 200_000
 # Trimming goes on while a pass removes at least this share of the edges.
@@ -39,7 +39,7 @@ def component_labels(edges: DataFrame, edge_count: int) -> DataFrame:
     steps is logarithmic however long its chains are. It ends when a task can see all that is left at once.
     """
     node_type = edges.schema["src"].dataType.simpleString()
-    edges, merges = edges.select("src", "dst"), []
+    edges, merges, latest = edges.select("src", "dst"), [], replacing()
 
     def found_in_tasks(dealt: DataFrame) -> DataFrame:
         priorities = {f"{end}_priority": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
@@ -51,7 +51,7 @@ def component_labels(edges: DataFrame, edge_count: int) -> DataFrame:
         found = found_in_tasks(both_directions(edges).hint("rebalance", "src"))
         merges.append(stored(found.groupBy("node").agg(F.min_by("label", "priority").alias("label"))))
         contracted = with_end_values(edges, merges[-1]).selectExpr("src_value AS src", "dst_value AS dst")
-        edges, edge_count = counted(undirected(contracted), stored)
+        edges, edge_count = counted(undirected(contracted), latest)
     return final_labels([*merges, stored(found_in_tasks(edges.coalesce(1)).drop("priority"))])
 
 
@@ -83,10 +83,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def _trimmed(edges: DataFrame, count: int) -> tuple[DataFrame, int]:
     """The edges without those from nodes that nothing enters, and those into nodes that nothing leaves."""
+    latest = replacing()
     while True:
         entered, left = edges.selectExpr("dst AS src").distinct(), edges.selectExpr("src AS dst").distinct()
         passable = lookup(lookup(edges, entered, ["src"], "left_semi"), left, ["dst"], "left_semi")
-        (edges, count), before = counted(passable, stored), count
+        (edges, count), before = counted(passable, latest), count
         if not count or count > (1 - _MIN_TRIMMED_SHARE) * before:
             return edges, count
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.operators.graph.adjacency import Adjacency
 from flowtrace.operators.joins import prefilter
-from flowtrace.operators.materialise import checkpointed, counted, measured, stored
+from flowtrace.operators.materialise import checkpointed, counted, measured, replacing, stored
 from flowtrace.operators.ranking import top_rows
 
 # Most searches end within this many steps, and so never pay for shortcuts.
@@ -93,16 +93,18 @@ def _doubling_shortcuts(graph: Adjacency) -> Iterator[DataFrame]:
     """Routes of 2, 4, 8 and more hops for as long as there are any, and then another choice of them.
 
     All are real paths and the search also follows every edge, so the choice affects its speed but not its result.
+    Each frame can be read until the next one is asked for.
     """
+    latest = replacing()
     for seed in count():
-        shortcuts = stored(_thinned(graph.edges, seed))
+        shortcuts = latest(_thinned(graph.edges, seed))
         for _ in range(graph.edge_count.bit_length() + 1):
             doubled = (
                 shortcuts.alias("a")
                 .join(shortcuts.alias("b"), F.expr("a.dst = b.src AND a.src != b.dst AND a.arrives <= b.departs"))
                 .selectExpr("a.src", "b.dst", "a.hops + b.hops AS hops", "a.departs", "b.arrives")
             )
-            shortcuts, found = counted(_thinned(doubled, seed), stored)
+            shortcuts, found = counted(_thinned(doubled, seed), latest)
             yield shortcuts
             if not found:
                 break

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from flowtrace.session import defaults_in_force, scratch_folder, shared_folder
+from flowtrace.session import RollingScratch, defaults_in_force, scratch_folder, shared_folder
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -29,8 +29,22 @@ def stored(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     Loops that join a result with itself need that, or the size estimates grow without bound.
     The shuffle files that led to the result are freed at once, not at the next garbage collection.
     """
+    return _written(frame, scratch_folder(frame.sparkSession), partition_by)
+
+
+def replacing() -> Callable[[DataFrame], DataFrame]:
+    """A ``stored`` for loops. Each call frees the result of the call before, which must not be read again."""
+    scratch = RollingScratch()
+
+    def keep(frame: DataFrame) -> DataFrame:
+        with scratch.next_folder(frame.sparkSession) as path:
+            return _written(frame, path)
+
+    return keep
+
+
+def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     spark = frame.sparkSession
-    path = scratch_folder(spark)
     with defaults_in_force(spark, _FREE_SHUFFLE_FILES):
         frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)

@@ -121,8 +121,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_in_scope.reset(token)
-        for location in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
+        _remove_scratch(spark, made)
+
+
+class RollingScratch:
+    """Scratch space for a loop in which each result replaces the one before it."""
+
+    def __init__(self) -> None:
+        self._made: list[str] = []
+
+    @contextmanager
+    def next_folder(self, spark: SparkSession) -> Iterator[str]:
+        """A new scratch folder. Once the block has filled it, the one that this object made before is removed."""
+        path = scratch_folder(spark)
+        yield path
+        _remove_scratch(spark, self._made)
+        self._made = [path]
+
+
+def _remove_scratch(spark: SparkSession, made: list[str]) -> None:
+    for location in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+        location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from flowtrace.operators.materialise import stored
+from flowtrace.operators.materialise import replacing, stored
 from flowtrace.session import CHECKPOINT_DIR, scratch_scope, shared_folder
 
 
@@ -27,6 +28,19 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     assert parts() == before
 
 
+def test_a_loop_keeps_its_input_and_its_latest_complete_result(spark):
+    def is_on_disk(frame) -> bool:
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    steps, latest = [stored(spark.range(3))], replacing()
+    for _ in range(3):
+        steps.append(latest(steps[-1].selectExpr("id + 1 AS id")))
+    with pytest.raises(Exception, match="stopped"):
+        latest(steps[-1].where("raise_error(concat('stopped at ', id)) IS NULL"))
+    assert list(map(is_on_disk, steps)) == [True, False, False, True]
+    assert sorted(row.id for row in steps[-1].collect()) == [3, 4, 5]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
