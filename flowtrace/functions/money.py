@@ -66,11 +66,19 @@ def total(amount: ColumnOrName, where: ColumnOrName | None = None) -> Column:
 
 
 def to_millionths(amount: ColumnOrName) -> Column:
-    return F.replace(amount_text(amount), F.lit(".")).cast("decimal(38,0)")
+    """The digits of the amount in millionths. Positive amounts are ordered by that text's length, then by the text."""
+    return F.replace(amount_text(amount), F.lit("."))
 
 
-def from_millionths(count: Column) -> Column:
-    return F.concat(count.cast("string"), F.lit("e-6")).cast("double")
+def from_millionths(count: ColumnOrName) -> Column:
+    return F.concat(as_column(count).cast("string"), F.lit("e-6")).cast("double")
+
+
+def total_of_millionths(count: ColumnOrName) -> Column:
+    """Aggregate: like ``total``, for amounts as ``to_millionths`` writes them."""
+    amount = from_millionths(count)
+    ordinary = F.when(F.abs(amount) < HUGE, as_column(count).try_cast("decimal(38,0)")).otherwise(0)
+    return from_millionths(F.sum(ordinary)) + F.sum(exact_parts(amount)["huge"])
 
 
 def amount_text(amount: ColumnOrName) -> Column:

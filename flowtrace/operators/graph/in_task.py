@@ -8,6 +8,8 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -16,6 +18,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_PER_BATCH = 10_000
+
 
 def label_connected(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Label the nodes of each stretch of about ``most`` edges with the connected node of least ``priority``."""
@@ -51,22 +55,34 @@ def _labels(edges: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def sweep_slices(batches: Iterator[pa.RecordBatch], move: Callable, fold: Callable) -> Iterator[pa.RecordBatch]:
-    """Fill in what each edge ``gives`` and ``takes``. Rows without a source bring values from earlier slices."""
-    moment, values, arriving = (None, None), defaultdict(int), []
-    for batch in batches:
-        rows = batch.to_pylist()
-        for row in rows:
-            if moment != (row["graph"], row["time"]):
-                for node, value in arriving:
-                    values[node] = fold(values[node], value)
-                if moment[0] != row["graph"]:
-                    values.clear()
-                moment, arriving = (row["graph"], row["time"]), []
-            if row["src"] is not None:
-                row["gives"], row["takes"] = move(row, values[row["src"]])
-                values[row["src"]] -= row["takes"]
-            arriving.append((row["dst"], int(row["gives"])))
-        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+    """Fill in what each edge ``gives``, and follow each graph's edges with the values that they leave.
+
+    A row without a source is part of a node's value: coming in from earlier slices, or going out to later ones.
+    """
+    if (first := next(batches, None)) is None:
+        return
+    rows = (row for batch in chain([first], batches) for row in batch.to_pylist())
+    swept = (row for graph, own in groupby(rows, itemgetter("graph")) for row in _sweep(graph, own, move, fold))
+    while part := list(islice(swept, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(part, first.schema)
+
+
+def _sweep(graph: Any, rows: Iterator[dict], move: Callable, fold: Callable) -> Iterator[dict]:
+    time, values, arriving = None, defaultdict(int), {}
+    for row in rows:
+        if row["time"] != time:
+            for node, gift in arriving.items():
+                values[node] = fold(values[node], gift)
+            time, arriving = row["time"], defaultdict(int)
+        if row["src"] is not None:
+            gives, takes = move(row, values[row["src"]])
+            values[row["src"]] -= takes
+            row["gives"] = str(gives)
+            yield row
+        arriving[row["dst"]] = fold(arriving[row["dst"]], int(row["gives"]))
+    for sent, gifts in ((time - 1, values), (time, arriving)):
+        for node, gift in filter(itemgetter(1), gifts.items()):
+            yield {"graph": graph, "dst": node, "time": sent, "gives": str(gift)}
 
 
 def go_one_deeper(edge: dict[str, Any], depth: int) -> tuple[int, int]:

@@ -4,6 +4,8 @@ What an edge carries depends on all earlier edges of its graph, so they have to
 Each graph is cut into time-ordered slices of bounded size. A round sweeps the next slice of every
 graph, and Spark hands the nodes' values from one round to the next. The number of rounds follows
 the size of the largest graph, not the length of its chains.
+
+Values are whole numbers of any size, so they travel as text.
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ from pyspark.sql import functions as F
 
 from flowtrace.operators.graph import in_task
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import measured, stored
+from flowtrace.operators.materialise import measured, replacing, stored
 from flowtrace.operators.running import running
 
 SLICE_EDGES = 500_000
 EDGE = ["graph", "src", "dst", "time"]
+_PLACE = ["graph", "dst"]
 _TIMES_PER_CHUNK = 60
 
 
@@ -31,18 +34,16 @@ class Rule:
     """How values travel. Every node starts with 0.
 
     ``move`` says, from an edge and its source's value, what it gives and takes. A gift reaches the target
-    after all edges of the same time, and is combined with its value by ``fold`` (in Spark: ``aggregate``).
+    after all edges of the same time, and is combined with its value by ``fold``.
     """
 
     move: Callable[[dict, int], tuple[int, int]]
     fold: Callable[[int, int], int]
-    aggregate: Callable[[str], Column]
-    value_type: str
 
 
-LONGEST_CHAIN = Rule(in_task.go_one_deeper, max, F.max, "bigint")
+LONGEST_CHAIN = Rule(in_task.go_one_deeper, max)
 # Edges have ``paid`` and ``received`` in whole millionths. One ``from_lead`` carries all that it pays.
-TRACED_MONEY = Rule(in_task.pass_money_on, operator.add, F.sum, "decimal(38,0)")
+TRACED_MONEY = Rule(in_task.pass_money_on, operator.add)
 
 
 def chain_layers(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
@@ -50,12 +51,17 @@ def chain_layers(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
 
     A chain's edges belong to one graph; each leaves the previous one's target strictly later.
     """
-    swept = sweep(edges.select(*EDGE).distinct(), LONGEST_CHAIN, slice_edges=slice_edges)
-    return swept.select(*EDGE, F.col("gives").alias("layer"))
+    swept, _ = sweep(edges.select(*EDGE).distinct(), LONGEST_CHAIN, slice_edges=slice_edges)
+    return swept.select(*EDGE, F.col("gives").cast("bigint").alias("layer"))
+
 
+def sweep(
+    edges: DataFrame, rule: Rule, then_by: Sequence[Column | str] = (), slice_edges: int = SLICE_EDGES
+) -> tuple[DataFrame, DataFrame]:
+    """The edges with what each ``gives`` when taken in order of ``time`` and ``then_by``, and the final values.
 
-def sweep(edges: DataFrame, rule: Rule, then_by: Sequence[str] = (), slice_edges: int = SLICE_EDGES) -> DataFrame:
-    """The edges with what each ``gives`` and ``takes``, when taken in order of ``time`` and ``then_by``."""
+    A final value comes in parts that are still to be folded: rows of ``graph``, ``dst`` and what it ``holds``.
+    """
     order, chunk = ["time", *then_by, "src", "dst"], F.floor(F.col("time") / _TIMES_PER_CHUNK)
     numbered = running(stored(edges), ["graph"], F.struct(*order), chunk, {"slice": F.lit(1)})
     sliced, last = measured(
@@ -63,28 +69,28 @@ def sweep(edges: DataFrame, rule: Rule, then_by: Sequence[str] = (), slice_edges
         F.max("slice"),
         keep=partial(stored, partition_by="slice"),
     )
-    unknown, rounds, values = F.lit(None).cast(rule.value_type), [], None
+    sliced = sliced.withColumn("gives", F.lit(None).cast("string"))
+    rounds, idle, latest = [], _values_in(sliced).limit(0), replacing()
     for number in range((last or 0) + 1):
-        rows = sliced.where(F.col("slice") == number).drop("slice").withColumns({"gives": unknown, "takes": unknown})
+        rows = sliced.where(F.col("slice") == number).drop("slice")
         if rounds:
-            values = stored(_values_after(rounds[-1], values, rows, rule))
-            wanted = values.join(rows.selectExpr("graph", "src AS dst"), ["graph", "dst"], "left_semi")
-            rows = rows.unionByName(wanted, allowMissingColumns=True)
+            graphs, senders = rows.select("graph").distinct(), rows.selectExpr("graph", "src AS dst")
+            values = latest(lookup(idle.unionByName(_values_in(rounds[-1])), graphs, ["graph"], "left_semi"))
+            idle = values.join(senders, _PLACE, "left_anti")
+            rows = rows.unionByName(values.join(senders, _PLACE, "left_semi"), allowMissingColumns=True)
         in_order = rows.repartition("graph").sortWithinPartitions("graph", *order)
         swept = in_order.mapInArrow(partial(in_task.sweep_slices, move=rule.move, fold=rule.fold), rows.schema)
-        rounds.append(stored(swept.where("src IS NOT NULL")))
-    return reduce(DataFrame.unionByName, rounds)
-
-
-def _values_after(swept: DataFrame, earlier: DataFrame | None, coming: DataFrame, rule: Rule) -> DataFrame:
-    """The values in the graphs that go on, as gifts: per node, one that has arrived and one that may be under way."""
-    changes = swept.selectExpr("graph", "stack(2, dst, time, gives, src, time - 1, -takes) AS (dst, time, gives)")
-    changes = changes.where("gives != 0")
-    if earlier is not None:
-        changes = changes.unionByName(earlier)
-    starts = coming.groupBy("graph").agg(F.min("time").alias("start"))
-    return (
-        lookup(changes, starts, ["graph"], "inner")
-        .groupBy("graph", "dst", F.greatest("time", F.col("start") - 1).alias("time"))
-        .agg(rule.aggregate("gives").alias("gives"))
-    )
+        rounds.append(stored(swept).withColumn("slice", F.lit(number)))
+    swept = reduce(DataFrame.unionByName, rounds)
+    return swept.where("src IS NOT NULL").drop("slice"), _final_values(swept)
+
+
+def _values_in(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.where("src IS NULL").select(*_PLACE, "time", "gives", *more)
+
+
+def _final_values(swept: DataFrame) -> DataFrame:
+    """A slice takes in all earlier values of its senders, so only those that no later slice took are left."""
+    sending = swept.where("src IS NOT NULL AND slice > 0").groupBy("graph", F.col("src").alias("dst"))
+    parts = _values_in(swept, "slice").join(sending.agg(F.max("slice").alias("taken_in")), _PLACE, "left")
+    return parts.where("taken_in IS NULL OR taken_in <= slice").selectExpr(*_PLACE, "gives AS holds")

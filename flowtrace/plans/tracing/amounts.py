@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtrace.functions.keys import account_columns, account_key
-from flowtrace.functions.money import from_millionths, to_millionths
+from flowtrace.functions.money import from_millionths, to_millionths, total_of_millionths
 from flowtrace.functions.times import from_minute, to_minute
 from flowtrace.model.accounts import load_leads
 from flowtrace.model.payments import load_flagged_payments, transfers_of
@@ -21,7 +21,8 @@ def follow_amounts(leads: DataFrame, transfers: DataFrame, slice_edges: int = SL
     amounts = {"paid": to_millionths("amount_paid"), "received": to_millionths("amount_received")}
     moves = stored(
         transfers.withColumns(amounts)
-        .where("paid > 0 AND received > 0 AND payment_currency IS NOT NULL AND receiving_currency IS NOT NULL")
+        .where((from_millionths("paid") > 0) & (from_millionths("received") > 0))
+        .where("payment_currency IS NOT NULL AND receiving_currency IS NOT NULL")
         .select("sender", "receiver", "txn_time", "payment_currency", "receiving_currency", *amounts)
     )
     reached = earliest_arrivals(leads, moves).select(
@@ -38,25 +39,24 @@ def follow_amounts(leads: DataFrame, transfers: DataFrame, slice_edges: int = SL
             _purse("receiver", "receiving_currency").alias("dst"),
             to_minute("txn_time").alias("time"),
             "from_lead",
-            *moves.drop("txn_time").columns,
+            *moves.drop("txn_time", "sender", "payment_currency").columns,
         )
     )
-    swept = sweep(edges, TRACED_MONEY, ["receiver", "paid", "receiving_currency", "received"], slice_edges)
-    changes = swept.selectExpr(
-        "graph AS case_id",
-        "time",
-        "stack(2, receiver, receiving_currency, gives, sender, payment_currency, -takes) AS (holder, currency, change)",
-    )
-    is_gain = F.col("change") > 0
+    then_by = ["receiver", F.length("paid"), "paid", "receiving_currency", F.length("received"), "received"]
+    swept, holdings = sweep(edges, TRACED_MONEY, then_by, slice_edges)
+    purse = F.from_json("dst", "array<string>")
+    figures = {
+        "traced_in": total_of_millionths("gives"),
+        "still_held": total_of_millionths("holds"),
+        "reached_at": from_minute(F.min("time")),
+    }
     return (
-        changes.groupBy("case_id", "holder", "currency")
-        .agg(
-            from_millionths(F.sum(F.when(is_gain, F.col("change")))).alias("traced_in"),
-            from_millionths(F.sum("change")).alias("still_held"),
-            from_minute(F.min(F.when(is_gain, F.col("time")))).alias("reached_at"),
-        )
-        .where("reached_at IS NOT NULL")
-        .select("case_id", *account_columns("holder"), "currency", "traced_in", "still_held", "reached_at")
+        swept.where("gives != '0'")
+        .unionByName(holdings, allowMissingColumns=True)
+        .groupBy(F.col("graph").alias("case_id"), "dst")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .withColumns({"holder": purse[0], "currency": purse[1]})
+        .select("case_id", *account_columns("holder"), "currency", *figures)
     )
 
 

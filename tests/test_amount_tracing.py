@@ -61,6 +61,24 @@ def test_a_hop_passes_on_only_its_share_and_only_from_the_next_minute(spark, tmp
     ]
 
 
+def test_an_oversized_amount_is_traced_and_rounds_no_small_one_away(spark, tmp_path):
+    rows = [
+        flagged("L", "A", 1e33, 0),
+        flagged("L", "A", 12.000001, 0),
+        flagged("A", "B", 1e33, 1, amount_received=1e300),
+        flagged("A", "C", 10.0, 2, amount_received=20.0),
+        flagged("A", "C", 9.0, 2),
+        flagged("B", "D", 0.5, 3),
+    ]
+    data_dir = write_inputs(tmp_path, hi_trans=rows, case_leads=[(1, "1", "L", None)])
+    assert sorted(bag(jobs.trace_funds_by_amount(spark, data_dir))) == [
+        (1, "1", "A", "Crown", 1e33, 0.0, at(0)),
+        (1, "1", "B", "Crown", 1e300, 1e300, at(1)),
+        (1, "1", "C", "Crown", 15.000002, 15.000002, at(2)),
+        (1, "1", "D", "Crown", 0.5, 0.5, at(3)),
+    ]
+
+
 def test_slices_that_end_inside_a_minute_against_a_replay(spark, tmp_path):
     rng = random.Random(0)
 
