@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,7 @@ _SUMS = (*CORPORA, "n_known")
 _BOUNDARY = arrays.GOLDEN.astype(np.int64)
 # Costs are whole nanobits, which add up to the same sum in any order.
 _NANOBITS = 1e9
-_TOKENS_PER_TALLY, _ROWS_PER_BATCH, _TOKENS_PER_PARTITION = 1 << 22, 1 << 16, 1 << 19
+_TOKENS_PER_TALLY, _KEYS_PER_BATCH, _TOKENS_PER_SHARD = 1 << 22, 1 << 16, 1 << 19
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ def score_documents(
 
 def _fit(corpora: dict[str, DataFrame], smoothing: Smoothing) -> tuple[DataFrame, dict[str, Column]]:
     """The table of ``_costs``, and the unknown word's cost in each model."""
-    words = _summed(_tallies(corpora, _tally_words, "word long"))
+    words = _summed(_tallies(corpora, _tally_words, "word long, count long"), "word")
     words, *sizes = measured(words, *map(F.sum, CORPORA), keep=stored)
     tokens, background_tokens = (size or 0 for size in sizes)
 
@@ -100,17 +101,14 @@ def _fit(corpora: dict[str, DataFrame], smoothing: Smoothing) -> tuple[DataFrame
         scaled = counts.withColumn("background", F.col("background") * (tokens / max(background_tokens, 1)))
         return scaled.where(F.greatest(*CORPORA) >= smoothing.min_count)
 
-    # Most bigrams are rare, so they need more partitions than the texts if their sums are not to spill.
-    usual = shuffle_partitions(words.sparkSession)
-    partitions = min(max((tokens + background_tokens) // _TOKENS_PER_PARTITION, usual), 32 * usual)
-    bigrams = _tallies(corpora, _tally_bigrams, "context long, word long").repartition(partitions, "context", "word")
+    bigrams = stored(listed(_count_bigrams(corpora, tokens + background_tokens)))
     vocabulary, *totals = measured(listed(words), F.count("*"), *map(F.sum, CORPORA), keep=stored)
     size, *known = (total or 0 for total in totals)
 
     def unigram(count: Column) -> Column:
         return (count + 1) / (tokens + size + 1)
 
-    costs = _costs(vocabulary, stored(listed(_summed(bigrams))), unigram, smoothing.unigram_weight, max(tokens, 1))
+    costs = _costs(vocabulary, bigrams, unigram, smoothing.unigram_weight, max(tokens, 1))
     return costs, {name: _cost(unigram(F.lit(tokens - count))) for name, count in zip(CORPORA, known, strict=True)}
 
 
@@ -157,40 +155,52 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, arrays.offsets_of(words.counts + 1)
 
 
-def _tallies(corpora: dict[str, DataFrame], tally: Callable, columns: str) -> DataFrame:
-    """Partial counts, in a column per corpus. Tasks tally millions of tokens before they emit a row."""
+def _count_bigrams(corpora: dict[str, DataFrame], tokens: int) -> DataFrame:
+    """Most bigrams are rare, so tallying hardly thins them. They cross the shuffle in arrays, which are smaller."""
+    usual = shuffle_partitions(corpora["target"].sparkSession)
+    shards = min(max(tokens // _TOKENS_PER_SHARD, usual), 32 * usual)
+    schema = "shard int, context array<long>, word array<long>, count array<int>"
+    dealt = _tallies(corpora, partial(_tally_bigrams, shards=shards), schema).repartitionById(shards, "shard")
+    tallies = dealt.select("shard", "corpus", F.inline(F.arrays_zip("context", "word", "count")))
+    return _summed(tallies, "shard", "context", "word").drop("shard")
+
+
+def _tallies(corpora: dict[str, DataFrame], tally: Callable, schema: str) -> DataFrame:
+    """Partial counts, with the number of their ``corpus``. Tasks tally millions of tokens before they emit a row."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in arrays.regrouped((_tokens(batch["text"])[0] for batch in batches), _TOKENS_PER_TALLY):
             yield from tally(tokens)
 
-    def of_corpus(corpus: str) -> DataFrame:
-        counts = {name: F.col("count") if name == corpus else F.lit(0) for name in CORPORA}
-        return corpora[corpus].mapInArrow(of_partition, f"{columns}, count long").withColumns(counts).drop("count")
+    def of_corpus(name: str) -> DataFrame:
+        return corpora[name].mapInArrow(of_partition, schema).withColumn("corpus", F.lit(CORPORA.index(name)))
 
     return DataFrame.unionAll(*map(of_corpus, CORPORA))
 
 
-def _summed(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*tallies.drop(*CORPORA).columns).agg(*(F.sum(name).alias(name) for name in CORPORA))
+def _summed(tallies: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.expr(f"sum(IF(corpus = {number}, count, 0)) AS {name}") for number, name in enumerate(CORPORA))
+    return tallies.groupBy(*keys).agg(*sums)
 
 
-def _tally_words(tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for words, counts in _distinct(tokens):
-        yield pa.record_batch({"word": words, "count": counts})
+def _tally_words(tokens: np.ndarray) -> list[pa.RecordBatch]:
+    return pa.table(list(np.unique(tokens, return_counts=True)), ["word", "count"]).to_batches(_KEYS_PER_BATCH)
 
 
-def _tally_bigrams(tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
-    numbers, words = pd.factorize(tokens)
-    numbers |= np.roll(numbers, 1) << 32
-    for pairs, counts in _distinct(numbers):
-        yield pa.record_batch({"context": words[pairs >> 32], "word": words[pairs & 0xFFFFFFFF], "count": counts})
+def _tally_bigrams(tokens: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    pairs, words = pd.factorize(tokens)
+    pairs |= np.roll(pairs, 1) << 32
+    pairs, counts = np.unique(pairs, return_counts=True)
+    shard = (_key(words[pairs >> 32], words[pairs & 0xFFFFFFFF]) % shards).astype(np.min_scalar_type(shards))
+    for part in np.split(np.argsort(shard, kind="stable"), range(_KEYS_PER_BATCH, len(shard), _KEYS_PER_BATCH)):
+        own, firsts = pairs[part], np.flatnonzero(arrays.run_starts(shard[part]))
+        columns = {"context": words[own >> 32], "word": words[own & 0xFFFFFFFF], "count": counts[part].astype(np.int32)}
+        lists = {name: arrays.list_array(values, np.append(firsts, len(part))) for name, values in columns.items()}
+        yield pa.record_batch({"shard": shard[part[firsts]].astype(np.int32), **lists})
 
 
-def _distinct(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    values, counts = np.unique(values, return_counts=True)
-    for first in range(0, len(values), _ROWS_PER_BATCH):
-        yield values[first : first + _ROWS_PER_BATCH], counts[first : first + _ROWS_PER_BATCH]
+def _key(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return contexts << 1 ^ words
 
 
 @dataclass(frozen=True)
@@ -208,7 +218,7 @@ class _Costs:
 
     def add_up(self, texts: pa.Array) -> pa.Array:
         tokens, offsets = _tokens(texts)
-        keys = np.column_stack([tokens, np.roll(tokens, 1) << 1 ^ tokens]).ravel()
+        keys = np.column_stack([tokens, _key(np.roll(tokens, 1), tokens)]).ravel()
         places = self.keys.get_indexer(keys)
         sums = arrays.sums_between(self.summands.take(places, axis=0), 2 * offsets)
         missed = (places < 0) & (not self.complete)
