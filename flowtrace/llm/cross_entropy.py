@@ -38,6 +38,8 @@ _SUMS = (*CORPORA, "n_known")
 _BOUNDARY = arrays.GOLDEN.astype(np.int64)
 # Costs are whole nanobits, which add up to the same sum in any order.
 _NANOBITS = 1e9
+# A bitmap of 64-bit cells, 32 MB at most.
+_MAX_CELLS = 1 << 22
 _TOKENS_PER_TALLY, _KEYS_PER_BATCH, _TOKENS_PER_SHARD = 1 << 22, 1 << 16, 1 << 19
 
 
@@ -74,11 +76,10 @@ def score_documents(
     costs, unknown_cost = _fit(corpora, smoothing)
     costs, listed = counted(costs, stored)
     if listed <= max_broadcast:
-        sums = _add_up(docs, _Costs.of(costs, complete=True))
+        sums = _add_up(docs, _Costs.of(costs, np.zeros(1, np.int64)))
     else:
-        is_frequent = F.col("share") >= 2 / max_broadcast
-        sums = _add_up(docs, _Costs.of(costs.where(is_frequent), complete=False))
-        sums = _add_missed(sums, costs.where(~is_frequent))
+        frequent, others = _split(costs, listed, max_broadcast)
+        sums = _add_missed(_add_up(docs, _Costs.of(frequent, _marks(others, listed))), others)
 
     n_unknown = F.col("n_tokens") - F.col("n_known")
     loss = {name: (F.col(name) + n_unknown * unknown_cost[name]) / _NANOBITS / F.col("n_tokens") for name in CORPORA}
@@ -203,25 +204,45 @@ def _key(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return contexts << 1 ^ words
 
 
+def _split(costs: DataFrame, listed: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Up to ``most`` rows of the greatest shares, and the others. All shares add up to at most 2."""
+    error = 0.001
+    (quantile,) = costs.approxQuantile("share", [min(1 - most / listed + error, 1.0)], error)
+    is_frequent = F.col("share") > min(quantile, 2 / most)
+    return costs.where(is_frequent), costs.where(~is_frequent)
+
+
+def _marks(costs: DataFrame, listed: int) -> np.ndarray:
+    """A bitmap in which the keys set a bit each. Most bigrams of a text are not listed; it spares those the join."""
+    marks = np.zeros(min(listed // 4 + 1, _MAX_CELLS), np.int64)
+    by_cell = costs.groupBy(F.pmod(F.shiftright("key", 6), len(marks)).alias("cell"))
+    for part in by_cell.agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow().to_batches():
+        marks[part["cell"].to_numpy()] = part["bits"].to_numpy()
+    return marks
+
+
 @dataclass(frozen=True)
 class _Costs:
-    """The broadcast rows of the table of costs, followed by a row of zeros. If ``complete``, there are no others."""
+    """The broadcast rows of the table of costs, followed by a row of zeros, and the ``marks`` of all others."""
 
     keys: pd.Index
     summands: np.ndarray
-    complete: bool
+    marks: np.ndarray
 
     @classmethod
-    def of(cls, costs: DataFrame, complete: bool) -> _Costs:
-        keys, *summands = (column.to_numpy() for column in costs.select("key", *_SUMS).toArrow().columns)
-        return cls(pd.Index(keys), np.pad(np.column_stack(summands), ((0, 1), (0, 0))), complete)
+    def of(cls, costs: DataFrame, marks: np.ndarray) -> _Costs:
+        table = costs.select("key", *_SUMS).toArrow()
+        summands = np.zeros((len(table) + 1, len(_SUMS)), np.int64)
+        for place, name in enumerate(_SUMS):
+            summands[:-1, place] = table[name].to_numpy()
+        return cls(pd.Index(table["key"].to_numpy()), summands, marks)
 
     def add_up(self, texts: pa.Array) -> pa.Array:
         tokens, offsets = _tokens(texts)
         keys = np.column_stack([tokens, _key(np.roll(tokens, 1), tokens)]).ravel()
         places = self.keys.get_indexer(keys)
         sums = arrays.sums_between(self.summands.take(places, axis=0), 2 * offsets)
-        missed = (places < 0) & (not self.complete)
+        missed = (places < 0) & (self.marks[(keys >> 6) % len(self.marks)] >> (keys & 63) & 1 == 1)
         return arrays.struct_array(
             n_tokens=np.diff(offsets),
             **dict(zip(_SUMS, sums.T.copy(), strict=True)),
