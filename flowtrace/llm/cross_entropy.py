@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,8 @@ _SUMS = (*CORPORA, "n_known")
 _BOUNDARY = arrays.GOLDEN.astype(np.int64)
 # Costs are whole nanobits, which add up to the same sum in any order.
 _NANOBITS = 1e9
+# Bigram tallies take over three times the room of the stored texts, so a pass shuffles only its part of them.
+_BIGRAM_PASSES = 3
 # A bitmap of 64-bit cells, 32 MB at most.
 _MAX_CELLS = 1 << 22
 _TOKENS_PER_TALLY, _KEYS_PER_BATCH, _TOKENS_PER_SHARD = 1 << 22, 1 << 16, 1 << 19
@@ -102,7 +104,8 @@ def _fit(corpora: dict[str, DataFrame], smoothing: Smoothing) -> tuple[DataFrame
         scaled = counts.withColumn("background", F.col("background") * (tokens / max(background_tokens, 1)))
         return scaled.where(F.greatest(*CORPORA) >= smoothing.min_count)
 
-    bigrams = stored(listed(_count_bigrams(corpora, tokens + background_tokens)))
+    passes = (_count_bigrams(corpora, tokens + background_tokens, turn) for turn in range(_BIGRAM_PASSES))
+    bigrams = reduce(DataFrame.unionAll, (stored(listed(counts)) for counts in passes))
     vocabulary, *totals = measured(listed(words), F.count("*"), *map(F.sum, CORPORA), keep=stored)
     size, *known = (total or 0 for total in totals)
 
@@ -127,13 +130,14 @@ def _costs(
         return _cost(F.col(f"{name}.chance") * F.col(f"{name}.spare") / F.col(f"{name}.total"))
 
     def bigram_cost(name: str) -> Column:
-        return _cost(1 + F.col(name) / (F.col(f"of_context.{name}.spare") * F.col(f"of_word.{name}.chance")))
+        return _cost(1 + F.col(name) / (F.col(f"spare_{name}") * F.col(f"chance_{name}")))
 
     share = (F.col("background") / tokens).alias("share")
     taken = bigrams.groupBy(F.col("context").alias("word")).agg(*(F.sum(n).alias(f"taken_{n}") for n in CORPORA))
     words = stored(vocabulary.join(taken, "word", "left").select("word", share, *map(estimates, CORPORA)))
-    for end in ("context", "word"):
-        bigrams = lookup(bigrams, words.select(F.col("word").alias(end), F.struct(*CORPORA).alias(f"of_{end}")), [end])
+    for end, field in (("context", "spare"), ("word", "chance")):
+        wanted = (F.col(name)[field].alias(f"{field}_{name}") for name in CORPORA)
+        bigrams = lookup(bigrams, words.select(F.col("word").alias(end), *wanted), [end])
     key = F.shiftleft("context", 1).bitwiseXOR(F.col("word"))
     return (
         words.select("word", "share", *map(word_cost, CORPORA), F.lit(1))
@@ -156,12 +160,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, arrays.offsets_of(words.counts + 1)
 
 
-def _count_bigrams(corpora: dict[str, DataFrame], tokens: int) -> DataFrame:
-    """Most bigrams are rare, so tallying hardly thins them. They cross the shuffle in arrays, which are smaller."""
+def _count_bigrams(corpora: dict[str, DataFrame], tokens: int, turn: int) -> DataFrame:
+    """The whole counts of the bigrams that fall to one pass. They cross the shuffle in arrays, which are smaller."""
     usual = shuffle_partitions(corpora["target"].sparkSession)
-    shards = min(max(tokens // _TOKENS_PER_SHARD, usual), 32 * usual)
+    shards = min(max(tokens // (_BIGRAM_PASSES * _TOKENS_PER_SHARD), usual), 32 * usual)
+    tally = partial(_tally_bigrams, turn=turn, shards=shards)
     schema = "shard int, context array<long>, word array<long>, count array<int>"
-    dealt = _tallies(corpora, partial(_tally_bigrams, shards=shards), schema).repartitionById(shards, "shard")
+    dealt = _tallies(corpora, tally, schema).repartitionById(shards, "shard")
     tallies = dealt.select("shard", "corpus", F.inline(F.arrays_zip("context", "word", "count")))
     return _summed(tallies, "shard", "context", "word").drop("shard")
 
@@ -188,10 +193,11 @@ def _tally_words(tokens: np.ndarray) -> list[pa.RecordBatch]:
     return pa.table(list(np.unique(tokens, return_counts=True)), ["word", "count"]).to_batches(_KEYS_PER_BATCH)
 
 
-def _tally_bigrams(tokens: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+def _tally_bigrams(tokens: np.ndarray, turn: int, shards: int) -> Iterator[pa.RecordBatch]:
+    in_turn = (_key(np.roll(tokens, 1), tokens) >> 32) % _BIGRAM_PASSES == turn
     pairs, words = pd.factorize(tokens)
     pairs |= np.roll(pairs, 1) << 32
-    pairs, counts = np.unique(pairs, return_counts=True)
+    pairs, counts = np.unique(pairs[in_turn], return_counts=True)
     shard = (_key(words[pairs >> 32], words[pairs & 0xFFFFFFFF]) % shards).astype(np.min_scalar_type(shards))
     for part in np.split(np.argsort(shard, kind="stable"), range(_KEYS_PER_BATCH, len(shard), _KEYS_PER_BATCH)):
         own, firsts = pairs[part], np.flatnonzero(arrays.run_starts(shard[part]))
