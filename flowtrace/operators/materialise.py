@@ -5,13 +5,14 @@ Whatever is kept lies in the cluster's shared folder, so losing an executor lose
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowtrace.session import RollingScratch, defaults_in_force, scratch_folder, shared_folder
+from flowtrace.session import RollingScratch, defaults_in_force, scratch_folder, scratch_scope, shared_folder
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -43,6 +44,14 @@ def replacing() -> Callable[[DataFrame], DataFrame]:
     return keep
 
 
+@contextmanager
+def result_only(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``scratch_scope`` that gives a ``stored`` for the one result that is to outlive it."""
+    path = scratch_folder(spark)
+    with scratch_scope(spark):
+        yield lambda frame: _written(frame, path)
+
+
 def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     with defaults_in_force(spark, _FREE_SHUFFLE_FILES):
