@@ -29,7 +29,7 @@ from flowtrace.llm import arrays
 from flowtrace.llm.arrays import Words
 from flowtrace.llm.frames import prepared, whole_text
 from flowtrace.operators.joins import MAX_BROADCAST_KEYS, lookup
-from flowtrace.operators.materialise import counted, measured, stored
+from flowtrace.operators.materialise import counted, measured, result_only, stored
 from flowtrace.session import shuffle_partitions
 
 CORPORA = ("target", "background")
@@ -74,9 +74,10 @@ def score_documents(
     ``2 / max_broadcast`` of the documents' tokens, so their join has no hot key.
     """
     texts = whole_text().alias("text")
-    corpora = dict(zip(CORPORA, (stored(prepared(target).select(texts)), docs.select(texts)), strict=True))
-    costs, unknown_cost = _fit(corpora, smoothing)
-    costs, listed = counted(costs, stored)
+    with result_only(docs.sparkSession) as keep:
+        corpora = dict(zip(CORPORA, (stored(prepared(target).select(texts)), docs.select(texts)), strict=True))
+        costs, unknown_cost = _fit(corpora, smoothing)
+        costs, listed = counted(costs, keep)
     if listed <= max_broadcast:
         sums = _add_up(docs, _Costs.of(costs, np.zeros(1, np.int64)))
     else:
