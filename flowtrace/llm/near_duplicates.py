@@ -34,6 +34,8 @@ from flowtrace.session import shuffle_partitions
 # A tile has about this many texts, or words, a side.
 TILE_TEXTS, TILE_WORDS = 512, 500_000
 _STRIPE_ROWS = 64
+# A text is aligned at once with a leader of this share of its buckets. Other candidates are left to the tiles.
+_LEADER_SHARE = 1 / 8
 _ENTRY = pa.struct({"group": pa.int64(), "node": pa.int64(), "label": pa.int64(), "partners": pa.list_(pa.int64())})
 _LINK = pa.struct({"src": pa.int64(), "dst": pa.int64()})
 
@@ -41,8 +43,8 @@ _LINK = pa.struct({"src": pa.int64(), "dst": pa.int64()})
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """A row per document: ``doc_id``, ``class_id`` (the least id in its class) and ``class_size``.
 
-    Null, empty and blank texts form one class. A text shorter than a k-mer is a single k-mer, and
-    long texts are sketched and aligned whole. Repeated rows are copies of each other. A class in
+    Null, empty and blank texts form one class. Texts of any length, even those shorter than a
+    k-mer, are sketched and aligned whole. Repeated rows are copies of each other. A class in
     which every id is null has a null ``class_id``.
     """
     members = stored(_members(docs, method))
@@ -86,7 +88,7 @@ def _members(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         )
     )
     wording = docs.select(_identity(F.col("digest")).alias("identity"), "text")
-    involved = stored(texts.drop("digest").join(_shared_buckets(texts, method), "node"))
+    involved = stored(texts.drop("digest", "sketches").join(_shared_buckets(texts, method), "node"))
     wording = stored(wording.join(involved, "identity").select("node", "text").dropDuplicates(["node"]))
 
     def classes(entries: DataFrame) -> DataFrame:
@@ -99,10 +101,13 @@ def _members(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _shared_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Per text that can have a candidate: the ``buckets`` that it shares with others, smallest first."""
+    """Per text that can have a candidate: the ``buckets`` that it shares with others, smallest first.
+
+    A bucket is known by its ``sketch`` and ``leader`` from here on, so the sketches' hashes travel no further.
+    """
     entries = texts.select("node", F.posexplode("sketches").alias("sketch", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
-    shared = lookup(entries, buckets.where("size > 1"), ["bucket"], "inner")
+    shared = lookup(entries, stored(buckets.where("size > 1")), ["bucket"], "inner")
     own = F.sort_array(F.collect_list(F.struct("size", "sketch", "leader"))).alias("buckets")
     return shared.groupBy("node").agg(own).where(F.size("buckets") >= method.min_agreeing)
 
@@ -125,7 +130,7 @@ def _links(entries: DataFrame, wording: DataFrame, method: OrderMinHash) -> Data
 def _leader_groups(involved: DataFrame, method: OrderMinHash) -> DataFrame:
     def is_candidate(leader: Column) -> Column:
         agreeing = F.size("leaders") - F.size(F.array_remove("leaders", leader))
-        return (leader != F.col("node")) & (agreeing >= method.min_agreeing)
+        return (leader != F.col("node")) & (agreeing >= max(method.min_agreeing, _LEADER_SHARE * method.sketches))
 
     led = involved.selectExpr("node", "buckets.leader AS leaders")
     pairs = led.select("node", F.explode(F.filter(F.array_distinct("leaders"), is_candidate)).alias("leader"))
@@ -141,10 +146,11 @@ def _tile_groups(involved: DataFrame, method: OrderMinHash) -> DataFrame:
     That loses nothing: candidates share ``min_agreeing`` buckets, and neither leaves out the smallest.
     Members of a bucket's ``main`` class are never compared with each other.
     """
-    searched = F.slice("buckets.sketch", 1, F.size("buckets") - method.min_agreeing + 1)
-    texts = involved.select("node", "label", "n_words", "sketches", "bag", searched.alias("searched"))
-    entries = texts.select("*", F.explode("searched").alias("sketch"))
-    entries = entries.select("node", "label", "n_words", "sketch", F.col("sketches")[F.col("sketch")].alias("bucket"))
+    searched = F.slice("buckets", 1, F.size("buckets") - method.min_agreeing + 1)
+    sketches = F.col("buckets.sketch").cast("array<smallint>").alias("sketch")
+    texts = involved.select("node", "label", "n_words", "bag", sketches, "buckets.leader")
+    entries = involved.select("node", "label", "n_words", F.inline(searched))
+    entries = entries.select("node", "label", "n_words", "sketch", F.xxhash64("sketch", "leader").alias("bucket"))
     mixed = stored(
         entries.groupBy("bucket", "label")
         .agg(F.sum(F.greatest("n_words", F.lit(TILE_WORDS // TILE_TEXTS))).alias("words"))
@@ -191,24 +197,27 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Texts:
-    """What is known of some texts without their wording, a row per text."""
+    """What is known of some texts without their wording, a row per text. A text alone in a bucket is its leader."""
 
     node: np.ndarray
     label: np.ndarray
     n_words: np.ndarray
-    sketches: np.ndarray
+    leaders: np.ndarray
     bag: np.ndarray
     searched: np.ndarray
 
     @classmethod
-    def per_list(cls, lists: pa.Array, sketch_count: int) -> Iterator[_Texts]:
+    def per_list(cls, lists: pa.Array, method: OrderMinHash) -> Iterator[_Texts]:
         members, counts = arrays.flat_lists(lists)
-        indices, lengths = arrays.flat_lists(members.field("searched"))
-        searched = np.zeros((len(members), sketch_count), bool)
-        searched[np.repeat(np.arange(len(members)), lengths), indices.to_numpy()] = True
+        sketches, lengths = arrays.flat_lists(members.field("sketch"))
+        shared = np.repeat(np.arange(len(members)), lengths), sketches.to_numpy()
+        leaders = np.repeat(members.field("node").to_numpy()[:, None], method.sketches, axis=1)
+        leaders[shared] = members.field("leader").flatten().to_numpy()
+        searched = np.zeros(leaders.shape, bool)
+        searched[shared] = arrays.ranges(-lengths, lengths) <= -method.min_agreeing
         texts = cls(
             *(members.field(name).to_numpy() for name in ("node", "label", "n_words")),
-            members.field("sketches").flatten().to_numpy().reshape(-1, sketch_count),
+            leaders,
             arrays.flat_bytes(members.field("bag"))[0].view(np.uint64).reshape(-1, BAG_BITS // 64),
             searched,
         )
@@ -220,7 +229,7 @@ class _Texts:
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides, entries = (_Texts.per_list(batch[side], method.sketches) for side in ("rows", "columns")), []
+        sides, entries = (_Texts.per_list(batch[side], method) for side in ("rows", "columns")), []
         for tile, rows, columns in zip(batch["tile"].to_pylist(), *sides, strict=True):
             stripes = (rows[first : first + _STRIPE_ROWS] for first in range(0, len(rows.node), _STRIPE_ROWS))
             wanted = np.concatenate([_candidates(stripe, columns, tile, method) for stripe in stripes])
@@ -238,21 +247,21 @@ def _candidates(rows: _Texts, columns: _Texts, tile: dict, method: OrderMinHash)
     A pair meets in every bucket that both search. It falls to the first of those from a sketch that
     the pair picks at random, which spreads a crowd of similar texts over all its tiles.
     """
-    agree = rows.sketches[:, None] == columns.sketches
     wanted = (columns.label == tile["main"]) | (rows.label[:, None] < columns.label)
-    wanted &= agree.sum(axis=2, dtype=np.int16) >= method.min_agreeing
     row, column = np.nonzero(wanted)
-
-    turns = (np.arange(method.sketches) - np.arange(method.sketches)[:, None]) % method.sketches
-    start = arrays.mix((rows.node[row] + columns.node[column]).view(np.uint64)) % np.uint64(method.sketches)
-    sooner = (turns < turns[:, [tile["sketch"]]])[start]
-    elsewhere = (agree[row, column] & rows.searched[row] & columns.searched[column] & sooner).any(axis=1)
-    wanted[row, column] = ~elsewhere
-    row, column = row[~elsewhere], column[~elsewhere]
-
     lengths, other_lengths = rows.n_words[row], columns.n_words[column]
     edits = fewest_edits(rows.bag[row], lengths, columns.bag[column], other_lengths)
     wanted[row, column] = edits <= method.max_edits(np.maximum(lengths, other_lengths))
+    if not wanted.any():
+        return wanted
+
+    row, column = np.nonzero(wanted)
+    agree = (rows.leaders[:, None] == columns.leaders)[row, column]
+    turns_before = (tile["sketch"] - np.arange(method.sketches, dtype=np.int32)) % method.sketches
+    start = arrays.mix((rows.node[row] + columns.node[column]).view(np.uint64)) % np.uint64(method.sketches)
+    sooner = (turns_before > 0) & (turns_before <= turns_before[start, None])
+    elsewhere = (agree & rows.searched[row] & columns.searched[column] & sooner).any(axis=1)
+    wanted[row, column] = ~elsewhere & (agree.sum(axis=1, dtype=np.int16) >= method.min_agreeing)
     return wanted
 
 

@@ -28,15 +28,18 @@ _MAX_RANKS_AT_ONCE = 1 << 20
 class OrderMinHash:
     """Texts are candidates if ``min_agreeing`` of their ``sketches`` agree, each of ``sample`` k-mers.
 
-    With the defaults, texts whose k-mers have a Jaccard similarity of 0.5 and keep their order are
-    candidates with probability 0.99; at 0.8, fewer than one pair in 10^13 is missed.
+    The defaults are sized for the worst placement of edits. An edit spoils at most three k-mers, so texts
+    of similarity 0.8 share at least a quarter of all that either has, and a sketch agrees with probability
+    1/16 or more. Such a pair is missed less than once in 10,000 times, and one of similarity 0.85 less than
+    once in 10^11, if its shared k-mers keep their order. A change to every fifth word would spoil all
+    k-mers of five words. A lower ``min_similarity`` needs shorter k-mers or more sketches.
     """
 
-    kmer_words: int = 5
+    kmer_words: int = 3
     min_similarity: float = 0.8
-    sketches: int = 48
+    sketches: int = 192
     sample: int = 2
-    min_agreeing: int = 6
+    min_agreeing: int = 2
 
     def __post_init__(self) -> None:
         if min(self.kmer_words, self.sample, self.min_agreeing) < 1 or self.min_agreeing > self.sketches:
@@ -65,16 +68,18 @@ class OrderMinHash:
         return banded_distance(ours, theirs, int(self.max_edits(max(len(ours), len(theirs))))) is not None
 
     def _sketch(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """K-mers run over both ends of a text into a blank margin, so edits cost a short text no larger share."""
         orders = mix(np.arange(1, self.sketches + 1, dtype=np.uint64)) | np.uint64(1)
-        starts = words.window_starts(self.kmer_words)
-        kmers = _labelled(arrays.window_hashes(hashes, self.kmer_words)[starts], words.text_of[starts])
-        offsets = np.searchsorted(starts, words.offsets)
+        margin = self.kmer_words - 1
+        counts = words.counts + margin
+        offsets = arrays.offsets_of(counts)
+        padded = np.zeros(offsets[-1] + margin, np.uint64)
+        padded[arrays.ranges(offsets[:-1] + margin, words.counts)] = hashes
+        kmers = _labelled(arrays.window_hashes(padded, self.kmer_words), np.repeat(np.arange(len(counts)), counts))
 
         sampled = np.zeros((len(words.counts), self.sketches, self.sample), np.uint64)
         for text in np.flatnonzero(words.counts):
             own = kmers[offsets[text] : offsets[text + 1]]
-            if not len(own):
-                own = arrays.window_hashes(hashes[words.offsets[text] : words.offsets[text + 1]], words.counts[text])
             count = min(self.sample, len(own))
             sampled[text, :, :count] = own[np.sort(_least_places(own, orders, count))]
 

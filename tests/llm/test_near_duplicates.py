@@ -74,6 +74,26 @@ def test_alignment_decides_at_exactly_the_threshold(spark):
     assert by_id(near_duplicate_classes(documents(spark, map(" ".join, texts))), "class_id") == [0, 0, 2, 3, 4, 5]
 
 
+def test_scattered_edits_against_brute_force(spark):
+    # The texts and the damage done to them are made up for the test.
+    chance, texts = random.Random(1), []
+    for seed, length in enumerate(4 * [5, 6, 10, 15, 40, 150]):
+        evenly, randomly, thinned, too_far = (words(length, 4 * seed + kind) for kind in range(4))
+        texts += [evenly, edited(evenly, range(2, length, 5), "x")]
+        texts += [randomly, edited(randomly, chance.sample(range(length), length // 5), "x")]
+        texts += [thinned, [word for place, word in enumerate(thinned) if place % 5 != 2]]
+        texts += [too_far, edited(too_far, [0, *range(2, length, 5)], "x")]
+
+    classes = list(range(len(texts)))
+    for one, other in combinations(range(len(texts)), 2):
+        shorter, longer = sorted((texts[one], texts[other]), key=len)
+        if full_distance(shorter, longer) <= len(longer) // 5:
+            joined = {classes[one], classes[other]}
+            classes = [min(joined) if label in joined else label for label in classes]
+    assert len(set(classes)) == 5 * len(texts) // 8
+    assert by_id(near_duplicate_classes(documents(spark, map(" ".join, texts))), "class_id") == classes
+
+
 def test_crowded_buckets_against_brute_force(spark, monkeypatch):
     """Texts made of the same blocks share buckets and bags, but align only if the blocks come in one order."""
     monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 8)
