@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PIECE = ("graph", "slice", "piece")
 _ROWS_PER_BATCH = 10_000
 
 
@@ -55,19 +56,19 @@ def _labels(edges: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def sweep_slices(batches: Iterator[pa.RecordBatch], move: Callable, fold: Callable) -> Iterator[pa.RecordBatch]:
-    """Fill in what each edge ``gives``, and follow each graph's edges with the values that they leave.
+    """Fill in what each edge ``gives``, and follow each piece's edges with the values that they leave.
 
     A row without a source is part of a node's value: coming in from earlier slices, or going out to later ones.
     """
     if (first := next(batches, None)) is None:
         return
     rows = (row for batch in chain([first], batches) for row in batch.to_pylist())
-    swept = (row for graph, own in groupby(rows, itemgetter("graph")) for row in _sweep(graph, own, move, fold))
+    swept = (row for piece, own in groupby(rows, itemgetter(*PIECE)) for row in _sweep(piece, own, move, fold))
     while part := list(islice(swept, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(part, first.schema)
 
 
-def _sweep(graph: Any, rows: Iterator[dict], move: Callable, fold: Callable) -> Iterator[dict]:
+def _sweep(piece: tuple, rows: Iterator[dict], move: Callable, fold: Callable) -> Iterator[dict]:
     time, values, arriving = None, defaultdict(int), {}
     for row in rows:
         if row["time"] != time:
@@ -82,7 +83,7 @@ def _sweep(graph: Any, rows: Iterator[dict], move: Callable, fold: Callable) ->
         arriving[row["dst"]] = fold(arriving[row["dst"]], int(row["gives"]))
     for sent, gifts in ((time - 1, values), (time, arriving)):
         for node, gift in filter(itemgetter(1), gifts.items()):
-            yield {"graph": graph, "dst": node, "time": sent, "gives": str(gift)}
+            yield dict(zip(PIECE, piece, strict=True), dst=node, time=sent, gives=str(gift))
 
 
 def go_one_deeper(edge: dict[str, Any], depth: int) -> tuple[int, int]:

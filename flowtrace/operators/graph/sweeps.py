@@ -1,10 +1,13 @@
 """Carrying values along timed edges, in many graphs at once.
 
-What an edge carries depends on all earlier edges of its graph, so they have to be taken in order.
+What an edge carries depends on the earlier edges into and out of its source, so those have to be taken in order.
 Each graph is cut into time-ordered slices of bounded size. A round sweeps the next slice of every
 graph, and Spark hands the nodes' values from one round to the next. The number of rounds follows
 the size of the largest graph, not the length of its chains.
 
+Only edges that depend on each other have to share a task. Those whose source has received nothing yet
+are settled before the first round, all at once. The rest of a slice is dealt out by its connected pieces.
+
 Values are whole numbers of any size, so they travel as text.
 """
 
@@ -19,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtrace.operators.graph import in_task
+from flowtrace.operators.graph.components import component_labels
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import measured, replacing, stored
+from flowtrace.operators.materialise import counted, measured, replacing, stored
 from flowtrace.operators.running import running
+from flowtrace.session import shuffle_partitions
 
 SLICE_EDGES = 500_000
 EDGE = ["graph", "src", "dst", "time"]
@@ -63,34 +68,61 @@ def sweep(
     A final value comes in parts that are still to be folded: rows of ``graph``, ``dst`` and what it ``holds``.
     """
     order, chunk = ["time", *then_by, "src", "dst"], F.floor(F.col("time") / _TIMES_PER_CHUNK)
-    numbered = running(stored(edges), ["graph"], F.struct(*order), chunk, {"slice": F.lit(1)})
+    numbered = running(_marked(stored(edges)), ["graph"], F.struct(*order), chunk, {"slice": F.lit(1)})
     sliced, last = measured(
         numbered.withColumn("slice", F.floor((F.col("slice") - 1) / slice_edges)),
         F.max("slice"),
         keep=partial(stored, partition_by="slice"),
     )
-    sliced = sliced.withColumn("gives", F.lit(None).cast("string"))
-    rounds, idle, latest = [], _values_in(sliced).limit(0), replacing()
+    sliced, tasks = sliced.withColumn("gives", F.lit(None).cast("string")), shuffle_partitions(edges.sparkSession)
+
+    def swept(rows: DataFrame) -> DataFrame:
+        in_order = rows.repartition(tasks, *in_task.PIECE).sortWithinPartitions(*in_task.PIECE, *order)
+        return stored(in_order.mapInArrow(partial(in_task.sweep_slices, move=rule.move, fold=rule.fold), rows.schema))
+
+    # Gifts that reach a node together are folded into at most one per task.
+    together = F.xxhash64("dst", "time", F.pmod(F.xxhash64("src"), tasks))
+    opening = swept(sliced.where("NOT depends").withColumn("piece", together))
+    dependent = sliced.where("depends")
+    senders = _pieces(dependent)
+    rounds, carried, latest = [], _values_in(opening).limit(0), replacing()
     for number in range((last or 0) + 1):
-        rows = sliced.where(F.col("slice") == number).drop("slice")
-        if rounds:
-            graphs, senders = rows.select("graph").distinct(), rows.selectExpr("graph", "src AS dst")
-            values = latest(lookup(idle.unionByName(_values_in(rounds[-1])), graphs, ["graph"], "left_semi"))
-            idle = values.join(senders, _PLACE, "left_anti")
-            rows = rows.unionByName(values.join(senders, _PLACE, "left_semi"), allowMissingColumns=True)
-        in_order = rows.repartition("graph").sortWithinPartitions("graph", *order)
-        swept = in_order.mapInArrow(partial(in_task.sweep_slices, move=rule.move, fold=rule.fold), rows.schema)
-        rounds.append(stored(swept).withColumn("slice", F.lit(number)))
-    swept = reduce(DataFrame.unionByName, rounds)
-    return swept.where("src IS NOT NULL").drop("slice"), _final_values(swept)
+        here = F.col("slice") == number
+        graphs, pieces = sliced.where(here).select("graph").distinct(), senders.where(here)
+        values = latest(lookup(carried.unionByName(_values_in(opening.where(here))), graphs, ["graph"], "left_semi"))
+        rows = lookup(dependent.where(here), pieces.selectExpr("graph", "dst AS src", "piece"), ["graph", "src"])
+        rounds.append(swept(rows.unionByName(lookup(values, pieces, _PLACE, "inner"), allowMissingColumns=True)))
+        carried = lookup(values, pieces, _PLACE, "left_anti").unionByName(_values_in(rounds[-1]))
+    # The gifts of the opening are there before their own slice is swept.
+    rows = reduce(DataFrame.unionByName, rounds, opening.withColumn("slice", F.col("slice") - 1))
+    return rows.where("src IS NOT NULL").drop("slice", "piece", "depends"), _final_values(rows, senders)
+
+
+def _marked(edges: DataFrame) -> DataFrame:
+    """Add whether each edge ``depends`` on others: whether any reached its source strictly earlier."""
+    entered = edges.groupBy("graph", F.col("dst").alias("src")).agg(F.min("time").alias("entered"))
+    marked = lookup(edges, entered, ["graph", "src"]).withColumn("depends", F.expr("(entered < time) IS TRUE"))
+    return stored(marked.drop("entered"))
+
+
+def _pieces(edges: DataFrame) -> DataFrame:
+    """Per ``graph``, ``slice`` and sender (as ``dst``): its ``piece``, shared with the senders that it pays.
+
+    A node that only receives in a slice joins nothing. A collision of hashes merely sweeps two pieces as one.
+    """
+    src, dst = (F.xxhash64("graph", "slice", end) for end in ("src", "dst"))
+    senders = edges.select("graph", "slice", F.col("src").alias("dst"), src.alias("node")).distinct()
+    links = edges.select(src.alias("src"), dst.alias("dst")).distinct()
+    links = lookup(links, senders.selectExpr("node AS dst"), ["dst"], "left_semi")
+    pieces = senders.join(component_labels(*counted(links, stored)), "node", "left")
+    return stored(pieces.selectExpr(*_PLACE, "coalesce(label, node) AS piece", "slice"), partition_by="slice")
 
 
 def _values_in(rows: DataFrame, *more: str) -> DataFrame:
     return rows.where("src IS NULL").select(*_PLACE, "time", "gives", *more)
 
 
-def _final_values(swept: DataFrame) -> DataFrame:
+def _final_values(swept: DataFrame, senders: DataFrame) -> DataFrame:
     """A slice takes in all earlier values of its senders, so only those that no later slice took are left."""
-    sending = swept.where("src IS NOT NULL AND slice > 0").groupBy("graph", F.col("src").alias("dst"))
-    parts = _values_in(swept, "slice").join(sending.agg(F.max("slice").alias("taken_in")), _PLACE, "left")
+    parts = lookup(_values_in(swept, "slice"), senders.groupBy(*_PLACE).agg(F.max("slice").alias("taken_in")), _PLACE)
     return parts.where("taken_in IS NULL OR taken_in <= slice").selectExpr(*_PLACE, "gives AS holds")

@@ -8,9 +8,10 @@ from functools import cache
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from flowtrace.operators.graph import components, paths
+from flowtrace.operators.graph import components, paths, sweeps
 from flowtrace.operators.graph.adjacency import Adjacency
 from flowtrace.operators.graph.communities import modularity_communities
 from flowtrace.operators.graph.components import connected_components, strong_components
@@ -152,6 +153,15 @@ def test_layers_are_the_longest_chains_in_strict_time_order(spark, slice_edges):
     assert bag(found, "graph", "src", "dst", "time", "layer") == Counter((*edge, layer(*edge)) for edge in set(edges))
 
 
+def test_independent_edges_of_one_graph_are_spread_over_tasks(spark):
+    """Ninety chains leave one source and end in one sink."""
+    edges = [(1, *edge, time) for n in range(90) for time, edge in enumerate(pairwise([0, 100 + n, 200 + n, 1]))]
+    name_the_task = sweeps.Rule(lambda edge, value: (TaskContext.get().partitionId(), 0), max)
+    swept, _ = sweeps.sweep(frame(spark, f"graph bigint, {EDGES}, time bigint", edges), name_the_task)
+    per_hop_and_task = bag(swept, "time", "gives")
+    assert per_hop_and_task.total() == 270 and max(per_hop_and_task.values()) < 60
+
+
 def test_communities_of_separate_cliques_are_the_cliques(spark):
     edges = [pair for first in range(0, 24, 4) for pair in combinations(range(first, first + 4), 2)]
     found = modularity_communities(frame(spark, EDGES, edges), min_gain=0)
