@@ -46,7 +46,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     docs = read_documents(spark, data_dir)
-    return find_secrets(docs, train_tagger(docs)).select(
+    return find_secrets(docs, train_tagger(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(_listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),

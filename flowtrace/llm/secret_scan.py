@@ -68,16 +68,18 @@ def fit_tagger(examples: Iterable[Example]) -> Crf:
     return fit_crf(tokens.features(), tokens.line_offsets, tags, FEATURE_COUNT)
 
 
-def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: Crf, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` in code points of each, by start and then kind.
 
     All pattern matches are listed, even where they overlap. The tagger's spans, of kind ``tagged``,
     are added unless a match already covers them. Null and empty texts have none, long texts are
     scanned whole, and rows are treated alone, so repeated rows stay repeated.
+
+    An assignment's span is its value, or with ``whole_matches`` everything from its keyword on.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(scan_texts(texts, tagger), _SPANS)
+        return pa.array(scan_texts(texts, tagger, whole_matches), _SPANS)
 
     spans = F.arrow_udf(scan, "array<struct<kind: string, start: long, end: long>>")
     return prepared(docs).withColumn("secrets", spans(whole_text()))
@@ -99,11 +101,11 @@ def redact_secrets(docs: DataFrame, tagger: Crf, marker: str = REDACTED) -> Data
     return rewritten(prepared(docs), F.arrow_udf(redact, "text string, n_redacted long")(whole_text()))
 
 
-def scan_texts(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
+def scan_texts(texts: pa.Array, tagger: Crf, whole_matches: bool = False) -> list[list[Span]]:
     any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for index in np.flatnonzero(pc.match_substring_regex(texts, any_pattern)):
-        found[index] = pattern_spans(texts[index].as_py())
+        found[index] = pattern_spans(texts[index].as_py(), whole_matches)
     for index, tagged in tagged_spans(texts, tagger).items():
         starts = [start for _, start, _ in found[index]]
         reached = [0, *accumulate((end for _, _, end in found[index]), max)]
@@ -113,9 +115,9 @@ def scan_texts(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
     return found
 
 
-def pattern_spans(text: str) -> list[Span]:
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
     spans = [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, fewest) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= fewest
