@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import zip_longest
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -36,8 +37,9 @@ def bag(result: DataFrame | pa.Table, *columns: str) -> Counter:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
+    corpus = ["documents"] if Path(data_dir, "documents.parquet").exists() else []
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
+        for name in (*LAYOUTS, *corpus):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 
