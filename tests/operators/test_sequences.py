@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowtrace.operators.ranking import exact_quantile, rank_by_share
 from flowtrace.operators.running import number_in_time, running
-from flowtrace.operators.timelines import as_of_join, distinct_in_span, extremes_in_span
+from flowtrace.operators.timelines import as_of_join, distinct_in_span, extremes_in_span, near_in_time
 from tests.support.compare import bag
 from tests.support.tables import frame
 
@@ -122,3 +122,19 @@ def test_equal_shares_have_equal_ranks(spark):
     rows = [(key, value / 16 if time % 5 else 1.0) for key, time, value in random_rows(8)]
     ranked = rank_by_share(frame(spark, "key string, share double", rows), ["key"], "share", "rank")
     assert bag(ranked) == Counter((*row, 1 + sum(k == row[0] and s > row[1] for k, s in rows)) for row in rows)
+
+
+@pytest.mark.parametrize("min_rows, ahead", [(1, False), (3, True)])
+def test_near_in_time_keeps_all_that_meet_and_drops_lone_rows(spark, min_rows, ahead):
+    earlier, later = random_rows(11, 40) + [("a", 500, 0)], random_rows(12, 40) + [("a", 700, 0), ("d", 0, 0)]
+    frames = (frame(spark, "key string, time bigint, value bigint", rows) for rows in (earlier, later))
+    kept_earlier, kept_later = map(bag, near_in_time(*frames, ["key"], SPAN, min_rows, ahead))
+    meetings = 0
+    for key, time, value in later:
+        before = [row for row in earlier if row[0] == key and time - SPAN <= row[1] <= time]
+        after = [row for row in later if row[0] == key and time <= row[1] <= time + SPAN]
+        if min(len(before), len(after)) >= min_rows:
+            meetings += 1
+            assert Counter(before) <= kept_earlier <= Counter(earlier[:-1])
+            assert Counter(after if ahead else [(key, time, value)]) <= kept_later <= Counter(later[:-2])
+    assert meetings > 0
