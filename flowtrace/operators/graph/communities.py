@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtrace.operators.graph.edges import (
-    both_directions,
-    degrees,
-    final_labels,
-    name_by_least_node,
-    undirected,
-    with_end_values,
-)
+from flowtrace.operators.graph.edges import final_labels, name_by_least_node, numbered_nodes, undirected
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import counted, measured, stored
+from flowtrace.operators.materialise import counted, measured, replacing, stored
+
+# What an edge knows of the community at each of its ends.
+_END = ("label", "volume", "is_host")
 
 
 def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -24,45 +20,66 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFram
     node starts alone, and each step contracts the graph, so steps get cheaper as they go. It ends
     when all merges still open would add less than ``min_gain`` to the modularity. Communities only
     merge along edges, so each is connected.
+
+    Communities go by number, and edges carry the volumes of their ends, so choosing merges takes no join.
     """
-    edges, edge_count = counted(undirected(edges).withColumn("weight", F.lit(1)), stored)
+    keep_edges, keep_members = replacing(), replacing()
+    edges, edge_count = counted(undirected(edges), keep_edges)
     edge_ends = 2 * (edge_count or 1)
-    volumes = degrees(edges).selectExpr("node", "double(fan_in + fan_out) AS volume")
+    nodes = numbered_nodes(edges).selectExpr("node AS name", "number AS label", "fan_in + fan_out AS volume")
+    names = nodes.drop("volume")
+    alone = _with_coin(nodes, seed=0).withColumnRenamed("name", "node")
+    edges = keep_edges(_between_communities(edges, alone).withColumn("weight", F.lit(1)))
     merges = []
     while True:
-        choices = _choose_hosts(edges, volumes, edge_ends, seed=len(merges))
-        choices, open_gain = measured(choices, F.sum("best"), keep=stored)
+        choices, open_gain = measured(_choose_hosts(edges, edge_ends), F.sum("best"), keep=stored)
         merges.append(choices.select("node", "label"))
         if (open_gain or 0) <= min_gain * edge_ends:
-            return name_by_least_node(final_labels(merges))
-        volumes = choices.groupBy("label").agg(F.sum("volume"))
-        edges = stored(
-            with_end_values(edges, merges[-1])
-            .where("src_value != dst_value")
-            .selectExpr("least(src_value, dst_value) AS src", "greatest(src_value, dst_value) AS dst", "weight")
-            .groupBy("src", "dst")
-            .agg(F.sum("weight").alias("weight"))
-        )
-
-
-def _choose_hosts(edges: DataFrame, volumes: DataFrame, edge_ends: int, seed: int) -> DataFrame:
+            labels = final_labels(merges).join(names.toDF("name", "node"), "node")
+            return name_by_least_node(labels.selectExpr("name AS node", "label"))
+        merged = choices.groupBy("label").agg(F.sum("volume").alias("volume")).join(names, "label")
+        members = keep_members(lookup(merges[-1], _with_coin(merged, seed=len(merges)).drop("name"), ["label"]))
+        edges = keep_edges(_contracted(edges, members))
+
+
+def _with_coin(communities: DataFrame, seed: int) -> DataFrame:
+    """The coin is tossed by ``name``, because numbers depend on how the nodes were partitioned."""
+    return communities.withColumn("is_host", F.xxhash64("name", F.lit(seed)) < 0)
+
+
+def _columns_of(end: str) -> list[str]:
+    return [f"{end}_{name}" for name in _END]
+
+
+def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace ``src`` and ``dst`` by what the stored ``members`` say of their communities."""
+    for end in ("src", "dst"):
+        edges = edges.join(members.select("node", *_END).toDF(end, *_columns_of(end)), end).drop(end)
+    return edges
+
+
+def _contracted(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """One edge per pair of the members' new communities, with the weight of all edges between them."""
+    moved = _between_communities(edges.selectExpr("src_label AS src", "dst_label AS dst", "weight"), members)
+    ends, swapped = _columns_of("src") + _columns_of("dst"), _columns_of("dst") + _columns_of("src")
+    in_order = (f"IF(src_label < dst_label, {own}, {other}) AS {own}" for own, other in zip(ends, swapped, strict=True))
+    apart = moved.where("src_label != dst_label").selectExpr(*in_order, "weight")
+    return apart.groupBy(*ends).agg(F.sum("weight").alias("weight"))
+
+
+def _choose_hosts(edges: DataFrame, edge_ends: int) -> DataFrame:
     """Per community: the ``label`` of the one it joins (itself if none), its ``volume`` and its ``best`` gain.
 
     A coin makes half of them hosts, which stay put, so that merges cannot chain. The others join
     their best host unless a merge over twice as good is worth waiting for.
     """
-
-    def is_host(community: str) -> Column:
-        return F.xxhash64(community, F.lit(seed)) < 0
-
-    neighbours = both_directions(edges)
-    for end in ("src", "dst"):
-        neighbours = lookup(neighbours, volumes.toDF(end, f"{end}_volume"), [end])
-    gain = F.col("weight") - F.col("src_volume") * F.col("dst_volume") / edge_ends
-    options = neighbours.groupBy("src", "src_volume").agg(
+    src, dst = (", ".join(_columns_of(end)) for end in ("src", "dst"))
+    neighbours = edges.selectExpr(f"stack(2, {src}, {dst}, {dst}, {src}) AS ({src}, {dst})", "weight")
+    gain = F.col("weight") - F.col("src_volume").cast("double") * F.col("dst_volume") / edge_ends
+    may_join = ~F.col("src_is_host") & F.col("dst_is_host") & (gain > 0)
+    options = neighbours.groupBy("src_label", "src_volume").agg(
         F.greatest(F.max(gain), F.lit(0)).alias("best"),
-        F.max(F.when(is_host("dst") & (gain > 0), F.struct(gain.alias("gain"), "dst"))).alias("host"),
+        F.max(F.when(may_join, F.struct(gain.alias("gain"), "dst_label"))).alias("host"),
     )
-    joins = ~is_host("src") & (2 * F.col("host.gain") >= F.col("best"))
-    label = F.when(joins, F.col("host.dst")).otherwise(F.col("src"))
-    return options.select("src", label, "src_volume", "best").toDF("node", "label", "volume", "best")
+    label = F.when(2 * F.col("host.gain") >= F.col("best"), F.col("host.dst_label")).otherwise(F.col("src_label"))
+    return options.select("src_label", label, "src_volume", "best").toDF("node", "label", "volume", "best")

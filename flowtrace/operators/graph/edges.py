@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import checkpointed
+from flowtrace.operators.materialise import checkpointed, stored
 
 
 def degrees(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -19,6 +19,14 @@ def degrees(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def numbered_nodes(edges: DataFrame) -> DataFrame:
+    """The stored ``degrees``, with a ``number`` per node. Numbers have gaps, and sort as their nodes do.
+
+    Loops shuffle, sort and hash numbers at a fraction of the cost of names.
+    """
+    return stored(degrees(edges).orderBy("node").withColumn("number", F.monotonically_increasing_id()))
+
+
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge as it is and reversed, with its other columns."""
     others = [name for name in edges.columns if name not in ("src", "dst")]

@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from flowtrace.operators.graph import components, paths, sweeps
+from flowtrace.operators.graph import communities, components, paths, sweeps
 from flowtrace.operators.graph.adjacency import Adjacency
 from flowtrace.operators.graph.communities import modularity_communities
 from flowtrace.operators.graph.components import connected_components, strong_components
@@ -166,3 +166,19 @@ def test_communities_of_separate_cliques_are_the_cliques(spark):
     edges = [pair for first in range(0, 24, 4) for pair in combinations(range(first, first + 4), 2)]
     found = modularity_communities(frame(spark, EDGES, edges), min_gain=0)
     assert bag(found, "node", "least", "size") == Counter((node, node - node % 4, 4) for node in range(24))
+
+
+def test_communities_merge_without_names_and_do_not_depend_on_the_numbering(spark, monkeypatch):
+    types, choose_hosts = set(), communities._choose_hosts
+
+    def recording(edges, *rest, **named):
+        types.update(dict(edges.dtypes).values())
+        return choose_hosts(edges, *rest, **named)
+
+    monkeypatch.setattr(communities, "_choose_hosts", recording)
+    edges = frame(spark, "src string, dst string", [(f"n{src}", f"n{dst}") for src, dst in random_edges(5, 30, 60)])
+    in_one_task = bag(modularity_communities(edges, min_gain=0.15))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert bag(modularity_communities(edges, min_gain=0.15)) == in_one_task
+    assert max(size for _, _, size in in_one_task) > 1
+    assert types and "string" not in types
