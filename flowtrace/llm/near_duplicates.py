@@ -7,8 +7,9 @@ listing the links:
 1. Exact copies become one text.
 2. Each text is aligned with the *leaders* of its buckets (texts that share a sketch). That joins a
    group of near copies with one or two alignments per member, however large it is.
-3. Buckets that still hold several classes are searched, in tiles, for candidates between classes.
-   All of those are tried, except that a tile skips the ones whose classes it has already joined.
+3. The buckets of one leader form a *crowd*. Crowds that still hold several classes are searched, in
+   tiles, for candidates between classes. All of those are tried, except that a tile skips the ones
+   whose classes it has already joined.
 """
 
 from __future__ import annotations
@@ -144,17 +145,17 @@ def _tile_groups(involved: DataFrame, method: OrderMinHash) -> DataFrame:
 
     A text leaves out its ``min_agreeing - 1`` largest buckets, which is where boilerplate puts it.
     That loses nothing: candidates share ``min_agreeing`` buckets, and neither leaves out the smallest.
-    Members of a bucket's ``main`` class are never compared with each other.
+    Near copies share most of their buckets, but those have only a few leaders, so a text travels to a few
+    crowds and not to every bucket. Members of a crowd's ``main`` class are never compared with each other.
     """
-    searched = F.slice("buckets", 1, F.size("buckets") - method.min_agreeing + 1)
+    searched = F.slice("buckets.leader", 1, F.size("buckets") - method.min_agreeing + 1)
     sketches = F.col("buckets.sketch").cast("array<smallint>").alias("sketch")
     texts = involved.select("node", "label", "n_words", "bag", sketches, "buckets.leader")
-    entries = involved.select("node", "label", "n_words", F.inline(searched))
-    entries = entries.select("node", "label", "n_words", "sketch", F.xxhash64("sketch", "leader").alias("bucket"))
+    entries = involved.select("node", "label", "n_words", F.explode(F.array_distinct(searched)).alias("crowd"))
     mixed = stored(
-        entries.groupBy("bucket", "label")
+        entries.groupBy("crowd", "label")
         .agg(F.sum(F.greatest("n_words", F.lit(TILE_WORDS // TILE_TEXTS))).alias("words"))
-        .groupBy("bucket")
+        .groupBy("crowd")
         .agg(
             F.max_by("label", F.struct("words", "label")).alias("main"),
             F.ceil((F.sum("words") - F.max("words")) / TILE_WORDS).alias("rows"),
@@ -163,7 +164,7 @@ def _tile_groups(involved: DataFrame, method: OrderMinHash) -> DataFrame:
         .where("rows > 0")
     )
 
-    places = entries.join(mixed, "bucket").groupBy("node").agg(F.collect_list(F.struct("sketch", *mixed.columns)))
+    places = entries.join(mixed, "crowd").groupBy("node").agg(F.collect_list(F.struct(*mixed.columns)))
     members = places.toDF("node", "places").join(texts.select("node", F.struct("*").alias("member")), "node")
     tiles = _tiles(members.select("member", F.inline("places")))
     schema = "group long, node long, label long, partners array<long>"
@@ -171,7 +172,7 @@ def _tile_groups(involved: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each bucket's members into a grid of ``rows`` by ``columns`` tiles, and gather both sides of each tile.
+    """Deal each crowd's members into a grid of ``rows`` by ``columns`` tiles, and gather both sides of each tile.
 
     Every member stands in all tiles of one column. One outside the main class also lies in all of one row.
     """
@@ -180,7 +181,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     is_outsider = member["label"] != F.col("main")
     row = F.when(seat < rows, seat).otherwise(own_row)
     column = (own_column + F.greatest(seat - rows + 1, F.lit(0))) % columns
-    tile = F.struct(F.xxhash64("bucket", row, column).alias("group"), "sketch", "main").alias("tile")
+    tile = F.struct(F.xxhash64("crowd", row, column).alias("group"), "crowd", "main").alias("tile")
     last_seat = rows - 1 + F.when(is_outsider, columns - 1).otherwise(0)
     return (
         members.withColumn("seat", F.explode(F.sequence(F.lit(0), last_seat)))
@@ -226,6 +227,11 @@ class _Texts:
     def __getitem__(self, part: slice) -> _Texts:
         return _Texts(*(getattr(self, field.name)[part] for field in fields(self)))
 
+    def buckets_in(self, crowd: int) -> np.ndarray:
+        """The crowd's buckets that each text searches, as bits: a row per 64 sketches and a column per text."""
+        own = (self.leaders == crowd) & self.searched
+        return np.packbits(np.pad(own, ((0, 0), (0, -own.shape[1] % 64))), axis=1).view(np.uint64).T
+
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -244,10 +250,14 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> It
 def _candidates(rows: _Texts, columns: _Texts, tile: dict, method: OrderMinHash) -> np.ndarray:
     """Per row and column: whether they are candidates that could align, and this tile is the one to try them.
 
-    A pair meets in every bucket that both search. It falls to the first of those from a sketch that
-    the pair picks at random, which spreads a crowd of similar texts over all its tiles.
+    A pair meets in every bucket that both search, and falls to the least leader of those. So a text's
+    candidates come together in few tiles, and its wording is fetched only for these.
     """
-    wanted = (columns.label == tile["main"]) | (rows.label[:, None] < columns.label)
+    crowd = tile["crowd"]
+    wanted = np.zeros((len(rows.node), len(columns.node)), bool)
+    for ours, theirs in zip(rows.buckets_in(crowd), columns.buckets_in(crowd), strict=True):
+        wanted |= ours[:, None] & theirs != 0
+    wanted &= (columns.label == tile["main"]) | (rows.label[:, None] < columns.label)
     row, column = np.nonzero(wanted)
     lengths, other_lengths = rows.n_words[row], columns.n_words[column]
     edits = fewest_edits(rows.bag[row], lengths, columns.bag[column], other_lengths)
@@ -257,10 +267,8 @@ def _candidates(rows: _Texts, columns: _Texts, tile: dict, method: OrderMinHash)
 
     row, column = np.nonzero(wanted)
     agree = (rows.leaders[:, None] == columns.leaders)[row, column]
-    turns_before = (tile["sketch"] - np.arange(method.sketches, dtype=np.int32)) % method.sketches
-    start = arrays.mix((rows.node[row] + columns.node[column]).view(np.uint64)) % np.uint64(method.sketches)
-    sooner = (turns_before > 0) & (turns_before <= turns_before[start, None])
-    elsewhere = (agree & rows.searched[row] & columns.searched[column] & sooner).any(axis=1)
+    sooner = rows.searched & (rows.leaders < crowd)
+    elsewhere = (agree & sooner[row] & columns.searched[column]).any(axis=1)
     wanted[row, column] = ~elsewhere & (agree.sum(axis=1, dtype=np.int16) >= method.min_agreeing)
     return wanted
 

@@ -126,6 +126,23 @@ def test_a_large_group_takes_few_alignments_and_boilerplate_links_nothing(spark,
     assert sum(counts) < 3 * 900
 
 
+def test_texts_just_outside_a_large_group_do_not_multiply_its_members(spark, monkeypatch):
+    links, counts = near_duplicates._links, []
+
+    def counting(entries, *rest):
+        counts.append(entries.count())
+        return links(entries, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    # The texts and the damage done to them are made up for the test.
+    texts = [edited(words(120, 0), [number % 120], f"x{number}") for number in range(400)]
+    texts += [edited(words(120, 0), range(24), f"y{number}")[:-1] + ["z"] * 2 for number in range(20)]
+    texts += [words(120, 0)[turn:] + words(120, 0)[:turn] for turn in range(30, 70)]
+    sizes = by_id(near_duplicate_classes(documents(spark, map(" ".join, texts))), "class_size")
+    assert sizes == [400] * 400 + [20] * 20 + [40] * 40
+    assert sum(counts) < 8 * len(texts)
+
+
 def test_one_row_of_each_class_stays(spark, odd_dir):
     gone = bag(odd_documents(), "doc_id") - bag(drop_near_duplicates(read_documents(spark, odd_dir)), "doc_id")
     assert gone == Counter({(1,): 1, (2,): 1, (None,): 1, (40,): 2, (2**63 - 1,): 1})
