@@ -53,7 +53,8 @@ def stage_accounts(masters: DataFrame, staged_ledger: DataFrame) -> DataFrame:
     """
     figures = {
         "current_balance": total(balance_change()),
-        "used_in_attacks": F.count_distinct("attack_id", "outgoing"),
+        # Spark groups by a distinct count's arguments first. Outside attacks, both directions can share one group.
+        "used_in_attacks": F.count_distinct("attack_id", F.when(F.isnotnull("attack_id"), F.col("outgoing"))),
         "total_transactions": F.count("*"),
         "total_laundering_value": total("amount", "flagged"),
     }
