@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -10,11 +11,14 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from flowtrace.operators.materialise import checkpointed
 from flowtrace.sources.files import Files
 
 logger = logging.getLogger(__name__)
 
 _SEED = 17
+# Training keeps some hundred bytes per example, many times what it takes in a file.
+EXAMPLES_PER_TASK = 200_000
 
 
 def train_forest(
@@ -27,11 +31,17 @@ def train_forest(
 ) -> PipelineModel | None:
     """Fit a forest to the examples' ``label`` and save it at ``path``; None if there are no examples.
 
-    A forest grows all its trees in the same passes over the data, one pass per level.
+    A forest grows all its trees in the same passes over the data, one pass per level. Examples are
+    dealt to tasks by their number, so what a task holds does not grow with the input.
     """
-    if examples.isEmpty():
+    tasks = math.ceil(examples.count() / EXAMPLES_PER_TASK)
+    if not tasks:
         logger.warning("there is nothing to train on, so no model is saved at %s", path)
         return None
+    if tasks > 1:
+        # Parquet files would be packed into few tasks again by their size; a checkpoint keeps the partitions.
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        examples = checkpointed(examples.repartition(max(tasks, cores)))
     # Declaring the classes saves a pass, and holds even if some of them have no example.
     declared = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": class_count}})
     stages = [

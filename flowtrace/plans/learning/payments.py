@@ -45,7 +45,8 @@ def payment_features(payments: DataFrame) -> DataFrame:
 
 def train_payment_model(features: DataFrame, path: str) -> PipelineModel | None:
     """Learn from the payments labelled 0 or 1, and save the model at ``path``."""
-    examples = features.where("is_laundering IN (0, 1)").withColumn("label", F.col("is_laundering").cast("double"))
+    label = F.col("is_laundering").cast("double").alias("label")
+    examples = features.where("is_laundering IN (0, 1)").select(*_CATEGORIES, *_OWN_NUMBERS, *_NETWORK_NUMBERS, label)
     # Hashing needs no vocabulary, so formats never seen in training are no problem.
     hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=32)
     settings = {"numTrees": 20, "maxDepth": 7, "featureSubsetStrategy": "onethird"}
