@@ -75,7 +75,9 @@ def number_in_time(
     figures = {"step": F.rank().over(in_order.partitionBy(*keys)).cast("bigint")} | {
         name: F.sum(summand).over(in_order.partitionBy(*keys, *sums_by)) for name, summand in sums.items()
     }
-    numbered = ordinary.withColumns({name: F.when(F.isnotnull(time), figure) for name, figure in figures.items()})
+    figures = {name: F.when(F.isnotnull(time), figure) for name, figure in figures.items()}
+    # With the step on its own, the summands are computed after the shuffle and need not pass through it.
+    numbered = ordinary.withColumn("step", figures.pop("step")).withColumns(figures)
     if hot is None:
         return numbered
     timeline = _timeline(hot.where(F.isnotnull(time)), keys, time, sums, sums_by)

@@ -61,8 +61,11 @@ def high_risk_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts_with_owners(alerts, load_masters(spark, data_dir))
 
 
-def account_statements(report: DataFrame) -> DataFrame:
-    """Both legs of each report row, with the account's step and its balance in the leg's currency."""
+def account_statements(report: DataFrame, is_stored: bool = False) -> DataFrame:
+    """Both legs of each report row, with the account's step and its balance in the leg's currency.
+
+    The legs are read more than once, so they are written out first unless the report ``is_stored`` already.
+    """
     legs = legs_of(report).select(
         "holder",
         "txn_time",
@@ -74,7 +77,8 @@ def account_statements(report: DataFrame) -> DataFrame:
         "pattern_name",
     )
     parts = exact_parts("amount")
-    return number_in_time(stored(legs), ["holder"], "txn_time", parts, sums_by=["currency"]).select(
+    legs = legs if is_stored else stored(legs)
+    return number_in_time(legs, ["holder"], "txn_time", parts, sums_by=["currency"]).select(
         *account_columns("holder"), *legs.columns[1:], "step", as_double(exact_from(*parts)).alias("running_balance")
     )
 

@@ -48,7 +48,7 @@ def bank_flow(warehouse: Warehouse) -> DataFrame:
 
 def account_history(warehouse: Warehouse) -> DataFrame:
     """Give every account's history, with a running balance per currency."""
-    return ledgers.account_statements(read_report(warehouse))
+    return ledgers.account_statements(read_report(warehouse), is_stored=True)
 
 
 def attack_drilldown(warehouse: Warehouse) -> DataFrame:

@@ -39,6 +39,10 @@ def test_the_orphan_list_is_one_filtered_scan(warehouse):
     assert "EqualTo(is_laundering,1), IsNull(attack_id)]" in plan.partition("PushedFilters")[2]
 
 
+def test_histories_are_read_from_the_report_without_a_copy(warehouse):
+    assert set(served.account_history(warehouse).inputFiles()) == set(warehouse.read(REPORT).inputFiles())
+
+
 def test_one_account_in_any_spelling(warehouse, tmp_path):
     everyone = bag(served.account_history(warehouse))
     bank, number = min(row[:2] for row in everyone if row[0].isdigit() and row[1])
