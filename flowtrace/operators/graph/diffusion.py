@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtrace.operators.graph.adjacency import Adjacency
-from flowtrace.operators.graph.edges import degrees
+from flowtrace.operators.graph.edges import degrees, numbered_nodes, with_end_values
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import checkpointed, counted, measured
+from flowtrace.operators.materialise import checkpointed, measured, replacing
 
 
 def _with_portions(edges: DataFrame, end: str) -> DataFrame:
@@ -21,22 +21,28 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Per ``node``: its ``score`` after ``steps`` steps of PageRank over edges with a ``weight``.
 
     Scores sum to 1, so whatever does not arrive over an edge is what gets spread evenly. That one
-    number is measured while a step is checkpointed; nodes without edges out need no pass of their own.
+    number is measured while a step is stored; nodes without edges out need no pass of their own.
+
+    Steps know nodes by number only, and each frees the step before it.
     """
-    edges = checkpointed(edges)
-    inflows, node_count = counted(degrees(edges).selectExpr("node", "0D AS inflow"))
-    arrived = 0.0
+    keep_edges, keep_inflows = replacing(), replacing()
+    edges = keep_edges(edges)
+    nodes = numbered_nodes(edges)
+    numbers = nodes.selectExpr("node AS name", "number AS node")
+    edges = keep_edges(with_end_values(edges, numbers).selectExpr("src_value AS src", "dst_value AS dst", "weight"))
+    # A node that no edge leads to stays listed through a loop that carries nothing.
+    idle_loops = nodes.where("fan_in = 0").selectExpr("number AS src", "number AS dst", "0D AS portion")
+    inflows, node_count, arrived = numbers.selectExpr("node", "0D AS inflow"), nodes.count(), 0.0
 
     def scores() -> DataFrame:
         even_share = (1 - damping * arrived) / (node_count or 1)
         return inflows.select("node", (even_share + damping * F.col("inflow")).alias("score"))
 
-    with Adjacency(_with_portions(edges, "src")) as graph:
+    with Adjacency(_with_portions(edges, "src").unionByName(idle_loops)) as graph:
         for _ in range(steps if node_count else 0):
-            sent = graph.follow(scores()).selectExpr("node", "score * portion AS inflow")
-            received = sent.unionByName(inflows.selectExpr("node", "0D AS inflow")).groupBy("node")
-            inflows, arrived = measured(received.agg(F.sum("inflow").alias("inflow")), F.sum("inflow"))
-    return scores()
+            received = graph.follow(scores()).groupBy("node").agg(F.expr("sum(score * portion) AS inflow"))
+            inflows, arrived = measured(received, F.sum("inflow"), keep=keep_inflows)
+    return scores().join(numbers, "node").selectExpr("name AS node", "score")
 
 
 def dilute(edges: DataFrame, sources: DataFrame, steps: int) -> DataFrame:
