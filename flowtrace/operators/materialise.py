@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from flowtrace.session import RollingScratch, defaults_in_force, scratch_folder, scratch_scope, shared_folder
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+WRITE_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Snappy hardly shrinks account numbers and ids.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def result_only(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
 
 def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     spark = frame.sparkSession
-    with defaults_in_force(spark, _FREE_SHUFFLE_FILES):
+    with defaults_in_force(spark, WRITE_DEFAULTS):
         frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -12,6 +12,7 @@ from flowtrace.model.pattern_log import identify_entries, load_entries
 from flowtrace.model.payments import load_payments, payments_of
 from flowtrace.operators.joins import lookup
 from flowtrace.plans.warehouse.raw_tables import rows_of_kind
+from flowtrace.schemas import COPY_ORDER
 from flowtrace.sources.inputs import FLAT_LOGS, LEDGERS
 
 PAYMENT_ATTACKS_VIEW = "payment_attacks"
@@ -49,7 +50,10 @@ def declare_views(payments: DataFrame, entries: DataFrame) -> dict[str, DataFram
 def declare_views_over(raw_tables: Mapping[str, DataFrame], size: str) -> dict[str, DataFrame]:
     """Both views over a warehouse's declared raw tables."""
     entries = identify_entries(rows_of_kind(raw_tables, FLAT_LOGS, size), size)
-    return declare_views(payments_of(rows_of_kind(raw_tables, LEDGERS, size)), entries)
+    ledger = rows_of_kind(raw_tables, LEDGERS, size)
+    # Copies are settled by group first. The view shows none of the later tie-breakers, so they skip the shuffle.
+    unseen = {name: F.lit(None).cast(ledger.schema[name].dataType) for name in COPY_ORDER[1:]}
+    return declare_views(payments_of(ledger.withColumns(unseen)), entries)
 
 
 def payment_attacks_view(spark: SparkSession, data_dir: str) -> DataFrame:

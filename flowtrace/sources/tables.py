@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowtrace.operators.joins import lookup
-from flowtrace.operators.materialise import checkpointed
+from flowtrace.operators.materialise import WRITE_DEFAULTS, checkpointed
+from flowtrace.session import defaults_in_force
 from flowtrace.sources.catalog import declare_table
 from flowtrace.sources.files import Files
 
@@ -204,7 +205,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         write_id = f"{self.commit.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.options(**self._write_options).parquet(self._path(write_id), partitionBy=self.partition_by)
+        with defaults_in_force(rows.sparkSession, WRITE_DEFAULTS):
+            rows.write.options(**self._write_options).parquet(self._path(write_id), partitionBy=self.partition_by)
         return write_id
 
     def _commit(self, batch: Batch | None = None, notes: Mapping[str, Any] | None = None, **changes: Any) -> None:
