@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowtrace.operators.joins import lookup
+from flowtrace.operators.joins import MAX_BROADCAST_KEYS, lookup, prefilter
 from flowtrace.operators.materialise import WRITE_DEFAULTS, checkpointed
 from flowtrace.session import defaults_in_force
 from flowtrace.sources.catalog import declare_table
@@ -91,17 +91,26 @@ class Table:
         """The stored rows that share a key with the materialised ``rows``, read from their partitions only.
 
         The keys are measured first. A small batch's are broadcast, so that the stored rows are not shuffled.
+        Of a larger one the keys' hashes are, while they fit, and only stored rows with such a hash are shuffled.
         The partition column must follow from the key, and be a day or a month so that its values are few.
         """
         keys = rows.select(*self.key)
         # As text, because not every ancient date survives the trip to Python and back.
         partition = (F.col(self.partition_by) if self.partition_by else F.lit(None)).cast("string")
         key_bytes = F.octet_length(F.struct(*self.key).cast("string")) + _BYTES_PER_ENTRY
-        sizes = dict(rows.groupBy(partition).agg(F.sum(key_bytes)).collect())
-        if sum(sizes.values()) <= MAX_BROADCAST_BYTES:
-            keys = F.broadcast(keys)
-        touched = partition.isin(list(sizes)) | (partition.isNull() & F.lit(None in sizes))
-        return self._current(lambda stored: lookup(stored.where(touched), keys, self.key, "left_semi"))
+        sizes = rows.groupBy(partition).agg(F.sum(key_bytes).alias("bytes"), F.count("*").alias("rows")).collect()
+        is_small = sum(size.bytes for size in sizes) <= MAX_BROADCAST_BYTES
+        by_hash = not is_small and sum(size.rows for size in sizes) <= MAX_BROADCAST_KEYS
+        names = [size[0] for size in sizes]
+        touched = partition.isin(names) | (partition.isNull() & F.lit(None in names))
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            stored = stored.where(touched)
+            if by_hash:
+                stored = prefilter(stored, keys.to(stored.select(*self.key).schema), self.key)
+            return lookup(stored, F.broadcast(keys) if is_small else keys, self.key, "left_semi")
+
+        return self._current(narrow)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key is not stored yet."""

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowtrace.cli import main
+from flowtrace.sources import tables
 from flowtrace.sources.files import Files
 from flowtrace.sources.tables import Table
 from tests.support.compare import bag
@@ -118,3 +119,22 @@ def test_a_folder_keeps_its_content_until_the_replacement_is_complete(spark, tmp
     assert Files(spark).names_in(str(tmp_path / "export")) == ["old"]
     write("new")
     assert Files(spark).names_in(str(tmp_path / "export")) == ["new"]
+
+
+def test_a_batch_too_wide_to_broadcast_is_joined_with_few_stored_rows(spark, tmp_path, rows, monkeypatch):
+    joined, lookup = [], tables.lookup
+
+    def counting(stored, *rest):
+        joined.append(stored.count())
+        return lookup(stored, *rest)
+
+    def keyed(*values):
+        return rows(*values).select("key", F.struct("value").alias("raw"))
+
+    table = Table(spark, str(tmp_path / "table"), key=["key", "raw"])
+    table.replace(keyed((None, None), *((f"k{number}", number) for number in range(100))))
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(tables, "lookup", counting)
+    found = table.matching(keyed(("k7", 7), ("k7", 7), ("k8", 9), (None, None)))
+    assert bag(found.select("key", "raw.value")) == {("k7", 7): 1, (None, None): 1}
+    assert joined == [2]
