@@ -25,11 +25,11 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
 
     Steps know nodes by number only, and each frees the step before it.
     """
-    keep_edges, keep_inflows = replacing(), replacing()
-    edges = keep_edges(edges)
+    keep = replacing()
+    edges = keep(edges)
     nodes = numbered_nodes(edges)
     numbers = nodes.selectExpr("node AS name", "number AS node")
-    edges = keep_edges(with_end_values(edges, numbers).selectExpr("src_value AS src", "dst_value AS dst", "weight"))
+    edges = keep(with_end_values(edges, numbers).selectExpr("src_value AS src", "dst_value AS dst", "weight"))
     # A node that no edge leads to stays listed through a loop that carries nothing.
     idle_loops = nodes.where("fan_in = 0").selectExpr("number AS src", "number AS dst", "0D AS portion")
     inflows, node_count, arrived = numbers.selectExpr("node", "0D AS inflow"), nodes.count(), 0.0
@@ -41,7 +41,7 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     with Adjacency(_with_portions(edges, "src").unionByName(idle_loops)) as graph:
         for _ in range(steps if node_count else 0):
             received = graph.follow(scores()).groupBy("node").agg(F.expr("sum(score * portion) AS inflow"))
-            inflows, arrived = measured(received, F.sum("inflow"), keep=keep_inflows)
+            inflows, arrived = measured(received, F.sum("inflow"), keep=keep)
     return scores().join(numbers, "node").selectExpr("name AS node", "score")
 
 
